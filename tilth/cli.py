@@ -1,0 +1,251 @@
+"""The command line: ``python -m tilth <command>``, or ``spark-submit tilth/__main__.py <command>``."""
+
+import argparse
+import inspect
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+from pkgutil import resolve_name
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tilth.catalog import QUERIES, TOPICS
+from tilth.operators.cleaning import clean
+from tilth.plans.advice.requests import advise_farm, answer_requests
+from tilth.plans.advice.texts import rule_of_thumb
+from tilth.plans.dashboard.pages import Dashboard
+from tilth.plans.dashboard.selection import ALL_CROPS
+from tilth.plans.layers.bronze import FARMS, reload_crops, run_bronze
+from tilth.plans.layers.gold import run_gold
+from tilth.plans.layers.refresh import LAYERS, Lake, refresh
+from tilth.plans.layers.silver import INDIA, run_rejects, run_silver
+from tilth.plans.learning.crops import classify, evaluate_classifier, train_classifier
+from tilth.plans.quality.labels import spellings
+from tilth.plans.quality.layers import check_layers, preview, region_counts, status_overview
+from tilth.plans.quality.readings import profile_columns
+from tilth.plans.upkeep.incremental import STATUS_COLUMNS, daily_table, merge_into_daily, merge_into_status, plot_table
+from tilth.plans.weather.live import with_live_weather
+from tilth.session import start_session
+from tilth.sources.services import HostedModel, TextModel, WeatherService
+from tilth.sources.table import Receipt, Table, read_table
+from tilth.streaming.launch import STREAMS, launch
+from tilth.streaming.runner import StreamHome
+
+# Access keys are read from the environment, which keeps them out of process lists and shell histories.
+WEATHER_KEY = "TILTH_WEATHER_KEY"
+MODEL_KEY = "TILTH_MODEL_KEY"
+
+INSPECTIONS = {
+    "rows": preview,
+    "columns": profile_columns,
+    "labels": spellings,
+    "regions": region_counts,
+    "status": status_overview,
+}
+
+Arguments = argparse.Namespace
+
+
+def bronze(spark: SparkSession, args: Arguments) -> None:
+    """Publish the bronze table from soil sample CSV files."""
+    run = run_bronze(spark, args.source, args.target, args.quarantine, run_time=args.run_time, farms=args.farms)
+    print(f"bronze: {run.bronze.rows_written} rows, {run.quarantine.rows_written} lines set aside")
+
+
+def silver(spark: SparkSession, args: Arguments) -> None:
+    """Publish the silver table from a bronze table."""
+    version = run_silver(spark, args.source, args.target, None if args.reported_places else INDIA)
+    print(f"silver: {version.rows_written} rows")
+    if args.quarantine:
+        print(f"quarantine: {run_rejects(spark, args.source, args.quarantine).rows_written} rows")
+
+
+def gold(spark: SparkSession, args: Arguments) -> None:
+    """Publish both gold tables from a silver table."""
+    for name, version in run_gold(spark, args.source, args.folder, args.force).items():
+        print(f"{name}: {version.rows_written} rows")
+
+
+def rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Run all layers, or some of them, under one root folder."""
+    written = refresh(
+        spark, Lake(args.root), args.layers, sample_files=args.samples, run_time=args.run_time, farms=args.farms
+    )
+    for name, rows in written.items():
+        print(f"{name}: {rows} rows")
+
+
+def reload(spark: SparkSession, args: Arguments) -> None:
+    """Replace some crops of a bronze table, and leave the others as they are."""
+    version = reload_crops(spark, args.source, args.target, args.crops)
+    print(f"bronze: {version.rows_written} rows reloaded")
+
+
+def merge(spark: SparkSession, args: Arguments) -> None:
+    """Merge one batch of readings into a daily and a status table. A batch counts once."""
+    readings, batch = clean(read_table(spark, args.readings)), Receipt(args.batch or args.readings)
+    daily = merge_into_daily(daily_table(spark, args.daily), readings, batch)
+    status = merge_into_status(plot_table(spark, args.status), readings.select(*STATUS_COLUMNS), batch)
+    print(f"daily table: version {daily.number}, status table: version {status.number}")
+
+
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a stream into tables under a root folder. Run it again to carry on where it stopped."""
+    launch(spark, args.name, args.source, StreamHome(args.root, args.every), args.files).awaitTermination()
+
+
+def check(spark: SparkSession, args: Arguments) -> None:
+    """Report whether each layer can be read, its size and its most frequent crops."""
+    layers = dict(layer.split("=", 1) for layer in args.layers)
+    _deliver(check_layers(spark, layers).orderBy("layer", "place"), args)
+
+
+def examine(spark: SparkSession, args: Arguments) -> None:
+    """Look into one table."""
+    _deliver(INSPECTIONS[args.aspect](read_table(spark, args.table)), args)
+
+
+def history(spark: SparkSession, args: Arguments) -> None:
+    """List the versions of a table."""
+    for version in Table(spark, args.table).history():
+        print(version.number, version.published_at, f"{version.rows_written} rows written", version.schema, sep="\t")
+
+
+def view(spark: SparkSession, args: Arguments) -> None:
+    """Show the dashboard's page for one date and crop."""
+    page = Dashboard(spark, args.daily, _weather(args)).page(args.date or args.today, args.crop, args.today)
+    for part in (page.headline, page.chart_rows, page.map_points):
+        part.show(truncate=False)
+
+
+def weather(spark: SparkSession, args: Arguments) -> None:
+    """Fetch the current weather for every row of a table with positions."""
+    _deliver(with_live_weather(read_table(spark, args.places), _weather(args), tasks=args.tasks), args)
+
+
+def advise(spark: SparkSession, args: Arguments) -> None:
+    """Answer a table of requests for advice, using the weather replies that were logged for them."""
+    tables = (read_table(spark, path) for path in (args.requests, args.readings, args.replies))
+    _deliver(answer_requests(*tables, _model(args), args.threads), args)
+
+
+def ask(spark: SparkSession, args: Arguments) -> None:
+    """Advise one farm now, using live weather."""
+    _deliver(advise_farm(read_table(spark, args.readings), args.farm, _weather(args), _model(args)), args)
+
+
+def train(spark: SparkSession, args: Arguments) -> None:
+    """Train and publish the crop model, and report its accuracy on held-out samples."""
+    samples, model = read_table(spark, args.samples), Table(spark, args.model)
+    train_classifier(samples, model)
+    print(f"held-out accuracy: {evaluate_classifier(samples, model)[1]}")
+
+
+def score(spark: SparkSession, args: Arguments) -> None:
+    """Classify samples with a published crop model."""
+    _deliver(classify(read_table(spark, args.samples), Table(spark, args.model)), args)
+
+
+def run(spark: SparkSession, args: Arguments) -> None:
+    """Run one of the jobs listed below on a folder of input tables."""
+    query = QUERIES[args.name]
+    if args.today and "today" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} does not depend on the date")
+    _deliver(query(spark, args.data_dir, **({"today": args.today} if args.today else {})), args)
+
+
+def _deliver(rows: DataFrame, args: Arguments) -> None:
+    if args.output:
+        version = Table(rows.sparkSession, args.output).overwrite(rows)
+        print(f"{args.output}: {version.rows_written} rows")
+    else:
+        rows.show(args.show, truncate=False)
+
+
+def _weather(args: Arguments) -> WeatherService:
+    return WeatherService(args.weather_url, args.weather_url and os.environ.get(WEATHER_KEY))
+
+
+def _model(args: Arguments) -> TextModel:
+    if args.model_url:
+        key = os.environ.get(MODEL_KEY)
+        return HostedModel(args.model_url, args.model, {"Authorization": f"Bearer {key}"} if key else {})
+    return resolve_name(args.model) if args.model else rule_of_thumb
+
+
+def _list_queries() -> str:
+    lines = []
+    for topic, queries in TOPICS.items():
+        lines += ["", f"{topic}:", *(f"  {query.__name__:28}{query.__doc__.splitlines()[0]}" for query in queries)]
+    return "\n".join(lines)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    result, copies, service, model = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    result.add_argument("--output", metavar="PATH", help="publish the result as a table and do not show it")
+    result.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows to show")
+    copies.add_argument("--farms", type=int, default=FARMS, help="how many farms get a copy of each sample")
+    copies.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="in UTC; default: now")
+    service.add_argument("--weather-url", metavar="URL", help=f"current-weather endpoint; its key is ${WEATHER_KEY}")
+    model.add_argument("--model-url", metavar="URL", help=f"chat-completions endpoint; its key is ${MODEL_KEY}")
+    model.add_argument("--model", help="the model's name at that endpoint, or else a Python module:function")
+
+    parser = argparse.ArgumentParser(prog="tilth", description="Soil and crop analytics on PySpark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(action: Callable, *positional: str, options: Sequence = (), **settings) -> argparse.ArgumentParser:
+        summary = action.__doc__
+        sub = commands.add_parser(action.__name__, help=summary, description=summary, parents=options, **settings)
+        sub.set_defaults(action=action)
+        for name in positional:
+            sub.add_argument(name)
+        return sub
+
+    command(bronze, "source", "target", "quarantine", options=[copies])
+    sub = command(silver, "source", "target")
+    sub.add_argument("--reported-places", action="store_true", help="keep each reading's own region and position")
+    sub.add_argument("--quarantine", metavar="PATH", help="also publish the rejected rows")
+    sub = command(gold, "source", "folder")
+    sub.add_argument("--force", action="store_true", help="rebuild tables that are up to date")
+    sub = command(rebuild, "root", options=[copies])
+    sub.add_argument("--samples", metavar="PATH", help="the CSV files; needed for bronze")
+    sub.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
+    command(reload, "source", "target").add_argument("crops", nargs="+")
+    command(merge, "readings", "daily", "status").add_argument("--batch", help="the batch's name; default: its path")
+    sub = command(stream)
+    sub.add_argument("name", choices=STREAMS)
+    sub.add_argument("source", help="the folder of input tables, or of CSV files for 'samples'")
+    sub.add_argument("root")
+    sub.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or so")
+    sub.add_argument("--files", type=int, help="how many new files a batch takes; default: all")
+
+    command(check, options=[result]).add_argument("layers", nargs="+", metavar="NAME=PATH")
+    command(examine, "table", options=[result]).add_argument("aspect", choices=INSPECTIONS)
+    command(history, "table")
+
+    sub = command(view, "daily", options=[service])
+    sub.add_argument("--today", type=date.fromisoformat, default=now.date())
+    sub.add_argument("--date", type=date.fromisoformat, help="default: today")
+    sub.add_argument("--crop", default=ALL_CROPS)
+    sub = command(weather, "places", options=[service, result])
+    sub.add_argument("--tasks", type=int, help="how many tasks call the service at a time")
+    sub = command(advise, "requests", "readings", "replies", options=[model, result])
+    sub.add_argument("--threads", type=int, default=1, help="how many prompts each task sends at a time")
+    command(ask, "readings", "farm", options=[service, model, result])
+    command(train, "samples", "model")
+    command(score, "samples", "model", options=[result])
+
+    sub = command(run, options=[result], epilog=_list_queries(), formatter_class=argparse.RawDescriptionHelpFormatter)
+    sub.add_argument("name", choices=QUERIES, metavar="name")
+    sub.add_argument("data_dir")
+    sub.add_argument("--today", type=date.fromisoformat)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tilth").setLevel(logging.INFO)
+    args.action(start_session(), args)

@@ -80,7 +80,8 @@ def as_of(
     # The hash spreads rows that share a time, such as those of a stuck clock.
     timeline = timeline.withColumn("_spread", F.hash(*timeline.columns))
     scanned = running(timeline, keys, [time, "_is_probe", "_spread"], sums=sums, maxima=maxima)
-    return scanned.where("_is_probe").select(*probes.columns, *(F.col(f"{name}_before").alias(name) for name in measured))
+    results = [F.col(f"{name}_before").alias(name) for name in measured]
+    return scanned.where("_is_probe").select(*probes.columns, *results)
 
 
 def equal_runs(

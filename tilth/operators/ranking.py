@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilth.columns import MEASURES
 from tilth.functions import ColumnOrName
 
 # Readings often share a timestamp, so the id breaks ties. A null timestamp loses to any other.
 READING_ORDER = ("ts", "reading_id")
 
 
+def reading_order(readings: DataFrame) -> Sequence[str]:
+    """``READING_ORDER``, except that rows made from sample files have no id, so their values break ties."""
+    return READING_ORDER if "reading_id" in readings.columns else ("ts", *MEASURES)
+
+
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = READING_ORDER, **aggregates: Column
 ) -> DataFrame:

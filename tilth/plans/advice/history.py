@@ -1,4 +1,4 @@
-"""A plot's recent history, against which today's values are judged.
+"""A plot's recent history, with which today's values are compared.
 
 Readings are reduced to one row per plot and day before any window, so a window holds days and not readings.
 """
@@ -10,7 +10,7 @@ from tilth.columns import PLOT, PLOT_DAY
 from tilth.functions.numbers import snap_to_zero
 from tilth.operators.cleaning import clean
 from tilth.operators.means import merged_means, totals
-from tilth.operators.ranking import READING_ORDER
+from tilth.operators.ranking import reading_order
 from tilth.operators.reshape import by_measure
 from tilth.season import HISTORY_DAYS
 from tilth.sources.inputs import load
@@ -38,7 +38,7 @@ def rolling_means(readings: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
 
 def recent_history(readings: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     """Per plot, its mean temperature and pH over the days up to its latest reading, and that reading's place."""
-    newest = F.max(F.struct(*READING_ORDER, "region", "lat", "lon")).alias("newest")
+    newest = F.max(F.struct(*reading_order(readings), "region", "lat", "lon")).alias("newest")
     daily = clean(readings, *PLOT, "ts").groupBy(*PLOT_DAY).agg(*totals(ADVISED_MEASURES), newest)
     age = F.datediff(F.max("date").over(Window.partitionBy(*PLOT)), "date")
     recent = daily.withColumn("age", age).where(F.col("age") < days)

@@ -11,10 +11,11 @@ from tilth.operators.ordered import as_of
 from tilth.operators.ranking import READING_ORDER, latest
 from tilth.plans.advice.history import recent_history
 from tilth.plans.advice.texts import rule_of_thumb, with_texts
+from tilth.plans.weather.live import with_live_weather
 from tilth.plans.weather.replies import REPLY_ORDER, SPELLED_WEATHER, in_cells, reply_values, temperature_replies
 from tilth.sources.inputs import load
 from tilth.sources.scratch import pin
-from tilth.sources.services import TextModel, call_per_row
+from tilth.sources.services import TextModel, WeatherSource, call_per_row
 
 ADVICE_COLUMNS = ("avg_temp", "avg_ph", "live_temp", "conditions", "prompt", "advice")
 
@@ -54,6 +55,12 @@ def answer_requests(
     return advise(cases, model, threads=threads).select("request_id", *PLOT, *ADVICE_COLUMNS)
 
 
+def advise_farm(readings: DataFrame, farm_id: str, weather: WeatherSource, model: TextModel) -> DataFrame:
+    """The model's advice for one farm's plots, given the weather that the service reports there right now."""
+    history = pin(recent_history(readings.where(F.col("farm_id") == farm_id)))
+    return advise(with_live_weather(history, weather), model).select(*PLOT, "status", *ADVICE_COLUMNS)
+
+
 def known_status(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Per request and plot, the latest reading that had been taken and had arrived when the request was made."""
     known = (

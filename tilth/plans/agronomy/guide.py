@@ -77,7 +77,8 @@ def suitable_crops(status: DataFrame, guide: DataFrame) -> DataFrame:
 
     # A plot only meets the crops whose pH range reaches into its own whole unit of pH.
     low, high = (ph_unit(F.coalesce(name, F.lit(end))) for name, end in zip(BOUNDS["ph"], PH_SCALE, strict=True))
-    crops = _finite_bounds(guide).withColumnRenamed("label", "crop").withColumn("unit", F.explode(F.sequence(low, high)))
+    crops = _finite_bounds(guide).withColumnRenamed("label", "crop")
+    crops = crops.withColumn("unit", F.explode(F.sequence(low, high)))
     breaches = [~F.col(measure).between(F.col(least), F.col(most)) for measure, (least, most) in BOUNDS.items()]
     suits = ~F.greatest(*breaches, F.lit(False))
 

@@ -36,9 +36,9 @@ def weekly_rollup(readings: DataFrame) -> DataFrame:
     farms = dated.groupBy("week", "region", "label", "farm_id").agg(*totals(WEEKLY_MEASURES))
     levels = [("week", "region", "label"), ("week", "region"), ("week", "label"), ("week",)]
     by_region, by_crop = F.grouping("region") == 0, F.grouping("label") == 0
-    level = F.when(by_region & by_crop, "region_crop").when(by_region, "region").when(by_crop, "crop").otherwise("total")
+    level = F.when(by_region & by_crop, "region_crop").when(by_region, "region").when(by_crop, "crop")
     rolled = farms.groupingSets(levels, *levels[0]).agg(
-        level.alias("level"),
+        level.otherwise("total").alias("level"),
         F.sum("readings").alias("readings"),
         F.count_distinct("farm_id").alias("farms"),
         *merged_means(WEEKLY_MEASURES),

@@ -9,9 +9,10 @@ WITH loads AS (
 SELECT request_id, "mode",
        CASE WHEN "mode" IN ('live', 'historical') THEN l.lat END AS lat,
        CASE WHEN "mode" IN ('live', 'historical') THEN l.lon END AS lon,
-       round((CASE "mode" WHEN 'live' THEN coalesce(w."temp", 0) WHEN 'historical' THEN l."temp" END)::DECIMAL(18, 6),
-             1)::DOUBLE AS "temp",
-       round((CASE "mode" WHEN 'live' THEN coalesce(w.humidity, 0) WHEN 'historical' THEN l.humidity END)::DECIMAL(18, 6),
-             1)::DOUBLE AS humidity,
-       CASE "mode" WHEN 'live' THEN coalesce(description, 'N/A') WHEN 'historical' THEN 'Historical Record' END AS conditions
+       round((CASE "mode" WHEN 'live' THEN coalesce(w."temp", 0)
+                          WHEN 'historical' THEN l."temp" END)::DECIMAL(18, 6), 1)::DOUBLE AS "temp",
+       round((CASE "mode" WHEN 'live' THEN coalesce(w.humidity, 0)
+                          WHEN 'historical' THEN l.humidity END)::DECIMAL(18, 6), 1)::DOUBLE AS humidity,
+       CASE "mode" WHEN 'live' THEN coalesce(description, 'N/A')
+                   WHEN 'historical' THEN 'Historical Record' END AS conditions
 FROM loads l LEFT JOIN {{parsed_replies}} w USING (reply_id)

@@ -1,7 +1,6 @@
 """Answering page loads from the published daily table, in bulk or one at a time."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,6 +19,7 @@ from tilth.plans.weather.live import with_live_weather
 from tilth.plans.weather.replies import WEATHER, reply_values, weather_or_defaults
 from tilth.sources.inputs import load
 from tilth.sources.scratch import pin, scratch_path
+from tilth.sources.services import WeatherSource
 from tilth.sources.table import Table, TableMissing, read_table
 
 log = logging.getLogger(__name__)
@@ -90,7 +90,7 @@ class Dashboard:
     ``weather`` is asked about the centre of the map when today is selected; see ``WeatherService``.
     """
 
-    def __init__(self, spark: SparkSession, daily_path: str, weather: Callable[[float, float], dict]):
+    def __init__(self, spark: SparkSession, daily_path: str, weather: WeatherSource):
         self.daily = load_daily(spark, daily_path)
         self.weather = weather
 

@@ -1,6 +1,7 @@
 """Bronze: every soil sample, copied to each of a number of farms with some noise and a time."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,7 +13,7 @@ from tilth.functions.noise import uniform_noise
 from tilth.operators.reshape import number_copies
 from tilth.sources.sample_files import SAMPLE_SCHEMA, bad_lines, good_lines, parse_lines, read_sample_files
 from tilth.sources.scratch import pin_and_measure
-from tilth.sources.table import Partitioning, Table, Version
+from tilth.sources.table import Partitioning, Table, Version, read_table
 
 FARMS = 500
 FARM_PREFIX = "FARM_"
@@ -69,3 +70,11 @@ def run_bronze(
         bronze=table.overwrite(copy_to_farms(good_lines(parsed), farms, run_time, tasks)),
         quarantine=Table(spark, quarantine).overwrite(bad_lines(parsed)),
     )
+
+
+def reload_crops(spark: SparkSession, source: str, target: str, labels: Sequence[str | None]) -> Version:
+    """Replace the bronze rows that have exactly these labels with those of the table at ``source``.
+
+    The folders of all other crops stay as they are, and a reload that stops half-way changes nothing.
+    """
+    return Table(spark, target).replace_partitions(read_table(spark, source), labels)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tilth.columns import DAILY_KEY, MEASURES, PLOT
 from tilth.operators.cleaning import clean
 from tilth.operators.means import means
-from tilth.operators.ranking import READING_ORDER, latest
+from tilth.operators.ranking import latest, reading_order
 from tilth.plans.layers.silver import to_silver
 from tilth.sources.inputs import load
 from tilth.sources.scratch import scratch_path
@@ -30,8 +30,8 @@ def daily_stats(silver: DataFrame, *extra: Column) -> DataFrame:
 
 
 def current_status(silver: DataFrame) -> DataFrame:
-    """Each plot's latest reading. Rows made from sample files have no id, so their values break ties."""
-    return latest(silver, PLOT, READING_ORDER if "reading_id" in silver.columns else ("ts", *MEASURES))
+    """Each plot's latest reading, whole."""
+    return latest(silver, PLOT, reading_order(silver))
 
 
 GOLD_TABLES = {DAILY_TABLE: daily_stats, STATUS_TABLE: current_status}

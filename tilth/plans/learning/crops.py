@@ -104,7 +104,9 @@ class CropModel:
             values = np.column_stack([measure.to_numpy(zero_copy_only=False) for measure in measures])
             fits = np.empty((len(values), len(crops)))
             for crop, (centre, spread) in enumerate(zip(centres, spreads, strict=True)):
-                surprise = np.log(spread) + (freedom + 1) * np.log(np.hypot(1, (values - centre) / spread / freedom**0.5))
+                # The negative log density of Student's t, up to a constant, in a form that cannot overflow.
+                surprise = (freedom + 1) * np.log(np.hypot(spread, (values - centre) / freedom**0.5))
+                surprise -= freedom * np.log(spread)
                 fits[:, crop] = priors[crop] - np.nansum(surprise, axis=1)
             odds = np.exp(fits - fits.max(axis=1, keepdims=True))
             best = np.argsort(-fits, axis=1, kind="stable")[:, :count]

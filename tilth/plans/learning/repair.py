@@ -102,5 +102,5 @@ def reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ph_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates for the pH values that cleaning would drop a reading for, with held-out ones to judge them by."""
+    """Estimates for the pH values that cleaning would drop a reading for, with held-out ones to check them by."""
     return estimate_ph(load(spark, data_dir, "farm_readings"))

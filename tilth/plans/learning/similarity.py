@@ -29,7 +29,8 @@ def most_similar_samples(readings: DataFrame, samples: DataFrame, count: int = S
     complete = tidy(samples).dropna(subset=list(MEASURES))
     vector = Scaler.fit(complete, MEASURES).vector().alias("vector")
     plots = current_status(clean(readings, *PLOT, *MEASURES).select(*PLOT, *READING_ORDER, *MEASURES))
-    return nearest_neighbours(plots.select(*PLOT, vector), PLOT, complete.select("sample_id", vector), "sample_id", count)
+    queries, candidates = plots.select(*PLOT, vector), complete.select("sample_id", vector)
+    return nearest_neighbours(queries, PLOT, candidates, "sample_id", count)
 
 
 def soil_zones(spark: SparkSession, data_dir: str) -> DataFrame:

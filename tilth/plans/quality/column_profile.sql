@@ -13,6 +13,7 @@ SELECT c.column_name, count(v.column_name) AS row_count,
        count(*) FILTER (isnan(number_value)) AS nan_count,
        min(number_value) FILTER (isfinite(number_value)) AS min_number,
        max(number_value) FILTER (isfinite(number_value)) AS max_number,
-       min(text_value) AS min_text, max(text_value) AS max_text, min(time_value) AS min_time, max(time_value) AS max_time
+       min(text_value) AS min_text, max(text_value) AS max_text,
+       min(time_value) AS min_time, max(time_value) AS max_time
 FROM (DESCRIBE farm_readings) c LEFT JOIN cells v ON c.column_name = v.column_name
 GROUP BY c.column_name

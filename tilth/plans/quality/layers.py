@@ -34,8 +34,8 @@ def check_layers(spark: SparkSession, layers: Mapping[str, str], crops: int = TO
 
     A layer that is ``missing``, gives an ``error`` or is empty has one row, with place 0.
     """
-    reports = [_check_layer(spark, path, crops).select(F.lit(name).alias("layer"), "*") for name, path in layers.items()]
-    return stack(reports)
+    reports = {name: _check_layer(spark, path, crops) for name, path in layers.items()}
+    return stack([report.select(F.lit(name).alias("layer"), "*") for name, report in reports.items()])
 
 
 def _check_layer(spark: SparkSession, path: str, crops: int) -> DataFrame:
@@ -86,6 +86,10 @@ def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     return rows.limit(count).select(rows.agg(F.count("*")).scalar().alias("total_rows"), "*")
 
 
+def region_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("region").agg(F.count("*").alias("row_count"))
+
+
 def status_overview(status: DataFrame) -> DataFrame:
     """Row counts in three sections: in ``total``, per ``label_region`` and per ``position``."""
     columns = ("label", "region", "lat", "lon")
@@ -153,7 +157,7 @@ def bronze_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_region_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many plots each region has, going by their latest readings."""
     readings = clean(load(spark, data_dir, "farm_readings")).select(*PLOT, "ts", "reading_id", "region")
-    return current_status(readings).groupBy("region").agg(F.count("*").alias("row_count"))
+    return region_counts(current_status(readings))
 
 
 def gold_status_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,4 +11,5 @@ FROM (SELECT *,
                   THEN 'bad_number'
                   ELSE 'ok' END AS status,
              CASE WHEN status = 'ok' THEN numbers END AS good
-      FROM (SELECT *, [nullif(trim(cell, ' '), '') FOR cell IN cells] AS numbers FROM {{line_cells}} WHERE line_no <> 1))
+      FROM (SELECT *, [nullif(trim(cell, ' '), '') FOR cell IN cells] AS numbers
+            FROM {{line_cells}} WHERE line_no <> 1))

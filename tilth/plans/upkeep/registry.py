@@ -46,10 +46,10 @@ def apply_forms(registry: Table, forms: DataFrame, quarantine: Table) -> DataFra
         .when(F.col("typed.form_date").isNull(), "no_date")
         .when(~on_globe("typed.lat", "typed.lon").eqNullSafe(True), "no_position")
     )
-    judged = _typed(forms).withColumn("reason", reason)
-    quarantine.overwrite(judged.where(F.col("reason").isNotNull()).drop("typed"))
+    checked = _typed(forms).withColumn("reason", reason)
+    quarantine.overwrite(checked.where(F.col("reason").isNotNull()).drop("typed"))
 
-    accepted = judged.where(F.col("reason").isNull()).select("farm_id", "form_id", "region", "typed.*")
+    accepted = checked.where(F.col("reason").isNull()).select("farm_id", "form_id", "region", "typed.*")
     newest = latest(accepted, ["farm_id"], ["form_date", "form_id"])
     entries = registry.read().select("farm_id", F.struct("region", "updated_on").alias("entry"))
     outdated = F.col("entry.updated_on").isNull() | (F.col("entry.updated_on") < F.col("form_date"))

@@ -1,7 +1,5 @@
 """Asking the weather service for current conditions, and finding farms that could share a call."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tilth.operators.proximity import linked_groups
 from tilth.plans.weather.replies import SPELLED_WEATHER, parse_replies
 from tilth.sources.inputs import load
 from tilth.sources.scratch import pin
-from tilth.sources.services import call_per_row
+from tilth.sources.services import WeatherSource, call_per_row
 
 NO_POSITION = "No Position"
 ADJOINING_KM = 0.3
@@ -19,7 +17,7 @@ CALL_RESULT = "has_key boolean, http_status int, body string"
 
 
 def with_live_weather(
-    places: DataFrame, service: Callable[[float, float], dict], *, tasks: int | None = None, threads: int = 4
+    places: DataFrame, service: WeatherSource, *, tasks: int | None = None, threads: int = 4
 ) -> DataFrame:
     """Add ``status`` and the current weather at each row's ``lat`` and ``lon``. A failed call is a status.
 

@@ -78,7 +78,7 @@ def daily_observations(replies: DataFrame) -> DataFrame:
 def weather_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged reply as one typed row. A failure's description is its status."""
     parsed = reply_values(load(spark, data_dir, "weather_replies"), "status", *WEATHER)
-    return parsed.withColumn("description", F.when(F.col("status") == OK, F.col("description")).otherwise(F.col("status")))
+    return parsed.withColumn("description", F.coalesce(F.nullif("status", F.lit(OK)), "description"))
 
 
 def weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:

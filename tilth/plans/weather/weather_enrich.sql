@@ -1,5 +1,6 @@
 SELECT farm_id, region, label, date, coalesce(w.status, 'No Observation') AS status,
-       coalesce(w."temp", 0) AS "temp", coalesce(w.humidity, 0) AS humidity, coalesce(w.description, 'N/A') AS description
+       coalesce(w."temp", 0) AS "temp", coalesce(w.humidity, 0) AS humidity,
+       coalesce(w.description, 'N/A') AS description
 FROM {{daily_rows}} d
 LEFT JOIN {{parsed_replies}} w
   ON w.cell_lat = floor(4 * d.lat) AND w.cell_lon = floor(4 * d.lon) AND w.requested_at::DATE = d.date

@@ -24,6 +24,7 @@ RETRIED_STATUSES = (None, 429, 500, 502, 503, 504)
 
 Reply = tuple[int | None, str | None]
 TextModel = Callable[[str], str | None]
+WeatherSource = Callable[[float, float], dict]
 
 
 def send_request(request: Request, timeout: float) -> Reply:

@@ -1,5 +1,7 @@
 """Hourly figures for the live view: regional climate, probes against weather, and the weather service's health."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,19 +20,19 @@ from tilth.plans.weather.replies import (
     temperature_replies,
 )
 from tilth.sources.inputs import load_stream
-from tilth.sources.scratch import scratch_path
-from tilth.sources.table import Partitioning, Table
-from tilth.streaming.runner import Schedule, drop_copies, start_upserts
+from tilth.sources.table import Partitioning, Table, read_table
+from tilth.streaming.runner import StreamHome, drop_copies, start_upserts
 
 STATUS_COUNTS = {"ok": OK, "api_error": API_ERROR, "key_missing": KEY_MISSING, "connection_error": CONNECTION_ERROR}
 
 
-def hourly_table(spark: SparkSession, path: str) -> Table:
-    """A table of hourly figures. It grows with time and not with the farms, so a week makes a good partition."""
-    return Table(spark, path, Partitioning("week"))
+def _keep_hourly(figures: DataFrame, home: StreamHome, keys: Sequence[str]) -> StreamingQuery:
+    """Keep the table ``hourly``. The last key is the hour; a batch rewrites only the weeks that it changes."""
+    table = Table(figures.sparkSession, home.path("hourly"), Partitioning("week"))
+    return start_upserts(figures.withColumn("week", week_of(keys[-1])), home, table, keys)
 
 
-def start_region_figures(readings: DataFrame, schedule: Schedule, table: Table) -> StreamingQuery:
+def start_region_figures(readings: DataFrame, home: StreamHome) -> StreamingQuery:
     """Keep each region's climate over three hours, for a window that starts at every full hour."""
     windows = (
         clean(readings, "ts")
@@ -38,10 +40,10 @@ def start_region_figures(readings: DataFrame, schedule: Schedule, table: Table)
         .agg(F.count("*").alias("readings"), *means(CLIMATE), F.max("temperature").alias("max_temp"))
     )
     figures = windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
-    return start_upserts(figures.withColumn("week", week_of("window_start")), schedule, table, ["region", "window_start"])
+    return _keep_hourly(figures, home, ["region", "window_start"])
 
 
-def start_probe_weather(readings: DataFrame, replies: DataFrame, schedule: Schedule, table: Table) -> StreamingQuery:
+def start_probe_weather(readings: DataFrame, replies: DataFrame, home: StreamHome) -> StreamingQuery:
     """Keep the probes' and the weather service's mean temperature per cell and hour, whichever comes first.
 
     Both streams feed one aggregation. A stream-stream join would hold every row in state and pair each
@@ -59,40 +61,34 @@ def start_probe_weather(readings: DataFrame, replies: DataFrame, schedule: Sched
         F.avg("temperature").alias("probe_temp"),
         F.avg("temp").alias("weather_temp"),
     )
-    return start_upserts(hours.withColumn("week", week_of("hour_start")), schedule, table, keys)
+    return _keep_hourly(hours, home, keys)
 
 
-def start_weather_failures(replies: DataFrame, schedule: Schedule, table: Table) -> StreamingQuery:
+def start_weather_failures(replies: DataFrame, home: StreamHome) -> StreamingQuery:
     """Keep the outcomes of each hour's weather calls. It is an ``outage`` when more than half of them fail."""
     calls = parse_replies(replies).select("reply_id", hour_of("requested_at").alias("hour_start"), "status")
     counts = [F.count_if(F.col("status") == status).alias(name) for name, status in STATUS_COUNTS.items()]
     hours = drop_copies(calls, "reply_id").groupBy("hour_start").agg(F.count("*").alias("calls"), *counts)
-    judged = hours.withColumns({"outage": F.col("ok") * 2 < F.col("calls"), "week": week_of("hour_start")})
-    return start_upserts(judged, schedule, table, ["hour_start"])
+    return _keep_hourly(hours.withColumn("outage", F.col("ok") * 2 < F.col("calls")), home, ["hour_start"])
 
 
-def stream_region_live_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_region_live_figures(spark: SparkSession, data_dir: str, home: StreamHome | None = None) -> DataFrame:
     """Stream the readings into each region's figures for sliding three-hour windows, and return those."""
-    root = scratch_path(spark, "stream")
-    table = hourly_table(spark, f"{root}/regions")
-    readings = load_stream(spark, data_dir, "farm_readings")
-    start_region_figures(readings, Schedule(f"{root}/progress"), table).awaitTermination()
-    return table.read().drop("week")
+    home = home or StreamHome.new(spark)
+    start_region_figures(load_stream(spark, data_dir, "farm_readings"), home).awaitTermination()
+    return read_table(spark, home.path("hourly")).drop("week")
 
 
-def stream_probe_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_probe_weather_join(spark: SparkSession, data_dir: str, home: StreamHome | None = None) -> DataFrame:
     """Stream readings and weather replies, and return the cells and hours that have both."""
-    root = scratch_path(spark, "stream")
-    table = hourly_table(spark, f"{root}/cells")
+    home = home or StreamHome.new(spark)
     readings, replies = load_stream(spark, data_dir, "farm_readings"), load_stream(spark, data_dir, "weather_replies")
-    start_probe_weather(readings, replies, Schedule(f"{root}/progress"), table).awaitTermination()
-    return table.read().where((F.col("readings") > 0) & (F.col("replies") > 0)).drop("week")
+    start_probe_weather(readings, replies, home).awaitTermination()
+    return read_table(spark, home.path("hourly")).where((F.col("readings") > 0) & (F.col("replies") > 0)).drop("week")
 
 
-def stream_weather_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_failures(spark: SparkSession, data_dir: str, home: StreamHome | None = None) -> DataFrame:
     """Stream the weather replies, and return each hour's failures by kind."""
-    root = scratch_path(spark, "stream")
-    table = hourly_table(spark, f"{root}/calls")
-    replies = load_stream(spark, data_dir, "weather_replies")
-    start_weather_failures(replies, Schedule(f"{root}/progress"), table).awaitTermination()
-    return table.read().drop("week")
+    home = home or StreamHome.new(spark)
+    start_weather_failures(load_stream(spark, data_dir, "weather_replies"), home).awaitTermination()
+    return read_table(spark, home.path("hourly")).drop("week")

@@ -17,14 +17,14 @@ from tilth.plans.upkeep.incremental import (
 )
 from tilth.sources.inputs import load_stream
 from tilth.sources.sample_files import number_lines
-from tilth.sources.scratch import scratch_path
-from tilth.sources.table import Receipt, Table
-from tilth.streaming.runner import Schedule, drop_copies, start
+from tilth.sources.table import Receipt, Table, read_table
+from tilth.streaming.runner import StreamHome, drop_copies, start
 
 
-def start_sample_ingest(files: DataFrame, schedule: Schedule, samples: Table, quarantine: Table) -> StreamingQuery:
-    """Append the lines of ``stream_sample_files`` to the typed table, or to the quarantine."""
-    return start(files, schedule, lambda lines, batch: store_lines(number_lines(lines), samples, quarantine, batch))
+def start_sample_ingest(files: DataFrame, home: StreamHome) -> StreamingQuery:
+    """Append the lines of ``stream_sample_files`` to the typed table ``samples``, or else to ``quarantine``."""
+    samples, quarantine = (Table(files.sparkSession, home.path(name)) for name in ("samples", "quarantine"))
+    return start(files, home, lambda lines, batch: store_lines(number_lines(lines), samples, quarantine, batch))
 
 
 def ingest_report(samples: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -38,49 +38,47 @@ def ingest_report(samples: DataFrame, quarantine: DataFrame) -> DataFrame:
     )
 
 
-def start_silver(readings: DataFrame, schedule: Schedule, silver: Table, quarantine: Table) -> StreamingQuery:
-    """Append each reading once: to silver if it is usable, and else to the quarantine."""
+def start_silver(readings: DataFrame, home: StreamHome) -> StreamingQuery:
+    """Append each reading once: to ``silver`` if it is usable, and else to ``quarantine``."""
+    spark = readings.sparkSession
+    silver, quarantine = silver_table(spark, home.path("silver")), Table(spark, home.path("quarantine"))
 
     def store(new: DataFrame, batch: Receipt) -> None:
         silver.append(to_silver(new), once=batch)
         quarantine.append(rejects(new), once=batch)
 
-    return start(drop_copies(readings, "reading_id"), schedule, store, stateful=True)
+    return start(drop_copies(readings, "reading_id"), home, store, stateful=True)
 
 
-def start_daily_stats(readings: DataFrame, schedule: Schedule, daily: Table) -> StreamingQuery:
-    """Merge each batch into the daily table. The sums live in that table, so the stream itself has no state."""
-    return start(clean(readings, "ts"), schedule, lambda silver, batch: merge_into_daily(daily, silver, batch))
+def start_daily_stats(readings: DataFrame, home: StreamHome) -> StreamingQuery:
+    """Merge each batch into the table ``daily``. The sums live there, so the stream itself has no state."""
+    daily = daily_table(readings.sparkSession, home.path("daily"))
+    return start(clean(readings, "ts"), home, lambda silver, batch: merge_into_daily(daily, silver, batch))
 
 
-def start_current_status(readings: DataFrame, schedule: Schedule, status: Table) -> StreamingQuery:
-    """Merge each batch into the status table. A late reading never replaces a newer one."""
+def start_current_status(readings: DataFrame, home: StreamHome) -> StreamingQuery:
+    """Merge each batch into the table ``status``. A late reading never replaces a newer one."""
+    status = plot_table(readings.sparkSession, home.path("status"))
     silver = clean(readings).select(*STATUS_COLUMNS)
-    return start(silver, schedule, lambda rows, batch: merge_into_status(status, rows, batch))
+    return start(silver, home, lambda rows, batch: merge_into_status(status, rows, batch))
 
 
-def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver(spark: SparkSession, data_dir: str, home: StreamHome | None = None) -> DataFrame:
     """Stream the readings into a silver table, each once however often it is delivered, and return the table."""
-    root = scratch_path(spark, "stream")
-    silver, quarantine = silver_table(spark, f"{root}/silver"), Table(spark, f"{root}/quarantine")
-    readings = load_stream(spark, data_dir, "farm_readings")
-    start_silver(readings, Schedule(f"{root}/progress"), silver, quarantine).awaitTermination()
-    return silver.read().drop("multiplier_id")
+    home = home or StreamHome.new(spark)
+    start_silver(load_stream(spark, data_dir, "farm_readings"), home).awaitTermination()
+    return read_table(spark, home.path("silver")).drop("multiplier_id")
 
 
-def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_stats(spark: SparkSession, data_dir: str, home: StreamHome | None = None) -> DataFrame:
     """Stream the readings into a daily table, and return the table."""
-    root = scratch_path(spark, "stream")
-    daily = daily_table(spark, f"{root}/daily")
-    readings = load_stream(spark, data_dir, "farm_readings")
-    start_daily_stats(readings, Schedule(f"{root}/progress"), daily).awaitTermination()
-    return daily.read().select(*DAILY_COLUMNS)
+    home = home or StreamHome.new(spark)
+    start_daily_stats(load_stream(spark, data_dir, "farm_readings"), home).awaitTermination()
+    return read_table(spark, home.path("daily")).select(*DAILY_COLUMNS)
 
 
-def stream_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_status(spark: SparkSession, data_dir: str, home: StreamHome | None = None) -> DataFrame:
     """Stream the readings into a status table, and return the table."""
-    root = scratch_path(spark, "stream")
-    status = plot_table(spark, f"{root}/status")
-    readings = load_stream(spark, data_dir, "farm_readings")
-    start_current_status(readings, Schedule(f"{root}/progress"), status).awaitTermination()
-    return status.read()
+    home = home or StreamHome.new(spark)
+    start_current_status(load_stream(spark, data_dir, "farm_readings"), home).awaitTermination()
+    return read_table(spark, home.path("status"))

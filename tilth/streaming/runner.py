@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.sources.files import Folder
-from tilth.sources.scratch import pin
+from tilth.sources.scratch import pin, scratch_path
 from tilth.sources.table import Receipt, Table
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -19,19 +19,27 @@ ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 @dataclass(frozen=True)
-class Schedule:
-    """Where a stream keeps its progress, and how often it runs, such as ``"1 minute"``.
+class StreamHome:
+    """The folder in which a stream keeps its progress and its tables, and how often it runs, such as "1 minute".
 
     Without an interval it works off what has arrived and then stops.
     """
 
-    checkpoint: str
+    root: str
     interval: str | None = None
 
+    @classmethod
+    def new(cls, spark: SparkSession) -> "StreamHome":
+        """An empty home in the shared folder, for a stream that starts from the beginning."""
+        return cls(scratch_path(spark, "stream"))
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
 
 def start(
     rows: DataFrame,
-    schedule: Schedule,
+    home: StreamHome,
     store: Callable[[DataFrame, Receipt], object],
     *,
     mode: str = "append",
@@ -45,23 +53,23 @@ def start(
     spark = rows.sparkSession
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        stream_id = json.loads(Folder(spark, schedule.checkpoint).read_text("metadata"))["id"]
+        stream_id = json.loads(Folder(spark, home.path("progress")).read_text("metadata"))["id"]
         # Spark's state only advances if the batch is computed, which ``store`` may do twice or not at all.
         store(pin(batch) if stateful else batch, Receipt(stream_id, number))
 
-    trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
+    trigger = {"processingTime": home.interval} if home.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
     with _state_on_disk(spark):
-        return writer.start(checkpointLocation=schedule.checkpoint)
+        return writer.start(checkpointLocation=home.path("progress"))
 
 
-def start_upserts(aggregates: DataFrame, schedule: Schedule, table: Table, keys: Sequence[str]) -> StreamingQuery:
+def start_upserts(aggregates: DataFrame, home: StreamHome, table: Table, keys: Sequence[str]) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregation, by upserting the groups that each batch changes."""
 
     def store(changed: DataFrame, batch: Receipt) -> None:
         table.upsert(changed, keys, once=batch)
 
-    return start(aggregates, schedule, store, mode="update", stateful=True)
+    return start(aggregates, home, store, mode="update", stateful=True)
 
 
 def drop_copies(stream: DataFrame, key: str) -> DataFrame:

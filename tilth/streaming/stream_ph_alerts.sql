@@ -6,6 +6,7 @@ WITH current_readings AS (
   FROM current_readings LEFT JOIN {{finite_guide}} USING (label)
 )
 SELECT reading_id, farm_id, label, ts, ph,
-       lag(new_state, 1, 'ok') OVER (PARTITION BY farm_id, label ORDER BY received_at, reading_id) AS old_state, new_state
+       lag(new_state, 1, 'ok') OVER (PARTITION BY farm_id, label ORDER BY received_at, reading_id) AS old_state,
+       new_state
 FROM states
 QUALIFY old_state <> new_state

@@ -4,7 +4,8 @@ WITH probes AS (
   FROM (SELECT DISTINCT * FROM {{clean_readings}} WHERE temperature IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180)
   GROUP BY ALL
 ), reports AS (
-  SELECT cell_lat, cell_lon, date_trunc('hour', requested_at) AS hour_start, count(*) AS replies, avg("temp") AS weather_temp
+  SELECT cell_lat, cell_lon, date_trunc('hour', requested_at) AS hour_start,
+         count(*) AS replies, avg("temp") AS weather_temp
   FROM {{parsed_replies}} WHERE "temp" IS NOT NULL
   GROUP BY ALL
 )

@@ -19,39 +19,39 @@ from tilth.operators.sessions import merge_spans, spans
 from tilth.plans.agronomy.guide import with_ph_side
 from tilth.plans.upkeep.incremental import plot_table
 from tilth.sources.inputs import load, load_stream
-from tilth.sources.scratch import pin, pin_and_measure, scratch_path
-from tilth.sources.table import Partitioning, Receipt, Table
-from tilth.streaming.runner import Schedule, start
+from tilth.sources.scratch import pin, pin_and_measure
+from tilth.sources.table import Partitioning, Receipt, Table, read_table
+from tilth.streaming.runner import StreamHome, start
 
 ARRIVAL_ORDER = ("received_at", "reading_id")
 SESSION_GAP = timedelta(hours=12)
 
 
-def start_ph_alerts(
-    readings: DataFrame, guide: DataFrame, schedule: Schedule, alerts: Table, states: Table
-) -> StreamingQuery:
-    """Append an alert whenever a plot's current pH leaves or re-enters its crop's range.
+def start_ph_alerts(readings: DataFrame, guide: DataFrame, home: StreamHome) -> StreamingQuery:
+    """Append to the table ``alerts`` whenever a plot's current pH leaves or re-enters its crop's range.
 
     Batches have to come in order of arrival. A reading is current unless a newer one arrived before it.
-    ``states`` holds each plot's current reading.
+    The table ``states`` holds each plot's current reading.
     """
+    spark = readings.sparkSession
+    alerts, states = Table(spark, home.path("alerts")), plot_table(spark, home.path("states"))
 
     def newest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*PLOT).agg(F.max("state").alias("state"))
 
     def store(new: DataFrame, batch: Receipt) -> None:
-        judged = pin(with_ph_side(new.distinct(), guide)).withColumn("state", F.struct("ts", *ARRIVAL_ORDER, "side"))
-        known = states.read() if states.current() else newest(judged.limit(0))
+        rated = pin(with_ph_side(new.distinct(), guide)).withColumn("state", F.struct("ts", *ARRIVAL_ORDER, "side"))
+        known = states.read() if states.current() else newest(rated.limit(0))
         # Alerts go first: if the stream stops in between, the repeated batch still finds the old states.
-        alerts.append(_state_changes(judged, known), once=batch)
-        states.fold(newest(judged), newest, once=batch)
+        alerts.append(_state_changes(rated, known), once=batch)
+        states.fold(newest(rated), newest, once=batch)
 
-    return start(clean(readings, *PLOT, "ts").select(*PLOT, "ts", *ARRIVAL_ORDER, "ph"), schedule, store)
+    return start(clean(readings, *PLOT, "ts").select(*PLOT, "ts", *ARRIVAL_ORDER, "ph"), home, store)
 
 
-def _state_changes(judged: DataFrame, known: DataFrame) -> DataFrame:
+def _state_changes(rated: DataFrame, known: DataFrame) -> DataFrame:
     # States order by time and then by arrival, so the greatest one so far is the one in force.
-    scanned = running(judged, PLOT, ARRIVAL_ORDER, maxima=["state"])
+    scanned = running(rated, PLOT, ARRIVAL_ORDER, maxima=["state"])
     before = F.greatest("state_before", "stored")
     old, new = F.coalesce(before["side"], F.lit("ok")), F.col("side")
     return (
@@ -61,15 +61,12 @@ def _state_changes(judged: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def session_table(spark: SparkSession, path: str) -> Table:
-    """Sessions partitioned by the week in which they end, so that long-closed ones are never rewritten."""
-    return Table(spark, path, Partitioning("week"))
+def start_farm_sessions(readings: DataFrame, home: StreamHome, gap: timedelta = SESSION_GAP) -> StreamingQuery:
+    """Keep each farm's sessions, open ones included, in the table ``sessions``. Batches may come in any order.
 
-
-def start_farm_sessions(
-    readings: DataFrame, schedule: Schedule, sessions: Table, gap: timedelta = SESSION_GAP
-) -> StreamingQuery:
-    """Keep each farm's sessions, open ones included, in a ``session_table``. Batches may come in any order."""
+    It is partitioned by the week in which a session ends, so that long-closed ones are never rewritten.
+    """
+    sessions = Table(readings.sparkSession, home.path("sessions"), Partitioning("week"))
 
     def extend(stored: DataFrame, new: DataFrame) -> DataFrame:
         return merge_spans(stored.drop("week").unionByName(new), ["farm_id"], gap).withColumn("week", week_of("last"))
@@ -80,23 +77,20 @@ def start_farm_sessions(
         )
         sessions.rewrite(lambda week: reach["week"] is not None and week >= reach["week"], new, extend, once=batch)
 
-    return start(readings.select("farm_id", "received_at").where(F.col("farm_id").isNotNull()), schedule, store)
+    return start(readings.select("farm_id", "received_at").where(F.col("farm_id").isNotNull()), home, store)
 
 
-def stream_ph_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ph_alerts(spark: SparkSession, data_dir: str, home: StreamHome | None = None) -> DataFrame:
     """Stream the readings, and return every alert that was raised or cleared on a plot's pH."""
-    root = scratch_path(spark, "stream")
-    alerts, states = Table(spark, f"{root}/alerts"), plot_table(spark, f"{root}/states")
+    home = home or StreamHome.new(spark)
     readings, guide = load_stream(spark, data_dir, "farm_readings"), load(spark, data_dir, "crop_ranges")
-    start_ph_alerts(readings, guide, Schedule(f"{root}/progress"), alerts, states).awaitTermination()
-    return alerts.read()
+    start_ph_alerts(readings, guide, home).awaitTermination()
+    return read_table(spark, home.path("alerts"))
 
 
-def stream_farm_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_farm_sessions(spark: SparkSession, data_dir: str, home: StreamHome | None = None) -> DataFrame:
     """Stream the readings, and return the periods in which each farm sent them without a 12-hour pause."""
-    root = scratch_path(spark, "stream")
-    sessions = session_table(spark, f"{root}/sessions")
-    readings = load_stream(spark, data_dir, "farm_readings")
-    start_farm_sessions(readings, Schedule(f"{root}/progress"), sessions).awaitTermination()
+    home = home or StreamHome.new(spark)
+    start_farm_sessions(load_stream(spark, data_dir, "farm_readings"), home).awaitTermination()
     names = {"first": "first_received", "last": "last_received", "events": "readings"}
-    return sessions.read().drop("week").withColumnsRenamed(names)
+    return read_table(spark, home.path("sessions")).drop("week").withColumnsRenamed(names)
