@@ -109,8 +109,13 @@ def test_json_validity_agrees_with_a_strict_parser_on_damaged_bodies(spark):
 
 def test_numbers_keep_their_spelling(spark):
     cases = {
+        '{"main":{"temp":25.10}}': "25.10",
         '{"temp":1,"main":{"temp":25.10}}': "25.10",
+        '{"temp":25.1,"main":{"temp":25.100}}': "25.100",
+        '{"temp":1,"main":{"t\\u0065mp":2}}': "2",
         '{"note":"\\"temp\\": 9","main":{"temp" :\n-1E+2}}': "-1E+2",
+        '{"temp":1,"main":{}}': None,
         '{"main":{}}': None,
     }
-    assert_maps(spark, "string", spelling_at("x", "$.main.temp"), cases)
+    number = F.get_json_object("x", "$.main.temp").cast("double")
+    assert_maps(spark, "string", spelling_at("x", "$.main.temp", number), cases)

@@ -25,6 +25,11 @@ def snap_to_zero(value: Column) -> Column:
     return F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value)
 
 
+def hundredths(value: Column) -> Column:
+    """A random value rounded to two decimals. ``round`` takes many times as long, to get exact halves right."""
+    return F.rint(value * 100) / 100
+
+
 def settled(value: ColumnOrName) -> Column:
     """A mean rounded to six decimals, so that the order of summation cannot tip it over a threshold."""
     return F.round(value, 6)

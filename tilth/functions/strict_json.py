@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tilth.functions import ColumnOrName, as_column
-from tilth.functions.numbers import finite
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
@@ -29,23 +28,24 @@ def top_object(document: Column) -> Column:
     return F.when(valid, F.get(document["values"], 0))
 
 
-def number_at(variant: Column, path: str) -> Column:
-    """The JSON number at ``path``; null if there is none."""
-    value = F.try_variant_get(variant, path, "variant")
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), finite(value.try_cast("double")))
+def as_number(variant: ColumnOrName) -> Column:
+    """The variant as a double if it is a JSON number, and else null."""
+    return F.when(~F.schema_of_variant(variant).isin("STRING", "BOOLEAN"), as_column(variant).try_cast("double"))
 
 
-def string_at(variant: Column, path: str) -> Column:
-    """The JSON string at ``path``; null if there is none."""
-    value = F.try_variant_get(variant, path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def as_string(variant: ColumnOrName) -> Column:
+    """The variant as text if it is a JSON string, and else null."""
+    return F.when(F.schema_of_variant(variant) == "STRING", as_column(variant).cast("string"))
 
 
-def spelling_at(text: ColumnOrName, path: str) -> Column:
-    """The number at a dotted ``path`` as it is written, such as ``25.10``.
+def spelling_at(text: ColumnOrName, path: str, number: ColumnOrName) -> Column:
+    """How the ``number`` that was parsed at a dotted ``path`` is written there, such as ``25.10``.
 
-    Parsers normalise numbers, so the digits are put in quotes before the parser sees them.
+    Parsers normalise numbers, so the digits are taken from the text. Only where their key occurs several
+    times is the text parsed again, with the digits put in quotes.
     """
-    key = re.escape(path.rpartition(".")[2])
-    quoted = F.regexp_replace(text, rf'("{key}"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
-    return F.get_json_object(quoted, path)
+    member = rf'("{re.escape(path.rpartition(".")[2])}"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+    spellings = F.regexp_extract_all(text, F.lit(member), 2)
+    is_unique = (F.size(spellings) == 1) & (F.get(spellings, 0).try_cast("double") == as_column(number))
+    reparsed = F.get_json_object(F.regexp_replace(text, member, '$1"$2"'), path)
+    return F.when(is_unique, F.get(spellings, 0)).when(as_column(number).isNotNull(), reparsed)

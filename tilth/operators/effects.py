@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.operators.joins import lookup
-from tilth.sources.scratch import pin, pin_and_measure
+from tilth.operators.joins import broadcast_if_small, lookup
+from tilth.sources.scratch import pin_and_measure
 
 
 def unit_offsets(
@@ -20,15 +20,27 @@ def unit_offsets(
 ) -> DataFrame:
     """Per unit, its number of ``observations`` and its ``offset`` in the ridge fit to the column ``value``.
 
-    The fit minimises the squared errors plus ``penalty`` times the squared offsets. With the levels
-    eliminated that is a linear system in the offsets, solved by preconditioned conjugate gradients.
-    All vectors are DataFrames; only their dot products leave the cluster.
+    A unit has at most one observation per occasion, and no null in its columns. The fit minimises the squared
+    errors plus ``penalty`` times the squared offsets. With the levels eliminated that is a linear system in the
+    offsets, solved by preconditioned conjugate gradients. All vectors are DataFrames; only their dot products
+    leave the cluster.
 
     The system's rows sum to ``penalty`` and its off-diagonal entries are not positive, so no offset is
     farther from the solution than the greatest residual divided by ``penalty``. The loop ends when that
     proves every offset to be within ``tolerance``.
     """
-    observations = pin(observations.select(*unit, *occasion, "value"))
+    unit = list(unit)
+    # Cached by unit, the observations stay where they are, and a step shuffles only one row per unit.
+    by_unit = observations.select(*unit, *occasion, "value").repartition(*unit).sortWithinPartitions(*unit).persist()
+    try:
+        return _conjugate_gradients(by_unit, unit, occasion, penalty, tolerance, max_steps)
+    finally:
+        by_unit.unpersist()
+
+
+def _conjugate_gradients(
+    observations: DataFrame, unit: list[str], occasion: Sequence[str], penalty: float, tolerance: float, max_steps: int
+) -> DataFrame:
     design = observations.drop("value")
     offset, residual, direction, image = (F.col(name) for name in ("offset", "residual", "direction", "image"))
     diagonal = F.col("observations") + penalty
@@ -36,19 +48,24 @@ def unit_offsets(
     def dot(a: Column, b: Column) -> Column:
         return F.sum(a * b / diagonal)
 
-    state = _departures(observations, unit, occasion).select(
-        *unit, "observations", F.lit(0.0).alias("offset"), F.col("departure").alias("residual")
+    def levels_of(values: DataFrame) -> DataFrame:
+        return broadcast_if_small(values.groupBy(*occasion).agg(F.avg("value").alias("level")))
+
+    state = (
+        lookup(observations, levels_of(observations), occasion)
+        .groupBy(*unit)
+        .agg(F.count("*").alias("observations"), F.sum(F.col("value") - F.col("level")).alias("residual"))
+        .withColumns({"offset": F.lit(0.0), "direction": residual / diagonal})
     )
-    state = state.withColumn("direction", residual / diagonal)
     for _ in range(max_steps):
         state, now = pin_and_measure(state, worst=F.max(F.abs(residual)), energy=dot(residual, residual))
         if (now["worst"] or 0.0) <= tolerance * penalty:
             return state.select(*unit, "observations", "offset")
 
-        moved = lookup(design, state.select(*unit, direction.alias("value")), unit)
-        state = state.join(_departures(moved, unit, occasion).drop("observations"), list(unit))
+        levels = levels_of(design.join(state.select(*unit, direction.alias("value")), unit))
+        absorbed = lookup(design, levels, occasion).groupBy(*unit).agg(F.sum("level").alias("absorbed"))
         state, products = pin_and_measure(
-            state.withColumn("image", F.col("departure") + direction * penalty).drop("departure"),
+            state.join(absorbed, unit).withColumn("image", direction * diagonal - F.col("absorbed")).drop("absorbed"),
             curvature=F.sum(direction * image),
             overlap=dot(residual, image),
             stretch=dot(image, image),
@@ -58,13 +75,3 @@ def unit_offsets(
         state = state.withColumns({"offset": offset + direction * step, "residual": residual - image * step})
         state = state.withColumn("direction", residual / diagonal + direction * (next_energy / now["energy"]))
     raise ArithmeticError(f"the offsets did not settle in {max_steps} steps")
-
-
-def _departures(values: DataFrame, unit: Sequence[str], occasion: Sequence[str]) -> DataFrame:
-    """Per unit, the sum of how far each of its values lies above the mean of that value's occasion."""
-    levels = values.groupBy(*occasion).agg(F.avg("value").alias("level"))
-    return (
-        lookup(values, levels, occasion)
-        .groupBy(*unit)
-        .agg(F.count("*").alias("observations"), F.sum(F.col("value") - F.col("level")).alias("departure"))
-    )

@@ -3,21 +3,28 @@
 The keys are packed into one struct, which is dropped after the join. That makes null equal to null, and
 it gives the join an exchange of its own on both sides, with no later step relying on its partitioning.
 Only a join of that shape has its skewed partitions split by adaptive execution; joining straight onto an
-aggregate by the same keys leaves the hot key in one task. Spark broadcasts the right side when its
-measured size allows.
+aggregate by the same keys leaves the hot key in one task.
+
+Spark learns that a computed table is small only after it has shuffled the large side as well. Passing the
+table through ``broadcast_if_small`` first measures it, and saves that shuffle.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tilth.sources.scratch import pin_and_measure
 
 _KEY = "_join_key"
+_WORD_BYTES = 8
 
 
 def packed(keys: Sequence[str]) -> Column:
     """The keys as one value that is never null."""
-    return F.struct(*keys) if keys else F.lit(0)
+    return F.struct(*keys)
 
 
 def lookup(
@@ -38,3 +45,36 @@ def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``other``."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Pin the table, and mark it for broadcast if its measured size is within the session's threshold.
+
+    A larger table comes back unmarked, and is joined by a shuffle in which hot keys are split.
+    """
+    row_bytes = sum((_bytes_of(table[field.name], field.dataType) for field in table.schema), F.lit(_WORD_BYTES))
+    pinned, size = pin_and_measure(table, bytes=F.sum(row_bytes))
+    return F.broadcast(pinned) if (size["bytes"] or 0) <= _broadcast_threshold(table.sparkSession) else pinned
+
+
+def _bytes_of(value: Column, data_type: T.DataType) -> Column | int:
+    """The room that a value takes up in a row: one word, and its contents if they vary in length."""
+    match data_type:
+        case T.StringType() | T.BinaryType():
+            contents = F.octet_length(value)
+        case T.StructType():
+            contents = sum((_bytes_of(value[field.name], field.dataType) for field in data_type), F.lit(_WORD_BYTES))
+        case T.ArrayType(elementType=element_type):
+            contents = F.aggregate(value, F.lit(_WORD_BYTES), lambda size, item: size + _bytes_of(item, element_type))
+        case T.MapType() | T.VariantType():
+            contents = F.octet_length(F.to_json(value))
+        case _:
+            return _WORD_BYTES
+    return F.coalesce(contents, F.lit(0)) + _WORD_BYTES
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes. It is negative if broadcasts are turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

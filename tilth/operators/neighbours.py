@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tilth.operators.joins import lookup
 from tilth.operators.ordered import running
 from tilth.operators.ranking import top
+from tilth.sources.scratch import pin
 
 CURVES = 6
 BLOCK = 512
@@ -43,9 +44,9 @@ def nearest_neighbours(
     points = queries.select(F.struct(*query_keys).alias("query"), "vector").unionByName(
         candidates.select(F.col(candidate_id).alias("candidate"), "vector"), allowMissingColumns=True
     )
-    placed = points.withColumn("curve", F.explode(F.sequence(F.lit(0), F.lit(curves - 1)))).withColumns(
+    located = pin(points.hint("rebalance").withColumn("places", _z_values("vector", curves)))
+    placed = located.select(*points.columns, F.posexplode("places").alias("curve", "z")).withColumns(
         {
-            "z": _z_value("vector", "curve"),
             "spread": F.hash("query", "candidate"),
             "queries": F.col("candidate").isNull().cast("int"),
             "candidates": F.col("candidate").isNotNull().cast("int"),
@@ -74,20 +75,20 @@ def nearest_neighbours(
     )
 
 
-def _z_value(vector: str, curve: str) -> Column:
-    """The place on a curve: the bits of all coordinates interleaved, after a shift that is the curve's own."""
+def _z_values(vector: str, curves: int) -> Column:
+    """The place on each curve: the bits of all coordinates interleaved, after a shift that is the curve's own."""
 
-    @F.arrow_udf("binary")
-    def z_value(vectors: pa.Array, curves: pa.Array) -> pa.Array:
-        scores = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-        numbers = curves.to_numpy()
-        shifts = np.random.default_rng(0).uniform(-8, 8, (numbers.max() + 1, scores.shape[1]))
-        steps = np.clip((scores + shifts[numbers]) * STEPS_PER_UNIT + 2**15, 0, 2**16 - 1).astype(">u2")
-        bits = np.unpackbits(steps[:, :, None].view(np.uint8), axis=2)
-        keys = np.packbits(bits.transpose(0, 2, 1).reshape(len(vectors), -1), axis=1)
-        return pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys)]).cast(pa.binary())
+    @F.arrow_udf("array<binary>")
+    def z_values(vectors: pa.Array) -> pa.Array:
+        scores = vectors.flatten().to_numpy().reshape(len(vectors), 1, -1)
+        shifts = np.random.default_rng(0).uniform(-8, 8, (curves, scores.shape[2]))
+        steps = np.clip((scores + shifts) * STEPS_PER_UNIT + 2**15, 0, 2**16 - 1).astype(">u2")
+        bits = np.unpackbits(steps[..., None].view(np.uint8), axis=3)
+        keys = np.packbits(bits.swapaxes(2, 3).reshape(len(vectors) * curves, -1), axis=1)
+        places = pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys)])
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * curves, places.cast(pa.binary()))
 
-    return z_value(vector, curve)
+    return z_values(vector)
 
 
 def _best_of_each_meeting(count: int):
@@ -101,12 +102,13 @@ def _best_of_each_meeting(count: int):
         for batch in batches:
             for asking, offered in zip(*batch.columns, strict=True):
                 (queries, here), (candidates, there) = unpack(asking), unpack(offered)
-                squares = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(here.T, there.T, strict=True))
+                # Ranks by |c|² / 2 - q·c, since the query's own length is the same for every candidate.
+                costs = (there * there).sum(axis=1) / 2 - here @ there.T
                 kept = min(count, len(candidates))
-                columns = np.argpartition(squares, kept - 1, axis=1)[:, :kept].ravel()
+                columns = np.argpartition(costs, kept - 1, axis=1)[:, :kept].ravel()
                 rows = np.arange(len(queries)).repeat(kept)
                 yield pa.record_batch(
-                    [queries.take(rows), candidates.take(columns), np.sqrt(squares[rows, columns])],
+                    [queries.take(rows), candidates.take(columns), np.linalg.norm(here[rows] - there[columns], axis=1)],
                     names=["query", "candidate", "distance"],
                 )
 

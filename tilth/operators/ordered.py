@@ -9,19 +9,32 @@ summary row per key and slice carries the state across.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tilth.operators.joins import packed
+from tilth.operators.joins import lookup
 from tilth.sources.scratch import pin
 
-_GROUP, _SLICE = "_group", "_slice"
+_SLICE = "_slice"
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # Range boundaries are sampled, so the slices are pinned: every later read must see the same ones.
-    slices = pin(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    return slices.withColumn(_GROUP, packed(keys))
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
+    """The rows with the number of their slice, and the window over a key's rows within one slice.
+
+    The boundaries are sampled anew whenever the rows are planned, so pin a result that is read twice.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    # One slice per task. Hashing the slices, as the window would, piles several onto the same task.
+    return numbered.repartitionById(tasks, _SLICE), Window.partitionBy(_SLICE, *keys).orderBy(*order)
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _plus(a: str, b: str) -> Column:
+    return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
 
 
 def running(
@@ -31,33 +44,41 @@ def running(
     *,
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of the same key that come before each row in ``order``.
 
     A column in ``sums`` gives ``<name>_before`` (0 on the first row) and, over the whole key,
     ``<name>_total``. A column in ``maxima`` gives ``<name>_before`` (null on the first row).
+    All rows count, but only those that meet ``keep`` are stored and returned.
     """
-    sliced = _sliced(rows, keys, order)
-    aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
-    summaries = sliced.groupBy(_GROUP, _SLICE).agg(*(reduce(name).alias(name) for name, reduce in aggregates.items()))
-
-    whole_key = Window.partitionBy(_GROUP)
-    earlier_slices = whole_key.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
-        _GROUP,
-        _SLICE,
-        *(reduce(name).over(earlier_slices).alias(f"{name}_before") for name, reduce in aggregates.items()),
-        *(F.sum(name).over(whole_key).alias(f"{name}_total") for name in sums),
+    keep = F.lit(True) if keep is None else keep
+    # How each column is aggregated, and how two such aggregates are combined.
+    reducers = {name: F.sum for name in sums} | {name: F.max for name in maxima}
+    mergers = {name: _plus for name in sums} | {name: F.greatest for name in maxima}
+
+    def scan(window: WindowSpec, before: str, total: str) -> dict[str, Column]:
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {f"{name}_{total}": F.sum(name).over(whole) for name in sums}
+        return {f"{name}_{before}": reduce(name).over(_earlier(window)) for name, reduce in reducers.items()} | totals
+
+    sliced, in_slice = _sliced(rows, keys, order)
+    within = scan(in_slice, "before", "total")
+    closes = F.lead(F.lit(True)).over(in_slice).isNull()
+    scanned = pin(sliced.withColumns({**within, "_closes": closes}).where(keep | F.col("_closes")))
+
+    summaries = scanned.where("_closes").select(
+        *keys, _SLICE, *(merge(f"{name}_before", name).alias(name) for name, merge in mergers.items())
     )
+    of_key = Window.partitionBy(*keys)
+    across = scan(of_key.orderBy(_SLICE), "carried", "overall")
+    carried = summaries.withColumns({**across, "_slices": F.count("*").over(of_key)}).where(F.col("_slices") > 1)
 
-    earlier_rows = Window.partitionBy(_GROUP, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    before = {}
-    for name in sums:
-        within = F.coalesce(F.sum(name).over(earlier_rows), F.lit(0))
-        before[f"{name}_before"] = F.coalesce(f"{name}_before", F.lit(0)) + within
-    for name in maxima:
-        before[f"{name}_before"] = F.greatest(f"{name}_before", F.max(name).over(earlier_rows))
-    return sliced.join(carried, [_GROUP, _SLICE]).withColumns(before).drop(_GROUP, _SLICE)
+    # Only the first and the last key of a slice can reach into another, so this is at most two rows per task.
+    joined = lookup(scanned.where(keep), F.broadcast(carried.select(*keys, _SLICE, *across)), [*keys, _SLICE])
+    before = {f"{name}_before": merge(f"{name}_before", f"{name}_carried") for name, merge in mergers.items()}
+    total = {f"{name}_total": F.coalesce(f"{name}_overall", f"{name}_total") for name in sums}
+    return joined.withColumns(before | total).select(*rows.columns, *within)
 
 
 def as_of(
@@ -79,9 +100,8 @@ def as_of(
     )
     # The hash spreads rows that share a time, such as those of a stuck clock.
     timeline = timeline.withColumn("_spread", F.hash(*timeline.columns))
-    scanned = running(timeline, keys, [time, "_is_probe", "_spread"], sums=sums, maxima=maxima)
-    results = [F.col(f"{name}_before").alias(name) for name in measured]
-    return scanned.where("_is_probe").select(*probes.columns, *results)
+    scanned = running(timeline, keys, [time, "_is_probe", "_spread"], sums=sums, maxima=maxima, keep=F.col("_is_probe"))
+    return scanned.select(*probes.columns, *(F.col(f"{name}_before").alias(name) for name in measured))
 
 
 def equal_runs(
@@ -91,33 +111,52 @@ def equal_runs(
 
     Returns the keys, the values, ``length``, and ``first`` and ``last`` as structs of the order columns.
     """
-    value, position = F.struct(*values), F.struct(*order)
-    in_slice = Window.partitionBy(_GROUP, _SLICE).orderBy(*order)
-    marked = _sliced(rows, keys, order).withColumns(
-        {"_previous": F.lag(value).over(in_slice), "_closes": F.lead(F.lit(True)).over(in_slice).isNull()}
-    )
-    piece = F.count_if(~value.eqNullSafe(F.col("_previous"))).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
-    pieces = (
-        marked.withColumn("_piece", piece)
-        .groupBy(_GROUP, _SLICE, "_piece", *values)
-        .agg(
-            F.min(position).alias("first"),
-            F.max(position).alias("last"),
-            F.count("*").alias("length"),
-            F.max("_closes").alias("_closes"),
-        )
-    )
-
     # Only pieces at the edge of a slice can continue in another. They meet in one group per key.
-    opens = F.col("_piece") == 1
-    at_edge = opens | F.col("_closes")
-    pieces = pieces.where(at_edge | (F.col("length") >= min_length)).withColumn(_SLICE, F.when(~at_edge, F.col(_SLICE)))
-    neighbours = Window.partitionBy(_GROUP, _SLICE).orderBy("first")
-    linked = pieces.withColumn("_continues", opens & value.eqNullSafe(F.lag(value).over(neighbours)))
+    pieces = _equal_pieces(rows, keys, order, values, min_length)
+    pieces = pieces.withColumn(_SLICE, F.when(~(F.col("_opens") | F.col("_closes")), F.col(_SLICE)))
+    neighbours, value = Window.partitionBy(*keys, _SLICE).orderBy("first"), F.struct(*values)
+    linked = pieces.withColumn("_continues", F.col("_opens") & value.eqNullSafe(F.lag(value).over(neighbours)))
     return (
         linked.withColumn("_run", F.count_if(~F.col("_continues")).over(neighbours))
-        .groupBy(_GROUP, _SLICE, "_run", *values)
+        .groupBy(*keys, _SLICE, "_run", *values)
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("length").alias("length"))
         .where(F.col("length") >= min_length)
-        .select(f"{_GROUP}.*", *values, "first", "last", "length")
+        .drop(_SLICE, "_run")
+    )
+
+
+def _equal_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], min_length: int
+) -> DataFrame:
+    """The runs within each slice that are long enough, or that open or close their key's part of the slice."""
+    sliced, in_slice = _sliced(rows, keys, order)
+    value = F.struct(*values)
+    marked = sliced.withColumns(
+        {
+            "_number": F.row_number().over(in_slice).cast("bigint"),
+            "_starts": ~value.eqNullSafe(F.lag(value).over(in_slice)),
+            "_next": F.lead(value).over(in_slice),
+        }
+    )
+    starts, ends = F.col("_starts"), ~value.eqNullSafe(F.col("_next"))
+    opens, closes = F.col("_number") == 1, F.col("_next").isNull()
+
+    # A piece is known by its first and last row. Most rows are a piece of their own, and are dropped at once.
+    lone = starts & ends & ~opens & ~closes & F.lit(min_length > 1)
+    bounds = marked.where((starts | ends) & ~lone)
+    here = F.struct(F.struct(*order).alias("position"), "_number", closes.alias("_closes"))
+    pieces = (
+        bounds.withColumn("_end", F.when(ends, here).otherwise(F.lead(here).over(in_slice)))
+        .where(starts)
+        .select(
+            *keys,
+            _SLICE,
+            *values,
+            F.struct(*order).alias("first"),
+            F.col("_end.position").alias("last"),
+            (F.col("_end._number") - F.col("_number") + 1).alias("length"),
+            opens.alias("_opens"),
+            "_end._closes",
+        )
     )
+    return pieces.where(F.col("_opens") | F.col("_closes") | (F.col("length") >= min_length))

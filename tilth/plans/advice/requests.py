@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tilth.columns import CELL, PLOT
 from tilth.functions.geo import map_cell
 from tilth.operators.cleaning import clean
-from tilth.operators.joins import lookup
+from tilth.operators.joins import broadcast_if_small, lookup
 from tilth.operators.ordered import as_of
 from tilth.operators.ranking import READING_ORDER, latest
 from tilth.plans.advice.history import recent_history
 from tilth.plans.advice.texts import rule_of_thumb, with_texts
 from tilth.plans.weather.live import with_live_weather
-from tilth.plans.weather.replies import REPLY_ORDER, SPELLED_WEATHER, in_cells, reply_values, temperature_replies
+from tilth.plans.weather.replies import REPLY_ORDER, SPELLED_WEATHER, in_cells, replies_to, temperature_replies
 from tilth.sources.inputs import load
 from tilth.sources.scratch import pin
 from tilth.sources.services import TextModel, WeatherSource, call_per_row
@@ -27,7 +27,7 @@ def requested_cases(requests: DataFrame, history: DataFrame, replies: DataFrame)
     """
     asked = lookup(requests.select("request_id", "farm_id", "reply_id").distinct(), history, ["farm_id"])
     asked = asked.withColumn("reply_id", F.when(F.col("label").isNotNull(), F.col("reply_id")))
-    return lookup(asked, reply_values(replies, *SPELLED_WEATHER), ["reply_id"])
+    return lookup(asked, replies_to(requests, replies, *SPELLED_WEATHER), ["reply_id"])
 
 
 def all_cases(history: DataFrame, replies: DataFrame) -> DataFrame:
@@ -40,11 +40,13 @@ def advise(cases: DataFrame, model: TextModel, *, tasks: int | None = None, thre
     """Add each case's ``prompt`` and the model's ``advice``.
 
     ``tasks`` times ``threads`` prompts are with the model at a time. Answers cost money and vary from call
-    to call, so they are pinned.
+    to call, so each distinct prompt is sent once and the answers are pinned.
     """
-    prompted = with_texts(cases).withColumnsRenamed({"temp": "live_temp", "description": "conditions"}).drop("context")
-    spread = prompted.repartition(tasks or cases.sparkSession.sparkContext.defaultParallelism)
-    return pin(call_per_row(spread, model, ["prompt"], "advice", "string", threads))
+    named = with_texts(cases).withColumnsRenamed({"temp": "live_temp", "description": "conditions"})
+    prompted = pin(named.drop("context").withColumn("digest", F.sha2("prompt", 256)))
+    prompts = prompted.select("digest", "prompt").distinct()
+    answers = call_per_row(prompts, model, ["prompt"], "advice", "string", tasks=tasks, threads=threads)
+    return lookup(prompted, broadcast_if_small(answers.drop("prompt")), ["digest"]).drop("digest")
 
 
 def answer_requests(

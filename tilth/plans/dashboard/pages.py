@@ -16,7 +16,7 @@ from tilth.plans.dashboard.maps import points
 from tilth.plans.dashboard.selection import crop_choices, daily_slice, timeline, view_mode
 from tilth.plans.layers.gold import DAILY_TABLE, daily_stats
 from tilth.plans.weather.live import with_live_weather
-from tilth.plans.weather.replies import WEATHER, reply_values, weather_or_defaults
+from tilth.plans.weather.replies import WEATHER, replies_to, weather_or_defaults
 from tilth.sources.inputs import load
 from tilth.sources.scratch import pin, scratch_path
 from tilth.sources.services import WeatherSource
@@ -72,7 +72,8 @@ def _headline(loads: DataFrame) -> DataFrame:
 
 def answer_page_loads(requests: DataFrame, daily: DataFrame, replies: DataFrame) -> DataFrame:
     """The headline of every logged page load. Each slice is computed once, however often it is asked for."""
-    return _headline(lookup(_with_view(requests, daily), reply_values(replies, *WEATHER), ["reply_id"]))
+    live = requests.where(F.col("selected_date") == day_of("requested_at"))
+    return _headline(lookup(_with_view(requests, daily), replies_to(live, replies, *WEATHER), ["reply_id"]))
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.clock import moment
 from tilth.functions.noise import uniform_noise
+from tilth.functions.numbers import hundredths
 from tilth.operators.reshape import number_copies
 from tilth.sources.sample_files import SAMPLE_SCHEMA, bad_lines, good_lines, parse_lines, read_sample_files
 from tilth.sources.scratch import pin_and_measure
@@ -45,7 +46,7 @@ def copy_to_farms(samples: DataFrame, farms: int, run_time: datetime, tasks: int
     copies = identified.repartitionByRange(tasks, "label", "sample").withColumn(
         "multiplier_id", F.explode(F.sequence(F.lit(0), F.lit(farms - 1).cast("bigint")))
     )
-    noisy = {name: F.round(F.col(name) + uniform_noise(size, name, "sample", farm), 2) for name, size in NOISE.items()}
+    noisy = {name: hundredths(F.col(name) + uniform_noise(size, name, "sample", farm)) for name, size in NOISE.items()}
     return copies.withColumns(noisy).select(
         *SAMPLE_SCHEMA,
         farm,

@@ -11,7 +11,8 @@ from tilth.columns import MEASURES
 from tilth.functions.clock import week_of
 from tilth.functions.text import crop_name
 from tilth.operators.cleaning import PH_SCALE, clean
-from tilth.operators.joins import lookup
+from tilth.operators.joins import broadcast_if_small, lookup
+from tilth.operators.reshape import computed_once
 from tilth.sources.inputs import load
 from tilth.sources.scratch import pin, pin_and_measure
 
@@ -30,27 +31,50 @@ PH_LEVELS = {("label",): 1.0, ("label", "farm_id"): 0.5, ("label", "farm_id", "w
 def outliers(readings: DataFrame, threshold: float = OUTLIER_SCORE) -> DataFrame:
     """The readings whose squared Mahalanobis distance from their crop's mean, ``score``, exceeds the threshold."""
     complete = clean(readings, "label", *MEASURES)
-    fits = (
-        complete.select("reading_id", "label", *MEASURES)
-        .distinct()
+    modelled = lookup(complete, broadcast_if_small(_fit_crops(complete)), ["label"], "inner")
+    score = sum(F.col("weights")[place] * product for place, product in enumerate(_products(F.col("deviation"))))
+    scored = _with_deviation(modelled).select("reading_id", "farm_id", "label", score.alias("score"))
+    return scored.where(F.col("score") > threshold).distinct()
+
+
+def _with_deviation(rows: DataFrame) -> DataFrame:
+    """Add the struct ``deviation``: each measure less its value in the struct ``mean``."""
+    differences = [(F.col(name) - F.col("mean")[name]).alias(name) for name in MEASURES]
+    return computed_once(rows, "deviation", F.struct(*differences))
+
+
+def _products(values: Column) -> list[Column]:
+    return [values[a] * values[b] for a, b in TRIANGLE]
+
+
+def _fit_crops(complete: DataFrame) -> DataFrame:
+    """The ``mean`` and the distance ``weights`` of each crop with enough readings, copies counting once.
+
+    Products are summed about a first mean that still includes the copies, which keeps their digits.
+    """
+    first_means = complete.groupBy("label").agg(F.struct(*(F.avg(name).alias(name) for name in MEASURES)).alias("mean"))
+    first_means = broadcast_if_small(first_means)
+    once = complete.select("reading_id", "label", *MEASURES).distinct()
+    deviation, shift, size = F.col("deviation"), F.col("shift"), F.col("readings")
+    moments = (
+        _with_deviation(lookup(once, first_means, ["label"], "inner"))
         .groupBy("label")
         .agg(
             F.count("*").alias("readings"),
-            F.struct(*(F.avg(name).alias(name) for name in MEASURES)).alias("mean"),
-            F.array(*(F.covar_samp(a, b) for a, b in TRIANGLE)).alias("covariance"),
+            F.struct(*(F.avg(deviation[name]).alias(name) for name in MEASURES)).alias("shift"),
+            F.array(*map(F.sum, _products(deviation))).alias("products"),
         )
-        .where(F.col("readings") >= MIN_FIT_READINGS)
+        .where(size >= MIN_FIT_READINGS)
     )
-    models = pin(fits.select("label", "mean", _distance_weights("covariance").alias("weights")))
-    centred = lookup(complete, models, ["label"], "inner").withColumns(
-        {name: F.col(name) - F.col("mean")[name] for name in MEASURES}
+    covariance = [(F.col("products")[place] - size * bias) / (size - 1) for place, bias in enumerate(_products(shift))]
+    return moments.join(first_means, "label").select(
+        "label",
+        F.struct(*((F.col("mean")[name] + shift[name]).alias(name) for name in MEASURES)).alias("mean"),
+        _distance_weights(F.array(*covariance)).alias("weights"),
     )
-    score = sum(F.col("weights")[place] * F.col(a) * F.col(b) for place, (a, b) in enumerate(TRIANGLE))
-    scored = centred.select("reading_id", "farm_id", "label", score.alias("score"))
-    return scored.where(F.col("score") > threshold).distinct()
 
 
-def _distance_weights(covariance: str) -> Column:
+def _distance_weights(covariance: Column) -> Column:
     """From the triangle of a covariance matrix, the weight of each product of two deviations in the distance."""
     size, floor = len(MEASURES), VARIANCE_FLOOR
 

@@ -25,8 +25,7 @@ def with_live_weather(
     are pinned, so neither reusing the result nor losing an executor repeats a finished task's calls.
     """
     positions = places.where(has_position()).select("lat", "lon").distinct()
-    spread = positions.repartition(tasks or places.sparkSession.sparkContext.defaultParallelism, "lat", "lon")
-    calls = call_per_row(spread, service, ["lat", "lon"], "call", CALL_RESULT, threads)
+    calls = call_per_row(positions, service, ["lat", "lon"], "call", CALL_RESULT, tasks=tasks, threads=threads)
     replies = pin(parse_replies(calls.select("lat", "lon", "call.*")).select("lat", "lon", "status", *SPELLED_WEATHER))
     return lookup(places, replies, ["lat", "lon"]).fillna({"status": NO_POSITION})
 

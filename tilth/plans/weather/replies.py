@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tilth.columns import CELL
 from tilth.functions.clock import day_of
 from tilth.functions.geo import map_cell, on_globe
-from tilth.functions.strict_json import number_at, parse_document, spelling_at, string_at, top_object
+from tilth.functions.numbers import finite
+from tilth.functions.strict_json import as_number, as_string, parse_document, spelling_at, top_object
 from tilth.functions.text import NOT_AVAILABLE
+from tilth.operators.joins import with_keys_of
 from tilth.operators.ranking import latest
 from tilth.operators.reshape import computed_once
 from tilth.sources.inputs import load
@@ -20,7 +22,14 @@ KEY_MISSING = "Key Missing"
 API_ERROR = "API Error"
 CONNECTION_ERROR = "Connection Error"
 
-WEATHER = ("temp", "humidity", "description")
+# Where a reply holds each value: the top-level field, and the path inside it.
+FIELDS = {
+    "temp": ("main", "$.temp"),
+    "humidity": ("main", "$.humidity"),
+    "description": ("weather", "$[0].description"),
+}
+NUMBERS = ("temp", "humidity")
+WEATHER = tuple(FIELDS)
 SPELLED_WEATHER = (*WEATHER, "temp_text", "humidity_text")
 REPLY_ORDER = ("requested_at", "reply_id")
 
@@ -40,10 +49,15 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         .when(F.col("http_status").isNull() & ~F.col("has_key"), KEY_MISSING)
         .otherwise(CONNECTION_ERROR)
     )
-    numbers = {name: number_at(reply["main"], f"$.{name}") for name in ("temp", "humidity")}
-    texts = {f"{name}_text": F.when(F.col(name).isNotNull(), spelling_at("body", f"$.main.{name}")) for name in numbers}
-    values = {"status": status, **numbers, "description": string_at(reply["weather"], "$[0].description")}
-    return parsed.withColumns(values).withColumns(texts).drop("document", "body")
+    variants = {name: F.try_variant_get(reply[field], path, "variant") for name, (field, path) in FIELDS.items()}
+    # Each step uses the one before several times, so they are separate projections and computed once.
+    return (
+        parsed.withColumns({"status": status, **variants})
+        .withColumns({"description": as_string("description")} | {name: as_number(name) for name in NUMBERS})
+        .withColumns({name: finite(name) for name in NUMBERS})
+        .withColumns({f"{name}_text": spelling_at("body", f"$.main.{name}", name) for name in NUMBERS})
+        .drop("document", "body")
+    )
 
 
 def reply_values(replies: DataFrame, *columns: str) -> DataFrame:
@@ -51,6 +65,12 @@ def reply_values(replies: DataFrame, *columns: str) -> DataFrame:
     return parse_replies(replies).select("reply_id", *columns).distinct()
 
 
+def replies_to(requests: DataFrame, replies: DataFrame, *columns: str) -> DataFrame:
+    """``reply_values`` of the answered calls that some request refers to. The rest of the log is not parsed."""
+    answered = replies.where(F.col("http_status") == 200)
+    return reply_values(with_keys_of(answered, requests, ["reply_id"]), *columns)
+
+
 def temperature_replies(replies: DataFrame) -> DataFrame:
     """The parsed replies that report a temperature."""
     return parse_replies(replies.where(F.col("http_status") == 200)).where(F.col("temp").isNotNull())

@@ -99,12 +99,20 @@ class HostedModel:
 
 
 def call_per_row(
-    rows: DataFrame, service: Callable, arguments: Sequence[str], result: str, result_type: str, threads: int = 1
+    rows: DataFrame,
+    service: Callable,
+    arguments: Sequence[str],
+    result: str,
+    result_type: str,
+    *,
+    tasks: int | None = None,
+    threads: int = 1,
 ) -> DataFrame:
     """Add ``service(*arguments)`` as the column ``result``; null where an argument is null.
 
-    Each task keeps up to ``threads`` calls open. Write or pin the rows before using them twice, or the
-    calls are made twice.
+    Calls are slow although their rows are small, so the rows are dealt out to ``tasks`` tasks (one per core
+    unless given), each of which keeps up to ``threads`` calls open. Write or pin the rows before using them
+    twice, or the calls are made twice.
     """
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
@@ -119,4 +127,5 @@ def call_per_row(
                 answers = apply(call, *(batch.column(name).to_pylist() for name in arguments))
                 yield batch.append_column(result, pa.array(list(answers), arrow_type))
 
-    return rows.mapInArrow(answer, StructType(list(rows.schema)).add(result, data_type))
+    spread = rows.repartition(tasks or rows.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(answer, StructType(list(rows.schema)).add(result, data_type))

@@ -13,17 +13,20 @@ A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.operators.joins import without_keys_of
+from tilth.operators.joins import broadcast_if_small, lookup
 from tilth.sources.files import Folder
-from tilth.sources.scratch import pin
+from tilth.sources.scratch import pin_and_measure
 
-VERSIONS = "_versions"
+DATA, VERSIONS = "data", "_versions"
+
+# Gives the new contents of some partitions, from their stored rows and the changes.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class TableMissing(LookupError):
@@ -61,25 +64,21 @@ class Partitioning:
     rebalance: bool = True
 
     def name_of(self, value: Column) -> Column:
-        """The partition that holds ``value``: the value itself if it is plain, else a hint and a digest."""
+        """The partition that holds ``value``: the value itself if it is plain, else its plain part and a hash."""
         if self.buckets:
             return F.pmod(F.xxhash64(value), F.lit(self.buckets)).cast("string")
         text = value.cast("string")
-        hint = F.substring(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), 1, 32)
-        return (
-            F.when(text.isNull(), "~null")
-            .when(text.rlike(r"\A[A-Za-z0-9_-]{1,64}\z"), text)
-            .otherwise(F.concat(hint, F.lit("~"), F.md5(text)))
-        )
+        plain = F.regexp_extract(text, "[A-Za-z0-9_-]{1,64}", 0)
+        return F.when((plain == text) & (plain != ""), text).otherwise(F.concat_ws("~", plain, F.hex(F.xxhash64(text))))
 
 
 @dataclass(frozen=True)
 class Version:
-    """One publication of a table."""
+    """One state of a table. A draft has no ``published_at`` yet."""
 
     number: int
     write_id: str
-    published_at: str
+    published_at: str | None
     rows_written: int
     columns: dict[str, str]
     partitioning: Partitioning | None
@@ -128,27 +127,52 @@ class Table:
         """The rows of a version. ``only`` names values of the partition column, and skips all other folders."""
         version = self.version(number)
         if only is None:
-            return self._scan(version, version.folders)
+            return self.rows_of(version)
         names = self._partitions_named(version.partitioning, only)
         rows = self._scan(version, [folder for folder in version.folders if _partition_of(folder) in names])
         return rows.where(_is_among(version.partitioning.column, only))
 
-    def overwrite(self, rows: DataFrame, *, replace_schema: bool = False, once: Receipt | None = None) -> Version:
-        """Replace all rows. Other columns than the stored ones are refused without ``replace_schema``."""
+    def rows_of(self, version: Version) -> DataFrame:
+        """The rows of a version or of a draft."""
+        return self._scan(version, version.folders)
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """The data folders that only versions before the last ``keep`` refer to.
+
+        They can be removed once no reader has such a version open. Writes that are under way are never listed.
+        """
+        if keep < 1:
+            raise ValueError("the current version has to be kept")
+        history = self.history()
+        needed = {folder for version in history[-keep:] for folder in version.folders}
+        earlier = {folder for version in history[:-keep] for folder in version.folders}
+        return [f"{self.path}/{folder}" for folder in sorted(earlier - needed)]
+
+    def draft(self, rows: DataFrame, *, replace_schema: bool = False, once: Receipt | None = None) -> Version:
+        """Write the files of an ``overwrite``. No reader sees them unless the draft is passed to ``publish``."""
         base = self.current()
-        if base and base.holds(once):
-            return base
         if base and not replace_schema:
             rows = _conform(rows, base)
-        return self._publish(rows, base, self.partitioning, folders=[], receipts=_entry(once))
+        return self._write(rows, base, self.partitioning, kept=[], receipts=_entry(once))
+
+    def publish(self, draft: Version) -> Version:
+        """Make a draft the current version. Raises ``FileExistsError`` if the table has changed since."""
+        version = replace(draft, published_at=datetime.now(timezone.utc).isoformat())
+        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
+        return version
+
+    def overwrite(self, rows: DataFrame, *, replace_schema: bool = False, once: Receipt | None = None) -> Version:
+        """Replace all rows. Other columns than the stored ones are refused without ``replace_schema``."""
+        if once and (base := self.current()) and base.holds(once):
+            return base
+        return self.publish(self.draft(rows, replace_schema=replace_schema, once=once))
 
     def append(self, rows: DataFrame, *, once: Receipt | None = None) -> Version:
-        return self.rewrite(lambda partition: False, rows, lambda stored, new: new, once=once)
+        return self.rewrite(_no_partition, rows, lambda stored, new: new, once=once)
 
     def compact(self) -> Version:
         """Rewrite the same rows in few files, after many small appends."""
-        rows = self.read()
-        return self.rewrite(lambda partition: True, rows, lambda stored, new: stored.hint("rebalance"))
+        return self.rewrite(_every_partition, self.read(), lambda stored, new: stored.hint("rebalance"))
 
     def replace_partitions(self, rows: DataFrame, values: Sequence) -> Version:
         """Replace the stored rows whose partition column is among ``values`` with those of ``rows``."""
@@ -156,7 +180,7 @@ class Table:
         names = self._partitions_named(partitioning, values)
         chosen = _is_among(partitioning.column, values)
         return self.rewrite(
-            names.__contains__, rows.where(chosen), lambda stored, new: stored.where(~chosen).unionByName(new)
+            lambda name: name in names, rows.where(chosen), lambda stored, new: stored.where(~chosen).unionByName(new)
         )
 
     def upsert(
@@ -165,41 +189,37 @@ class Table:
         """Replace the stored rows that share their keys with a change, and add the other changes.
 
         ``deleted`` names a boolean column of ``changes`` that marks keys to remove. Null keys match.
-        A change must have the same partition value as the row that it replaces.
+        A key has at most one change, with the same partition value as the row that it replaces.
         """
 
         def apply(stored: DataFrame, new: DataFrame) -> DataFrame:
-            untouched = without_keys_of(stored, new, keys)
-            if deleted:
-                return untouched.drop(deleted).unionByName(new.where(~F.col(deleted)).drop(deleted))
-            return untouched.unionByName(new)
+            added = new.where(~F.col(deleted)).drop(deleted) if deleted else new
+            if not self.current():
+                return added
+            return lookup(stored, broadcast_if_small(new.select(*keys)), keys, "left_anti").unionByName(added)
 
         return self.merge(changes, apply, once=once)
 
     def fold(
         self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], *, once: Receipt | None = None
     ) -> Version:
-        """Add partial aggregates to the stored ones. ``reduce`` combines rows of the same key."""
+        """Add partial aggregates, one row per key, to the stored ones. ``reduce`` combines rows of the same key."""
+        if not self.current():
+            return self.overwrite(changes, once=once)
         return self.merge(changes, lambda stored, new: reduce(stored.unionByName(new)), once=once)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], *, once: Receipt | None = None
-    ) -> Version:
+    def merge(self, changes: DataFrame, combine: Combine, *, once: Receipt | None = None) -> Version:
         """``rewrite`` just the partitions that ``changes`` has rows for."""
         base = self.current()
         if not base or not base.partitioning or base.holds(once):
-            return self.rewrite(lambda partition: True, changes, combine, once=once)
-        changes = pin(changes)
-        names = changes.select(base.partitioning.name_of(F.col(base.partitioning.column))).distinct()
-        return self.rewrite({name for (name,) in names.collect()}.__contains__, changes, combine, once=once)
+            return self.rewrite(_every_partition, changes, combine, once=once)
+        partition = base.partitioning.name_of(F.col(base.partitioning.column))
+        changes, touched = pin_and_measure(changes, partitions=F.collect_set(partition))
+        names = set(touched["partitions"])
+        return self.rewrite(lambda name: name in names, changes, combine, once=once)
 
     def rewrite(
-        self,
-        selects: Callable[[str], bool],
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        *,
-        once: Receipt | None = None,
+        self, selects: Callable[[str], bool], changes: DataFrame, combine: Combine, *, once: Receipt | None = None
     ) -> Version:
         """Replace the partitions whose name ``selects`` accepts with ``combine(their rows, changes)``.
 
@@ -207,52 +227,46 @@ class Table:
         """
         base = self.current()
         if not base:
-            return self._publish(combine(changes.limit(0), changes), None, self.partitioning, [], _entry(once))
+            return self.overwrite(combine(changes.limit(0), changes), once=once)
         if base.holds(once):
             return base
         stored = self._scan(base, [folder for folder in base.folders if selects(_partition_of(folder))])
         kept = [folder for folder in base.folders if not selects(_partition_of(folder))]
         rows = _conform(combine(stored, changes), base)
-        return self._publish(rows, base, base.partitioning, kept, base.receipts | _entry(once))
+        return self.publish(self._write(rows, base, base.partitioning, kept, base.receipts | _entry(once)))
 
-    def _publish(
+    def _write(
         self,
         rows: DataFrame,
         base: Version | None,
         partitioning: Partitioning | None,
-        folders: list[str],
+        kept: list[str],
         receipts: dict[str, int],
     ) -> Version:
+        """Write the rows, counting them on the way. Returns a draft that holds them and the ``kept`` folders."""
         self._folder.make(VERSIONS)
-        write_id = uuid.uuid4().hex
-        written, row_count = self._write(rows, f"data/{write_id}", partitioning)
-        version = Version(
-            number=base.number + 1 if base else 0,
-            write_id=write_id,
-            published_at=datetime.now(timezone.utc).isoformat(),
-            rows_written=row_count,
-            columns=dict(rows.dtypes),
-            partitioning=partitioning,
-            folders=folders + written,
-            receipts=receipts,
-        )
-        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
-        return version
-
-    def _write(self, rows: DataFrame, folder: str, partitioning: Partitioning | None) -> tuple[list[str], int]:
-        """Write the rows and count them on the way. Returns the folders that hold them, and the count."""
-        folder_columns = []
+        write_id, columns, folder_columns = uuid.uuid4().hex, dict(rows.dtypes), []
         if partitioning:
             folder_columns = [f"{partitioning.column}_part"]
             rows = rows.withColumn(folder_columns[0], partitioning.name_of(F.col(partitioning.column)))
             if partitioning.rebalance:
                 rows = rows.hint("rebalance", *folder_columns)
-        counter = Observation()
+
+        folder, counter = f"{DATA}/{write_id}", Observation()
         counted = rows.observe(counter, F.count("*").alias("rows"))
         counted.write.partitionBy(folder_columns).parquet(f"{self.path}/{folder}")
-        folders = [f"{folder}/{name}" for name in self._folder.subfolders(folder)] if partitioning else [folder]
+        written = [f"{folder}/{name}" for name in self._folder.subfolders(folder)] if partitioning else [folder]
         row_count = counter.get["rows"]
-        return folders if row_count else [], row_count
+        return Version(
+            number=base.number + 1 if base else 0,
+            write_id=write_id,
+            published_at=None,
+            rows_written=row_count,
+            columns=columns,
+            partitioning=partitioning,
+            folders=kept + written if row_count else kept,
+            receipts=receipts,
+        )
 
     def _scan(self, version: Version, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(version.schema).option("recursiveFileLookup", True)
@@ -261,7 +275,8 @@ class Table:
     def _partitions_named(self, partitioning: Partitioning | None, values: Sequence) -> set[str]:
         if not partitioning:
             raise ValueError(f"{self.path} is not partitioned")
-        return set(self.spark.range(1).select(*(partitioning.name_of(F.lit(value)) for value in values)).first())
+        names = [partitioning.name_of(F.lit(value)) for value in values]
+        return set(self.spark.range(1, numPartitions=1).select(*names).first())
 
     def _count_versions(self) -> int:
         """Versions are numbered without gaps, so a bisection finds the last one without listing them all."""
@@ -294,7 +309,7 @@ def read_with_receipt(spark: SparkSession, path: str) -> tuple[DataFrame, Receip
         return spark.read.load(path, format="delta" if folder.exists("_delta_log") else "parquet"), None
     table = Table(spark, path)
     version = table.version()
-    return table.read(version.number), Receipt(version.write_id)
+    return table.rows_of(version), Receipt(version.write_id)
 
 
 def _version_file(number: int) -> str:
@@ -305,6 +320,14 @@ def _partition_of(folder: str) -> str:
     return folder.partition("=")[2]
 
 
+def _every_partition(name: str) -> bool:
+    return True
+
+
+def _no_partition(name: str) -> bool:
+    return False
+
+
 def _entry(receipt: Receipt | None) -> dict[str, int]:
     return {receipt.source: receipt.sequence} if receipt else {}
 

@@ -15,7 +15,11 @@ from tilth.sources.scratch import pin, scratch_path
 from tilth.sources.table import Receipt, Table
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB and off the heap. Counting its rows, only for a metric, would add a read to every write.
+STATE_SETTINGS = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -88,12 +92,12 @@ def drop_copies(stream: DataFrame, key: str) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started inside keep their state in RocksDB and off the heap, unless the session says otherwise."""
-    if spark.conf.get(STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE, ON_DISK)
+    """Give the streams started inside the ``STATE_SETTINGS``, except those that the session sets itself."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
