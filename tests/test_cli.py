@@ -53,6 +53,29 @@ def test_jobs_on_input_tables(spark, tilth, small_dir, tmp_path):
     assert "SOIL PH" in tilth("advise", requests, readings, replies, "--model", "builtins:str.upper")
 
 
+def test_looking_after_tables(spark, tilth, small_dir, tmp_path):
+    farms, forms, registry = input_path(small_dir, "farms"), input_path(small_dir, "farm_forms"), tmp_path / "registry"
+    assert tilth("publish", farms, registry).startswith("version 0: ")
+    assert "updated" in tilth("register", forms, registry, tmp_path / "refused")
+    assert "changed" in tilth("diff", registry, 0, 1, "--keys", "farm_id", "--columns", "updated_on")
+    assert tilth("compact", registry).startswith("version 2: ")
+    assert tilth("examine", registry, "files").count(".parquet") == 1
+    assert len(tilth("unused", registry, "--keep", 1).splitlines()) == 2
+
+    readings, fixes = input_path(small_dir, "farm_readings"), input_path(small_dir, "reading_fixes")
+    assert tilth("correct", fixes, readings, tmp_path / "silver") == "silver: version 1\n"
+    tilth("merge", readings, tmp_path / "daily", tmp_path / "status")
+    assert "updated" in tilth("restate", fixes, readings, tmp_path / "daily")
+
+
+def test_the_types_of_a_csv_file_are_inferred(spark, tilth, tmp_path):
+    (tmp_path / "samples.csv").write_text('N,ph,label\n90,6.5,"okra ""tall"", wet"\n')
+    tilth("publish", tmp_path / "samples.csv", tmp_path / "table")
+    rows = read_table(spark, str(tmp_path / "table"))
+    assert rows.dtypes == [("N", "int"), ("ph", "double"), ("label", "string")]
+    assert rows.collect() == [(90, 6.5, 'okra "tall", wet')]
+
+
 def test_help_lists_every_job(tilth, capsys):
     with pytest.raises(SystemExit):
         tilth("run", "--help")

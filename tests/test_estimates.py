@@ -12,8 +12,15 @@ from tests.rows import frame, reading, tuples
 from tilth.operators.cleaning import clean, tidy
 from tilth.plans.agronomy.distributions import approx_region_quantiles
 from tilth.plans.agronomy.trends import active_farms
-from tilth.plans.learning.climate import forecast, probe_offsets
-from tilth.plans.learning.crops import classify, evaluate_classifier, labelled_samples, recommend, train_classifier
+from tilth.plans.learning.climate import daily_climate, forecast, probe_offsets
+from tilth.plans.learning.crops import (
+    classify,
+    evaluate_classifier,
+    labelled_samples,
+    per_crop_scores,
+    recommend,
+    train_classifier,
+)
 from tilth.plans.learning.repair import estimate_ph, reading_outliers
 from tilth.plans.learning.similarity import similar_samples, zone_plots
 from tilth.season import PLANNING_DAY
@@ -80,7 +87,8 @@ def test_outliers_are_those_of_a_direct_computation(spark, data_dir):
     for _, crop in usable(spark, data_dir, "label", *MEASURES).drop_duplicates().groupby("label"):
         if len(crop) >= 50:
             centred = (crop[MEASURES] - crop[MEASURES].mean()).to_numpy()
-            scores = (centred * np.linalg.solve(np.cov(centred.T) + 0.001 * np.eye(7), centred.T).T).sum(axis=1)
+            # Not ``solve``: with some BLAS builds it deadlocks once the process has forked to start the JVM.
+            scores = (centred @ np.linalg.pinv(np.cov(centred.T) + 0.001 * np.eye(7), rcond=0) * centred).sum(axis=1)
             expected |= dict(zip(crop.reading_id[scores > 25], scores[scores > 25], strict=True))
     found = tuples(reading_outliers(spark, data_dir), "reading_id", "score")
     assert len(found) == len(expected) > 0
@@ -139,8 +147,9 @@ def test_fewer_kinds_of_soil_than_zones(spark):
 
 
 def test_the_forecast_beats_repeating_the_last_day_without_seeing_the_future(readings):
-    found = forecast(readings, PLANNING_DAY)
-    assert_same_rows(found, forecast(readings.where(F.to_date("ts") <= F.lit(PLANNING_DAY)), PLANNING_DAY))
+    found = forecast(daily_climate(readings), PLANNING_DAY)
+    past = readings.where(F.to_date("ts") <= F.lit(PLANNING_DAY))
+    assert_same_rows(found, forecast(daily_climate(past), PLANNING_DAY))
     rows = clean(readings, *PLOT, "ts", "temperature", "humidity").toPandas().rename(columns={"temperature": "temp"})
     daily = rows.groupby([*PLOT, "date"])[["temp", "humidity"]].mean()
     last = daily[daily.index.get_level_values("date") <= PLANNING_DAY].groupby(PLOT).last()
@@ -201,6 +210,17 @@ def test_the_classifier_copes_with_next_to_no_training_data(spark, tmp_path):
         assert tuples(found, "predicted_label", "confidence") == [expected] * 2
 
 
+def test_scores_per_crop(spark):
+    cases = [("rice", "rice")] * 4 + [("rice", "rye")] * 2 + [("rice", "oat")] * 2 + [("rye", "rye"), (None, "rye")]
+    predictions = frame(spark, "label string, predicted_label string", [*cases, ("teff", "rice")])
+    assert tuples(per_crop_scores(predictions)) == [
+        ("oat", 0, 2, 0, 0.0, None, None),
+        ("rice", 8, 5, 4, 0.8, 0.5, "oat"),
+        ("rye", 1, 3, 1, 1 / 3, 1.0, None),
+        ("teff", 1, 0, 0, None, 0.0, "rice"),
+    ]
+
+
 def test_most_plots_find_their_own_crop_among_their_three(readings, samples):
     found = recommend(readings, samples).toPandas().sort_values("place")
     shares = labelled_samples(samples).toPandas().label.value_counts() / samples.count()

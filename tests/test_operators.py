@@ -135,7 +135,7 @@ def test_offsets_match_the_direct_ridge_solution(spark):
     for place, (unit, day, _) in enumerate(rows):
         design[place, [unit, 20 + day]] = 1
     values = np.array([value for _, _, value in rows])
-    exact = np.linalg.solve(design.T @ design + np.diag([5] * 20 + [0] * 82), design.T @ values)[:20]
+    exact = (np.linalg.pinv(design.T @ design + np.diag([5] * 20 + [0] * 82)) @ design.T @ values)[:20]
 
     observations = frame(spark, "unit int, day int, value double", rows)
     found = unit_offsets(observations, ["unit"], ["day"], penalty=5, tolerance=0.005)

@@ -5,15 +5,17 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.conftest import configured
 from tilth.operators.cleaning import clean
-from tilth.operators.joins import lookup
+from tilth.operators.joins import broadcast_if_small, lookup
 from tilth.operators.ordered import running
 from tilth.plans.agronomy.guide import nutrient_shortfall_ranking
 from tilth.plans.dashboard.maps import map_points
 from tilth.plans.layers.gold import current_status, daily_stats
+from tilth.plans.weather.live import with_live_weather
 from tilth.plans.weather.replies import temperature_replies
 from tilth.sources.inputs import load
 
@@ -75,4 +77,22 @@ def test_no_task_scans_a_whole_hot_key(spark):
     with configured(spark, {"spark.sql.shuffle.partitions": "48"}):
         scanned = running(hot_rows(spark), ["key"], ["id"], sums=["id"])
         tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("id_before")).collect()
-    assert max(task[1] for task in tasks) < 10_000
+    assert max(task[1] for task in tasks) < 2 * 60_000 / 48
+
+
+@pytest.mark.parametrize(("threshold", "is_broadcast"), [("1MB", True), ("1k", False), ("-1", False)])
+def test_a_computed_table_is_broadcast_only_if_it_is_small(spark, threshold, is_broadcast):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        rows = hot_rows(spark)
+        counted = lookup(rows, broadcast_if_small(rows.groupBy("key").count()), ["key"])
+        assert ("BroadcastHashJoin" in plan_of(counted)) == is_broadcast
+        assert counted.where("count = 20000").count() == 20_000
+
+
+def test_service_calls_are_spread_over_the_tasks_although_their_rows_are_tiny(spark):
+    def name_task(lat, lon):
+        body = f'{{"main": {{"temp": {TaskContext.get().partitionId()}}}}}'
+        return {"has_key": True, "http_status": 200, "body": body}
+
+    places = spark.range(1, 61).selectExpr("DOUBLE(id) AS lat", "DOUBLE(id) AS lon")
+    assert {row.temp for row in with_live_weather(places, name_task, tasks=3, threads=1).collect()} == {0, 1, 2}

@@ -116,6 +116,20 @@ def test_advice_survives_failed_weather_and_unknown_farms(spark):
     assert unknown == (3, "farm_1", *[None] * 7)
 
 
+def test_a_prompt_is_sent_once_however_many_requests_lead_to_it(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def model(prompt):
+        calls.add(1)
+        return "- wait"
+
+    requests = frame(spark, "advice_requests", [(number, "FARM_1", NOON, None) for number in range(50)])
+    readings, replies = frame(spark, "farm_readings", [reading(1)]), frame(spark, "weather_replies", [])
+    answers = answer_requests(requests, readings, replies, model)
+    assert tuples(answers, "advice") == tuples(answers, "advice") == [("- wait",)] * 50
+    assert calls.value == 1
+
+
 def test_every_prompt_holds_its_context_and_gets_three_bullet_points(spark, awkward_dir):
     answers = farm_advice(spark, awkward_dir).dropna(subset="label")
     contexts = advice_context(spark, awkward_dir)

@@ -1,10 +1,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tests.rows import frame, tuples
-from tilth.sources.scratch import pin, scratch_path, shared_folder
+from tilth.sources.scratch import pin, pin_and_measure, scratch_path, shared_folder
 from tilth.sources.table import Partitioning, Receipt, SchemaChanged, Table, TableMissing, read_table
 
 SCHEMA = "id int, label string, value double"
@@ -75,6 +77,41 @@ def test_a_write_that_fails_is_never_seen(spark, table, rows):
     assert tuples(table.read()) == [(3, "a", 3.0)]
 
 
+def test_a_draft_can_be_checked_and_is_seen_only_once_published(table, rows):
+    table.overwrite(rows((1, "a", 1.0)))
+    abandoned, draft = table.draft(rows((2, "a", 2.0))), table.draft(rows((3, "a", 3.0)))
+    assert (tuples(table.read(), "id"), tuples(table.rows_of(draft), "id")) == ([(1,)], [(3,)])
+    assert draft.published_at is None and table.publish(draft).published_at
+    with pytest.raises(FileExistsError):
+        table.publish(abandoned)
+    assert tuples(table.read(), "id") == [(3,)]
+
+
+def test_tasks_that_die_half_way_neither_lose_nor_double_rows(spark, table):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    numbers = spark.range(50_000, numPartitions=2).withColumn("label", (F.col("id") % 3).cast("string"))
+    shaky = numbers.mapInArrow(die_once, numbers.schema)
+    unshuffled = Table(spark, table.path, Partitioning("label", rebalance=False))
+    assert unshuffled.overwrite(shaky).rows_written == 50_000
+    assert_same_rows(table.read(), numbers)
+    pinned, measured = pin_and_measure(shaky, rows=F.count("*"))
+    assert measured["rows"] == pinned.count() == 50_000
+
+
+def test_only_folders_that_no_kept_version_needs_are_unused(table, rows):
+    first = table.overwrite(rows((1, "a", 1.0), (2, "b", 2.0)))
+    table.upsert(rows((1, "a", 9.0)), ["id"])
+    table.draft(rows((3, "c", 3.0)))
+    assert table.unused_folders(keep=2) == []
+    assert table.unused_folders(keep=1) == [f"{table.path}/{first.folders[0]}"]
+    with pytest.raises(ValueError):
+        table.unused_folders(keep=0)
+
+
 def test_a_second_writer_cannot_undo_the_first(table, rows):
     table.overwrite(rows((1, "a", 1.0)))
 

@@ -3,11 +3,11 @@
 from tilth.plans.advice import history, requests
 from tilth.plans.agronomy import distributions, guide, trends
 from tilth.plans.dashboard import charts, maps, pages, selection
-from tilth.plans.layers import gold, samples, silver
+from tilth.plans.layers import gold, repaired, samples, silver
 from tilth.plans.learning import climate, crops, repair, similarity
 from tilth.plans.quality import labels, layers, probes, readings
 from tilth.plans.upkeep import corrections, registry, versions
-from tilth.plans.weather import live, matching, replies
+from tilth.plans.weather import health, live, matching, replies
 from tilth.streaming import hourly, watch
 from tilth.streaming import layers as streamed_layers
 
@@ -17,6 +17,7 @@ TOPICS = {
         samples.csv_schema_inference,
         silver.silver_enrich,
         silver.silver_place_fill,
+        repaired.silver_repaired,
         silver.reading_rejects,
         gold.gold_daily_stats,
         gold.gold_current_status,
@@ -27,6 +28,7 @@ TOPICS = {
         corrections.gold_daily_restate,
         registry.farm_forms_coerce,
         registry.farm_registry_upsert,
+        registry.farm_registry_history,
         versions.status_version_diff,
     ),
     "quality": (
@@ -41,6 +43,7 @@ TOPICS = {
         readings.late_arrival_report,
         probes.farm_freshness,
         probes.farm_locations,
+        probes.position_faults,
         probes.reporting_gaps,
         probes.stuck_probe_runs,
     ),
@@ -50,6 +53,7 @@ TOPICS = {
         selection.timeline_modes,
         selection.timeline_gap_fill,
         charts.slice_kpis,
+        charts.forecast_view,
         charts.soil_chart_rows,
         charts.ph_distribution,
         maps.map_points,
@@ -59,6 +63,7 @@ TOPICS = {
     "weather": (
         replies.weather_reply_parse,
         replies.weather_observations,
+        health.weather_outages,
         matching.weather_enrich,
         matching.nearest_weather,
         matching.probe_weather_agreement,
@@ -81,15 +86,18 @@ TOPICS = {
         distributions.field_lab_drift,
         distributions.measure_correlations,
         trends.soil_trends,
+        trends.growing_degree_days,
         trends.region_crop_rollup,
         trends.approx_active_farms,
     ),
     "learning": (
         crops.crop_classifier,
+        crops.crop_classifier_report,
         crops.crop_recommendation,
         similarity.soil_zones,
         similarity.similar_samples,
         climate.climate_forecast,
+        climate.forecast_backtest,
         climate.probe_offsets,
         repair.ph_imputation,
         repair.reading_outliers,

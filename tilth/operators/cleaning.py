@@ -10,6 +10,9 @@ from tilth.functions.text import crop_name
 
 PH_SCALE = (0.0, 14.0)
 
+# What a working probe can measure. A failing one sends values such as -40, 85, -1 or 999.
+PLAUSIBLE = {"temperature": (-30, 60), "humidity": (1, 100), "rainfall": (0, 900)} | dict.fromkeys(NUTRIENTS, (0, 900))
+
 # Column names that older bronze tables use.
 OLD_NAMES = {"N": "n", "P": "p", "K": "k", "timestamp": "ts"}
 
@@ -30,6 +33,11 @@ def rejection_reason() -> Column:
     return reason.when(~F.col("ph").between(*PH_SCALE), "ph_out_of_range")
 
 
+def plausible(measure: str) -> Column:
+    """The measure, or null if it is an error value. Cleaning lets those pass; stricter jobs use this."""
+    return F.when(F.col(measure).between(*PLAUSIBLE[measure]), F.col(measure))
+
+
 def tidy(readings: DataFrame) -> DataFrame:
     """Null out non-finite numbers, normalise the crop and, where there is a ``ts``, add its ``date``."""
     types = dict(readings.dtypes)

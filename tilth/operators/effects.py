@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.operators.joins import broadcast_if_small, lookup
+from tilth.session import shuffle_tasks
 from tilth.sources.scratch import pin_and_measure
 
+MIN_ROWS_PER_TASK = 100_000
+
 
 def unit_offsets(
     observations: DataFrame,
@@ -30,8 +33,10 @@ def unit_offsets(
     proves every offset to be within ``tolerance``.
     """
     unit = list(unit)
+    stored, size = pin_and_measure(observations.select(*unit, *occasion, "value"), rows=F.count("*"))
     # Cached by unit, the observations stay where they are, and a step shuffles only one row per unit.
-    by_unit = observations.select(*unit, *occasion, "value").repartition(*unit).sortWithinPartitions(*unit).persist()
+    tasks = min(size["rows"] // MIN_ROWS_PER_TASK + 1, shuffle_tasks(stored.sparkSession))
+    by_unit = stored.repartition(tasks, *unit).sortWithinPartitions(*unit).persist()
     try:
         return _conjugate_gradients(by_unit, unit, occasion, penalty, tolerance, max_steps)
     finally:

@@ -9,17 +9,15 @@ Spark learns that a computed table is small only after it has shuffled the large
 table through ``broadcast_if_small`` first measures it, and saves that shuffle.
 """
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tilth.session import broadcast_threshold
 from tilth.sources.scratch import pin_and_measure
 
 _KEY = "_join_key"
-_WORD_BYTES = 8
 
 
 def packed(keys: Sequence[str]) -> Column:
@@ -52,29 +50,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     A larger table comes back unmarked, and is joined by a shuffle in which hot keys are split.
     """
-    row_bytes = sum((_bytes_of(table[field.name], field.dataType) for field in table.schema), F.lit(_WORD_BYTES))
+    # With its field names, a row's JSON is about as long as the row is in memory, whatever its types.
+    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}))
     pinned, size = pin_and_measure(table, bytes=F.sum(row_bytes))
-    return F.broadcast(pinned) if (size["bytes"] or 0) <= _broadcast_threshold(table.sparkSession) else pinned
-
-
-def _bytes_of(value: Column, data_type: T.DataType) -> Column | int:
-    """The room that a value takes up in a row: one word, and its contents if they vary in length."""
-    match data_type:
-        case T.StringType() | T.BinaryType():
-            contents = F.octet_length(value)
-        case T.StructType():
-            contents = sum((_bytes_of(value[field.name], field.dataType) for field in data_type), F.lit(_WORD_BYTES))
-        case T.ArrayType(elementType=element_type):
-            contents = F.aggregate(value, F.lit(_WORD_BYTES), lambda size, item: size + _bytes_of(item, element_type))
-        case T.MapType() | T.VariantType():
-            contents = F.octet_length(F.to_json(value))
-        case _:
-            return _WORD_BYTES
-    return F.coalesce(contents, F.lit(0)) + _WORD_BYTES
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes. It is negative if broadcasts are turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return F.broadcast(pinned) if (size["bytes"] or 0) <= broadcast_threshold(table.sparkSession) else pinned

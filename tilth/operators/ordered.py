@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tilth.operators.joins import lookup
+from tilth.session import shuffle_tasks
 from tilth.sources.scratch import pin
 
 _SLICE = "_slice"
@@ -23,7 +24,7 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple
 
     The boundaries are sampled anew whenever the rows are planned, so pin a result that is read twice.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     numbered = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     # One slice per task. Hashing the slices, as the window would, piles several onto the same task.
     return numbered.repartitionById(tasks, _SLICE), Window.partitionBy(_SLICE, *keys).orderBy(*order)

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from tilth.columns import MEAN_OF, PLOT, PLOT_DAY, SOIL
 from tilth.functions.clock import week_of
 from tilth.functions.numbers import snap_to_zero
-from tilth.operators.cleaning import clean
+from tilth.operators.cleaning import clean, plausible
 from tilth.operators.means import means, merged_means, totals
 from tilth.season import HISTORY_DAYS
 from tilth.sources.inputs import load
 
 WEEKLY_MEASURES = ("temperature", "ph", "rainfall")
 MIN_TREND_DAYS = 5
+# Crops grow from the first temperature on, and no faster beyond the second.
+GROWTH_RANGE = (10.0, 30.0)
+MAX_BRIDGED_DAYS = 14
 # Sketches of 2**14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -29,6 +32,29 @@ def soil_slopes(readings: DataFrame, min_days: int = MIN_TREND_DAYS) -> DataFram
     return fitted.where(F.col("days") >= min_days)
 
 
+def heat_sums(readings: DataFrame, growth_range: tuple[float, float] = GROWTH_RANGE) -> DataFrame:
+    """Per plot and day with readings, its growing ``degree_days`` and the sum ``accumulated`` up to it.
+
+    Crops keep growing while a probe is silent, so the days of a short gap count with values interpolated
+    between its ends. A long gap, such as after a reset clock, counts for nothing.
+    """
+    base, ceiling = growth_range
+    warmth = F.greatest(F.least("temperature", F.lit(ceiling)) - base, F.lit(0.0))
+    measured = clean(readings, *PLOT, "ts").where(plausible("temperature").isNotNull())
+    daily = measured.groupBy(*PLOT_DAY).agg(F.avg(warmth).alias("degree_days"))
+
+    season = Window.partitionBy(*PLOT).orderBy("date")
+    gap = F.datediff("date", F.lag("date").over(season)) - 1
+    bridged = daily.withColumns(
+        {
+            "bridged_days": F.when(gap <= MAX_BRIDGED_DAYS, gap).otherwise(0),
+            "in_gap": (F.lag("degree_days", default=0.0).over(season) + F.col("degree_days")) / 2,
+        }
+    )
+    gained = F.col("degree_days") + F.col("bridged_days") * F.col("in_gap")
+    return bridged.withColumn("accumulated", F.sum(gained).over(season)).drop("in_gap")
+
+
 def weekly_rollup(readings: DataFrame) -> DataFrame:
     """Per week, figures for each region and crop, with subtotals for both and a total."""
     dated = clean(readings, "ts").withColumn("week", week_of("ts"))
@@ -64,6 +90,11 @@ def soil_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return soil_slopes(load(spark, data_dir, "farm_readings"))
 
 
+def growing_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warmth that each plot has gathered over the season, which tells how far its crop has developed."""
+    return heat_sums(load(spark, data_dir, "farm_readings"))
+
+
 def region_crop_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly farms, temperature, pH and rainfall by region and crop."""
     return weekly_rollup(load(spark, data_dir, "farm_readings"))

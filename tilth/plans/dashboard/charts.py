@@ -1,5 +1,7 @@
 """Headline figures and chart data per date and crop choice."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from tilth.operators.joins import with_keys_of
 from tilth.operators.means import merged_mean
 from tilth.plans.dashboard.selection import per_choice
 from tilth.plans.layers.gold import daily_stats
+from tilth.plans.learning.climate import FORECAST, climate_forecast
 from tilth.plans.upkeep.incremental import daily_totals
+from tilth.season import PLANNING_DAY
 from tilth.sources.inputs import load
 
 SELECTION = {"date": "selected_date", "crop": "selected_crop"}
@@ -34,6 +38,12 @@ def slice_figures(daily: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
+def forecast_figures(forecast: DataFrame) -> DataFrame:
+    """Per coming date and crop choice, the expected temperature and humidity, every plot weighing the same."""
+    expected = (F.avg(name).alias(name) for name in FORECAST)
+    return per_choice(forecast).groupBy("date", "crop").agg(F.count("*").alias("plots"), *expected)
+
+
 def selected_chart_rows(daily: DataFrame, requests: DataFrame) -> DataFrame:
     """The bars of the nutrient and pH charts, once for each selection that occurs in ``requests``."""
     shown = per_choice(daily.where(F.col("date").isNotNull())).withColumnsRenamed(SELECTION)
@@ -58,6 +68,11 @@ def slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_view(spark: SparkSession, data_dir: str, today: date = PLANNING_DAY) -> DataFrame:
+    """Headline figures for the future half of the timeline, which otherwise has nothing to show."""
+    return forecast_figures(climate_forecast(spark, data_dir, today))
+
+
 def soil_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nutrient and pH chart data for every selection that users made."""
     daily = daily_stats(clean(load(spark, data_dir, "farm_readings")))

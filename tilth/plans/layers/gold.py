@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.columns import DAILY_KEY, MEASURES, PLOT
-from tilth.operators.cleaning import clean
+from tilth.operators.cleaning import OLD_NAMES, clean
 from tilth.operators.means import means
 from tilth.operators.ranking import latest, reading_order
 from tilth.plans.layers.silver import to_silver
@@ -43,7 +43,8 @@ def publish_gold(spark: SparkSession, source: str, folder: str, force: bool = Fa
     A table that was built from that version already is left alone unless ``force`` is set, so a job
     that stopped between two tables carries on where it was.
     """
-    silver, receipt = read_with_receipt(spark, source)
+    stored, receipt = read_with_receipt(spark, source)
+    silver = stored.withColumnsRenamed(OLD_NAMES)
     for name, summarise in GOLD_TABLES.items():
         table = Table(spark, f"{folder}/{name}")
         yield name, table.overwrite(summarise(silver), replace_schema=True, once=None if force else receipt)

@@ -10,7 +10,9 @@ from tilth.operators.cleaning import clean
 from tilth.operators.effects import unit_offsets
 from tilth.season import PLANNING_DAY
 from tilth.sources.inputs import load
+from tilth.sources.scratch import pin
 
+FORECAST = ("temp", "humidity")
 FORECAST_DAYS = 10
 HALF_LIFE_DAYS = 7
 # A daily mean counts as no farther from the plot's median than this many median absolute deviations.
@@ -20,35 +22,57 @@ OFFSET_PENALTY = 5.0
 OFFSET_TOLERANCE = 0.008
 
 
-def forecast(readings: DataFrame, today: date, days: int = FORECAST_DAYS) -> DataFrame:
-    """Each plot's expected ``temp`` and ``humidity`` on the ``days`` days after today. Later readings are ignored.
+def daily_climate(readings: DataFrame) -> DataFrame:
+    """Each plot's mean ``temp`` and ``humidity`` per day, from the readings that have both."""
+    both = clean(readings, *PLOT, "ts", *CLIMATE)
+    return both.groupBy(*PLOT_DAY).agg(F.avg("temperature").alias("temp"), F.avg("humidity").alias("humidity"))
+
+
+def forecast(daily: DataFrame, today: date, days: int = FORECAST_DAYS) -> DataFrame:
+    """Continue ``daily_climate`` over the ``days`` days after today. Its rows after today are ignored.
 
     The forecast is the plot's exponentially smoothed level: day-to-day weather does not persist, while the
     season moves slowly. Daily means are clipped first, so that a probe's error values do not shift it.
     """
-    past = clean(readings, *PLOT, *CLIMATE).where(F.col("ts") < F.lit(today + timedelta(days=1)))
-    daily = past.groupBy(*PLOT_DAY).agg(*(F.avg(name).alias(name) for name in CLIMATE))
     plot = Window.partitionBy(*PLOT)
-    age = F.datediff(F.max("date").over(plot), "date")
-    centred = daily.withColumns(
-        {"weight": F.pow(0.5, age / HALF_LIFE_DAYS)} | {f"usual_{name}": F.median(name).over(plot) for name in CLIMATE}
-    )
+    weight = F.pow(0.5, F.datediff(F.max("date").over(plot), "date") / HALF_LIFE_DAYS)
+    medians = {f"usual_{name}": F.median(name).over(plot) for name in FORECAST}
 
     def clipped(name: str) -> Column:
         usual = F.col(f"usual_{name}")
         reach = F.median(F.abs(F.col(name) - usual)).over(plot) * CLIP_DEVIATIONS
         return F.greatest(F.least(name, usual + reach), usual - reach)
 
-    def level(name: str) -> Column:
-        return F.sum(F.col(name) * F.col("weight")) / F.sum("weight")
-
     levels = (
-        centred.withColumns({name: clipped(name) for name in CLIMATE})
+        daily.where(F.col("date") <= F.lit(today))
+        .withColumns({"weight": weight, **medians})
+        .withColumns({name: clipped(name) for name in FORECAST})
         .groupBy(*PLOT)
-        .agg(level("temperature").alias("temp"), level("humidity").alias("humidity"))
+        .agg(*((F.sum(F.col(name) * F.col("weight")) / F.sum("weight")).alias(name) for name in FORECAST))
     )
     ahead = F.sequence(F.lit(today + timedelta(days=1)), F.lit(today + timedelta(days)))
-    return levels.select(*PLOT, F.explode(ahead).alias("date"), "temp", "humidity")
+    return levels.select(*PLOT, F.explode(ahead).alias("date"), *FORECAST)
+
+
+def backtest(daily: DataFrame, today: date) -> DataFrame:
+    """Per day ahead, the mean absolute error of the forecast made on an earlier ``today``.
+
+    The ``naive`` errors are those of repeating each plot's last known day, which a forecast has to beat.
+    """
+    values = F.struct(*FORECAST)
+    expected = forecast(daily, today).select(*PLOT_DAY, values.alias("expected"))
+    last_known = daily.where(F.col("date") <= F.lit(today)).groupBy(*PLOT).agg(F.max_by(values, "date").alias("last"))
+    errors = [
+        F.avg(F.abs(F.col(guess)[name] - F.col(name))).alias(f"{prefix}{name}_error")
+        for name in FORECAST
+        for guess, prefix in (("expected", ""), ("last", "naive_"))
+    ]
+    return (
+        expected.join(last_known, list(PLOT))
+        .join(daily, list(PLOT_DAY))
+        .groupBy(F.datediff("date", F.lit(today)).alias("days_ahead"))
+        .agg(F.count("*").alias("plots"), *errors)
+    )
 
 
 def temperature_offsets(readings: DataFrame, penalty: float = OFFSET_PENALTY) -> DataFrame:
@@ -64,7 +88,12 @@ def temperature_offsets(readings: DataFrame, penalty: float = OFFSET_PENALTY) ->
 
 def climate_forecast(spark: SparkSession, data_dir: str, today: date = PLANNING_DAY) -> DataFrame:
     """Every plot's temperature and humidity for the next ten days, for the dashboard's forecast view."""
-    return forecast(load(spark, data_dir, "farm_readings"), today)
+    return forecast(daily_climate(load(spark, data_dir, "farm_readings")), today)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, today: date = PLANNING_DAY) -> DataFrame:
+    """How far the forecast of an earlier day was off, which tells how far ahead it can be trusted."""
+    return backtest(pin(daily_climate(load(spark, data_dir, "farm_readings"))), today)
 
 
 def probe_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

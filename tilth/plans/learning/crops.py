@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tilth.columns import MEASURES, PLOT
 from tilth.functions.text import non_empty
 from tilth.operators.cleaning import clean, tidy
-from tilth.operators.joins import lookup
+from tilth.operators.joins import broadcast_if_small, lookup
 from tilth.operators.percentiles import percentile, ranked_values
 from tilth.operators.reshape import by_measure
 from tilth.sources.inputs import load
@@ -47,7 +47,9 @@ def common_crops(samples: DataFrame, one_in: int, *, at_least_one: bool = False)
     counts, total = pin_and_measure(samples.groupBy("label").agg(F.count("*").alias("samples")), rows=F.sum("samples"))
     counts = counts.dropna()
     common = counts.where(F.col("samples") * one_in >= (total["rows"] or 0))
-    return common.union(counts.orderBy(F.desc("samples"), "label").limit(1)).distinct() if at_least_one else common
+    if at_least_one:
+        common = common.union(counts.orderBy(F.desc("samples"), "label").limit(1)).distinct()
+    return broadcast_if_small(common)
 
 
 def fit_profiles(samples: DataFrame, crops: DataFrame) -> DataFrame:
@@ -144,6 +146,32 @@ def evaluate_classifier(samples: DataFrame, model: Table) -> tuple[DataFrame, fl
     return predictions, held_out["accuracy"]
 
 
+def per_crop_scores(predictions: DataFrame) -> DataFrame:
+    """Per crop, the ``precision`` and ``recall`` on labelled predictions, and what it is most often taken for."""
+    judged = predictions.dropna(subset=["label", "predicted_label"])
+    confusion = judged.groupBy("label", "predicted_label").agg(F.count("*").alias("cases"))
+    right = F.col("label") == F.col("predicted_label")
+    actual = confusion.groupBy(F.col("label").alias("crop")).agg(
+        F.sum("cases").alias("samples"),
+        F.sum(F.when(right, F.col("cases"))).alias("correct"),
+        F.min(F.when(~right, F.struct(-F.col("cases"), "predicted_label")))["predicted_label"].alias("mistaken_for"),
+    )
+    predicted = confusion.groupBy(F.col("predicted_label").alias("crop")).agg(F.sum("cases").alias("predicted"))
+    return (
+        actual.join(predicted, "crop", "full")
+        .fillna(0)
+        .select(
+            "crop",
+            "samples",
+            "predicted",
+            "correct",
+            F.try_divide("correct", "predicted").alias("precision"),
+            F.try_divide("correct", "samples").alias("recall"),
+            "mistaken_for",
+        )
+    )
+
+
 def recommend(readings: DataFrame, samples: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """The best crops for each plot's mean conditions. What the plot grows now plays no part."""
     samples = labelled_samples(samples)
@@ -160,6 +188,11 @@ def crop_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_classifier(samples, model)[0]
 
 
+def crop_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which crops the model recognises on held-out samples, and which it confuses."""
+    return per_crop_scores(crop_classifier(spark, data_dir))
+
+
 def crop_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three crops for every plot, going by the lab samples."""
     return recommend(load(spark, data_dir, "farm_readings"), load(spark, data_dir, "crop_samples"))

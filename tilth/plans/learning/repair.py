@@ -32,55 +32,48 @@ def outliers(readings: DataFrame, threshold: float = OUTLIER_SCORE) -> DataFrame
     """The readings whose squared Mahalanobis distance from their crop's mean, ``score``, exceeds the threshold."""
     complete = clean(readings, "label", *MEASURES)
     modelled = lookup(complete, broadcast_if_small(_fit_crops(complete)), ["label"], "inner")
-    score = sum(F.col("weights")[place] * product for place, product in enumerate(_products(F.col("deviation"))))
-    scored = _with_deviation(modelled).select("reading_id", "farm_id", "label", score.alias("score"))
+    score = F.expr(" + ".join(f"weights.{a}_{b} * {a} * {b}" for a, b in TRIANGLE))
+    scored = computed_once(_centred(modelled), "score", score).select("reading_id", "farm_id", "label", "score")
     return scored.where(F.col("score") > threshold).distinct()
 
 
-def _with_deviation(rows: DataFrame) -> DataFrame:
-    """Add the struct ``deviation``: each measure less its value in the struct ``mean``."""
-    differences = [(F.col(name) - F.col("mean")[name]).alias(name) for name in MEASURES]
-    return computed_once(rows, "deviation", F.struct(*differences))
+def _means() -> Column:
+    return F.struct(*(F.avg(name).alias(name) for name in MEASURES))
 
 
-def _products(values: Column) -> list[Column]:
-    return [values[a] * values[b] for a, b in TRIANGLE]
+def _centred(rows: DataFrame) -> DataFrame:
+    """Take from each measure its value in the struct ``mean``."""
+    differences = F.struct(*(F.expr(f"{name} - mean.{name} AS {name}") for name in MEASURES))
+    return computed_once(rows, "centred", differences).drop(*MEASURES).select("*", "centred.*")
 
 
 def _fit_crops(complete: DataFrame) -> DataFrame:
     """The ``mean`` and the distance ``weights`` of each crop with enough readings, copies counting once.
 
-    Products are summed about a first mean that still includes the copies, which keeps their digits.
+    Products are summed about a first mean, which keeps their digits. It still includes the copies, so the
+    true mean lies a small ``shift`` from it.
     """
-    first_means = complete.groupBy("label").agg(F.struct(*(F.avg(name).alias(name) for name in MEASURES)).alias("mean"))
-    first_means = broadcast_if_small(first_means)
+    first_means = broadcast_if_small(complete.groupBy("label").agg(_means().alias("mean")))
     once = complete.select("reading_id", "label", *MEASURES).distinct()
-    deviation, shift, size = F.col("deviation"), F.col("shift"), F.col("readings")
+    covariance = [F.expr(f"try_divide(sum({a} * {b}) - sum({a}) * avg({b}), count(*) - 1)") for a, b in TRIANGLE]
     moments = (
-        _with_deviation(lookup(once, first_means, ["label"], "inner"))
+        _centred(lookup(once, first_means, ["label"], "inner"))
         .groupBy("label")
-        .agg(
-            F.count("*").alias("readings"),
-            F.struct(*(F.avg(deviation[name]).alias(name) for name in MEASURES)).alias("shift"),
-            F.array(*map(F.sum, _products(deviation))).alias("products"),
-        )
-        .where(size >= MIN_FIT_READINGS)
-    )
-    covariance = [(F.col("products")[place] - size * bias) / (size - 1) for place, bias in enumerate(_products(shift))]
-    return moments.join(first_means, "label").select(
-        "label",
-        F.struct(*((F.col("mean")[name] + shift[name]).alias(name) for name in MEASURES)).alias("mean"),
-        _distance_weights(F.array(*covariance)).alias("weights"),
+        .agg(F.count("*").alias("readings"), _means().alias("shift"), F.array(*covariance).alias("covariance"))
+        .where(F.col("readings") >= MIN_FIT_READINGS)
     )
+    mean = F.struct(*(F.expr(f"mean.{name} + shift.{name} AS {name}") for name in MEASURES))
+    fits = moments.join(first_means, "label")
+    return fits.select("label", mean.alias("mean"), _distance_weights("covariance").alias("weights"))
 
 
-def _distance_weights(covariance: Column) -> Column:
+def _distance_weights(covariance: str) -> Column:
     """From the triangle of a covariance matrix, the weight of each product of two deviations in the distance."""
-    size, floor = len(MEASURES), VARIANCE_FLOOR
+    size, floor, names = len(MEASURES), VARIANCE_FLOOR, [f"{a}_{b}" for a, b in TRIANGLE]
 
-    def weights(triangle: np.ndarray) -> np.ndarray | None:
+    def weights(triangle: np.ndarray) -> np.ndarray:
         if not np.isfinite(triangle).all():
-            return None
+            return np.full(len(names), np.nan)
         upper = np.triu_indices(size)
         matrix = np.zeros((size, size))
         matrix[upper] = matrix.T[upper] = triangle
@@ -89,9 +82,9 @@ def _distance_weights(covariance: Column) -> Column:
         scale = np.sqrt(np.outer(matrix.diagonal(), matrix.diagonal()))
         return (np.linalg.pinv(matrix / scale, hermitian=True) / scale * (2 - np.eye(size)))[upper]
 
-    @F.pandas_udf("array<double>")
-    def invert(triangles: pd.Series) -> pd.Series:
-        return triangles.map(weights)
+    @F.pandas_udf(", ".join(f"{name} double" for name in names))
+    def invert(triangles: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(weights, triangles), columns=names)
 
     return invert(covariance)
 

@@ -86,6 +86,12 @@ def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     return rows.limit(count).select(rows.agg(F.count("*")).scalar().alias("total_rows"), "*")
 
 
+def file_sizes(rows: DataFrame) -> DataFrame:
+    """The size and the number of rows of each file behind a stored table. Many small files call for compaction."""
+    file = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")]
+    return rows.groupBy(*file).agg(F.count("*").alias("row_count"))
+
+
 def region_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("region").agg(F.count("*").alias("row_count"))
 

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tilth.columns import CLIMATE, PLOT, PLOT_DAY
 from tilth.functions.clock import day_of
+from tilth.functions.geo import great_circle_km, has_position, on_globe
+from tilth.functions.numbers import finite
 from tilth.operators.cleaning import clean
+from tilth.operators.joins import lookup
 from tilth.operators.ordered import equal_runs
 from tilth.operators.ranking import READING_ORDER
 from tilth.season import TODAY
@@ -15,6 +18,7 @@ from tilth.sources.inputs import load
 
 STALE_AFTER_DAYS = 2
 STUCK_READINGS = 5
+ASTRAY_KM = 5.0
 
 
 def freshness(readings: DataFrame, farms: DataFrame, today: date, stale_after: int = STALE_AFTER_DAYS) -> DataFrame:
@@ -71,6 +75,31 @@ def reported_positions(readings: DataFrame) -> DataFrame:
     )
 
 
+def faulty_positions(readings: DataFrame, farms: DataFrame, reach_km: float = ASTRAY_KM) -> DataFrame:
+    """Per farm, how many of its raw readings have each fault in their position. The first that applies counts.
+
+    A position is ``astray`` if it is more than ``reach_km`` from the registered one, and ``swapped`` if
+    exchanging its coordinates would bring it within reach.
+    """
+    registry = farms.where(has_position()).select("farm_id", F.struct("lat", "lon").alias("listed"))
+    exchanged = F.struct(F.col("lon").alias("lat"), F.col("lat").alias("lon"))
+    astray = great_circle_km(F.struct("lat", "lon"), F.col("listed")) > reach_km
+    faults = {
+        "missing": finite("lat").isNull() | finite("lon").isNull(),
+        "no_fix": (F.col("lat") == 0) & (F.col("lon") == 0),
+        "swapped": astray & on_globe("lon", "lat") & (great_circle_km(exchanged, F.col("listed")) <= reach_km),
+        "off_globe": ~on_globe(),
+        "astray": astray,
+    }
+    fault = F.coalesce(*(F.when(condition, name) for name, condition in faults.items()))
+    return (
+        lookup(readings.where(F.col("farm_id").isNotNull()), registry, ["farm_id"])
+        .select("farm_id", fault.alias("fault"))
+        .groupBy("farm_id")
+        .agg(F.count("*").alias("readings"), *(F.count_if(F.col("fault") == name).alias(name) for name in faults))
+    )
+
+
 def farm_freshness(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Farms whose status is stale, that never reported, or that report without being registered."""
     return freshness(load(spark, data_dir, "farm_readings"), load(spark, data_dir, "farms"), today)
@@ -89,3 +118,8 @@ def stuck_probe_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def farm_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each farm last said it was, beside the maxima that the daily table shows as its position."""
     return reported_positions(load(spark, data_dir, "farm_readings"))
+
+
+def position_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each farm reports a missing or wrong position, which moves its point on the map."""
+    return faulty_positions(load(spark, data_dir, "farm_readings"), load(spark, data_dir, "farms"))

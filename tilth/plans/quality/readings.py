@@ -1,5 +1,7 @@
 """What the raw readings look like: their value ranges, their repeats and how late they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,16 +45,19 @@ def _profile(field: T.StructField) -> Column:
     return F.struct(*figures)
 
 
+def first_deliveries(rows: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Of the rows whose ``columns`` differ only in id and arrival, the first, beside any ``aggregates`` over them."""
+    kept = rows.groupBy(*(name for name in columns if name not in DELIVERY)).agg(
+        F.min(F.struct("received_at", "reading_id")).alias("first"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    return kept.select(*(f"first.{name}" if name in DELIVERY else name for name in columns), *aggregates)
+
+
 def drop_resent(readings: DataFrame) -> DataFrame:
     """The first delivery of each reading, with how many ``copies`` of it came under how many ``ids``."""
-    content = [name for name in readings.columns if name not in DELIVERY]
     deliveries = readings.groupBy(*readings.columns).agg(F.count("*").alias("copies"))
-    kept = deliveries.groupBy(*content).agg(
-        F.min(F.struct("received_at", "reading_id")).alias("first"),
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("ids"),
-    )
-    return kept.select(*(f"first.{name}" if name in DELIVERY else name for name in readings.columns), "copies", "ids")
+    return first_deliveries(deliveries, readings.columns, copies=F.sum("copies"), ids=F.count("*"))
 
 
 def arrival_delays(readings: DataFrame) -> DataFrame:

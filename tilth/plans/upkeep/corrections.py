@@ -38,8 +38,10 @@ def apply_fixes(silver: Table, bronze: DataFrame, fixes: DataFrame) -> Version:
     """Merge the log of fixes into silver. ``fixes`` has to hold all fixes of the readings that it names.
 
     Corrections start from the bronze row, so they can rescue a reading that cleaning dropped, and
-    applying them again changes nothing.
+    applying them again changes nothing. A silver table that does not exist yet is first built from bronze.
     """
+    if not silver.current():
+        silver.overwrite(correctable_silver(bronze))
     fixed = lookup(bronze, final_fixes(fixes), ["reading_id"], "inner")
     fixed = fixed.withColumns({name: F.coalesce(f"corrected.{name}", name) for name in CORRECTED})
     changes = tidy(fixed.drop("corrected")).withColumn("withdrawn", F.col("withdrawn") | ~is_usable())
@@ -72,10 +74,8 @@ def restate_days(daily: Table, silver: DataFrame, fixes: DataFrame) -> DataFrame
 
 def silver_apply_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver, merge the lab's fixes into it, and return the readings as they then stand."""
-    bronze = load(spark, data_dir, "farm_readings")
     silver = silver_table(spark, scratch_path(spark, "silver"))
-    silver.overwrite(correctable_silver(bronze))
-    apply_fixes(silver, bronze, load(spark, data_dir, "reading_fixes"))
+    apply_fixes(silver, load(spark, data_dir, "farm_readings"), load(spark, data_dir, "reading_fixes"))
     return silver.read().select("reading_id", "farm_id", "label", "ts", *CORRECTED, "fix_id")
 
 

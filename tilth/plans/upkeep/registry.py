@@ -1,6 +1,6 @@
 """The farm registry, and the hand-filled forms that change it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.geo import on_globe
@@ -36,27 +36,35 @@ def coerce_forms(forms: DataFrame, strict: bool = False) -> DataFrame:
     return coerced
 
 
-def apply_forms(registry: Table, forms: DataFrame, quarantine: Table) -> DataFrame:
-    """Enter each farm's newest acceptable form, unless the registry's entry is as new, and return the changes.
-
-    The forms that cannot be accepted are published, as they were filled in, in ``quarantine``.
-    """
+def _sort_forms(forms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The acceptable forms with their values converted, and the others as they were filled in, with a ``reason``."""
     reason = (
         F.when(F.col("farm_id").isNull(), "no_farm")
         .when(F.col("typed.form_date").isNull(), "no_date")
         .when(~on_globe("typed.lat", "typed.lon").eqNullSafe(True), "no_position")
     )
     checked = _typed(forms).withColumn("reason", reason)
-    quarantine.overwrite(checked.where(F.col("reason").isNotNull()).drop("typed"))
-
     accepted = checked.where(F.col("reason").isNull()).select("farm_id", "form_id", "region", "typed.*")
-    newest = latest(accepted, ["farm_id"], ["form_date", "form_id"])
-    entries = registry.read().select("farm_id", F.struct("region", "updated_on").alias("entry"))
+    return accepted, checked.where(F.col("reason").isNotNull()).drop("typed")
+
+
+def _newer_than_entry(accepted: DataFrame, farms: DataFrame) -> DataFrame:
+    """The forms that are newer than their farm's ``entry``, which is null for a farm that is not listed."""
+    entries = farms.select("farm_id", F.struct("region", "updated_on").alias("entry"))
     outdated = F.col("entry.updated_on").isNull() | (F.col("entry.updated_on") < F.col("form_date"))
+    return accepted.join(entries, "farm_id", "left").where(outdated)
+
+
+def apply_forms(registry: Table, forms: DataFrame, quarantine: Table) -> DataFrame:
+    """Enter each farm's newest acceptable form, unless the registry's entry is as new, and return the changes.
+
+    The forms that cannot be accepted are published, as they were filled in, in ``quarantine``.
+    """
+    accepted, refused = _sort_forms(forms)
+    quarantine.overwrite(refused)
+    newest = latest(accepted, ["farm_id"], ["form_date", "form_id"])
     changes = pin(
-        newest.join(entries, "farm_id", "left")
-        .where(outdated)
-        .select(
+        _newer_than_entry(newest, registry.read()).select(
             "farm_id",
             F.coalesce("region", "entry.region").alias("region"),
             "lat",
@@ -69,6 +77,26 @@ def apply_forms(registry: Table, forms: DataFrame, quarantine: Table) -> DataFra
     return changes
 
 
+def entry_history(farms: DataFrame, forms: DataFrame) -> DataFrame:
+    """Every entry that each farm would have had if its forms had been entered day by day.
+
+    An entry holds from ``valid_from`` up to, but not on, ``valid_until``; null leaves that end open.
+    Forms are reduced to the last of each day first, so a farm's window holds days and not forms.
+    """
+    daily = latest(_sort_forms(forms)[0], ["farm_id", "form_date"], ["form_id"])
+    changes = _newer_than_entry(daily, farms).drop("entry").withColumnRenamed("form_date", "updated_on")
+    in_order = Window.partitionBy("farm_id").orderBy("updated_on")
+    return farms.unionByName(changes, allowMissingColumns=True).select(
+        "farm_id",
+        F.col("updated_on").alias("valid_from"),
+        F.lead("updated_on").over(in_order).alias("valid_until"),
+        F.last("region", ignorenulls=True).over(in_order).alias("region"),
+        "lat",
+        "lon",
+        "form_id",
+    )
+
+
 def farm_forms_coerce(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each form's date and position as typed values, and the names of those that do not convert."""
     forms = coerce_forms(load(spark, data_dir, "farm_forms"), strict)
@@ -82,3 +110,8 @@ def farm_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     registry.overwrite(load(spark, data_dir, "farms"))
     changes = apply_forms(registry, load(spark, data_dir, "farm_forms"), Table(spark, f"{root}/quarantine"))
     return registry.read().join(changes.select("farm_id", "change"), "farm_id", "left").fillna({"change": "kept"})
+
+
+def farm_registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each farm was registered when, so that old readings can be placed as they were at the time."""
+    return entry_history(load(spark, data_dir, "farms"), load(spark, data_dir, "farm_forms"))

@@ -3,10 +3,15 @@
 Reports take "today" as an argument and never read the clock, so that a rerun gives the same rows.
 """
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 TODAY = date(2025, 7, 15)
 PLANNING_DAY = date(2025, 7, 10)
 
 # How many calendar days make up the recent history of a plot.
 HISTORY_DAYS = 20
+
+
+def utc_now() -> datetime:
+    """The current time as the tables hold times: in UTC, without a zone. Only the command line uses it."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)

@@ -1,5 +1,6 @@
-"""The Spark session that the command line starts. Every job also runs on a session of your own."""
+"""The Spark session that the command line starts, and the settings that jobs read from any session."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -19,3 +20,16 @@ SETTINGS = {
 def start_session(app_name: str = "tilth", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shuffle width are left to ``spark-submit`` or ``settings``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before small ones are merged."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(adaptive or 0), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes. It is negative if broadcasts are turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -295,9 +295,10 @@ class Table:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows at ``path``: a versioned table, a Delta table (given its connector) or plain Parquet.
+    """The current rows at ``path``. Raises ``TableMissing`` if there is nothing to read.
 
-    Raises ``TableMissing`` if there is nothing to read.
+    Besides versioned tables it reads plain Parquet, Delta tables (given their connector) and ``.csv`` files
+    with a header, whose types are inferred.
     """
     return read_with_receipt(spark, path)[0]
 
@@ -306,6 +307,8 @@ def read_with_receipt(spark: SparkSession, path: str) -> tuple[DataFrame, Receip
     """``read_table``, and a receipt that stands for exactly these rows if the table is versioned."""
     folder = Folder(spark, path)
     if folder.exists() and not folder.exists(VERSIONS):
+        if path.endswith(".csv"):
+            return spark.read.csv(path, header=True, inferSchema=True, escape='"'), None
         return spark.read.load(path, format="delta" if folder.exists("_delta_log") else "parquet"), None
     table = Table(spark, path)
     version = table.version()

@@ -10,21 +10,12 @@ from tilth.columns import CELL, CLIMATE
 from tilth.functions.clock import hour_of, week_of
 from tilth.operators.cleaning import clean
 from tilth.operators.means import means
-from tilth.plans.weather.replies import (
-    API_ERROR,
-    CONNECTION_ERROR,
-    KEY_MISSING,
-    OK,
-    in_cells,
-    parse_replies,
-    temperature_replies,
-)
+from tilth.plans.weather.health import call_outcomes, hourly_health
+from tilth.plans.weather.replies import in_cells, temperature_replies
 from tilth.sources.inputs import load_stream
 from tilth.sources.table import Partitioning, Table, read_table
 from tilth.streaming.runner import StreamHome, drop_copies, start_upserts
 
-STATUS_COUNTS = {"ok": OK, "api_error": API_ERROR, "key_missing": KEY_MISSING, "connection_error": CONNECTION_ERROR}
-
 
 def _keep_hourly(figures: DataFrame, home: StreamHome, keys: Sequence[str]) -> StreamingQuery:
     """Keep the table ``hourly``. The last key is the hour; a batch rewrites only the weeks that it changes."""
@@ -65,11 +56,8 @@ def start_probe_weather(readings: DataFrame, replies: DataFrame, home: StreamHom
 
 
 def start_weather_failures(replies: DataFrame, home: StreamHome) -> StreamingQuery:
-    """Keep the outcomes of each hour's weather calls. It is an ``outage`` when more than half of them fail."""
-    calls = parse_replies(replies).select("reply_id", hour_of("requested_at").alias("hour_start"), "status")
-    counts = [F.count_if(F.col("status") == status).alias(name) for name, status in STATUS_COUNTS.items()]
-    hours = drop_copies(calls, "reply_id").groupBy("hour_start").agg(F.count("*").alias("calls"), *counts)
-    return _keep_hourly(hours.withColumn("outage", F.col("ok") * 2 < F.col("calls")), home, ["hour_start"])
+    """Keep the outcomes of each hour's weather calls, and whether they amount to an outage."""
+    return _keep_hourly(hourly_health(drop_copies(call_outcomes(replies), "reply_id")), home, ["hour_start"])
 
 
 def stream_region_live_figures(spark: SparkSession, data_dir: str, home: StreamHome | None = None) -> DataFrame:
