@@ -18,6 +18,10 @@ def spark() -> SparkSession:
             # A task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
+            # On tiny tables the time goes into compiling and loading generated code, not into running it.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",

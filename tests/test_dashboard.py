@@ -64,6 +64,11 @@ def test_selectors(dashboard):
     assert modes == {"no_data": 9, "historical": 1, "live": 1, "forecast": 10}
 
 
+def test_the_outlook_covers_the_future_half_of_the_timeline(dashboard):
+    okra = dashboard.outlook(TODAY).where("crop = 'okra'")
+    assert tuples(okra) == [(TODAY + ahead * DAY, "okra", 1, 20.7, 70.0) for ahead in range(1, 11)]
+
+
 def test_the_live_view_works_without_a_weather_key(spark, daily_path):
     page = Dashboard(spark, daily_path, WeatherService("https://weather.invalid")).page(TODAY, "All", TODAY)
     assert tuples(page.headline, "mode", "temp", "conditions") == [("live", 0.0, "N/A")]

@@ -33,7 +33,7 @@ def requested_cases(requests: DataFrame, history: DataFrame, replies: DataFrame)
 def all_cases(history: DataFrame, replies: DataFrame) -> DataFrame:
     """Every plot's history, with the last good weather reply for its map cell."""
     reports = temperature_replies(in_cells(replies)).select(*CELL, *REPLY_ORDER, *SPELLED_WEATHER)
-    return lookup(history.withColumns(map_cell()), latest(reports, CELL, REPLY_ORDER), CELL)
+    return lookup(history.withColumns(map_cell()), broadcast_if_small(latest(reports, CELL, REPLY_ORDER)), CELL)
 
 
 def advise(cases: DataFrame, model: TextModel, *, tasks: int | None = None, threads: int = 1) -> DataFrame:

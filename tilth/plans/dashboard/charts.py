@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.numbers import settled
 from tilth.operators.cleaning import clean
-from tilth.operators.joins import with_keys_of
+from tilth.operators.joins import broadcast_if_small, lookup
 from tilth.operators.means import merged_mean
 from tilth.plans.dashboard.selection import per_choice
 from tilth.plans.layers.gold import daily_stats
@@ -48,7 +48,8 @@ def selected_chart_rows(daily: DataFrame, requests: DataFrame) -> DataFrame:
     """The bars of the nutrient and pH charts, once for each selection that occurs in ``requests``."""
     shown = per_choice(daily.where(F.col("date").isNotNull())).withColumnsRenamed(SELECTION)
     keys = list(SELECTION.values())
-    return with_keys_of(shown, requests, keys).select(*keys, *CHART_COLUMNS)
+    selections = broadcast_if_small(requests.select(*keys).distinct())
+    return lookup(shown, selections, keys, "left_semi").select(*keys, *CHART_COLUMNS)
 
 
 def ph_histogram(daily: DataFrame) -> DataFrame:

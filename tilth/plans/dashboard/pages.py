@@ -7,14 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.columns import PLOT_DAY
 from tilth.functions.clock import day_of
 from tilth.functions.numbers import one_decimal
 from tilth.operators.cleaning import clean
-from tilth.operators.joins import lookup
-from tilth.plans.dashboard.charts import CHART_COLUMNS, SELECTION, slice_figures
+from tilth.operators.joins import broadcast_if_small, lookup
+from tilth.plans.dashboard.charts import CHART_COLUMNS, SELECTION, forecast_figures, slice_figures
 from tilth.plans.dashboard.maps import points
 from tilth.plans.dashboard.selection import crop_choices, daily_slice, timeline, view_mode
 from tilth.plans.layers.gold import DAILY_TABLE, daily_stats
+from tilth.plans.learning.climate import forecast
 from tilth.plans.weather.live import with_live_weather
 from tilth.plans.weather.replies import WEATHER, replies_to, weather_or_defaults
 from tilth.sources.inputs import load
@@ -48,7 +50,7 @@ def load_daily(spark: SparkSession, path: str) -> DataFrame:
 
 def _with_view(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """Add each page load's ``mode``, its map centre and the ``recorded`` weather of its slice."""
-    figures = slice_figures(daily).withColumnsRenamed(SELECTION)
+    figures = broadcast_if_small(slice_figures(daily).withColumnsRenamed(SELECTION))
     loads = lookup(requests, figures, list(SELECTION.values()))
     mode = view_mode(F.col("selected_date"), day_of("requested_at"), F.col("daily_rows"))
     return loads.withColumns({"mode": mode, "recorded": F.struct("temp", "humidity")}).drop("temp", "humidity")
@@ -108,6 +110,13 @@ class Dashboard:
     def timeline(self, today: date) -> DataFrame:
         return timeline(self.daily, today)
 
+    def outlook(self, today: date) -> DataFrame:
+        """The expected temperature and humidity for each future date of the timeline and each crop choice."""
+        days = self.daily.groupBy(*PLOT_DAY).agg(
+            F.avg("avg_temp").alias("temp"), F.avg("avg_humidity").alias("humidity")
+        )
+        return forecast_figures(forecast(days.dropna(), today))
+
     def page(self, day: date, crop: str, today: date) -> Page:
         rows = daily_slice(self.daily, day, crop).where(F.lit(day <= today))
         selection = {"requested_at": F.lit(today), "selected_date": F.lit(day), "selected_crop": F.lit(crop)}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tilth.columns import DAILY_KEY, NUTRIENTS
 from tilth.functions.numbers import finite
 from tilth.operators.cleaning import clean, is_usable, tidy
-from tilth.operators.joins import lookup
+from tilth.operators.joins import broadcast_if_small, lookup
 from tilth.operators.means import totals
 from tilth.operators.ranking import latest
 from tilth.plans.layers.gold import DAILY_MEASURES, DAILY_TABLE, daily_stats
@@ -51,12 +51,15 @@ def apply_fixes(silver: Table, bronze: DataFrame, fixes: DataFrame) -> Version:
 def restate_days(daily: Table, silver: DataFrame, fixes: DataFrame) -> DataFrame:
     """Recompute the daily rows that lose a withdrawn reading, delete those left empty, and return the changes.
 
-    A maximum cannot be taken back, so the rows are aggregated anew from the readings that remain.
+    A maximum cannot be taken back, so those rows, and no others, are aggregated anew from the readings that remain.
     """
-    withdrawals = final_fixes(fixes).where("withdrawn").select("reading_id", "withdrawn")
+    withdrawals = broadcast_if_small(final_fixes(fixes).where("withdrawn").select("reading_id", "withdrawn"))
+    touched = lookup(silver, withdrawals, ["reading_id"], "left_semi").select(*DAILY_KEY).distinct()
+    affected = lookup(silver, broadcast_if_small(touched), DAILY_KEY, "left_semi")
+
     remaining = {name: F.when(F.col("withdrawn").isNull(), F.col(name)) for name in (*DAILY_MEASURES, "lat", "lon")}
-    marked = lookup(silver, withdrawals, ["reading_id"]).withColumns(remaining)
-    days = daily_stats(marked, *totals(DAILY_MEASURES), F.count("withdrawn").alias("lost")).where(F.col("lost") > 0)
+    marked = lookup(affected, withdrawals, ["reading_id"]).withColumns(remaining)
+    days = daily_stats(marked, *totals(DAILY_MEASURES), F.count("withdrawn").alias("lost"))
     left = F.col("readings") - F.col("lost")
     changes = pin(days.withColumns({"old_readings": F.col("readings"), "readings": left, "emptied": left == 0}))
     daily.upsert(changes.select(*daily.version().columns, "emptied"), DAILY_KEY, deleted="emptied")

@@ -9,7 +9,7 @@ from tilth.columns import CELL, DAILY_KEY
 from tilth.functions.clock import day_of, seconds_between
 from tilth.functions.geo import has_position, map_cell
 from tilth.operators.cleaning import clean
-from tilth.operators.joins import lookup
+from tilth.operators.joins import broadcast_if_small, lookup
 from tilth.operators.ordered import as_of
 from tilth.operators.proximity import nearest_site
 from tilth.plans.layers.gold import daily_stats
@@ -31,7 +31,7 @@ CURRENT_FOR_SECONDS = 3 * 3600
 
 def with_daily_weather(daily: DataFrame, observations: DataFrame) -> DataFrame:
     """Add the observation of each row's cell and day, and a ``status`` that says why if there is none."""
-    observed = observations.select(*CELL, F.col("obs_date").alias("date"), "status", *WEATHER)
+    observed = broadcast_if_small(observations.select(*CELL, F.col("obs_date").alias("date"), "status", *WEATHER))
     matched = lookup(daily.withColumns(map_cell()), observed, [*CELL, "date"]).drop(*CELL)
     return matched.withColumns({"status": F.coalesce("status", F.lit(NO_OBSERVATION)), **weather_or_defaults()})
 

@@ -20,10 +20,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.operators.joins import broadcast_if_small, lookup
+from tilth.session import by_default
 from tilth.sources.files import Folder
 from tilth.sources.scratch import pin_and_measure
 
 DATA, VERSIONS = "data", "_versions"
+# A task with rows for only a few partitions writes them as they come, and does not sort them first.
+WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 # Gives the new contents of some partitions, from their stored rows and the changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -254,7 +257,8 @@ class Table:
 
         folder, counter = f"{DATA}/{write_id}", Observation()
         counted = rows.observe(counter, F.count("*").alias("rows"))
-        counted.write.partitionBy(folder_columns).parquet(f"{self.path}/{folder}")
+        with by_default(rows.sparkSession, WRITE_SETTINGS):
+            counted.write.partitionBy(folder_columns).parquet(f"{self.path}/{folder}")
         written = [f"{folder}/{name}" for name in self._folder.subfolders(folder)] if partitioning else [folder]
         row_count = counter.get["rows"]
         return Version(

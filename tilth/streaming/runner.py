@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tilth.session import by_default
 from tilth.sources.files import Folder
 from tilth.sources.scratch import pin, scratch_path
 from tilth.sources.table import Receipt, Table
@@ -63,7 +63,7 @@ def start(
 
     trigger = {"processingTime": home.interval} if home.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
-    with _state_on_disk(spark):
+    with by_default(spark, STATE_SETTINGS):
         return writer.start(checkpointLocation=home.path("progress"))
 
 
@@ -88,16 +88,3 @@ def drop_copies(stream: DataFrame, key: str) -> DataFrame:
             yield batch.take(np.unique(batch.column(key).to_numpy(), return_index=True)[1])
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give the streams started inside the ``STATE_SETTINGS``, except those that the session sets itself."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
