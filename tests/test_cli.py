@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.rows import HEADER
@@ -80,3 +82,8 @@ def test_help_lists_every_job(tilth, capsys):
     with pytest.raises(SystemExit):
         tilth("run", "--help")
     assert set(QUERIES) <= set(capsys.readouterr().out.split())
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []

@@ -44,11 +44,11 @@ def dashboard(spark, daily_path):
 @pytest.mark.parametrize(
     ("day", "crop", "headline", "rows"),
     [
-        (TODAY - DAY, "All", ("historical", pytest.approx(20.2), 78.1, 20.4, 70.0, "Historical Record"), 2),
-        (TODAY - DAY, "okra", ("historical", 20.3, 78.1, 20.7, 70.0, "Historical Record"), 1),
-        (TODAY, "rice", ("live", 20.1, 78.1, 20.1, 0.0, "N/A"), 1),
-        (TODAY, "okra", ("no_data", *[None] * 5), 0),
-        (TODAY + DAY, "rice", ("forecast", *[None] * 5), 0),
+        (TODAY - DAY, "All", ("historical", pytest.approx(20.2), 78.1, 20.4, 70.0, "Historical Record", None), 2),
+        (TODAY - DAY, "okra", ("historical", 20.3, 78.1, 20.7, 70.0, "Historical Record", None), 1),
+        (TODAY, "rice", ("live", 20.1, 78.1, 20.1, 0.0, "N/A", "ok"), 1),
+        (TODAY, "okra", ("no_data", *[None] * 6), 0),
+        (TODAY + DAY, "rice", ("forecast", *[None] * 6), 0),
     ],
 )
 def test_pages(dashboard, day, crop, headline, rows):
@@ -72,6 +72,7 @@ def test_the_outlook_covers_the_future_half_of_the_timeline(dashboard):
 def test_the_live_view_works_without_a_weather_key(spark, daily_path):
     page = Dashboard(spark, daily_path, WeatherService("https://weather.invalid")).page(TODAY, "All", TODAY)
     assert tuples(page.headline, "mode", "temp", "conditions") == [("live", 0.0, "N/A")]
+    assert page.headline.first().weather_status == "Key Missing"
 
 
 def test_a_missing_daily_table_is_reported_and_counts_as_empty(spark, tmp_path, caplog):

@@ -112,6 +112,13 @@ def test_silver_accepts_the_older_column_names(spark, tmp_path):
     assert read_table(spark, str(tmp_path / "silver")).columns == to_silver(bronze).columns
 
 
+def test_gold_accepts_the_older_name_of_the_time_column(spark, tmp_path):
+    lake, silver = Lake(str(tmp_path)), to_silver(frame(spark, "farm_readings", [reading(2), reading(1)]))
+    silver.withColumnRenamed("ts", "timestamp").write.parquet(lake.silver)
+    run_gold(spark, lake.silver, lake.gold)
+    assert_same_rows(read_table(spark, lake.status), silver.where("reading_id = 2"))
+
+
 def test_silver_gives_each_farm_one_point_and_changes_nothing_else(spark, awkward_dir):
     silver, place = silver_enrich(spark, awkward_dir), ["region", "lat", "lon"]
     assert_same_rows(silver.drop(*place), to_silver(load(spark, awkward_dir, "farm_readings")).drop(*place))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import configured
 from tilth.operators.cleaning import clean
-from tilth.operators.joins import broadcast_if_small, lookup
+from tilth.operators.joins import broadcast_if_small, lookup, referred_to
 from tilth.operators.ordered import running
 from tilth.plans.agronomy.guide import nutrient_shortfall_ranking
 from tilth.plans.dashboard.maps import map_points
@@ -89,6 +89,16 @@ def test_a_computed_table_is_broadcast_only_if_it_is_small(spark, threshold, is_
         assert counted.where("count = 20000").count() == 20_000
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_copies_are_dropped_before_the_only_shuffle_of_a_join_by_id(spark, awkward_dir):
+    readings, fixes = load(spark, awkward_dir, "farm_readings"), load(spark, awkward_dir, "reading_fixes")
+    fixed = referred_to(readings, fixes, "reading_id")
+    _, readings_side, _ = plan_of(fixed).split("Exchange")
+    assert "partial_first" in readings_side
+    wanted = {row.reading_id for row in readings.collect()} & {row.reading_id for row in fixes.collect()}
+    assert sorted(row.reading_id for row in fixed.collect()) == sorted(wanted)
+
+
 def test_service_calls_are_spread_over_the_tasks_although_their_rows_are_tiny(spark):
     def name_task(lat, lon):
         body = f'{{"main": {{"temp": {TaskContext.get().partitionId()}}}}}'

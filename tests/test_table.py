@@ -1,10 +1,12 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.conftest import configured
 from tests.rows import frame, tuples
 from tilth.sources.scratch import pin, pin_and_measure, scratch_path, shared_folder
 from tilth.sources.table import Partitioning, Receipt, SchemaChanged, Table, TableMissing, read_table
@@ -102,6 +104,15 @@ def test_tasks_that_die_half_way_neither_lose_nor_double_rows(spark, table):
     assert measured["rows"] == pinned.count() == 50_000
 
 
+def test_a_few_full_files_among_many_tiny_ones_are_read_by_different_tasks(spark, table, tmp_path):
+    label = F.when(F.col("id") < 100, F.col("id")).otherwise(F.col("id") % 4).cast("string")
+    table.overwrite(spark.range(400_000).select(label.alias("label"), F.xxhash64("id").alias("value")))
+    copy = Table(spark, str(tmp_path / "copy"))
+    with configured(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        copy.overwrite(table.read().withColumn("task", F.spark_partition_id()))
+    assert max(rows for _, rows in copy.read().groupBy("task").count().collect()) < 150_000
+
+
 def test_only_folders_that_no_kept_version_needs_are_unused(table, rows):
     first = table.overwrite(rows((1, "a", 1.0), (2, "b", 2.0)))
     table.upsert(rows((1, "a", 9.0)), ["id"])
@@ -184,3 +195,12 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert pinned.count() == 3
     assert checkpoints.is_relative_to(shared)
     assert shared in scratch_path(spark, "table")
+
+
+def test_a_cluster_has_to_name_its_shared_folder():
+    session = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+    session.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+    session.conf.get.return_value = "hdfs:///shared"
+    assert shared_folder(session) == "hdfs:///shared"

@@ -45,6 +45,15 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def referred_to(rows: DataFrame, references: DataFrame, identifier: str) -> DataFrame:
+    """The rows whose id occurs in ``references``, each once. Rows that share an id have to be copies.
+
+    Copies compress so well that Spark does not take a flood of them for skew, so they are dropped before
+    the shuffle, whose partitioning the join then reuses. References that are broadcast are applied first.
+    """
+    return rows.dropDuplicates([identifier]).join(references.select(identifier).distinct(), identifier, "left_semi")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Pin the table, and mark it for broadcast if its measured size is within the session's threshold.
 

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.columns import PLOT_DAY
@@ -56,7 +56,7 @@ def _with_view(requests: DataFrame, daily: DataFrame) -> DataFrame:
     return loads.withColumns({"mode": mode, "recorded": F.struct("temp", "humidity")}).drop("temp", "humidity")
 
 
-def _headline(loads: DataFrame) -> DataFrame:
+def _headline(loads: DataFrame, *extra: Column) -> DataFrame:
     """What the top of the page shows, given its view and the live weather."""
     live, past = F.col("mode") == "live", F.col("mode") == "historical"
     now = weather_or_defaults()
@@ -69,6 +69,7 @@ def _headline(loads: DataFrame) -> DataFrame:
             for name in ("temp", "humidity")
         ),
         F.when(live, now["description"]).when(past, PAST_CONDITIONS).alias("conditions"),
+        *extra,
     )
 
 
@@ -80,7 +81,10 @@ def answer_page_loads(requests: DataFrame, daily: DataFrame, replies: DataFrame)
 
 @dataclass(frozen=True)
 class Page:
-    """Everything one selection shows. Charts and map are empty unless the view is live or historical."""
+    """Everything one selection shows. Charts and map are empty unless the view is live or historical.
+
+    The headline's ``weather_status`` tells a failed live call from a temperature that really is zero.
+    """
 
     headline: DataFrame
     chart_rows: DataFrame
@@ -124,8 +128,9 @@ class Dashboard:
         if day == today:
             view = with_live_weather(pin(view), self.weather, tasks=1)
         else:
-            view = view.withColumns(dict.fromkeys(WEATHER, F.lit(None)))
-        return Page(_headline(view).drop("request_id"), rows.select(*CHART_COLUMNS), points(rows))
+            view = view.withColumns(dict.fromkeys(("status", *WEATHER), F.lit(None)))
+        status = F.when(F.col("mode") == "live", F.col("status")).cast("string").alias("weather_status")
+        return Page(_headline(view, status).drop("request_id"), rows.select(*CHART_COLUMNS), points(rows))
 
 
 def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:

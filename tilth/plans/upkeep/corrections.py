@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tilth.columns import DAILY_KEY, NUTRIENTS
 from tilth.functions.numbers import finite
 from tilth.operators.cleaning import clean, is_usable, tidy
-from tilth.operators.joins import broadcast_if_small, lookup
+from tilth.operators.joins import broadcast_if_small, lookup, referred_to
 from tilth.operators.means import totals
 from tilth.operators.ranking import latest
-from tilth.plans.layers.gold import DAILY_MEASURES, DAILY_TABLE, daily_stats
+from tilth.plans.layers.gold import DAILY_MEASURES, DAILY_TABLE, daily_stats, map_position
 from tilth.plans.layers.silver import silver_table
+from tilth.plans.upkeep.incremental import add_up_days
 from tilth.sources.inputs import load
 from tilth.sources.scratch import pin, scratch_path
 from tilth.sources.table import Table, Version
@@ -42,10 +43,10 @@ def apply_fixes(silver: Table, bronze: DataFrame, fixes: DataFrame) -> Version:
     """
     if not silver.current():
         silver.overwrite(correctable_silver(bronze))
-    fixed = lookup(bronze, final_fixes(fixes), ["reading_id"], "inner")
+    fixed = referred_to(bronze, fixes, "reading_id").join(final_fixes(fixes), "reading_id")
     fixed = fixed.withColumns({name: F.coalesce(f"corrected.{name}", name) for name in CORRECTED})
     changes = tidy(fixed.drop("corrected")).withColumn("withdrawn", F.col("withdrawn") | ~is_usable())
-    return silver.upsert(changes.distinct(), ["reading_id"], deleted="withdrawn")
+    return silver.upsert(changes, ["reading_id"], deleted="withdrawn")
 
 
 def restate_days(daily: Table, silver: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -53,15 +54,17 @@ def restate_days(daily: Table, silver: DataFrame, fixes: DataFrame) -> DataFrame
 
     A maximum cannot be taken back, so those rows, and no others, are aggregated anew from the readings that remain.
     """
-    withdrawals = broadcast_if_small(final_fixes(fixes).where("withdrawn").select("reading_id", "withdrawn"))
-    touched = lookup(silver, withdrawals, ["reading_id"], "left_semi").select(*DAILY_KEY).distinct()
-    affected = lookup(silver, broadcast_if_small(touched), DAILY_KEY, "left_semi")
-
-    remaining = {name: F.when(F.col("withdrawn").isNull(), F.col(name)) for name in (*DAILY_MEASURES, "lat", "lon")}
-    marked = lookup(affected, withdrawals, ["reading_id"]).withColumns(remaining)
-    days = daily_stats(marked, *totals(DAILY_MEASURES), F.count("withdrawn").alias("lost"))
-    left = F.col("readings") - F.col("lost")
-    changes = pin(days.withColumns({"old_readings": F.col("readings"), "readings": left, "emptied": left == 0}))
+    withdrawals = pin(final_fixes(fixes).where("withdrawn").select("reading_id", "withdrawn"))
+    touched = referred_to(silver, withdrawals, "reading_id").select(*DAILY_KEY).distinct()
+    # Copies are added up before the join. If the touched days are broadcast, Spark applies them first.
+    keys = [*DAILY_KEY, "reading_id"]
+    per_reading = silver.groupBy(*keys).agg(*totals(DAILY_MEASURES), *map_position())
+    shares = lookup(per_reading, broadcast_if_small(touched), DAILY_KEY, "left_semi")
+
+    remaining = {name: F.when(F.col("withdrawn").isNull(), F.col(name)) for name in shares.columns if name not in keys}
+    marked = lookup(shares, withdrawals, ["reading_id"]).withColumns({"old_readings": F.col("readings"), **remaining})
+    days = add_up_days(marked, F.sum("old_readings").alias("old_readings")).fillna({"readings": 0})
+    changes = pin(days.withColumn("emptied", F.col("readings") == 0))
     daily.upsert(changes.select(*daily.version().columns, "emptied"), DAILY_KEY, deleted="emptied")
     return changes.select(
         *DAILY_KEY,

@@ -1,6 +1,6 @@
 """Merging new readings into the gold tables. Streams and batch jobs share these functions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tilth.columns import DAILY_KEY, MEAN_OF, MEASURES, PLOT
 from tilth.operators.means import merged_means, merged_totals, totals
@@ -27,18 +27,18 @@ def daily_totals(silver: DataFrame) -> DataFrame:
     return daily_stats(silver, *totals(DAILY_MEASURES))
 
 
+def add_up_days(partial: DataFrame, *extra: Column) -> DataFrame:
+    """``daily_totals`` of all readings, from sums and counts that each cover a part of them."""
+    figures = [*merged_means(DAILY_MEASURES), *map_position(), *merged_totals(DAILY_MEASURES)]
+    return partial.groupBy(*DAILY_KEY).agg(*figures, *extra)
+
+
 def merge_into_daily(daily: Table, silver: DataFrame, batch: Receipt) -> Version:
     """Add a batch of silver rows to their days, late ones included.
 
     Sums are not idempotent, so the batch is recorded in the same commit and ignored if it comes again.
     """
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*DAILY_KEY).agg(
-            *merged_means(DAILY_MEASURES), *map_position(), *merged_totals(DAILY_MEASURES)
-        )
-
-    return daily.fold(daily_totals(silver), add_up, once=batch)
+    return daily.fold(daily_totals(silver), add_up_days, once=batch)
 
 
 def merge_into_status(status: Table, silver: DataFrame, batch: Receipt | None = None) -> Version:

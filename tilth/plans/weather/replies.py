@@ -9,7 +9,7 @@ from tilth.functions.geo import map_cell, on_globe
 from tilth.functions.numbers import finite
 from tilth.functions.strict_json import as_number, as_string, parse_document, spelling_at, top_object
 from tilth.functions.text import NOT_AVAILABLE
-from tilth.operators.joins import with_keys_of
+from tilth.operators.joins import referred_to
 from tilth.operators.ranking import latest
 from tilth.operators.reshape import computed_once
 from tilth.sources.inputs import load
@@ -68,12 +68,13 @@ def reply_values(replies: DataFrame, *columns: str) -> DataFrame:
 def replies_to(requests: DataFrame, replies: DataFrame, *columns: str) -> DataFrame:
     """``reply_values`` of the answered calls that some request refers to. The rest of the log is not parsed."""
     answered = replies.where(F.col("http_status") == 200)
-    return reply_values(with_keys_of(answered, requests, ["reply_id"]), *columns)
+    return parse_replies(referred_to(answered, requests, "reply_id")).select("reply_id", *columns)
 
 
 def temperature_replies(replies: DataFrame) -> DataFrame:
     """The parsed replies that report a temperature."""
-    return parse_replies(replies.where(F.col("http_status") == 200)).where(F.col("temp").isNotNull())
+    answered = parse_replies(replies.where(F.col("http_status") == 200))
+    return computed_once(answered, "temp", F.col("temp")).where(F.col("temp").isNotNull())
 
 
 def in_cells(rows: DataFrame) -> DataFrame:

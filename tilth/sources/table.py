@@ -25,8 +25,12 @@ from tilth.sources.files import Folder
 from tilth.sources.scratch import pin_and_measure
 
 DATA, VERSIONS = "data", "_versions"
-# A task with rows for only a few partitions writes them as they come, and does not sort them first.
-WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+WRITE_SETTINGS = {
+    # A task with rows for only a few partitions writes them as they come, and does not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # At the default of 4 MB all small input files weigh the same, and one task is given all the fullest ones.
+    "spark.sql.files.openCostInBytes": "64k",
+}
 
 # Gives the new contents of some partitions, from their stored rows and the changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -195,12 +199,14 @@ class Table:
         A key has at most one change, with the same partition value as the row that it replaces.
         """
 
+        def additions(new: DataFrame) -> DataFrame:
+            return new.where(~F.col(deleted)).drop(deleted) if deleted else new
+
         def apply(stored: DataFrame, new: DataFrame) -> DataFrame:
-            added = new.where(~F.col(deleted)).drop(deleted) if deleted else new
-            if not self.current():
-                return added
-            return lookup(stored, broadcast_if_small(new.select(*keys)), keys, "left_anti").unionByName(added)
+            return lookup(stored, broadcast_if_small(new.select(*keys)), keys, "left_anti").unionByName(additions(new))
 
+        if not self.current():
+            return self.overwrite(additions(changes), once=once)
         return self.merge(changes, apply, once=once)
 
     def fold(
