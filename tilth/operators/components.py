@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.operators.joins import lookup
-from tilth.sources.scratch import pin, pin_and_measure
+from tilth.operators.joins import broadcast_if_small, lookup
+from tilth.sources.scratch import pin, pin_and_measure, without_estimates
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = pin(edges.select("a", "b"))
     passes = []
     while True:
-        leaders = pin(_choose_leaders(edges, seed=len(passes)))
+        edges = without_estimates(edges)
+        leaders = broadcast_if_small(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         edges, remaining = pin_and_measure(_contract(edges, leaders), edges=F.count("*"))
         if not remaining["edges"]:
@@ -25,13 +26,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = passes.pop()
     for leaders in reversed(passes):
-        later = components.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
-        components = lookup(leaders, later, ["component"]).select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
+        components = merge_components(leaders, components)
     return components
 
 
+def merge_components(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """Rename each ``component`` of the members that is a ``node`` of ``merged`` to the component it has there."""
+    later = merged.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
+    renamed = lookup(members, later, ["component"]).withColumn("component", F.coalesce("merged_into", "component"))
+    return renamed.drop("merged_into")
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))

@@ -35,3 +35,13 @@ def pin_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, d
     observation = Observation()
     pinned = pin(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
     return pinned, observation.get
+
+
+def without_estimates(pinned: DataFrame) -> DataFrame:
+    """Pinned rows without the size estimate of the plan that made them.
+
+    A join's estimate is the product of its inputs'. In a loop its digits multiply with every pass, until planning
+    takes longer than the work.
+    """
+    spark, rows = pinned.sparkSession, pinned._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), spark)
