@@ -1,6 +1,9 @@
-"""Running Python inside tasks, over Arrow batches that are unpacked a few rows at a time to bound memory."""
+"""Running Python inside tasks, over Arrow batches that are unpacked a few rows at a time to bound memory.
 
-from collections.abc import Callable, Iterable, Iterator
+Arrays of integers arrive as NumPy arrays, structs as dictionaries, and everything else as plain Python values.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 from typing import Any
 
@@ -13,20 +16,15 @@ from pyspark.sql.types import DataType
 ROWS_AT_ONCE = 256
 
 
-def utf8(text: Column | str) -> Column:
-    """The text's bytes; none for null."""
-    return F.coalesce(text, F.lit("")).cast("binary")
-
-
 def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows, as tuples and in order, through a generator of rows of ``schema``."""
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpacked = (row for part in _slices(batches) for row in zip(*(cells.to_pylist() for cells in part.columns)))
-        results = iter(work(unpacked))
+        results = iter(work(row for part in _slices(batches) for row in zip(*map(_unpack, part.columns))))
         while some := list(islice(results, ROWS_AT_ONCE)):
-            yield pa.record_batch([pa.array(cells, field.type) for cells, field in zip(zip(*some), layout)], layout)
+            columns = [pa.array(cells, field.type) for cells, field in zip(zip(*some), layout, strict=True)]
+            yield pa.record_batch(columns, schema=layout)
 
     return rows.mapInArrow(run, schema)
 
@@ -37,7 +35,7 @@ def map_values(values: Column, work: Callable[[Iterator[Any]], Iterable[Any]], r
     arrow_type = to_arrow_type(spark_type)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        results = iter(work(value for part in _slices(batches) for value in part.to_pylist()))
+        results = iter(work(value for part in _slices(batches) for value in _unpack(part)))
         while some := list(islice(results, ROWS_AT_ONCE)):
             yield pa.array(some, arrow_type)
 
@@ -48,3 +46,9 @@ def _slices(batches: Iterable) -> Iterator:
     for batch in batches:
         for start in range(0, len(batch), ROWS_AT_ONCE):
             yield batch.slice(start, ROWS_AT_ONCE)
+
+
+def _unpack(cells: pa.Array) -> Sequence:
+    if pa.types.is_list(cells.type) and pa.types.is_integer(cells.type.value_type):
+        return cells.to_numpy(zero_copy_only=False)
+    return cells.to_pylist()
