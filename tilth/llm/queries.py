@@ -1,11 +1,63 @@
 """Each operator applied to a whole table of a data folder, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tilth.llm.decontamination import find_leaks
 from tilth.llm.exact_dedup import find_copies
+from tilth.llm.languages import train_language_model
+from tilth.llm.near_dedup import Similarity, find_near_copies
+from tilth.llm.quality import THRESHOLD, QualityModel, train_quality_model
+from tilth.llm.substring_dedup import remove_repeats
 from tilth.llm.tables import load
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 400-byte strings that occur more than once, and a digest of the rest."""
+    return remove_repeats(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier that the folder's labels give, without the fifth of them that is held out."""
+    labels = load(spark, data_dir, "labels").where(~_in_fold(0, of=5))
+    return train_quality_model(load(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good, and the verdict that follows from it."""
+    score = quality_model(spark, data_dir).score("text").alias("score")
+    scored = load(spark, data_dir, "documents").select("doc_id", _in_fold(0, of=5).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component among texts that share 80% of their word pairs, and the one that stays."""
+    return find_near_copies(load(spark, data_dir, "documents"), Similarity(shingle_words=2))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs, held_out = load(spark, data_dir, "documents"), _in_fold(2, of=4)
+    guess = train_language_model(docs.where(~held_out)).predict("text")
+    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.family")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items of which it holds a passage, verbatim or lightly edited."""
+    return find_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of texts that are equal but for the case of A to Z, and the one that stays."""
     return find_copies(load(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
