@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tilth.llm.decontamination import find_leaks
 from tilth.llm.exact_dedup import find_copies
+from tilth.llm.html_extraction import extract_articles
 from tilth.llm.languages import train_language_model
+from tilth.llm.licences import scan_licences, train_licence_model
 from tilth.llm.near_dedup import Similarity, find_near_copies
 from tilth.llm.quality import THRESHOLD, QualityModel, train_quality_model
 from tilth.llm.substring_dedup import remove_repeats
 from tilth.llm.tables import load
+from tilth.llm.tokenising import encode_and_verify, load_vocabulary
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +39,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that every document states, with the paragraphs that do."""
+    return scan_licences(load(spark, data_dir, "documents"), train_licence_model(spark))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component among texts that share 80% of their word pairs, and the one that stays."""
     return find_near_copies(load(spark, data_dir, "documents"), Similarity(shingle_words=2))
@@ -49,6 +57,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.family")
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_articles(load(spark, data_dir, "pages"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    return encode_and_verify(load(spark, data_dir, "documents"), load_vocabulary(model_path))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the benchmark items of which it holds a passage, verbatim or lightly edited."""
     return find_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
