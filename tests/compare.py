@@ -7,16 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tilth.sources.inputs import SCHEMAS, input_path
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(input_path(data_dir, name))
-            if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(database.sql(sql))
 
 

@@ -7,13 +7,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
-from tests.rows import frame, reading, tuples
+from tests.compare import assert_same_rows, run_sql
+from tests.rows import NOON, frame, reading, tuples
 from tilth.operators.cleaning import clean, tidy
+from tilth.operators.kmeans import fit_centres, nearest_centre
 from tilth.plans.agronomy.distributions import approx_region_quantiles
-from tilth.plans.agronomy.trends import active_farms
+from tilth.plans.agronomy.trends import active_farms, heat_sums
 from tilth.plans.learning.climate import daily_climate, forecast, probe_offsets
 from tilth.plans.learning.crops import (
+    CropModel,
     classify,
     evaluate_classifier,
     labelled_samples,
@@ -21,11 +23,12 @@ from tilth.plans.learning.crops import (
     recommend,
     train_classifier,
 )
-from tilth.plans.learning.repair import estimate_ph, reading_outliers
+from tilth.plans.learning.repair import estimate_ph, outliers, reading_outliers
 from tilth.plans.learning.similarity import similar_samples, zone_plots
 from tilth.season import PLANNING_DAY
 from tilth.sources.inputs import load
 from tilth.sources.table import Table
+from tilth.specs import SHARED
 
 MEASURES = ["n", "p", "k", "temperature", "humidity", "ph", "rainfall"]
 PLOT = ["farm_id", "label"]
@@ -46,8 +49,8 @@ def samples(spark, medium_dir):
     return load(spark, medium_dir, "crop_samples")
 
 
-def usable(spark, data_dir, *required):
-    return clean(load(spark, data_dir, "farm_readings"), *required).toPandas()
+def usable(data_dir, *required):
+    return run_sql((SHARED / "clean_readings.sql").read_text(), data_dir).to_pandas().dropna(subset=list(required))
 
 
 def test_active_farms_are_close_to_the_exact_counts(spark):
@@ -61,7 +64,7 @@ def test_active_farms_are_close_to_the_exact_counts(spark):
 
 
 def test_small_numbers_of_active_farms_are_exact(spark, data_dir):
-    rows = usable(spark, data_dir, *PLOT, "ts")
+    rows = usable(data_dir, *PLOT, "ts")
     expected = []
     for label, crop in rows.groupby("label"):
         for day, farms in crop.groupby("date").farm_id:
@@ -71,7 +74,7 @@ def test_small_numbers_of_active_farms_are_exact(spark, data_dir):
 
 
 def test_quantile_estimates_are_values_near_the_right_place(spark, data_dir):
-    rows = usable(spark, data_dir).fillna({"region": "none"})
+    rows = usable(data_dir).fillna({"region": "none"})
     found = approx_region_quantiles(spark, data_dir).fillna({"region": "none"}).collect()
     assert len(found) == (rows.groupby("region")[MEASURES].count() > 0).sum().sum()
     for row in found:
@@ -84,7 +87,7 @@ def test_quantile_estimates_are_values_near_the_right_place(spark, data_dir):
 
 def test_outliers_are_those_of_a_direct_computation(spark, data_dir):
     expected = {}
-    for _, crop in usable(spark, data_dir, "label", *MEASURES).drop_duplicates().groupby("label"):
+    for _, crop in usable(data_dir, "label", *MEASURES).drop_duplicates().groupby("label"):
         if len(crop) >= 50:
             centred = (crop[MEASURES] - crop[MEASURES].mean()).to_numpy()
             # Not ``solve``: with some BLAS builds it deadlocks once the process has forked to start the JVM.
@@ -96,7 +99,7 @@ def test_outliers_are_those_of_a_direct_computation(spark, data_dir):
 
 
 def test_offsets_are_those_of_the_converged_fit(spark, data_dir):
-    rows = usable(spark, data_dir, *PLOT, "region", "ts", "temperature")
+    rows = usable(data_dir, *PLOT, "region", "ts", "temperature")
     observed = rows.groupby([*PLOT, "region", "date"]).temperature.mean()
     offsets = observed * 0
     for _ in range(300):
@@ -108,7 +111,7 @@ def test_offsets_are_those_of_the_converged_fit(spark, data_dir):
 
 
 def test_similar_samples_are_nearly_all_among_the_true_five(spark, data_dir):
-    rows = usable(spark, data_dir, *PLOT, *MEASURES).sort_values(["ts", "reading_id"], na_position="first")
+    rows = usable(data_dir, *PLOT, *MEASURES).sort_values(["ts", "reading_id"], na_position="first")
     plots = rows.groupby(PLOT)[MEASURES].last()
     lab = tidy(load(spark, data_dir, "crop_samples")).toPandas().set_index("sample_id")[MEASURES].dropna()
     found = similar_samples(spark, data_dir).toPandas().sort_values("place").groupby(PLOT)
@@ -231,3 +234,35 @@ def test_most_plots_find_their_own_crop_among_their_three(readings, samples):
         assert three.place.tolist() == [1, 2, 3] and three.crop.is_unique and three.score.is_monotonic_decreasing
     eligible = found[found.label.isin(candidates)]
     assert 3 * (eligible.crop == eligible.label).mean() >= 0.95
+
+
+def test_rare_soils_get_zones_of_their_own_and_unsettled_zones_are_an_error(spark):
+    plots = spark.range(200_000).withColumn("vector", F.array(F.least("id", F.lit(7)) / 3, F.lit(0.1)))
+    sizes = plots.groupBy(nearest_centre(fit_centres(plots, ["id"], 8)).alias("zone")).count()
+    assert tuples(sizes, "count") == [(1,)] * 7 + [(199_993,)]
+    with pytest.raises(RuntimeError, match="still moving"):
+        fit_centres(plots.withColumn("vector", F.array(F.sqrt("id"))), ["id"], 3, unsettled=0, max_passes=2)
+
+
+def test_a_rare_but_distinct_crop_is_predicted(spark, tmp_path):
+    is_rare = F.col("id") < 90
+    measures = ((F.xxhash64("id", F.lit(name)) % 3 + F.when(is_rare, 90).otherwise(10)).alias(name) for name in MEASURES)
+    label = F.when(is_rare, "saffron").otherwise("wheat").alias("label")
+    samples, model = spark.range(22_500).select(F.col("id").alias("sample_id"), *measures, label), Table(spark, str(tmp_path))
+    train_classifier(samples, model)
+    assert evaluate_classifier(samples, model)[1] == 1
+    with pytest.raises(ValueError, match="more than 1 labels"):
+        CropModel.from_profiles(model.read(), max_crops=1)
+
+
+def test_every_gap_of_the_season_is_bridged_and_reset_clocks_are_counted(spark):
+    times = [NOON, NOON + timedelta(days=16), NOON.replace(year=2000), None]
+    found = heat_sums(frame(spark, "farm_readings", [reading(number, ts=ts) for number, ts in enumerate(times)]))
+    assert tuples(found, "accumulated", "bridged_days", "readings") == [(None, None, 2), (15.0, 0, 1), (255.0, 15, 1)]
+
+
+@pytest.mark.parametrize("huge", [1e200, 1.7e308])
+def test_a_huge_value_is_an_outlier_and_hides_no_other(spark, huge):
+    usual = [reading(number, temperature=20.0 + number % 5) for number in range(200)]
+    unusual = [reading(200, temperature=60.0), reading(201, rainfall=huge), reading(202, rainfall=huge)]
+    assert tuples(outliers(frame(spark, "farm_readings", usual + unusual)), "reading_id") == [(200,), (201,), (202,)]

@@ -1,21 +1,16 @@
 """k-means that gives the same clusters however its input is partitioned.
 
-MLlib draws its first centres per partition, so its clusters change when files are split differently.
-Here they come from the rows with the least hashes, and Lloyd's passes over all rows do the rest.
+MLlib draws its first centres per partition, so its clusters change when files are split differently. Here they are
+drawn from all rows by hash, as in greedy k-means++, and Lloyd's passes over all rows do the rest.
 """
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
-SEED_ROWS = 1024
-SEED_TRIES = 10
-SEED_PASSES = 25
+DRAWS_PER_CENTRE = 6
 
 
 def fit_centres(
@@ -23,61 +18,50 @@ def fit_centres(
 ) -> np.ndarray:
     """Centres for the ``vector`` column, to be used with ``nearest_centre``. The rows should be pinned.
 
-    It stops when at most the share ``unsettled`` of the rows is nearer to another cluster's mean than to
-    that of its own.
+    There are fewer than ``clusters`` only if there are fewer distinct vectors. It stops when at most the share
+    ``unsettled`` of the rows is nearer to another cluster's mean than to that of its own, and raises if
+    ``max_passes`` do not get there.
     """
-    seeds = rows.orderBy(F.xxhash64(*ids), *ids).limit(SEED_ROWS).select("vector").collect()
-    if not seeds:
+    first = rows.agg(F.min_by("vector", F.struct(F.xxhash64(*ids), *ids))).first()[0]
+    if first is None:
         return np.zeros((1, 1))
-    previous = centres = _seed_centres(np.array([row.vector for row in seeds]), clusters)
+    centres, previous = _fill_up(rows, ids, np.array([first]), clusters), None
     mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(centres.shape[1])))
-    for done in range(max_passes):
-        found = (
-            rows.withColumn("_cluster", nearest_centre(centres))
-            .groupBy("_cluster")
-            .agg(mean, F.count("*"), F.count_if(F.col("_cluster") != nearest_centre(previous)))
-            .collect()
-        )
-        numbers, means, sizes, moved = zip(*found, strict=True)
-        if done and sum(moved) <= unsettled * sum(sizes):
+    for _ in range(max_passes):
+        has_moved = F.lit(True) if previous is None else F.col("_cluster") != nearest_centre(previous)
+        found = rows.withColumn("_cluster", nearest_centre(centres)).groupBy("_cluster")
+        _, means, sizes, moved = zip(*sorted(found.agg(mean, F.count("*"), F.count_if(has_moved)).collect()))
+        if previous is not None and sum(moved) <= unsettled * sum(sizes):
             return previous
-        previous, centres = centres, centres.copy()
-        centres[list(numbers)] = means
-    log.warning("the clusters were still moving after %d passes", max_passes)
-    return centres
+        if len(means) == len(centres):
+            centres, previous = np.array(means), centres
+        else:
+            centres, previous = _fill_up(rows, ids, np.array(means), len(centres)), None
+    raise RuntimeError(f"the clusters were still moving after {max_passes} passes")
 
 
 def nearest_centre(centres: np.ndarray) -> Column:
     """The number of the centre nearest to a row's ``vector``."""
-    # Ranks by |c|² / 2 - c·v, since the vector's own length is the same for every centre.
-    offers = []
-    for number, centre in enumerate(centres.round(9)):
-        product = " + ".join(f"vector[{axis}] * {value:.9f}D" for axis, value in enumerate(centre))
-        offers.append(f"struct({centre @ centre / 2:.12f}D - ({product}) AS cost, {number} AS number)")
+    offers = (f"struct({_squared_distance(centre)} AS cost, {number} AS number)" for number, centre in enumerate(centres))
     return F.expr(f"array_min(array({', '.join(offers)})).number")
 
 
-def _seed_centres(points: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several k-means++ fits to the seed rows."""
-    random = np.random.default_rng(0)
-    fits = [_refine(points, _spread_out(points, clusters, random)) for _ in range(SEED_TRIES)]
-    return min(fits, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum().round(6))
-
-
-def _spread_out(points: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < clusters and (costs := _squared_distances(points, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(points, p=costs / costs.sum())])
-    return centres
-
-
-def _refine(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(SEED_PASSES):
-        owners = _squared_distances(points, centres).argmin(axis=1)
-        for number in np.unique(owners):
-            centres[number] = points[owners == number].mean(axis=0)
+def _fill_up(rows: DataFrame, ids: Sequence[str], centres: np.ndarray, clusters: int) -> np.ndarray:
+    """Add centres one by one: of a few rows drawn in proportion to their squared distance, the one that helps most."""
+    while len(centres) < clusters:
+        cost = F.expr(f"array_min(array({', '.join(map(_squared_distance, centres))}))")
+        unserved = rows.withColumn("_cost", cost).where(F.col("_cost") > 0)
+        # Of exponential waiting times at these rates, the shortest falls to each row in proportion to its rate.
+        shares = (F.pmod(F.xxhash64(F.lit([len(centres), draw]), *ids), 1 << 52) for draw in range(DRAWS_PER_CENTRE))
+        waits = (-F.log((share + 1) / (1 << 52)) / F.col("_cost") for share in shares)
+        drawn = unserved.agg(*(F.min_by("vector", F.struct(wait, *ids)) for wait in waits)).first()
+        if drawn[0] is None:
+            break
+        left = unserved.agg(*(F.expr(f"float(sum(least(_cost, {_squared_distance(row)})))") for row in drawn)).first()
+        centres = np.vstack([centres, drawn[int(np.argmin(tuple(left)))]])
     return centres
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def _squared_distance(centre: Sequence[float]) -> str:
+    differences = (f"(vector[{axis}] - ({float(value)!r}D))" for axis, value in enumerate(centre))
+    return " + ".join(f"{difference} * {difference}" for difference in differences)

@@ -1,5 +1,7 @@
 """How soil and activity develop over the season."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,14 +10,13 @@ from tilth.functions.clock import week_of
 from tilth.functions.numbers import snap_to_zero
 from tilth.operators.cleaning import clean, plausible
 from tilth.operators.means import means, merged_means, totals
-from tilth.season import HISTORY_DAYS
+from tilth.season import HISTORY_DAYS, SEASON
 from tilth.sources.inputs import load
 
 WEEKLY_MEASURES = ("temperature", "ph", "rainfall")
 MIN_TREND_DAYS = 5
 # Crops grow from the first temperature on, and no faster beyond the second.
 GROWTH_RANGE = (10.0, 30.0)
-MAX_BRIDGED_DAYS = 14
 # Sketches of 2**14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -32,27 +33,30 @@ def soil_slopes(readings: DataFrame, min_days: int = MIN_TREND_DAYS) -> DataFram
     return fitted.where(F.col("days") >= min_days)
 
 
-def heat_sums(readings: DataFrame, growth_range: tuple[float, float] = GROWTH_RANGE) -> DataFrame:
-    """Per plot and day with readings, its growing ``degree_days`` and the sum ``accumulated`` up to it.
+def heat_sums(
+    readings: DataFrame, growth_range: tuple[float, float] = GROWTH_RANGE, season: tuple[date, date] = SEASON
+) -> DataFrame:
+    """Per plot and day of the season with readings, its growing ``degree_days`` and the sum ``accumulated`` up to it.
 
-    Crops keep growing while a probe is silent, so the days of a short gap count with values interpolated
-    between its ends. A long gap, such as after a reset clock, counts for nothing.
+    Crops keep growing while a probe is silent, so the days of every gap count with values interpolated between its
+    ends. Readings without a time or outside the season, as from a reset clock, are counted in a row without a date.
     """
     base, ceiling = growth_range
-    warmth = F.greatest(F.least("temperature", F.lit(ceiling)) - base, F.lit(0.0))
-    measured = clean(readings, *PLOT, "ts").where(plausible("temperature").isNotNull())
-    daily = measured.groupBy(*PLOT_DAY).agg(F.avg(warmth).alias("degree_days"))
+    in_season = F.col("date").between(*season)
+    warmth = F.when(in_season, F.greatest(F.least("temperature", F.lit(ceiling)) - base, F.lit(0.0)))
+    measured = clean(readings, *PLOT).where(plausible("temperature").isNotNull())
+    daily = measured.withColumn("date", F.when(in_season, F.col("date"))).groupBy(*PLOT_DAY)
+    daily = daily.agg(F.count("*").alias("readings"), F.avg(warmth).alias("degree_days"))
 
-    season = Window.partitionBy(*PLOT).orderBy("date")
-    gap = F.datediff("date", F.lag("date").over(season)) - 1
+    days = Window.partitionBy(*PLOT).orderBy("date")
     bridged = daily.withColumns(
         {
-            "bridged_days": F.when(gap <= MAX_BRIDGED_DAYS, gap).otherwise(0),
-            "in_gap": (F.lag("degree_days", default=0.0).over(season) + F.col("degree_days")) / 2,
+            "bridged_days": F.when(in_season, F.coalesce(F.datediff("date", F.lag("date").over(days)) - 1, F.lit(0))),
+            "in_gap": (F.coalesce(F.lag("degree_days").over(days), F.lit(0.0)) + F.col("degree_days")) / 2,
         }
     )
     gained = F.col("degree_days") + F.col("bridged_days") * F.col("in_gap")
-    return bridged.withColumn("accumulated", F.sum(gained).over(season)).drop("in_gap")
+    return bridged.withColumn("accumulated", F.sum(gained).over(days)).drop("in_gap")
 
 
 def weekly_rollup(readings: DataFrame) -> DataFrame:

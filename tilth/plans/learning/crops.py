@@ -25,9 +25,11 @@ from tilth.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# A label counts as a crop if at least one sample in this many bears it, which also bounds the model's size.
-CLASSIFIED_ONE_IN = 200
+# A crop is recommended only if at least one sample in this many bears its name.
 RECOMMENDED_ONE_IN = 100
+# The model is loaded and sent to every task, at about 120 bytes for each label.
+MAX_CROPS = 50_000
+SCORES_AT_ONCE = 1 << 20
 HELD_OUT_ONE_IN = 5
 RECOMMENDATIONS = 3
 
@@ -42,14 +44,14 @@ def labelled_samples(samples: DataFrame) -> DataFrame:
     return tidy(samples).withColumn("label", non_empty("label"))
 
 
-def common_crops(samples: DataFrame, one_in: int, *, at_least_one: bool = False) -> DataFrame:
-    """``label`` and ``samples`` of the labels that one in ``one_in`` samples bear, or else the most common one."""
-    counts, total = pin_and_measure(samples.groupBy("label").agg(F.count("*").alias("samples")), rows=F.sum("samples"))
-    counts = counts.dropna()
-    common = counts.where(F.col("samples") * one_in >= (total["rows"] or 0))
-    if at_least_one:
-        common = common.union(counts.orderBy(F.desc("samples"), "label").limit(1)).distinct()
-    return broadcast_if_small(common)
+def crop_counts(samples: DataFrame) -> DataFrame:
+    return samples.groupBy("label").agg(F.count("*").alias("samples"))
+
+
+def common_crops(samples: DataFrame, one_in: int) -> DataFrame:
+    """``crop_counts`` of the labels that at least one in ``one_in`` samples bear."""
+    counts, total = pin_and_measure(crop_counts(samples), rows=F.sum("samples"))
+    return broadcast_if_small(counts.dropna().where(F.col("samples") * one_in >= (total["rows"] or 0)))
 
 
 def fit_profiles(samples: DataFrame, crops: DataFrame) -> DataFrame:
@@ -77,10 +79,12 @@ class CropModel:
     spreads: np.ndarray
 
     @classmethod
-    def from_profiles(cls, profiles: DataFrame) -> "CropModel":
-        """Load the result of ``fit_profiles``, fresh or from a table."""
-        rows = profiles.collect()
+    def from_profiles(cls, profiles: DataFrame, max_crops: int = MAX_CROPS) -> "CropModel":
+        """Load the result of ``fit_profiles``, fresh or from a table. More than ``max_crops`` labels are an error."""
+        rows = profiles.limit(max_crops * len(MEASURES) + 1).collect()
         samples = dict(sorted({(row.label, row.samples) for row in rows}))
+        if len(samples) > max_crops:
+            raise ValueError(f"the model has more than {max_crops} labels; repair their spelling before training")
         fitted = {(row.label, row.measure): (row.centre, row.spread) for row in rows}
         cells = [[fitted.get((crop, name), (np.nan, np.nan)) for name in MEASURES] for crop in samples]
         centres, spreads = np.ma.masked_invalid(np.reshape(cells, (-1, len(MEASURES), 2))).transpose(2, 0, 1)
@@ -100,20 +104,22 @@ class CropModel:
             return F.array().cast(result_type)
         crops, priors, centres, spreads = self.crops, np.log(self.samples), self.centres, self.spreads
         count, freedom = min(count, len(crops)), DEGREES_OF_FREEDOM
+        rows_at_once = max(1, SCORES_AT_ONCE // centres.size)
+
+        def likeliest(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            # The negative log density of Student's t, up to a constant, in a form that cannot overflow.
+            surprise = (freedom + 1) * np.log(np.hypot(spreads, (values[:, None] - centres) / freedom**0.5))
+            fits = priors - np.nansum(surprise - freedom * np.log(spreads), axis=2)
+            odds = np.exp(fits - fits.max(axis=1, keepdims=True))
+            best = np.argsort(-fits, axis=1, kind="stable")[:, :count]
+            return best.ravel(), (np.take_along_axis(odds, best, axis=1) / odds.sum(axis=1, keepdims=True)).ravel()
 
         @F.arrow_udf(result_type)
         def rank(*measures: pa.Array) -> pa.Array:
             values = np.column_stack([measure.to_numpy(zero_copy_only=False) for measure in measures])
-            fits = np.empty((len(values), len(crops)))
-            for crop, (centre, spread) in enumerate(zip(centres, spreads, strict=True)):
-                # The negative log density of Student's t, up to a constant, in a form that cannot overflow.
-                surprise = (freedom + 1) * np.log(np.hypot(spread, (values - centre) / freedom**0.5))
-                surprise -= freedom * np.log(spread)
-                fits[:, crop] = priors[crop] - np.nansum(surprise, axis=1)
-            odds = np.exp(fits - fits.max(axis=1, keepdims=True))
-            best = np.argsort(-fits, axis=1, kind="stable")[:, :count]
-            scores = np.take_along_axis(odds, best, axis=1) / odds.sum(axis=1, keepdims=True)
-            offers = pa.StructArray.from_arrays([pa.array(crops).take(best.ravel()), scores.ravel()], ["crop", "score"])
+            parts = np.array_split(values, len(values) // rows_at_once + 1)
+            best, scores = map(np.concatenate, zip(*map(likeliest, parts), strict=True))
+            offers = pa.StructArray.from_arrays([pa.array(crops).take(best), scores], ["crop", "score"])
             return pa.ListArray.from_arrays(np.arange(len(values) + 1) * count, offers)
 
         return rank(*(F.col(name).cast("double") for name in MEASURES))
@@ -124,9 +130,9 @@ def _is_training() -> Column:
 
 
 def train_classifier(samples: DataFrame, model: Table) -> None:
-    """Fit the model to four in five of the labelled samples, and publish it for later runs."""
+    """Fit every label on four in five of the labelled samples, and publish the model for later runs."""
     training = labelled_samples(samples).where(_is_training())
-    model.overwrite(fit_profiles(training, common_crops(training, CLASSIFIED_ONE_IN, at_least_one=True)))
+    model.overwrite(fit_profiles(training, broadcast_if_small(crop_counts(training))))
 
 
 def classify(samples: DataFrame, model: Table) -> DataFrame:

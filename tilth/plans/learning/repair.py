@@ -42,18 +42,24 @@ def _means() -> Column:
 
 
 def _centred(rows: DataFrame) -> DataFrame:
-    """Take from each measure its value in the struct ``mean``."""
-    differences = F.struct(*(F.expr(f"{name} - mean.{name} AS {name}") for name in MEASURES))
+    """Express each measure in its ``unit``, and take its ``mean`` from it. Both are structs over the measures."""
+    differences = F.struct(*(F.expr(f"{name} / unit.{name} - mean.{name} AS {name}") for name in MEASURES))
     return computed_once(rows, "centred", differences).drop(*MEASURES).select("*", "centred.*")
 
 
 def _fit_crops(complete: DataFrame) -> DataFrame:
-    """The ``mean`` and the distance ``weights`` of each crop with enough readings, copies counting once.
+    """The ``unit``, ``mean`` and distance ``weights`` of each crop with enough readings, copies counting once.
 
     Products are summed about a first mean, which keeps their digits. It still includes the copies, so the
-    true mean lies a small ``shift`` from it.
+    true mean lies a small ``shift`` from it. A measure's unit is its largest value, so that no product overflows.
     """
-    first_means = broadcast_if_small(complete.groupBy("label").agg(_means().alias("mean")))
+    units = {name: f"greatest(max(abs(double({name}))), 1D)" for name in MEASURES}
+    first_means = complete.groupBy("label").agg(
+        F.struct(*(F.expr(f"{unit} AS {name}") for name, unit in units.items())).alias("unit"),
+        # The values are shrunk while they are added up, or two huge ones would overflow.
+        F.struct(*(F.expr(f"avg({name} / 1e20) / ({unit} / 1e20) AS {name}") for name, unit in units.items())).alias("mean"),
+    )
+    first_means = broadcast_if_small(first_means)
     once = complete.select("reading_id", "label", *MEASURES).distinct()
     covariance = [F.expr(f"try_divide(sum({a} * {b}) - sum({a}) * avg({b}), count(*) - 1)") for a, b in TRIANGLE]
     moments = (
@@ -64,16 +70,15 @@ def _fit_crops(complete: DataFrame) -> DataFrame:
     )
     mean = F.struct(*(F.expr(f"mean.{name} + shift.{name} AS {name}") for name in MEASURES))
     fits = moments.join(first_means, "label")
-    return fits.select("label", mean.alias("mean"), _distance_weights("covariance").alias("weights"))
+    floors = F.array(*(F.expr(f"greatest({VARIANCE_FLOOR}D / unit.{name} / unit.{name}, 1e-100)") for name in MEASURES))
+    return fits.select("label", "unit", mean.alias("mean"), _distance_weights("covariance", floors).alias("weights"))
 
 
-def _distance_weights(covariance: str) -> Column:
-    """From the triangle of a covariance matrix, the weight of each product of two deviations in the distance."""
-    size, floor, names = len(MEASURES), VARIANCE_FLOOR, [f"{a}_{b}" for a, b in TRIANGLE]
+def _distance_weights(covariance: str, floors: Column) -> Column:
+    """The weight of each product of two deviations in the distance, once ``floors`` are added to the variances."""
+    size, names = len(MEASURES), [f"{a}_{b}" for a, b in TRIANGLE]
 
-    def weights(triangle: np.ndarray) -> np.ndarray:
-        if not np.isfinite(triangle).all():
-            return np.full(len(names), np.nan)
+    def weights(triangle: np.ndarray, floor: np.ndarray) -> np.ndarray:
         upper = np.triu_indices(size)
         matrix = np.zeros((size, size))
         matrix[upper] = matrix.T[upper] = triangle
@@ -83,10 +88,10 @@ def _distance_weights(covariance: str) -> Column:
         return (np.linalg.pinv(matrix / scale, hermitian=True) / scale * (2 - np.eye(size)))[upper]
 
     @F.pandas_udf(", ".join(f"{name} double" for name in names))
-    def invert(triangles: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(weights, triangles), columns=names)
+    def invert(triangles: pd.Series, additions: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(weights, triangles, additions), columns=names)
 
-    return invert(covariance)
+    return invert(covariance, floors)
 
 
 def estimate_ph(readings: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ Reports take "today" as an argument and never read the clock, so that a rerun gi
 
 from datetime import date, datetime, timezone
 
+# The first and the last day of the growing season.
+SEASON = (date(2025, 6, 2), date(2025, 7, 20))
 TODAY = date(2025, 7, 15)
 PLANNING_DAY = date(2025, 7, 10)
 
