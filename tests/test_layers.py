@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tests.awkward import LINES
 from tests.compare import assert_same_rows
 from tests.conftest import configured
-from tests.rows import HEADER, frame, reading, tuples
+from tests.rows import HEADER, frame, reading, tuples, write_inputs
 from tilth.plans.layers.bronze import reload_crops
 from tilth.plans.layers.gold import DAILY_TABLE, STATUS_TABLE, publish_gold, run_gold
 from tilth.plans.layers.refresh import Lake, refresh
+from tilth.plans.layers.repaired import silver_repaired
 from tilth.plans.layers.silver import run_silver, silver_enrich, silver_table, to_silver
 from tilth.sources.inputs import load
-from tilth.sources.sample_files import read_sample_files
+from tilth.sources.sample_files import SAMPLE_SCHEMA, number_lines, parse_by_header, parse_files, read_sample_files
 from tilth.sources.table import SchemaChanged, Table, TableMissing, read_table
 
 RUN_TIME = datetime(2025, 7, 15, 0, 1)
@@ -38,7 +39,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 500)]
     (tmp_path / "windows.csv").write_bytes("\r\n".join(lines).encode())
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        found = read_sample_files(spark, str(tmp_path))
+        found = number_lines(read_sample_files(spark, str(tmp_path)))
     assert tuples(found, "line_no", "line_text") == list(enumerate(lines, start=1))
 
 
@@ -50,6 +51,40 @@ def test_bad_lines_are_set_aside_and_counted(spark, tmp_path):
     assert tuples(read_table(spark, lake.quarantine), "line_no", "line_text", "reason") == expected
 
 
+def test_bronze_follows_a_header_that_has_the_usual_names_in_another_order(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text('Label,K,P,N,humidity,"temperature", ph,rainfall' + "\nrice,3,2,1,80,20,6,9" * 40)
+    (tmp_path / "in/b.csv").write_text("some,other,words\n1,2,3,20,80,6,9,rice")
+    lake = Lake(str(tmp_path / "lake"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        refresh(spark, lake, ["bronze"], sample_files=str(tmp_path / "in"), run_time=RUN_TIME, farms=1)
+    bronze = read_table(spark, lake.bronze).where("temperature < 22 AND humidity > 77")
+    assert tuples(bronze, "n", "p", "k", "ph", "rainfall", "label") == [(1, 2, 3, 6.0, 9.0, "rice")] * 41
+
+
+def test_cells_are_matched_by_header_name(spark, tmp_path):
+    files = {
+        "fewer": ["LABEL,depth,ph", "okra,deep,6.5", "okra,1", "okra,1,sour"],
+        "twice": ["n,N", "1,2"],
+        "unknown": ["a,b", "1,2"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    refused = [(status, *[None] * 8) for status in ("bad_header", "bad_header", "bad_number", "bad_shape")]
+    expected = [*refused, ("ok", *[None] * 5, 6.5, None, "okra")]
+    assert tuples(parse_files(read_sample_files(spark, str(tmp_path)), by_name=True), "status", *SAMPLE_SCHEMA) == expected
+    archived = [(0, name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
+    without_one_header = frame(spark, "sample_lines", [row for row in archived if row[-1] != "a,b"])
+    assert tuples(parse_by_header(without_one_header), "status", *SAMPLE_SCHEMA) == expected
+
+
+def test_every_row_that_repair_drops_has_a_reason(spark, tmp_path):
+    rows = [reading(1), reading(1), reading(2, ts=reading(1)["ts"]), reading(3, p=999), *[reading(4, ph=None)] * 2]
+    assert tuples(silver_repaired(spark, write_inputs(tmp_path, farm_readings=rows), str(tmp_path)), "reading_id") == [(1,)]
+    dropped = tuples(read_table(spark, f"{tmp_path}/quarantine"), "reading_id", "reason", "rows")
+    assert dropped == [(1, "resent", 1), (2, "resent", 1), (3, "implausible_p", 1), (4, "missing_ph", 2)]
+
+
 def test_every_farm_gets_every_sample_with_its_own_noise(spark, tmp_path):
     lake, _ = build(spark, tmp_path, [[RICE, RICE, "1,,3,,,,,"]], farms=500)
     bronze = read_table(spark, lake.bronze)
@@ -101,6 +136,9 @@ def test_bronze_and_silver_refuse_a_table_with_other_columns(spark, tmp_path):
 def test_reloading_a_crop(spark, tmp_path):
     old, _ = build(spark, tmp_path / "old", [[RICE, "1,2,3,4,5,6,7,okra"]], farms=1)
     new, _ = build(spark, tmp_path / "new", [[RICE, RICE, "9,2,3,4,5,6,7,okra"]], farms=1)
+    # Made-up damage to the other crop, which the reload therefore must not open.
+    for file in tmp_path.glob("new/**/label_part=okra/*.parquet"):
+        file.write_text("broken")
     reload_crops(spark, new.bronze, old.bronze, ["Rice"])
     assert tuples(read_table(spark, old.bronze), "label", "n") == [("Rice", 90), ("Rice", 90), ("okra", 1)]
 

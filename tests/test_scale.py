@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import configured
 from tilth.operators.cleaning import clean
-from tilth.operators.joins import broadcast_if_small, lookup, referred_to
+from tilth.operators.joins import broadcast_if_small, lookup, pick
 from tilth.operators.ordered import running
 from tilth.plans.agronomy.guide import nutrient_shortfall_ranking
 from tilth.plans.dashboard.maps import map_points
 from tilth.plans.layers.gold import current_status, daily_stats
+from tilth.plans.upkeep.corrections import corrected_readings
 from tilth.plans.weather.live import with_live_weather
 from tilth.plans.weather.replies import temperature_replies
 from tilth.sources.inputs import load
@@ -53,7 +54,7 @@ def test_map_points_need_no_python(spark, small_dir):
     assert not re.search("Python|Arrow|Pandas", plan_of(map_points(spark, small_dir)))
 
 
-def test_a_reply_body_is_parsed_once(spark, small_dir):
+def test_a_reply_body_is_validated_once(spark, small_dir):
     assert plan_of(temperature_replies(load(spark, small_dir, "weather_replies"))).count("from_json") == 1
 
 
@@ -90,13 +91,18 @@ def test_a_computed_table_is_broadcast_only_if_it_is_small(spark, threshold, is_
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_copies_are_dropped_before_the_only_shuffle_of_a_join_by_id(spark, awkward_dir):
+def test_copies_are_counted_before_they_are_shuffled_to_their_fix(spark, awkward_dir):
     readings, fixes = load(spark, awkward_dir, "farm_readings"), load(spark, awkward_dir, "reading_fixes")
-    fixed = referred_to(readings, fixes, "reading_id")
-    _, readings_side, _ = plan_of(fixed).split("Exchange")
-    assert "partial_first" in readings_side
-    wanted = {row.reading_id for row in readings.collect()} & {row.reading_id for row in fixes.collect()}
-    assert sorted(row.reading_id for row in fixed.collect()) == sorted(wanted)
+    stages = plan_of(corrected_readings(readings, fixes)).split("Exchange")
+    assert "partial_count" in next(stage for stage in stages if "farm_readings" in stage)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_rows_are_sieved_before_the_shuffle_if_their_keys_are_too_many_to_broadcast(spark):
+    wanted = spark.range(0, 1000, 100).select(F.nullif("id", F.lit(0)).cast("int").alias("key"))
+    picked = pick(hot_rows(spark), wanted, ["key"])
+    assert "BroadcastHashJoin" in plan_of(picked).split("Exchange")[1]
+    assert dict(picked.groupBy("key").count().collect()) == {None: 20_000} | dict.fromkeys(range(100, 1000, 100), 40)
 
 
 def test_service_calls_are_spread_over_the_tasks_although_their_rows_are_tiny(spark):

@@ -1,5 +1,7 @@
 """Streams that get their input in several batches, and are stopped and restarted, end with the batch result."""
 
+import math
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,11 +10,11 @@ from tests.compare import assert_same_rows, run_sql
 from tests.rows import HEADER, add_file, reading, tuples
 from tilth.catalog import QUERIES
 from tilth.sources.files import Folder
-from tilth.sources.table import read_table
+from tilth.sources.table import SEGMENTS_PER_MERGE, Table, read_table
 from tilth.specs import spec_of
 from tilth.streaming.launch import launch
 from tilth.streaming.layers import ingest_report
-from tilth.streaming.runner import STATE_STORE, StreamHome
+from tilth.streaming.runner import StreamHome
 
 STREAM_QUERIES = [name for name in QUERIES if name.startswith("stream_")]
 
@@ -33,6 +35,7 @@ def crash_after_one_commit(monkeypatch, run):
 @pytest.mark.parametrize("name", STREAM_QUERIES)
 def test_batches_restarts_and_a_crash_neither_lose_nor_double_rows(spark, tmp_path, monkeypatch, name):
     tables, data_dir, home = awkward_tables(), str(tmp_path / "data"), StreamHome(str(tmp_path / "home"))
+    settings = spark.conf.getAll
     if name == "stream_ph_alerts":
         tables["farm_readings"].sort(key=lambda row: (row[-1], row[0]))
     add_file(data_dir, "crop_ranges", tables["crop_ranges"])
@@ -45,7 +48,7 @@ def test_batches_restarts_and_a_crash_neither_lose_nor_double_rows(spark, tmp_pa
         else:
             result = QUERIES[name](spark, data_dir, home)
     assert_same_rows(result, run_sql(spec_of(QUERIES[name]), data_dir))
-    assert spark.conf.get(STATE_STORE, None) is None
+    assert spark.conf.getAll == settings
 
 
 def test_sample_files_are_ingested_once_as_they_land(spark, tmp_path, monkeypatch):
@@ -79,3 +82,18 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     finally:
         query.stop()
     assert tuples(read_table(spark, home.path("status")), "label", "reading_id") == [("okra", 3), ("rice", 2)]
+
+
+def test_a_long_running_stream_keeps_few_folders_and_quarantines_each_reject_once(spark, tmp_path):
+    home = StreamHome(str(tmp_path / "home"))
+    for number in range(50):
+        add_file(tmp_path, "farm_readings", [reading(number), reading(0), reading(100 + number % 2, ph=15.0)])
+    query = launch(spark, "silver", str(tmp_path), home, files_per_batch=1)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators == []
+    silver = Table(spark, home.path("silver"))
+    folders = [len(version.folders) for version in silver.history()]
+    assert len(folders) == 50 and max(folders) <= SEGMENTS_PER_MERGE + math.log2(50 / SEGMENTS_PER_MERGE)
+    assert tuples(silver.read(), "reading_id") == [(number,) for number in range(50)]
+    rejected = tuples(read_table(spark, home.path("quarantine")), "reading_id", "reason")
+    assert rejected == [(100, "ph_out_of_range"), (101, "ph_out_of_range")]

@@ -1,3 +1,5 @@
+import json
+import random
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.conftest import configured
 from tests.rows import frame, tuples
+from tilth.sources.export import Export
 from tilth.sources.scratch import pin, pin_and_measure, scratch_path, shared_folder
 from tilth.sources.table import Partitioning, Receipt, SchemaChanged, Table, TableMissing, read_table
 
@@ -115,7 +118,7 @@ def test_a_few_full_files_among_many_tiny_ones_are_read_by_different_tasks(spark
 
 def test_only_folders_that_no_kept_version_needs_are_unused(table, rows):
     first = table.overwrite(rows((1, "a", 1.0), (2, "b", 2.0)))
-    table.upsert(rows((1, "a", 9.0)), ["id"])
+    table.replace_partitions(rows((1, "a", 9.0)), ["a"])
     table.draft(rows((3, "c", 3.0)))
     assert table.unused_folders(keep=2) == []
     assert table.unused_folders(keep=1) == [f"{table.path}/{first.folders[0]}"]
@@ -131,7 +134,7 @@ def test_a_second_writer_cannot_undo_the_first(table, rows):
         return new
 
     with pytest.raises(FileExistsError):
-        table.merge(rows((3, "a", 3.0)), overtaken)
+        table.rewrite(lambda name: True, rows((3, "a", 3.0)), overtaken)
     assert tuples(table.read(), "id") == [(1,), (2,)]
 
 
@@ -152,9 +155,48 @@ def test_upsert_inserts_updates_and_deletes(spark, tmp_path, rows, partitioning)
         assert tuples(table.read()) == [(None, "a", 20.0), (1, "a", 1.0), (4, "c", 4.0), (5, None, 5.0)]
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(table, rows):
+def test_an_upsert_writes_only_its_own_rows(table, rows):
     table.overwrite(rows((1, "a", 1.0), (2, "a", 2.0), (3, "b", 3.0)))
-    assert table.upsert(rows((1, "a", 9.0)), ["id"]).rows_written == 2
+    assert table.upsert(rows((1, "a", 9.0)), ["id"]).rows_written == 1
+    assert tuples(table.read(only=["a"]), "value") == [(2.0,), (9.0,)]
+    with pytest.raises(ValueError, match="other keys"):
+        table.upsert(rows(), ["label"])
+
+
+def test_segments_are_merged_without_bringing_back_what_was_replaced(table, rows):
+    chance, expected = random.Random(0), [(key, "ab"[key % 2], 0.0) for key in range(30)]
+    table.overwrite(rows(*expected))
+    for step in range(1, 20):
+        keys = chance.sample(range(40), 4)
+        new = [(key, "ab"[key % 2], float(step)) for key in keys]
+        if step % 3:
+            version = table.upsert(rows(*new).withColumn("gone", F.col("id") == keys[0]), ["id"], deleted="gone")
+            expected = [row for row in expected if row[0] not in keys] + new[1:]
+        else:
+            version = table.append(rows(*new))
+            expected += new
+        assert len(version.segments) <= 7 and tuples(table.read()) == sorted(expected)
+    assert not set(table.version(0).folders) & set(version.folders)
+
+
+def test_a_version_file_that_lists_only_folders_is_still_read(table, rows):
+    folders = table.overwrite(rows((1, "a", 1.0))).folders
+    fields = json.loads(Path(table.path, "_versions/0000000000.json").read_text())
+    del fields["segments"], fields["keys"]
+    Path(table.path, "_versions/0000000001.json").write_text(json.dumps(fields | {"number": 1, "folders": folders}))
+    assert tuples(table.read(1)) == [(1, "a", 1.0)]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_an_export_holds_one_version_and_replaces_only_its_own_files(spark, table, rows, tmp_path, file_format):
+    table.overwrite(rows((1, "", 1.0), (2, None, 2.0)))
+    table.upsert(rows((1, "", 9.0)), ["id"])
+    export = Export(str(tmp_path / "export"), file_format)
+    for number in (0, None):
+        export.write(table, number)
+        assert_same_rows(spark.read.load(export.target, file_format), table.read(number))
+    with pytest.raises(Exception, match="already exists"):
+        Export(export.target).write(table)
 
 
 def test_an_input_is_taken_once(table, rows):

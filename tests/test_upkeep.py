@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.rows import NOON, frame, reading, tuples
 from tilth.operators.cleaning import clean
-from tilth.plans.layers.gold import current_status, daily_stats
-from tilth.plans.layers.silver import silver_table
-from tilth.plans.upkeep.corrections import apply_fixes, correctable_silver, restate_days
-from tilth.plans.upkeep.incremental import daily_table, daily_totals, merge_into_daily, merge_into_status, plot_table
+from tilth.plans.layers.gold import current_status, daily_stats, daily_totals, run_gold
+from tilth.plans.layers.refresh import Lake
+from tilth.plans.layers.silver import INDIA, run_silver, silver_table, to_silver
+from tilth.plans.upkeep.corrections import apply_fixes, restate_days
+from tilth.plans.upkeep.incremental import daily_table, merge_into_daily, merge_into_status
+from tilth.plans.upkeep.nightly import carry_through
 from tilth.plans.upkeep.registry import FaultyForm, apply_forms, coerce_forms
 from tilth.plans.upkeep.versions import all_versions, column_history, compare_versions
+from tilth.sources.files import Folder
 from tilth.sources.inputs import load
-from tilth.sources.table import Receipt, Table
+from tilth.sources.table import Receipt, Table, read_table
 
 
 def fix(fix_id, reading_id, kind, **values):
@@ -22,7 +25,7 @@ def fix(fix_id, reading_id, kind, **values):
 
 def test_batches_in_any_order_and_repetition_equal_a_rebuild(spark, awkward_dir, tmp_path):
     silver = clean(load(spark, awkward_dir, "farm_readings"))
-    daily, status = daily_table(spark, str(tmp_path / "daily")), plot_table(spark, str(tmp_path / "status"), buckets=3)
+    daily, status = daily_table(spark, str(tmp_path / "daily")), Table(spark, str(tmp_path / "status"))
     for number in (2, 0, 2, 1, 0):
         batch = silver.where(F.col("reading_id") % 3 == number)
         merge_into_daily(daily, batch, Receipt(f"batch {number}"))
@@ -53,11 +56,11 @@ def test_fixes_rescue_spoil_and_withdraw_readings_once(spark, tmp_path):
         fix(7, 99, "update", n=1),
     ]
     silver = silver_table(spark, str(tmp_path))
-    silver.overwrite(correctable_silver(bronze))
+    silver.overwrite(to_silver(bronze))
     for _ in range(2):
         apply_fixes(silver, bronze, frame(spark, "reading_fixes", fixes))
-        expected = [(1, 80, 7.0, 1), (4, 1, 6.5, 5), (5, 80, 6.5, None)]
-        assert tuples(silver.read(), "reading_id", "n", "ph", "fix_id") == expected
+        expected = [(1, 80, 7.0), (4, 1, 6.5), (4, 1, 6.5), (5, 80, 6.5)]
+        assert tuples(silver.read(), "reading_id", "n", "ph") == expected
 
 
 @pytest.mark.parametrize(("open_table", "summarise"), [(Table, daily_stats), (daily_table, daily_totals)])
@@ -71,6 +74,49 @@ def test_a_restated_table_equals_one_built_without_the_withdrawn_readings(spark,
     assert_same_rows(daily.read(), summarise(silver.where("reading_id IN (2, 4)")))
 
 
+def test_a_handful_of_changes_writes_a_handful_of_rows(spark, medium_dir, tmp_path):
+    bronze, lake = load(spark, medium_dir, "farm_readings"), Lake(str(tmp_path))
+    silver, daily, status = silver_table(spark, lake.silver), Table(spark, lake.daily), Table(spark, lake.status)
+    assert silver.overwrite(to_silver(bronze).distinct()).rows_written > 10_000
+    run_gold(spark, lake.silver, lake.gold)
+    some = silver.read().orderBy(F.xxhash64("reading_id")).limit(5)
+    fixes = frame(spark, "reading_fixes", [fix(row.reading_id, row.reading_id, "delete") for row in some.collect()])
+    restate_days(daily, silver.read(), fixes)
+    versions = [daily.version(), apply_fixes(silver, bronze, fixes), merge_into_status(status, some)]
+    assert all(0 < version.rows_written <= 6 for version in [*versions, merge_into_daily(daily, some, Receipt("more"))])
+
+
+@pytest.mark.parametrize("area", [None, INDIA])
+def test_nights_equal_a_rebuild_although_the_job_stops_after_every_commit(spark, tmp_path, monkeypatch, area):
+    lake, create_text = Lake(str(tmp_path)), Folder.create_text
+    early = [reading(1), reading(2, lat=22.0), reading(3, label="okra"), reading(4, farm_id=None, ph=None)]
+    Table(spark, lake.bronze).overwrite(frame(spark, "farm_readings", early))
+    run_silver(spark, lake.bronze, lake.silver, area)
+    run_gold(spark, lake.silver, lake.gold)
+
+    def night(number, readings, fixes):
+        batch = frame(spark, "farm_readings", readings), frame(spark, "reading_fixes", fixes)
+        return carry_through(lake, *batch, Receipt("nights", number), area)
+
+    def commit_and_die(*arguments):
+        create_text(*arguments)
+        raise RuntimeError("made-up crash")
+
+    night(1, [], [fix(1, 3, "delete"), fix(2, 5, "update", ph=5.0), fix(3, 1, "update", n=1)])
+    late = reading(5, label="maize")
+    second = (2, [late, late, early[0]], [fix(4, 2, "delete"), fix(5, 4, "update", ph=7.0), fix(6, 1, "update", p=2)])
+    for _ in range(5 if area is None else 0):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+            patch.setattr(Folder, "create_text", commit_and_die)
+            night(*second)
+    assert night(*second) == night(*second)
+
+    remaining = [*[reading(1, p=2), late | {"ph": 5.0}] * 2, reading(4, farm_id=None, ph=7.0)]
+    rebuilt = to_silver(frame(spark, "farm_readings", remaining), area)
+    for path, rows in {lake.silver: rebuilt, lake.daily: daily_totals(rebuilt), lake.status: current_status(rebuilt)}.items():
+        assert_same_rows(read_table(spark, path), rows)
+
+
 def test_forms_are_entered_once_and_the_unacceptable_are_quarantined(spark, tmp_path):
     forms = [
         (1, "A", None, "2025-06-02", "1", "2", None),

@@ -9,8 +9,11 @@ from tilth.cli.commands import Commands, argument
 from tilth.plans.layers.bronze import FARMS, run_bronze
 from tilth.plans.layers.gold import run_gold
 from tilth.plans.layers.refresh import LAYERS, Lake, refresh
+from tilth.plans.layers.samples import store_lines
 from tilth.plans.layers.silver import INDIA, run_rejects, run_silver
 from tilth.season import utc_now
+from tilth.sources.sample_files import parse_files, read_sample_files
+from tilth.sources.table import Receipt, Table
 from tilth.streaming.launch import STREAMS, launch
 from tilth.streaming.runner import StreamHome
 
@@ -35,6 +38,20 @@ def bronze(spark: SparkSession, args: Namespace) -> None:
     print(f"bronze: {run.bronze.rows_written} rows, {run.quarantine.rows_written} lines set aside")
 
 
+@commands.add(
+    argument("source", "a CSV file, or a folder of them"),
+    argument("samples", "the typed table"),
+    argument("quarantine", "the table for lines that do not parse"),
+    argument("--batch", "the name by which the files are recognised if they come again; default: their path"),
+)
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Append CSV files with any headers to a typed table of samples, matching their cells by name."""
+    parsed = parse_files(read_sample_files(spark, args.source), by_name=True)
+    store_lines(parsed, Table(spark, args.samples), Table(spark, args.quarantine), Receipt(args.batch or args.source))
+    for status, lines in sorted(parsed.groupBy("status").count().collect()):
+        print(f"{status}: {lines} lines")
+
+
 @commands.add(
     argument("source", "the bronze table"),
     argument("target", "the silver table"),
@@ -79,7 +96,7 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     argument("source", "the folder of input tables or, for 'samples', that of the CSV files"),
     argument("root", "the folder for the stream's progress and tables"),
     argument("--every", "keep running, with a batch every '1 minute' or so", metavar="INTERVAL"),
-    argument("--files", "how many new files a batch takes; default: all", type=int),
+    argument("--files", "how many new files a batch takes; default: 16 GB of them", type=int),
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream into tables under a root folder. Run it again to carry on where it stopped."""

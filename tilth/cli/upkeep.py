@@ -5,18 +5,23 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tilth.cli.commands import RESULT, Commands, argument, deliver
-from tilth.operators.cleaning import clean
 from tilth.plans.layers.bronze import reload_crops
-from tilth.plans.layers.silver import silver_table
+from tilth.plans.layers.refresh import Lake
+from tilth.plans.layers.silver import INDIA, silver_table, to_silver
 from tilth.plans.upkeep.corrections import apply_fixes, restate_days
-from tilth.plans.upkeep.incremental import STATUS_COLUMNS, daily_table, merge_into_daily, merge_into_status, plot_table
+from tilth.plans.upkeep.incremental import daily_table, merge_into_daily, merge_into_status
+from tilth.plans.upkeep.nightly import carry_through
 from tilth.plans.upkeep.registry import apply_forms
 from tilth.plans.upkeep.versions import compare_versions
+from tilth.sources.export import Export
 from tilth.sources.table import Receipt, Table, read_table
 
 commands = Commands()
 
 TABLE = argument("table", "the table's path")
+PLACES = argument(
+    "--assigned-places", "silver was built without --reported-places", action="store_const", const=INDIA, dest="area"
+)
 
 
 @commands.add(
@@ -46,38 +51,59 @@ def reload(spark: SparkSession, args: Namespace) -> None:
     argument("daily", "the daily table"),
     argument("status", "the status table"),
     argument("--batch", "the name by which the batch is recognised; default: its path"),
+    argument("--silver", "also append the batch to this silver table", metavar="PATH"),
+    PLACES,
 )
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge one batch of readings into a daily and a status table. A batch counts once."""
-    readings, batch = clean(read_table(spark, args.readings)), Receipt(args.batch or args.readings)
+    readings, batch = to_silver(read_table(spark, args.readings), args.area), Receipt(args.batch or args.readings)
+    if args.silver:
+        silver_table(spark, args.silver).append(readings, once=batch)
     daily = merge_into_daily(daily_table(spark, args.daily), readings, batch)
-    status = merge_into_status(plot_table(spark, args.status), readings.select(*STATUS_COLUMNS), batch)
+    status = merge_into_status(Table(spark, args.status), readings, batch)
     print(f"daily table: version {daily.number}, status table: version {status.number}")
 
 
 @commands.add(
     argument("fixes", "the log of lab fixes"),
     argument("readings", "the raw readings that they refer to"),
-    argument("silver", "the corrected silver table; the first run makes it"),
+    argument("silver", "the silver table; it is built first if it does not exist"),
+    PLACES,
 )
 def correct(spark: SparkSession, args: Namespace) -> None:
     """Merge the lab's corrections and withdrawals into a silver table."""
     readings, fixes = read_table(spark, args.readings), read_table(spark, args.fixes)
-    print(f"silver: version {apply_fixes(silver_table(spark, args.silver), readings, fixes).number}")
+    print(f"silver: version {apply_fixes(silver_table(spark, args.silver), readings, fixes, args.area).number}")
 
 
 @commands.add(
     argument("fixes", "the log of lab fixes"),
     argument("readings", "the readings that the daily table was built from"),
     argument("daily", "the daily table"),
+    PLACES,
     *RESULT,
 )
 def restate(spark: SparkSession, args: Namespace) -> None:
     """Take withdrawn readings out of a daily table, and report the rows that changed."""
-    readings, fixes = clean(read_table(spark, args.readings)), read_table(spark, args.fixes)
+    readings, fixes = to_silver(read_table(spark, args.readings), args.area), read_table(spark, args.fixes)
     deliver(restate_days(Table(spark, args.daily), readings, fixes), args)
 
 
+@commands.add(
+    argument("root", "the folder that holds bronze, silver and gold"),
+    argument("readings", "the batch of new raw readings"),
+    argument("fixes", "the batch of new lab fixes"),
+    argument("--batch", "the name by which the batch is recognised; default: its two paths"),
+    PLACES,
+)
+def nightly(spark: SparkSession, args: Namespace) -> None:
+    """Carry a batch of readings and fixes through all layers. A batch counts once."""
+    readings, fixes = read_table(spark, args.readings), read_table(spark, args.fixes)
+    batch = Receipt(args.batch or f"{args.readings} {args.fixes}")
+    for name, version in carry_through(Lake(args.root), readings, fixes, batch, args.area).items():
+        print(f"{name}: version {version.number}")
+
+
 @commands.add(
     argument("forms", "the hand-filled forms"),
     argument("registry", "the registry table; see 'publish'"),
@@ -90,6 +116,17 @@ def register(spark: SparkSession, args: Namespace) -> None:
     deliver(apply_forms(registry, read_table(spark, args.forms), quarantine), args)
 
 
+@commands.add(
+    TABLE,
+    argument("target", "a new folder for the files"),
+    argument("--version", "default: the current one", type=int),
+    argument("--format", "any format that Spark can write; default: parquet", default="parquet"),
+)
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write one version of a table as ordinary files for other tools."""
+    Export(args.target, args.format).write(Table(spark, args.table), args.version)
+
+
 @commands.add(TABLE)
 def history(spark: SparkSession, args: Namespace) -> None:
     """List the versions of a table."""

@@ -18,6 +18,8 @@ from tilth.session import broadcast_threshold
 from tilth.sources.scratch import pin_and_measure
 
 _KEY = "_join_key"
+# A sieve has at most this many rows of two numbers, however many keys it stands for.
+SIEVE_WORDS = 1 << 21
 
 
 def packed(keys: Sequence[str]) -> Column:
@@ -45,13 +47,22 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def referred_to(rows: DataFrame, references: DataFrame, identifier: str) -> DataFrame:
-    """The rows whose id occurs in ``references``, each once. Rows that share an id have to be copies.
+def pick(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``with_keys_of`` for a small share of a large table, whose other rows should not be shuffled.
 
-    Copies compress so well that Spark does not take a flood of them for skew, so they are dropped before
-    the shuffle, whose partitioning the join then reuses. References that are broadcast are applied first.
+    If the keys are too many to broadcast, a Bloom filter of them sieves the rows before the join.
     """
-    return rows.dropDuplicates([identifier]).join(references.select(identifier).distinct(), identifier, "left_semi")
+    typed = [F.col(name).cast(rows.schema[name].dataType) for name in keys]
+    wanted, is_small = _pin_and_weigh(wanted.select(*typed).distinct())
+    if is_small:
+        return lookup(rows, F.broadcast(wanted), keys, "left_semi")
+    code, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    word = F.pmod(code, SIEVE_WORDS)
+    low, high = (F.call_function("shiftleft", one, (F.shiftright(code, by) % 64).cast("int")) for by in (32, 40))
+    bits = low.bitwiseOR(high)
+    sieve = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    sieved = rows.join(sieve, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+    return lookup(sieved, wanted, keys, "left_semi")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -59,7 +70,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     A larger table comes back unmarked, and is joined by a shuffle in which hot keys are split.
     """
+    pinned, is_small = _pin_and_weigh(table)
+    return F.broadcast(pinned) if is_small else pinned
+
+
+def _pin_and_weigh(table: DataFrame) -> tuple[DataFrame, bool]:
     # With its field names, a row's JSON is about as long as the row is in memory, whatever its types.
     row_bytes = F.octet_length(F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}))
     pinned, size = pin_and_measure(table, bytes=F.sum(row_bytes))
-    return F.broadcast(pinned) if (size["bytes"] or 0) <= broadcast_threshold(table.sparkSession) else pinned
+    return pinned, (size["bytes"] or 0) <= broadcast_threshold(table.sparkSession)

@@ -35,7 +35,17 @@ def number_copies(rows: DataFrame, name: str, chunk: int = COPIES_PER_CHUNK) ->
     A window would sort all copies of a row in one task. Here they are counted, and then spelled out
     again in chunks that are spread over the cluster.
     """
-    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last"))
-    chunks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), "_last", F.lit(chunk))))
-    numbers = F.sequence("_first", F.least(F.col("_first") + (chunk - 1), "_last"))
-    return chunks.repartition(*rows.columns, "_first").select(*rows.columns, F.explode(numbers).alias(name))
+    return spell_out(count_copies(rows, name), name, chunk)
+
+
+def count_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Each distinct row once, with the number of its copies in the column ``name``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+
+def spell_out(counted: DataFrame, name: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Repeat each row as often as its column ``name`` says, which then numbers the copies from 0."""
+    others, last = [column for column in counted.columns if column != name], F.col(name) - 1
+    chunks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(chunk))))
+    numbers = F.sequence("_first", F.least(F.col("_first") + (chunk - 1), last))
+    return chunks.repartition(*others, "_first").select(*others, F.explode(numbers).alias(name))

@@ -10,9 +10,8 @@ from tilth.operators.cleaning import clean
 from tilth.operators.joins import broadcast_if_small, lookup
 from tilth.operators.means import merged_mean
 from tilth.plans.dashboard.selection import per_choice
-from tilth.plans.layers.gold import daily_stats
+from tilth.plans.layers.gold import daily_stats, daily_totals
 from tilth.plans.learning.climate import FORECAST, climate_forecast
-from tilth.plans.upkeep.incremental import daily_totals
 from tilth.season import PLANNING_DAY
 from tilth.sources.inputs import load
 

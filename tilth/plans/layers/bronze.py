@@ -12,8 +12,7 @@ from tilth.functions.clock import moment
 from tilth.functions.noise import uniform_noise
 from tilth.functions.numbers import hundredths
 from tilth.operators.reshape import number_copies
-from tilth.sources.sample_files import SAMPLE_SCHEMA, bad_lines, good_lines, parse_lines, read_sample_files
-from tilth.sources.scratch import pin_and_measure
+from tilth.sources.sample_files import SAMPLE_SCHEMA, bad_lines, good_lines, parse_files, read_sample_files
 from tilth.sources.table import Partitioning, Table, Version, read_table
 
 FARMS = 500
@@ -62,10 +61,8 @@ def run_bronze(
 
     Lines that do not parse are published at ``quarantine``. A bronze table with other columns is not overwritten.
     """
-    parsed, lines = pin_and_measure(
-        parse_lines(read_sample_files(spark, source)), good=F.count_if(F.col("status") == "ok")
-    )
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(lines["good"] * farms / ROWS_PER_TASK))
+    parsed = parse_files(read_sample_files(spark, source))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(good_lines(parsed).count() * farms / ROWS_PER_TASK))
     table = Table(spark, target, Partitioning("label", rebalance=False))
     return BronzeRun(
         bronze=table.overwrite(copy_to_farms(good_lines(parsed), farms, run_time, tasks)),
@@ -78,4 +75,4 @@ def reload_crops(spark: SparkSession, source: str, target: str, labels: Sequence
 
     The folders of all other crops stay as they are, and a reload that stops half-way changes nothing.
     """
-    return Table(spark, target).replace_partitions(read_table(spark, source), labels)
+    return Table(spark, target).replace_partitions(read_table(spark, source, only={"label": labels}), labels)

@@ -5,9 +5,9 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.columns import DAILY_KEY, MEASURES, PLOT
+from tilth.columns import DAILY_KEY, MEAN_OF, MEASURES, PLOT
 from tilth.operators.cleaning import OLD_NAMES, clean
-from tilth.operators.means import means
+from tilth.operators.means import means, totals
 from tilth.operators.ranking import latest, reading_order
 from tilth.plans.layers.silver import to_silver
 from tilth.sources.inputs import load
@@ -17,6 +17,7 @@ from tilth.sources.table import Table, Version, read_with_receipt
 DAILY_TABLE = "farm_daily_stats"
 STATUS_TABLE = "farm_current_status"
 DAILY_MEASURES = ("temperature", "humidity", "ph", "n", "p", "k")
+DAILY_FIGURES = (*(MEAN_OF[name] for name in DAILY_MEASURES), "lat", "lon")
 
 
 def map_position() -> list[Column]:
@@ -29,12 +30,17 @@ def daily_stats(silver: DataFrame, *extra: Column) -> DataFrame:
     return silver.groupBy(*DAILY_KEY).agg(*means(DAILY_MEASURES), *map_position(), *extra)
 
 
+def daily_totals(silver: DataFrame) -> DataFrame:
+    """The daily table as it is stored: ``daily_stats`` with the sums and counts that later readings are added to."""
+    return daily_stats(silver, *totals(DAILY_MEASURES))
+
+
 def current_status(silver: DataFrame) -> DataFrame:
     """Each plot's latest reading, whole."""
     return latest(silver, PLOT, reading_order(silver))
 
 
-GOLD_TABLES = {DAILY_TABLE: daily_stats, STATUS_TABLE: current_status}
+GOLD_TABLES = {DAILY_TABLE: daily_totals, STATUS_TABLE: current_status}
 
 
 def publish_gold(spark: SparkSession, source: str, folder: str, force: bool = False) -> Iterator[tuple[str, Version]]:
@@ -62,7 +68,7 @@ def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def gold_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the daily means of every farm, region and crop."""
-    return _published(spark, data_dir, DAILY_TABLE)
+    return _published(spark, data_dir, DAILY_TABLE).select(*DAILY_KEY, *DAILY_FIGURES)
 
 
 def gold_current_status(spark: SparkSession, data_dir: str) -> DataFrame:

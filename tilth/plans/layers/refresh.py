@@ -27,6 +27,10 @@ class Lake:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def fixes(self) -> str:
+        return f"{self.root}/fixes"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver"

@@ -7,22 +7,24 @@ means. The gold job runs on either table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.columns import MEASURES, PLOT
+from tilth.columns import MEASURES, NUTRIENTS, PLOT
 from tilth.functions.text import non_empty
-from tilth.operators.cleaning import PLAUSIBLE, clean, is_usable, plausible
+from tilth.operators.cleaning import PLAUSIBLE, clean, is_usable, plausible, rejection_reason
 from tilth.operators.joins import broadcast_if_small, lookup
+from tilth.operators.reshape import count_copies
 from tilth.plans.layers.silver import ADDED_COLUMNS, fill_places, silver_table
 from tilth.plans.quality.labels import suggest_crops
 from tilth.plans.quality.readings import first_deliveries
 from tilth.sources.inputs import load
 from tilth.sources.scratch import scratch_path
+from tilth.sources.table import Table
 
 
 def to_repaired_silver(bronze: DataFrame, farms: DataFrame, guide: DataFrame) -> DataFrame:
     """Each usable reading once, with the ``repairs`` that it needed.
 
     ``label``: a misspelled crop has become the guide's. ``measure``: an error value has become null; a reading
-    that loses a nutrient this way is dropped. ``region`` and ``position``: taken from the registry.
+    that loses a nutrient this way is left out. ``region`` and ``position``: taken from the registry.
     """
     typos = broadcast_if_small(suggest_crops(bronze, guide).select("label", "crop").dropna())
     readings = lookup(clean(first_deliveries(bronze, bronze.columns)), typos, ["label"])
@@ -43,9 +45,29 @@ def to_repaired_silver(bronze: DataFrame, farms: DataFrame, guide: DataFrame) ->
     return repaired.where(is_usable()).select("reading_id", *PLOT, "ts", *MEASURES, *ADDED_COLUMNS, "repairs")
 
 
-def silver_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return a silver table without resent readings, misspelled crops and probe error values."""
-    table = silver_table(spark, scratch_path(spark, "silver"))
-    inputs = (load(spark, data_dir, name) for name in ("farm_readings", "farms", "crop_ranges"))
-    table.overwrite(to_repaired_silver(*inputs))
+def left_out(bronze: DataFrame) -> DataFrame:
+    """Every distinct bronze row that ``to_repaired_silver`` drops, unchanged, with a ``reason`` and its ``rows``.
+
+    Beyond the reasons of plain cleaning there are ``implausible_`` and a nutrient, and ``resent`` for each delivery
+    of a kept reading but the first. With the kept rows, ``rows`` add up to bronze.
+    """
+    counted = count_copies(bronze, "rows")
+    firsts = first_deliveries(counted, bronze.columns).select("reading_id", F.lit(1).alias("kept"))
+    fault = F.coalesce(rejection_reason(), *(F.when(plausible(name).isNull(), f"implausible_{name}") for name in NUTRIENTS))
+    kept = F.coalesce(F.when(fault.isNull(), F.col("kept")), F.lit(0))
+    judged = counted.join(firsts, "reading_id", "left")
+    judged = judged.withColumns({"rows": F.col("rows") - kept, "reason": F.coalesce(fault, F.lit("resent"))})
+    return judged.where(F.col("rows") > 0).drop("kept")
+
+
+def silver_repaired(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish and return a silver table without resent readings, misspelled crops and probe error values.
+
+    It goes to ``silver`` under ``root``, and the rows that it leaves out go to ``quarantine``.
+    """
+    root = root or scratch_path(spark, "repaired")
+    bronze, farms, guide = (load(spark, data_dir, name) for name in ("farm_readings", "farms", "crop_ranges"))
+    Table(spark, f"{root}/quarantine").overwrite(left_out(bronze))
+    table = silver_table(spark, f"{root}/silver")
+    table.overwrite(to_repaired_silver(bronze, farms, guide))
     return table.read()

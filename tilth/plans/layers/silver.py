@@ -53,7 +53,11 @@ def fill_places(readings: DataFrame, farms: DataFrame) -> DataFrame:
 
 def to_silver(bronze: DataFrame, area: Area | None = None) -> DataFrame:
     """The silver rows. Without an ``area``, readings keep the place that they reported."""
-    rows = clean(bronze).drop("received_at")
+    return in_silver_columns(clean(bronze), area)
+
+
+def in_silver_columns(tidied: DataFrame, area: Area | None = None) -> DataFrame:
+    rows = tidied.drop("received_at")
     if area:
         rows = assign_places(rows, area)
     return rows.select(*(name for name in rows.columns if name not in ADDED_COLUMNS), *ADDED_COLUMNS)

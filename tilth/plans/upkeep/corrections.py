@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tilth.columns import DAILY_KEY, NUTRIENTS
 from tilth.functions.numbers import finite
-from tilth.operators.cleaning import clean, is_usable, tidy
-from tilth.operators.joins import broadcast_if_small, lookup, referred_to
+from tilth.operators.cleaning import OLD_NAMES, is_usable, tidy
+from tilth.operators.joins import lookup, pick
 from tilth.operators.means import totals
 from tilth.operators.ranking import latest
-from tilth.plans.layers.gold import DAILY_MEASURES, DAILY_TABLE, daily_stats, map_position
-from tilth.plans.layers.silver import silver_table
+from tilth.operators.reshape import count_copies, spell_out
+from tilth.plans.layers.gold import DAILY_MEASURES, DAILY_TABLE, daily_totals, map_position
+from tilth.plans.layers.silver import Area, in_silver_columns, silver_table, to_silver
 from tilth.plans.upkeep.incremental import add_up_days
 from tilth.sources.inputs import load
 from tilth.sources.scratch import pin, scratch_path
@@ -30,23 +31,25 @@ def final_fixes(fixes: DataFrame) -> DataFrame:
     )
 
 
-def correctable_silver(bronze: DataFrame) -> DataFrame:
-    """Silver rows as ``apply_fixes`` keeps them: each reading once, with room for the id of its fix."""
-    return clean(bronze).distinct().withColumn("fix_id", F.lit(None).cast("bigint"))
+def corrected_readings(bronze: DataFrame, fixes: DataFrame, area: Area | None = None) -> DataFrame:
+    """Every bronze row as silver holds it once its last fix is applied, and whether it is ``gone`` from silver."""
+    fixed = count_copies(bronze.withColumnsRenamed(OLD_NAMES), "copy").join(final_fixes(fixes), "reading_id", "left")
+    fixed = tidy(fixed.withColumns({name: F.coalesce(f"corrected.{name}", name) for name in CORRECTED}))
+    judged = fixed.withColumn("gone", F.col("withdrawn").eqNullSafe(True) | ~is_usable())
+    return in_silver_columns(spell_out(judged.drop("fix_id", "withdrawn", "corrected"), "copy").drop("copy"), area)
 
 
-def apply_fixes(silver: Table, bronze: DataFrame, fixes: DataFrame) -> Version:
+def apply_fixes(silver: Table, bronze: DataFrame, fixes: DataFrame, area: Area | None = None) -> Version:
     """Merge the log of fixes into silver. ``fixes`` has to hold all fixes of the readings that it names.
 
-    Corrections start from the bronze row, so they can rescue a reading that cleaning dropped, and
-    applying them again changes nothing. A silver table that does not exist yet is first built from bronze.
+    Corrections start from the bronze row, so they can rescue a reading that cleaning dropped, and applying them
+    again changes nothing. Only the fixed readings are shuffled and written. ``area`` is the one that silver was
+    built with. A silver table that does not exist yet is first built from bronze.
     """
     if not silver.current():
-        silver.overwrite(correctable_silver(bronze))
-    fixed = referred_to(bronze, fixes, "reading_id").join(final_fixes(fixes), "reading_id")
-    fixed = fixed.withColumns({name: F.coalesce(f"corrected.{name}", name) for name in CORRECTED})
-    changes = tidy(fixed.drop("corrected")).withColumn("withdrawn", F.col("withdrawn") | ~is_usable())
-    return silver.upsert(changes, ["reading_id"], deleted="withdrawn")
+        silver.overwrite(to_silver(bronze, area))
+    changes = corrected_readings(pick(bronze, fixes, ["reading_id"]), fixes, area)
+    return silver.upsert(changes, ["reading_id"], deleted="gone")
 
 
 def restate_days(daily: Table, silver: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -55,11 +58,10 @@ def restate_days(daily: Table, silver: DataFrame, fixes: DataFrame) -> DataFrame
     A maximum cannot be taken back, so those rows, and no others, are aggregated anew from the readings that remain.
     """
     withdrawals = pin(final_fixes(fixes).where("withdrawn").select("reading_id", "withdrawn"))
-    touched = referred_to(silver, withdrawals, "reading_id").select(*DAILY_KEY).distinct()
-    # Copies are added up before the join. If the touched days are broadcast, Spark applies them first.
+    in_touched_days = pick(silver, pick(silver, withdrawals, ["reading_id"]), DAILY_KEY)
+    # Copies are added up before the join.
     keys = [*DAILY_KEY, "reading_id"]
-    per_reading = silver.groupBy(*keys).agg(*totals(DAILY_MEASURES), *map_position())
-    shares = lookup(per_reading, broadcast_if_small(touched), DAILY_KEY, "left_semi")
+    shares = in_touched_days.groupBy(*keys).agg(*totals(DAILY_MEASURES), *map_position())
 
     remaining = {name: F.when(F.col("withdrawn").isNull(), F.col(name)) for name in shares.columns if name not in keys}
     marked = lookup(shares, withdrawals, ["reading_id"]).withColumns({"old_readings": F.col("readings"), **remaining})
@@ -80,14 +82,15 @@ def restate_days(daily: Table, silver: DataFrame, fixes: DataFrame) -> DataFrame
 
 def silver_apply_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver, merge the lab's fixes into it, and return the readings as they then stand."""
-    silver = silver_table(spark, scratch_path(spark, "silver"))
-    apply_fixes(silver, load(spark, data_dir, "farm_readings"), load(spark, data_dir, "reading_fixes"))
-    return silver.read().select("reading_id", "farm_id", "label", "ts", *CORRECTED, "fix_id")
+    silver, fixes = silver_table(spark, scratch_path(spark, "silver")), load(spark, data_dir, "reading_fixes")
+    apply_fixes(silver, load(spark, data_dir, "farm_readings"), fixes)
+    readings = silver.read().select("reading_id", "farm_id", "label", "ts", *CORRECTED).dropDuplicates(["reading_id"])
+    return readings.join(final_fixes(fixes).select("reading_id", "fix_id"), "reading_id", "left")
 
 
 def gold_daily_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily table, take the withdrawn readings out of it, and report the rows that changed."""
-    silver = clean(load(spark, data_dir, "farm_readings"))
+    silver = to_silver(load(spark, data_dir, "farm_readings"))
     daily = Table(spark, scratch_path(spark, DAILY_TABLE))
-    daily.overwrite(daily_stats(silver))
+    daily.overwrite(daily_totals(silver))
     return restate_days(daily, silver, load(spark, data_dir, "reading_fixes"))

@@ -2,31 +2,21 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tilth.columns import DAILY_KEY, MEAN_OF, MEASURES, PLOT
-from tilth.operators.means import merged_means, merged_totals, totals
-from tilth.plans.layers.gold import DAILY_MEASURES, current_status, daily_stats, map_position
+from tilth.columns import DAILY_KEY, MEASURES, PLOT
+from tilth.operators.means import merged_means, merged_totals
+from tilth.plans.layers.gold import DAILY_FIGURES, DAILY_MEASURES, current_status, daily_totals, map_position
 from tilth.sources.table import Partitioning, Receipt, Table, Version
 
-DAILY_COLUMNS = (*DAILY_KEY, "readings", *(MEAN_OF[name] for name in DAILY_MEASURES), "lat", "lon")
+# What reports show of the two tables.
+DAILY_COLUMNS = (*DAILY_KEY, "readings", *DAILY_FIGURES)
 STATUS_COLUMNS = (*PLOT, "reading_id", "ts", *MEASURES, "region", "lat", "lon")
-STATUS_BUCKETS = 16
 
 
 def daily_table(spark: SparkSession, path: str) -> Table:
-    """A daily table partitioned by date, so that a batch rewrites only the days it has readings for."""
+    """The daily table. A new one is partitioned by date, so that a batch or a page opens only its own days."""
     return Table(spark, path, Partitioning("date"))
 
 
-def plot_table(spark: SparkSession, path: str, buckets: int = STATUS_BUCKETS) -> Table:
-    """A table with a row per plot, bucketed by farm, so that a batch from few farms rewrites little."""
-    return Table(spark, path, Partitioning("farm_id", buckets))
-
-
-def daily_totals(silver: DataFrame) -> DataFrame:
-    """Daily statistics with the sums and counts behind their means, which later readings can be added to."""
-    return daily_stats(silver, *totals(DAILY_MEASURES))
-
-
 def add_up_days(partial: DataFrame, *extra: Column) -> DataFrame:
     """``daily_totals`` of all readings, from sums and counts that each cover a part of them."""
     figures = [*merged_means(DAILY_MEASURES), *map_position(), *merged_totals(DAILY_MEASURES)]
@@ -38,9 +28,9 @@ def merge_into_daily(daily: Table, silver: DataFrame, batch: Receipt) -> Version
 
     Sums are not idempotent, so the batch is recorded in the same commit and ignored if it comes again.
     """
-    return daily.fold(daily_totals(silver), add_up_days, once=batch)
+    return daily.fold(daily_totals(silver), DAILY_KEY, add_up_days, once=batch)
 
 
 def merge_into_status(status: Table, silver: DataFrame, batch: Receipt | None = None) -> Version:
     """Let a batch of silver rows compete with the stored ones. Order and repetition of batches do not matter."""
-    return status.fold(current_status(silver), current_status, once=batch)
+    return status.fold(current_status(silver), PLOT, current_status, once=batch)

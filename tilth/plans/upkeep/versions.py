@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.columns import PLOT
-from tilth.operators.cleaning import clean
 from tilth.operators.joins import packed
 from tilth.operators.reshape import stack
 from tilth.plans.layers.gold import STATUS_TABLE
-from tilth.plans.upkeep.incremental import STATUS_COLUMNS, merge_into_status
+from tilth.plans.layers.silver import to_silver
+from tilth.plans.upkeep.incremental import merge_into_status
 from tilth.season import PLANNING_DAY
 from tilth.sources.inputs import load
 from tilth.sources.scratch import scratch_path
@@ -61,9 +61,9 @@ def compare_versions(table: Table, old: int, new: int, keys: Sequence[str], colu
 
 def status_version_diff(spark: SparkSession, data_dir: str, since: date = PLANNING_DAY) -> DataFrame:
     """Publish the status as it was known before a day and as it is now, and show the plots that differ."""
-    silver = clean(load(spark, data_dir, "farm_readings"))
+    readings = load(spark, data_dir, "farm_readings")
     known = F.col("received_at") < F.lit(since)
     status = Table(spark, scratch_path(spark, STATUS_TABLE))
-    old = merge_into_status(status, silver.where(known).select(*STATUS_COLUMNS))
-    new = merge_into_status(status, silver.where(~known).select(*STATUS_COLUMNS))
+    old = merge_into_status(status, to_silver(readings.where(known)))
+    new = merge_into_status(status, to_silver(readings.where(~known)))
     return compare_versions(status, old.number, new.number, PLOT, ["reading_id", "ph", "temperature"])

@@ -19,7 +19,15 @@ def call_outcomes(replies: DataFrame) -> DataFrame:
 def hourly_health(outcomes: DataFrame) -> DataFrame:
     """Each hour's calls by outcome. It is an ``outage`` when more than half of them fail."""
     counts = [F.count_if(F.col("status") == status).alias(name) for name, status in STATUS_COUNTS.items()]
-    hours = outcomes.groupBy("hour_start").agg(F.count("*").alias("calls"), *counts)
+    return _with_outage(outcomes.groupBy("hour_start").agg(F.count("*").alias("calls"), *counts))
+
+
+def add_up_hours(partial: DataFrame) -> DataFrame:
+    """``hourly_health`` of all calls, from rows that each cover a part of them."""
+    return _with_outage(partial.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in ("calls", *STATUS_COUNTS))))
+
+
+def _with_outage(hours: DataFrame) -> DataFrame:
     return hours.withColumn("outage", F.col("ok") * 2 < F.col("calls"))
 
 

@@ -23,6 +23,14 @@ class Folder:
         entries = self._system.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def files(self) -> list[str]:
+        """The data files that lie directly in the folder."""
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._root) if entry.isFile())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def remove_file(self, name: str) -> None:
+        self._system.delete(self._path(name), False)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:

@@ -4,6 +4,10 @@ Schemas are declared, so that opening a table starts no job and streams can read
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# A stream works off a backlog in batches of about this much input.
+BYTES_PER_BATCH = 16 << 30
 
 _MEASURES = "n int, p int, k int, temperature double, humidity double, ph double, rainfall double"
 
@@ -44,10 +48,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def batched_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader whose batches are bounded, in files if a number is given and else in bytes."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
 def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table's files as a stream, oldest first, including files that land later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = batched_reader(spark, files_per_batch).schema(SCHEMAS[name])
     # The file source insists on a folder unless the path is a pattern, so the name is put in braces.
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))

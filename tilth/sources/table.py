@@ -6,31 +6,31 @@ folder, and becomes visible when a small numbered file that lists the table's fo
     <table>/data/<write id>/[<column>_part=<name>/]part-*.parquet
     <table>/_versions/<number>.json
 
+An append or upsert writes only its own rows, as a new *segment*; reading leaves out the older rows that an upsert
+replaced. Segments are merged once the later ones have outgrown them, so their number grows with the logarithm of the
+table's size, and so does the number of times that a row is rewritten.
+
 Nothing is ever deleted: open readers keep their version, and a write that stops half-way is never seen.
 A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.operators.joins import broadcast_if_small, lookup
-from tilth.session import by_default
+from tilth.operators.joins import lookup, pick
 from tilth.sources.files import Folder
 from tilth.sources.scratch import pin_and_measure
 
 DATA, VERSIONS = "data", "_versions"
-WRITE_SETTINGS = {
-    # A task with rows for only a few partitions writes them as they come, and does not sort them first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # At the default of 4 MB all small input files weigh the same, and one task is given all the fullest ones.
-    "spark.sql.files.openCostInBytes": "64k",
-}
+# Columns that the files of later segments have: the version that wrote a row and, for an upsert, whether it deletes.
+WRITTEN_IN, DELETES = "_written_in", "_deletes"
+SEGMENTS_PER_MERGE = 6
 
 # Gives the new contents of some partitions, from their stored rows and the changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -79,9 +79,18 @@ class Partitioning:
         return F.when((plain == text) & (plain != ""), text).otherwise(F.concat_ws("~", plain, F.hex(F.xxhash64(text))))
 
 
+@dataclass(frozen=True)
+class Segment:
+    """The folders of one write, how many rows it wrote, and whether any of those replace or delete older ones."""
+
+    folders: list[str]
+    rows: int
+    has_upserts: bool = False
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. A draft has no ``published_at`` yet."""
+    """One state of a table, with the ``keys`` that its upserts go by. A draft has no ``published_at`` yet."""
 
     number: int
     write_id: str
@@ -89,9 +98,14 @@ class Version:
     rows_written: int
     columns: dict[str, str]
     partitioning: Partitioning | None
-    folders: list[str]
+    segments: list[Segment]
+    keys: list[str]
     receipts: dict[str, int]
 
+    @property
+    def folders(self) -> list[str]:
+        return [folder for segment in self.segments for folder in segment.folders]
+
     @property
     def schema(self) -> str:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
@@ -136,12 +150,13 @@ class Table:
         if only is None:
             return self.rows_of(version)
         names = self._partitions_named(version.partitioning, only)
-        rows = self._scan(version, [folder for folder in version.folders if _partition_of(folder) in names])
-        return rows.where(_is_among(version.partitioning.column, only))
+        return self.rows_of(_restricted(version, names.__contains__)).where(_is_among(version.partitioning.column, only))
 
     def rows_of(self, version: Version) -> DataFrame:
         """The rows of a version or of a draft."""
-        return self._scan(version, version.folders)
+        if not any(segment.has_upserts for segment in version.segments):
+            return self._scan(version.schema, version.segments)
+        return self._in_force(version).where(~F.col(DELETES).eqNullSafe(True)).drop(WRITTEN_IN, DELETES)
 
     def unused_folders(self, keep: int) -> list[str]:
         """The data folders that only versions before the last ``keep`` refer to.
@@ -160,7 +175,8 @@ class Table:
         base = self.current()
         if base and not replace_schema:
             rows = _conform(rows, base)
-        return self._write(rows, base, self.partitioning, kept=[], receipts=_entry(once))
+        number = base.number + 1 if base else 0
+        return self._add(Version(number, "", None, 0, dict(rows.dtypes), self.partitioning, [], [], _entry(once)), rows)
 
     def publish(self, draft: Version) -> Version:
         """Make a draft the current version. Raises ``FileExistsError`` if the table has changed since."""
@@ -196,65 +212,70 @@ class Table:
         """Replace the stored rows that share their keys with a change, and add the other changes.
 
         ``deleted`` names a boolean column of ``changes`` that marks keys to remove. Null keys match.
-        A key has at most one change, with the same partition value as the row that it replaces.
+        A change has to have the same partition value as the rows that it replaces. No stored row is read.
         """
-
-        def additions(new: DataFrame) -> DataFrame:
-            return new.where(~F.col(deleted)).drop(deleted) if deleted else new
-
-        def apply(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return lookup(stored, broadcast_if_small(new.select(*keys)), keys, "left_anti").unionByName(additions(new))
-
-        if not self.current():
-            return self.overwrite(additions(changes), once=once)
-        return self.merge(changes, apply, once=once)
+        changes = changes.withColumnRenamed(deleted, DELETES) if deleted else changes.withColumn(DELETES, F.lit(False))
+        base = self.current()
+        if not base:
+            return self.overwrite(changes.where(~F.col(DELETES)).drop(DELETES), once=once)
+        if base.holds(once):
+            return base
+        if set(base.keys) != set(keys) and any(segment.has_upserts for segment in base.segments):
+            raise ValueError(f"{self.path} has upserts by {base.keys}; compact it before using other keys")
+        draft = replace(self._successor(base, once), keys=list(keys))
+        return self.publish(self._add(draft, _conform(changes, base, DELETES), has_upserts=True))
 
     def fold(
-        self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], *, once: Receipt | None = None
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+        *,
+        once: Receipt | None = None,
     ) -> Version:
-        """Add partial aggregates, one row per key, to the stored ones. ``reduce`` combines rows of the same key."""
-        if not self.current():
-            return self.overwrite(changes, once=once)
-        return self.merge(changes, lambda stored, new: reduce(stored.unionByName(new)), once=once)
+        """Add partial aggregates, one row per key, to the stored ones. ``reduce`` combines rows of the same key.
 
-    def merge(self, changes: DataFrame, combine: Combine, *, once: Receipt | None = None) -> Version:
-        """``rewrite`` just the partitions that ``changes`` has rows for."""
+        Only partitions with changes are scanned, and only keys with changes are shuffled and written.
+        """
         base = self.current()
-        if not base or not base.partitioning or base.holds(once):
-            return self.rewrite(_every_partition, changes, combine, once=once)
-        partition = base.partitioning.name_of(F.col(base.partitioning.column))
-        changes, touched = pin_and_measure(changes, partitions=F.collect_set(partition))
-        names = set(touched["partitions"])
-        return self.rewrite(lambda name: name in names, changes, combine, once=once)
+        if not base or base.holds(once):
+            return self.overwrite(changes, once=once)
+        partition = base.partitioning.name_of(F.col(base.partitioning.column)) if base.partitioning else F.lit("")
+        changes, touched = pin_and_measure(_conform(changes, base), partitions=F.collect_set(partition))
+        stored = self.rows_of(_restricted(base, set(touched["partitions"]).__contains__))
+        return self.upsert(reduce(pick(stored, changes, keys).unionByName(changes)), keys, once=once)
 
     def rewrite(
         self, selects: Callable[[str], bool], changes: DataFrame, combine: Combine, *, once: Receipt | None = None
     ) -> Version:
-        """Replace the partitions whose name ``selects`` accepts with ``combine(their rows, changes)``.
-
-        The other partitions are neither read nor written.
-        """
+        """Replace the partitions whose name ``selects`` accepts with ``combine(their rows, changes)``."""
         base = self.current()
         if not base:
             return self.overwrite(combine(changes.limit(0), changes), once=once)
         if base.holds(once):
             return base
-        stored = self._scan(base, [folder for folder in base.folders if selects(_partition_of(folder))])
-        kept = [folder for folder in base.folders if not selects(_partition_of(folder))]
-        rows = _conform(combine(stored, changes), base)
-        return self.publish(self._write(rows, base, base.partitioning, kept, base.receipts | _entry(once)))
-
-    def _write(
-        self,
-        rows: DataFrame,
-        base: Version | None,
-        partitioning: Partitioning | None,
-        kept: list[str],
-        receipts: dict[str, int],
-    ) -> Version:
-        """Write the rows, counting them on the way. Returns a draft that holds them and the ``kept`` folders."""
+        rows = _conform(combine(self.rows_of(_restricted(base, selects)), changes), base)
+        return self.publish(self._add(self._successor(_restricted(base, lambda name: not selects(name)), once), rows))
+
+    def _successor(self, base: Version, once: Receipt | None) -> Version:
+        """A draft with the rows of ``base``, in which the segments that later ones have outgrown are merged."""
+        draft = replace(base, number=base.number + 1, published_at=None, receipts=base.receipts | _entry(once))
+        sizes = [segment.rows for segment in base.segments]
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes))
+        if len(sizes) - first < SEGMENTS_PER_MERGE:
+            return draft
+        earlier, later = replace(draft, segments=base.segments[:first]), replace(base, segments=base.segments[first:])
+        if not earlier.segments:
+            return self._add(earlier, self.rows_of(later).hint("rebalance"))
+        has_upserts = any(segment.has_upserts for segment in later.segments)
+        return self._add(earlier, self._in_force(later).hint("rebalance"), has_upserts)
+
+    def _add(self, draft: Version, rows: DataFrame, has_upserts: bool = False) -> Version:
+        """Write the rows as one more segment of the draft, counting them on the way."""
         self._folder.make(VERSIONS)
-        write_id, columns, folder_columns = uuid.uuid4().hex, dict(rows.dtypes), []
+        write_id, partitioning, folder_columns = uuid.uuid4().hex, draft.partitioning, []
+        if draft.segments and WRITTEN_IN not in rows.columns:
+            rows = rows.withColumn(WRITTEN_IN, F.lit(draft.number))
         if partitioning:
             folder_columns = [f"{partitioning.column}_part"]
             rows = rows.withColumn(folder_columns[0], partitioning.name_of(F.col(partitioning.column)))
@@ -263,24 +284,26 @@ class Table:
 
         folder, counter = f"{DATA}/{write_id}", Observation()
         counted = rows.observe(counter, F.count("*").alias("rows"))
-        with by_default(rows.sparkSession, WRITE_SETTINGS):
-            counted.write.partitionBy(folder_columns).parquet(f"{self.path}/{folder}")
+        counted.write.partitionBy(folder_columns).parquet(f"{self.path}/{folder}")
         written = [f"{folder}/{name}" for name in self._folder.subfolders(folder)] if partitioning else [folder]
         row_count = counter.get["rows"]
-        return Version(
-            number=base.number + 1 if base else 0,
-            write_id=write_id,
-            published_at=None,
-            rows_written=row_count,
-            columns=columns,
-            partitioning=partitioning,
-            folders=kept + written if row_count else kept,
-            receipts=receipts,
-        )
-
-    def _scan(self, version: Version, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(version.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        added = [Segment(written, row_count, has_upserts)] if row_count else []
+        return replace(draft, write_id=write_id, rows_written=row_count, segments=draft.segments + added)
+
+    def _in_force(self, version: Version) -> DataFrame:
+        """The rows and deletions that no later upsert has replaced, with ``WRITTEN_IN`` and ``DELETES``."""
+        schema = f"{version.schema}, {WRITTEN_IN} int, {DELETES} boolean"
+        rows, upserts = self._scan(schema, version.segments), [each for each in version.segments if each.has_upserts]
+        if not upserts:
+            return rows
+        changes = self._scan(schema, upserts).where(F.col(DELETES).isNotNull())
+        last_changes = changes.groupBy(*version.keys).agg(F.max(WRITTEN_IN).alias("_changed_in"))
+        is_older = F.coalesce(WRITTEN_IN, F.lit(-1)) < F.col("_changed_in")
+        return lookup(rows, last_changes, version.keys, "left_anti", provided=is_older)
+
+    def _scan(self, schema: str, segments: Sequence[Segment]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for segment in segments for folder in segment.folders))
 
     def _partitions_named(self, partitioning: Partitioning | None, values: Sequence) -> set[str]:
         if not partitioning:
@@ -301,16 +324,31 @@ class Table:
     def _load_version(self, number: int) -> Version:
         fields = json.loads(self._folder.read_text(_version_file(number)))
         partitioning = fields.pop("partitioning")
-        return Version(**fields, partitioning=partitioning and Partitioning(**partitioning))
+        # Versions from before there were segments list just their folders.
+        segments = [{"folders": fields.pop("folders"), "rows": 0}] if "folders" in fields else fields.pop("segments")
+        return Version(
+            **{"keys": [], **fields},
+            partitioning=partitioning and Partitioning(**partitioning),
+            segments=[Segment(**segment) for segment in segments],
+        )
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, only: Mapping[str, Sequence] | None = None) -> DataFrame:
     """The current rows at ``path``. Raises ``TableMissing`` if there is nothing to read.
 
     Besides versioned tables it reads plain Parquet, Delta tables (given their connector) and ``.csv`` files
-    with a header, whose types are inferred.
+    with a header, whose types are inferred. ``only`` gives the wanted values of some columns; if the table is
+    partitioned by one of them, its other folders are not even listed.
     """
-    return read_with_receipt(spark, path)[0]
+    table, only = Table(spark, path), only or {}
+    version = table.current() if only and Folder(spark, path).exists(VERSIONS) else None
+    if version and version.partitioning and version.partitioning.column in only:
+        rows = table.read(version.number, only[version.partitioning.column])
+    else:
+        rows = read_with_receipt(spark, path)[0]
+    for column, values in only.items():
+        rows = rows.where(_is_among(column, values))
+    return rows
 
 
 def read_with_receipt(spark: SparkSession, path: str) -> tuple[DataFrame, Receipt | None]:
@@ -329,8 +367,13 @@ def _version_file(number: int) -> str:
     return f"{VERSIONS}/{number:010d}.json"
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("=")[2]
+def _restricted(version: Version, selects: Callable[[str], bool]) -> Version:
+    """The version with only the partitions whose name ``selects`` accepts."""
+    segments = [
+        replace(segment, folders=[folder for folder in segment.folders if selects(folder.partition("=")[2])])
+        for segment in version.segments
+    ]
+    return replace(version, segments=[segment for segment in segments if segment.folders])
 
 
 def _every_partition(name: str) -> bool:
@@ -350,9 +393,9 @@ def _is_among(column: str, values: Sequence) -> Column:
     return listed | F.col(column).isNull() if None in values else listed
 
 
-def _conform(rows: DataFrame, version: Version) -> DataFrame:
-    """The rows in the stored column order, provided that names and types are the stored ones."""
-    if dict(rows.dtypes) != version.columns:
-        differences = sorted(set(rows.dtypes) ^ set(version.columns.items()))
+def _conform(rows: DataFrame, version: Version, *extra: str) -> DataFrame:
+    """The rows in the stored column order, provided that names and types, but for ``extra``, are the stored ones."""
+    columns = {name: data_type for name, data_type in rows.dtypes if name not in extra}
+    if differences := sorted(columns.items() ^ version.columns.items()):
         raise SchemaChanged(f"the rows and version {version.number} of the table differ in {differences}")
-    return rows.select(*version.columns)
+    return rows.select(*version.columns, *extra)

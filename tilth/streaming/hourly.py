@@ -1,6 +1,6 @@
 """Hourly figures for the live view: regional climate, probes against weather, and the weather service's health."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +10,35 @@ from tilth.columns import CELL, CLIMATE
 from tilth.functions.clock import hour_of, week_of
 from tilth.operators.cleaning import clean
 from tilth.operators.means import means
-from tilth.plans.weather.health import call_outcomes, hourly_health
+from tilth.plans.weather.health import add_up_hours, call_outcomes, hourly_health
 from tilth.plans.weather.replies import in_cells, temperature_replies
 from tilth.sources.inputs import load_stream
-from tilth.sources.table import Partitioning, Table, read_table
-from tilth.streaming.runner import StreamHome, drop_copies, start_upserts
+from tilth.sources.table import Partitioning, Receipt, Table, read_table
+from tilth.streaming.runner import StreamHome, first_arrivals, start, start_upserts
 
+Summary = Callable[[DataFrame], DataFrame]
 
-def _keep_hourly(figures: DataFrame, home: StreamHome, keys: Sequence[str]) -> StreamingQuery:
-    """Keep the table ``hourly``. The last key is the hour; a batch rewrites only the weeks that it changes."""
-    table = Table(figures.sparkSession, home.path("hourly"), Partitioning("week"))
-    return start_upserts(figures.withColumn("week", week_of(keys[-1])), home, table, keys)
+
+def _hourly_table(spark: SparkSession, home: StreamHome) -> Table:
+    return Table(spark, home.path("hourly"), Partitioning("week"))
+
+
+def _count_once(
+    events: DataFrame, ids: Sequence[str], home: StreamHome, keys: Sequence[str], summarise: Summary, add_up: Summary
+) -> StreamingQuery:
+    """Keep the table ``hourly`` of figures by ``keys``, the last of them the hour. The table ``seen`` has the ids."""
+    hourly, seen = _hourly_table(events.sparkSession, home), Table(events.sparkSession, home.path("seen"))
+
+    def by_week(figures: DataFrame) -> DataFrame:
+        return figures.withColumn("week", week_of(keys[-1]))
+
+    def store(arrivals: DataFrame, batch: Receipt) -> None:
+        new = first_arrivals(arrivals, ids, seen)
+        # Figures go first: if the stream stops in between, the repeated batch still finds its events new.
+        hourly.fold(by_week(summarise(new)), keys, lambda partial: by_week(add_up(partial)), once=batch)
+        seen.append(new.select(*ids), once=batch)
+
+    return start(events, home, store)
 
 
 def start_region_figures(readings: DataFrame, home: StreamHome) -> StreamingQuery:
@@ -31,7 +49,8 @@ def start_region_figures(readings: DataFrame, home: StreamHome) -> StreamingQuer
         .agg(F.count("*").alias("readings"), *means(CLIMATE), F.max("temperature").alias("max_temp"))
     )
     figures = windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
-    return _keep_hourly(figures, home, ["region", "window_start"])
+    table = _hourly_table(readings.sparkSession, home)
+    return start_upserts(figures.withColumn("week", week_of("window_start")), home, table, ["region", "window_start"])
 
 
 def start_probe_weather(readings: DataFrame, replies: DataFrame, home: StreamHome) -> StreamingQuery:
@@ -43,21 +62,26 @@ def start_probe_weather(readings: DataFrame, replies: DataFrame, home: StreamHom
     keys = [*CELL, "hour_start"]
     probes = in_cells(clean(readings, "ts", "temperature")).withColumn("hour_start", hour_of("ts"))
     reports = temperature_replies(in_cells(replies)).withColumn("hour_start", hour_of("requested_at"))
-    both = drop_copies(probes.select("reading_id", *keys, "temperature"), "reading_id").unionByName(
-        drop_copies(reports.select("reply_id", *keys, "temp"), "reply_id"), allowMissingColumns=True
+    events = probes.select(F.lit(True).alias("is_probe"), F.col("reading_id").alias("id"), *keys, "temperature").union(
+        reports.select(F.lit(False), "reply_id", *keys, "temp")
     )
-    hours = both.groupBy(*keys).agg(
-        F.count("reading_id").alias("readings"),
-        F.count("reply_id").alias("replies"),
-        F.avg("temperature").alias("probe_temp"),
-        F.avg("temp").alias("weather_temp"),
-    )
-    return _keep_hourly(hours, home, keys)
+    sides = {"readings": F.col("is_probe"), "replies": ~F.col("is_probe")}
+
+    def summarise(new: DataFrame) -> DataFrame:
+        return new.groupBy(*keys).agg(
+            *(F.count_if(side).alias(name) for name, side in sides.items()),
+            *(F.sum(F.when(side, F.col("temperature"))).alias(f"{name}_sum") for name, side in sides.items()),
+        )
+
+    def add_up(partial: DataFrame) -> DataFrame:
+        return partial.groupBy(*keys).agg(*(F.sum(name + end).alias(name + end) for end in ("", "_sum") for name in sides))
+
+    return _count_once(events, ["is_probe", "id"], home, keys, summarise, add_up)
 
 
 def start_weather_failures(replies: DataFrame, home: StreamHome) -> StreamingQuery:
     """Keep the outcomes of each hour's weather calls, and whether they amount to an outage."""
-    return _keep_hourly(hourly_health(drop_copies(call_outcomes(replies), "reply_id")), home, ["hour_start"])
+    return _count_once(call_outcomes(replies), ["reply_id"], home, ["hour_start"], hourly_health, add_up_hours)
 
 
 def stream_region_live_figures(spark: SparkSession, data_dir: str, home: StreamHome | None = None) -> DataFrame:
@@ -72,7 +96,15 @@ def stream_probe_weather_join(spark: SparkSession, data_dir: str, home: StreamHo
     home = home or StreamHome.new(spark)
     readings, replies = load_stream(spark, data_dir, "farm_readings"), load_stream(spark, data_dir, "weather_replies")
     start_probe_weather(readings, replies, home).awaitTermination()
-    return read_table(spark, home.path("hourly")).where((F.col("readings") > 0) & (F.col("replies") > 0)).drop("week")
+    hours = read_table(spark, home.path("hourly")).where((F.col("readings") > 0) & (F.col("replies") > 0))
+    return hours.select(
+        *CELL,
+        "hour_start",
+        "readings",
+        "replies",
+        (F.col("readings_sum") / F.col("readings")).alias("probe_temp"),
+        (F.col("replies_sum") / F.col("replies")).alias("weather_temp"),
+    )
 
 
 def stream_weather_failures(spark: SparkSession, data_dir: str, home: StreamHome | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tilth.operators.cleaning import clean, rejects
+from tilth.operators.cleaning import rejects
 from tilth.plans.layers.samples import store_lines
 from tilth.plans.layers.silver import silver_table, to_silver
 from tilth.plans.upkeep.incremental import (
@@ -13,18 +13,17 @@ from tilth.plans.upkeep.incremental import (
     daily_table,
     merge_into_daily,
     merge_into_status,
-    plot_table,
 )
 from tilth.sources.inputs import load_stream
-from tilth.sources.sample_files import number_lines
+from tilth.sources.sample_files import parse_files
 from tilth.sources.table import Receipt, Table, read_table
-from tilth.streaming.runner import StreamHome, drop_copies, start
+from tilth.streaming.runner import StreamHome, first_arrivals, start
 
 
 def start_sample_ingest(files: DataFrame, home: StreamHome) -> StreamingQuery:
     """Append the lines of ``stream_sample_files`` to the typed table ``samples``, or else to ``quarantine``."""
     samples, quarantine = (Table(files.sparkSession, home.path(name)) for name in ("samples", "quarantine"))
-    return start(files, home, lambda lines, batch: store_lines(number_lines(lines), samples, quarantine, batch))
+    return start(files, home, lambda lines, batch: store_lines(parse_files(lines), samples, quarantine, batch))
 
 
 def ingest_report(samples: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -43,24 +42,25 @@ def start_silver(readings: DataFrame, home: StreamHome) -> StreamingQuery:
     spark = readings.sparkSession
     silver, quarantine = silver_table(spark, home.path("silver")), Table(spark, home.path("quarantine"))
 
-    def store(new: DataFrame, batch: Receipt) -> None:
+    def store(arrivals: DataFrame, batch: Receipt) -> None:
+        new = first_arrivals(arrivals, ["reading_id"], silver, quarantine)
         silver.append(to_silver(new), once=batch)
         quarantine.append(rejects(new), once=batch)
 
-    return start(drop_copies(readings, "reading_id"), home, store, stateful=True)
+    return start(readings, home, store)
 
 
 def start_daily_stats(readings: DataFrame, home: StreamHome) -> StreamingQuery:
     """Merge each batch into the table ``daily``. The sums live there, so the stream itself has no state."""
     daily = daily_table(readings.sparkSession, home.path("daily"))
-    return start(clean(readings, "ts"), home, lambda silver, batch: merge_into_daily(daily, silver, batch))
+    dated = to_silver(readings.where(F.col("ts").isNotNull()))
+    return start(dated, home, lambda silver, batch: merge_into_daily(daily, silver, batch))
 
 
 def start_current_status(readings: DataFrame, home: StreamHome) -> StreamingQuery:
     """Merge each batch into the table ``status``. A late reading never replaces a newer one."""
-    status = plot_table(readings.sparkSession, home.path("status"))
-    silver = clean(readings).select(*STATUS_COLUMNS)
-    return start(silver, home, lambda rows, batch: merge_into_status(status, rows, batch))
+    status = Table(readings.sparkSession, home.path("status"))
+    return start(to_silver(readings), home, lambda silver, batch: merge_into_status(status, silver, batch))
 
 
 def stream_silver(spark: SparkSession, data_dir: str, home: StreamHome | None = None) -> DataFrame:
@@ -81,4 +81,4 @@ def stream_current_status(spark: SparkSession, data_dir: str, home: StreamHome |
     """Stream the readings into a status table, and return the table."""
     home = home or StreamHome.new(spark)
     start_current_status(load_stream(spark, data_dir, "farm_readings"), home).awaitTermination()
-    return read_table(spark, home.path("status"))
+    return read_table(spark, home.path("status")).select(*STATUS_COLUMNS)

@@ -1,26 +1,19 @@
 """Running a stream into versioned tables, exactly once."""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tilth.session import by_default
+from tilth.operators.joins import pick
+from tilth.operators.reshape import stack
 from tilth.sources.files import Folder
-from tilth.sources.scratch import pin, scratch_path
+from tilth.sources.scratch import pin, pin_and_measure, scratch_path
 from tilth.sources.table import Receipt, Table
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# State lives in RocksDB and off the heap. Counting its rows, only for a metric, would add a read to every write.
-STATE_SETTINGS = {
-    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamHome:
@@ -63,8 +56,7 @@ def start(
 
     trigger = {"processingTime": home.interval} if home.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
-    with by_default(spark, STATE_SETTINGS):
-        return writer.start(checkpointLocation=home.path("progress"))
+    return writer.start(checkpointLocation=home.path("progress"))
 
 
 def start_upserts(aggregates: DataFrame, home: StreamHome, table: Table, keys: Sequence[str]) -> StreamingQuery:
@@ -76,15 +68,13 @@ def start_upserts(aggregates: DataFrame, home: StreamHome, table: Table, keys: S
     return start(aggregates, home, store, mode="update", stateful=True)
 
 
-def drop_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Each value of the numeric ``key`` once, however far apart its copies arrive.
+def first_arrivals(batch: DataFrame, keys: Sequence[str], *known: Table) -> DataFrame:
+    """One row of a micro-batch for each value of the keys that none of the ``known`` tables holds yet.
 
-    Streaming deduplication has no step before its shuffle, so a flood of copies would all reach one task.
-    They are thinned out first, within each Arrow batch.
+    Every task drops its own copies before the shuffle. The last key is an id: stored files whose ids all lie
+    outside the batch's range are skipped, and stored ids that the batch does not have are not shuffled.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch.column(key).to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    new, ids = pin_and_measure(batch.dropDuplicates(list(keys)), least=F.min(keys[-1]), greatest=F.max(keys[-1]))
+    in_range = F.col(keys[-1]).between(ids["least"], ids["greatest"])
+    stored = [table.read().where(in_range).select(*keys) for table in known if table.current()]
+    return new.join(pick(stack(stored), new, keys), list(keys), "left_anti").select(*batch.columns) if stored else new

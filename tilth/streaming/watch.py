@@ -13,11 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tilth.columns import PLOT
 from tilth.functions.clock import week_of
 from tilth.operators.cleaning import clean
-from tilth.operators.joins import lookup
+from tilth.operators.joins import lookup, pick
 from tilth.operators.ordered import running
 from tilth.operators.sessions import merge_spans, spans
 from tilth.plans.agronomy.guide import with_ph_side
-from tilth.plans.upkeep.incremental import plot_table
 from tilth.sources.inputs import load, load_stream
 from tilth.sources.scratch import pin, pin_and_measure
 from tilth.sources.table import Partitioning, Receipt, Table, read_table
@@ -34,17 +33,17 @@ def start_ph_alerts(readings: DataFrame, guide: DataFrame, home: StreamHome) ->
     The table ``states`` holds each plot's current reading.
     """
     spark = readings.sparkSession
-    alerts, states = Table(spark, home.path("alerts")), plot_table(spark, home.path("states"))
+    alerts, states = Table(spark, home.path("alerts")), Table(spark, home.path("states"))
 
     def newest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*PLOT).agg(F.max("state").alias("state"))
 
     def store(new: DataFrame, batch: Receipt) -> None:
         rated = pin(with_ph_side(new.distinct(), guide)).withColumn("state", F.struct("ts", *ARRIVAL_ORDER, "side"))
-        known = states.read() if states.current() else newest(rated.limit(0))
+        known = pick(states.read(), rated, PLOT) if states.current() else newest(rated.limit(0))
         # Alerts go first: if the stream stops in between, the repeated batch still finds the old states.
         alerts.append(_state_changes(rated, known), once=batch)
-        states.fold(newest(rated), newest, once=batch)
+        states.fold(newest(rated), PLOT, newest, once=batch)
 
     return start(clean(readings, *PLOT, "ts").select(*PLOT, "ts", *ARRIVAL_ORDER, "ph"), home, store)
 
