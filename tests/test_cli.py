@@ -2,10 +2,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.compare import assert_same_rows
 from tests.rows import HEADER
 from tilth.catalog import QUERIES
 from tilth.cli import main
-from tilth.sources.inputs import input_path
+from tilth.plans.layers.refresh import Lake
+from tilth.sources.inputs import input_path, load
 from tilth.sources.table import read_table
 
 
@@ -38,6 +40,8 @@ def test_from_sample_files_to_dashboard_and_advice(tilth, tmp_path):
     assert "Historical Record" in page
     advice = tilth("ask", silver, "FARM_1")
     assert "Key Missing" in advice and "Spread lime" in advice
+    assert "Spread lime" in tilth("consult", gold / "farm_current_status", "FARM_1")
+    assert tilth("load", csv, tmp_path / "typed", tmp_path / "untyped") == "bad_shape: 1 lines\nok: 2 lines\n"
 
 
 def test_jobs_on_input_tables(spark, tilth, small_dir, tmp_path):
@@ -70,6 +74,45 @@ def test_looking_after_tables(spark, tilth, small_dir, tmp_path):
     assert "updated" in tilth("restate", fixes, readings, tmp_path / "daily")
 
 
+def test_upkeep_changes_the_tables_that_the_layer_jobs_publish(spark, tilth, small_dir, tmp_path):
+    readings, lake = load(spark, small_dir, "farm_readings"), Lake(f"{tmp_path}/early")
+    withdrawals = load(spark, small_dir, "reading_fixes").where("fix_kind = 'delete'")
+    inputs = {
+        "early": readings.where("reading_id % 3 > 0"),
+        "all": readings,
+        "remaining": readings.join(withdrawals, "reading_id", "left_anti"),
+    }
+    for name, rows in inputs.items():
+        rebuilt = Lake(f"{tmp_path}/{name}")
+        rows.write.parquet(rebuilt.bronze)
+        tilth("silver", rebuilt.bronze, rebuilt.silver, "--reported-places")
+        tilth("gold", rebuilt.silver, rebuilt.gold)
+    late, fixes, bronze = f"{tmp_path}/late", f"{tmp_path}/fixes", input_path(small_dir, "farm_readings")
+    readings.where("reading_id % 3 = 0").write.parquet(late)
+    withdrawals.write.parquet(fixes)
+
+    def assert_like(name, *paths):
+        for path in paths:
+            assert_same_rows(read_table(spark, path), read_table(spark, path.replace(lake.root, f"{tmp_path}/{name}")))
+
+    tilth("merge", late, lake.daily, lake.status, "--silver", lake.silver)
+    assert_like("all", lake.silver, lake.daily, lake.status)
+    tilth("correct", fixes, bronze, lake.silver)
+    tilth("restate", fixes, bronze, lake.daily)
+    assert_like("remaining", lake.silver, lake.daily)
+    assert ".parquet" in tilth("examine", lake.daily, "files")
+    tilth("export", lake.daily, tmp_path / "export")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/export"), read_table(spark, lake.daily))
+
+
+def test_a_night_is_carried_through_all_layers(tilth, small_dir, tmp_path):
+    lake, readings = Lake(str(tmp_path)), input_path(small_dir, "farm_readings")
+    tilth("publish", readings, lake.bronze)
+    tilth("rebuild", lake.root, "--layers", "silver", "gold")
+    output = tilth("nightly", lake.root, readings, input_path(small_dir, "reading_fixes"), "--assigned-places")
+    assert output == "silver: version 1\nfarm_daily_stats: version 1\nfarm_current_status: version 1\n"
+
+
 def test_the_types_of_a_csv_file_are_inferred(spark, tilth, tmp_path):
     (tmp_path / "samples.csv").write_text('N,ph,label\n90,6.5,"okra ""tall"", wet"\n')
     tilth("publish", tmp_path / "samples.csv", tmp_path / "table")

@@ -10,6 +10,7 @@ from tilth.operators.cleaning import clean
 from tilth.plans.dashboard.maps import sample_points
 from tilth.plans.dashboard.pages import Dashboard, answer_page_loads, load_daily
 from tilth.plans.layers.gold import daily_stats
+from tilth.plans.upkeep.incremental import daily_table
 from tilth.sources.services import WeatherService
 from tilth.sources.table import Table
 
@@ -57,6 +58,18 @@ def test_pages(dashboard, day, crop, headline, rows):
     assert page.chart_rows.count() == page.map_points.count() == rows
 
 
+def test_a_page_opens_only_its_day_and_only_once(spark, daily_path, tmp_path):
+    daily_table(spark, str(tmp_path)).overwrite(load_daily(spark, daily_path))
+    (file,) = load_daily(spark, str(tmp_path), TODAY - DAY).inputFiles()
+    assert f"date_part={TODAY - DAY}" in file
+    with Dashboard(spark, str(tmp_path), WeatherService()) as dashboard:
+        assert dashboard.page(TODAY - DAY, "All", TODAY).chart_rows.count() == 2
+        # Made-up damage, which only a second load would notice.
+        for stored in tmp_path.rglob("*.parquet"):
+            stored.write_text("broken")
+        assert tuples(dashboard.page(TODAY - DAY, "okra", TODAY).as_table(), "label", "temp") == [("okra", 20.7)]
+
+
 def test_selectors(dashboard):
     assert dashboard.daily.storageLevel != StorageLevel.NONE
     assert [row.crop for row in dashboard.crop_choices().collect()] == ["All", "okra", "rice"]

@@ -12,7 +12,7 @@ from tilth.functions.clock import hour_of, moment, seconds_between, week_of
 from tilth.functions.geo import great_circle_km, has_position, map_cell
 from tilth.functions.noise import uniform_noise
 from tilth.functions.numbers import finite, one_decimal_text
-from tilth.functions.strict_json import parse_document, spelling_at, top_object
+from tilth.functions.strict_json import is_object, spelling_at
 from tilth.functions.text import crop_name, parse_date, parse_number, render
 
 
@@ -97,14 +97,13 @@ def test_json_validity_agrees_with_a_strict_parser_on_damaged_bodies(spark):
         head, tail = good[:place], good[place:]
         bodies += [head, head + tail[1:], *(head + extra + tail for extra in ",\"'}]{0\\\t")]
 
-    def is_object(body):
+    def parses_to_object(body):
         try:
             return isinstance(json.loads(body, parse_constant=int), dict)
         except ValueError:
             return False
 
-    valid = top_object(parse_document("x", "main", "weather")).isNotNull()
-    assert_maps(spark, "string", valid, {body: is_object(body) for body in bodies})
+    assert_maps(spark, "string", is_object("x"), {body: parses_to_object(body) for body in bodies})
 
 
 def test_numbers_keep_their_spelling(spark):

@@ -11,11 +11,19 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.rows import NAN, NOON, frame, reading, reply, tuples, write_inputs
-from tilth.plans.advice.requests import advice_context, advise_farm, answer_requests, farm_advice, hosted_model_advice
+from tilth.plans.advice.requests import (
+    advice_context,
+    advise_farm,
+    answer_requests,
+    farm_advice,
+    hosted_model_advice,
+    single_farm_advice,
+)
 from tilth.plans.advice.texts import rule_of_thumb
-from tilth.plans.weather.live import with_live_weather
+from tilth.plans.weather.live import live_weather_fetch, with_live_weather
+from tilth.plans.weather.replies import parse_replies
 from tilth.sources import services
-from tilth.sources.services import HostedModel, HttpClient, WeatherService, send_request
+from tilth.sources.services import HostedModel, HttpClient, WeatherService, ask, send_request
 
 URL = "https://service.invalid/v1"
 
@@ -69,7 +77,8 @@ def test_the_hosted_model_answers_gives_up_or_raises():
     answer = json.dumps({"choices": [{"message": {"content": "- lime"}}]})
     client, sent = scripted((200, answer), *[(503, None)] * 3, (401, None))
     model = HostedModel(URL, "some-model", {"Authorization": "Bearer made-up"}, client)
-    assert (model("Help?"), model("Again?")) == ("- lime", None)
+    assert ask(model, "Help?") == {"advice": "- lime", "advice_status": "ok"}
+    assert ask(model, "Again?") == {"advice": None, "advice_status": "Service Unavailable"}
     assert json.loads(sent[0].data) == {"model": "some-model", "messages": [{"role": "user", "content": "Help?"}]}
     assert sent[0].get_header("Authorization") == "Bearer made-up"
     with pytest.raises(RuntimeError, match="401"):
@@ -113,7 +122,7 @@ def test_advice_survives_failed_weather_and_unknown_farms(spark):
         assert line in good.prompt.splitlines()
     assert "- Current Temp: N/A°C" in failed.prompt
     assert [row.advice for row in (good, failed)] == [row.prompt.upper() for row in (good, failed)]
-    assert unknown == (3, "farm_1", *[None] * 7)
+    assert unknown == (3, "farm_1", *[None] * 9)
 
 
 def test_a_prompt_is_sent_once_however_many_requests_lead_to_it(spark):
@@ -152,6 +161,65 @@ def test_every_plot_is_advised_with_the_last_good_weather_of_its_cell(spark, tmp
     assert tuples(advised, "label", "live_temp", "advice") == [("okra", None, "- water"), ("rice", 33.0, "- water")]
 
 
+def test_a_bad_answer_fails_only_its_own_row(spark, tmp_path):
+    answers = {
+        "barley": (200, "<html>"),
+        "maize": (200, '{"choices": []}'),
+        "okra": (400, None),
+        "rice": (200, '{"choices": [{"message": {"content": "- water"}}]}'),
+    }
+
+    def send(request, timeout):
+        return next(answer for crop, answer in answers.items() if f"Crop: {crop}".encode() in request.data)
+
+    data_dir = write_inputs(tmp_path, farm_readings=[reading(number, label=crop) for number, crop in enumerate(answers)])
+    advised = hosted_model_advice(spark, data_dir, HostedModel(URL, "some-model", client=HttpClient(send=send)))
+    assert tuples(advised, "label", "model", "advice_status", "advice") == [
+        ("barley", "some-model", "Unreadable Answer", None),
+        ("maize", "some-model", "Unreadable Answer", None),
+        ("okra", "some-model", "Prompt Refused", None),
+        ("rice", "some-model", "ok", "- water"),
+    ]
+    assert set(tuples(hosted_model_advice(spark, data_dir), "model", "advice_status")) == {("rule_of_thumb", "ok")}
+
+
+def test_farms_get_weather_only_from_a_service_with_a_key(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, farms=[("A", None, 20.0, 78.0, None), ("B", None, None, None, None)])
+    weather = WeatherService(URL, "made-up", client=HttpClient(send=lambda *_: (200, '{"main":{"temp":31}}')))
+    for service, outcome in [((), ("Key Missing", None)), ((weather,), ("ok", 31.0))]:
+        fetched = live_weather_fetch(spark, data_dir, *service)
+        assert tuples(fetched, "farm_id", "status", "temp") == [("A", *outcome), ("B", "No Position", None)]
+
+
+def test_other_fields_cannot_fail_a_reply_and_no_body_can_fake_its_end(spark):
+    failed = ("Connection Error", None, None)
+    cases = {
+        '{"main":{"temp":21,"x":1,"x":2}}': ("ok", 21.0, None),
+        '{"main":{"temp":21},"weather":[{"id":1,"id":2,"description":"a"}]}': ("ok", 21.0, "a"),
+        '{"weather":[5,{"description":"a"}],"main":{"humidity":{"a":1,"a":2},"temp":1e1}}': ("ok", 10.0, None),
+        '{"main":{"temp":"21"},"weather":[{"description":"21"}]}': ("ok", None, "21"),
+        '{"main":[{"temp":21}],"weather":[{"description":["a"]}]}': ("ok", None, None),
+        '{"main":{"temp":[21]},"weather":{"description":"a"},"end_of_document":{}}': ("ok", None, None),
+        '{"main":{"temp":5}}],"x":[1': failed,
+        '{"main":{"temp":5}}],"closed":true} junk': failed,
+        '{"main":{"temp":5}},{"end_of_document":"0"}]': failed,
+        "null": failed,
+    }
+    parsed = parse_replies(frame(spark, "weather_replies", [reply(*case) for case in enumerate(cases)]))
+    assert [row[1:] for row in tuples(parsed, "reply_id", "status", "temp", "description")] == list(cases.values())
+
+
+def test_one_farm_is_advised_from_its_status_and_the_reply_log(spark, tmp_path):
+    readings = [reading(1), reading(2, ph=5.25), reading(3, label=None, lat=999.0), reading(4, farm_id="FARM_2")]
+    replies = [reply(1), reply(2, "{}"), reply(3, lat=999.0)]
+    data_dir = write_inputs(tmp_path, farm_readings=readings, weather_replies=replies)
+    unnamed, rice = tuples(single_farm_advice(spark, data_dir, "FARM_1"))
+    assert unnamed[:8] == ("FARM_1", None, "North", 25.0, 6.5, None, None, None) and unnamed[9].count("- ") == 3
+    assert rice[:8] == ("FARM_1", "rice", "North", 25.0, 5.25, 21.5, 60.0, None)
+    assert "- Soil pH: 5.25" in rice[8] and "Spread lime" in rice[9]
+    assert single_farm_advice(spark, data_dir, "farm_1").isEmpty()
+
+
 def test_one_farm_is_advised_with_live_weather(spark):
     readings = frame(spark, "farm_readings", [reading(1), reading(2, farm_id="FARM_2")]).drop("reading_id")
     weather = WeatherService(URL, "made-up", client=HttpClient(send=lambda *_: (200, '{"main":{"temp":31.50}}')))

@@ -49,6 +49,7 @@ TOPICS = {
     ),
     "dashboard": (
         pages.dashboard_view,
+        pages.dashboard_page,
         selection.crop_options,
         selection.timeline_modes,
         selection.timeline_gap_fill,
@@ -67,6 +68,7 @@ TOPICS = {
         matching.weather_enrich,
         matching.nearest_weather,
         matching.probe_weather_agreement,
+        live.live_weather_fetch,
         live.farm_clusters,
     ),
     "advice": (
@@ -74,6 +76,7 @@ TOPICS = {
         history.history_deviation,
         requests.advice_context,
         requests.farm_advice,
+        requests.single_farm_advice,
         requests.hosted_model_advice,
         requests.status_as_of_request,
     ),

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tilth.catalog import QUERIES, TOPICS
 from tilth.cli.commands import RESULT, Commands, argument, deliver
-from tilth.plans.advice.requests import advise_farm, answer_requests
+from tilth.plans.advice.requests import advise_farm, advise_from_status, answer_requests
 from tilth.plans.advice.texts import rule_of_thumb
 from tilth.plans.dashboard.pages import Dashboard
 from tilth.plans.dashboard.selection import ALL_CROPS
@@ -127,6 +127,20 @@ def ask(spark: SparkSession, args: Namespace) -> None:
     deliver(advise_farm(read_table(spark, args.readings), args.farm, _weather(args), _model(args)), args)
 
 
+@commands.add(
+    argument("status", "the status table"),
+    argument("farm", "the farm's id"),
+    argument("--replies", "look the weather up in this log of replies, and do not ask the service", metavar="PATH"),
+    SERVICE,
+    *MODEL,
+    *RESULT,
+)
+def consult(spark: SparkSession, args: Namespace) -> None:
+    """Advise one farm from its latest readings alone, which is quicker than 'ask'."""
+    source = read_table(spark, args.replies) if args.replies else _weather(args)
+    deliver(advise_from_status(spark, args.status, args.farm, source, _model(args)), args)
+
+
 @commands.add(argument("samples", "the labelled lab samples"), argument("model", "where to publish the model"))
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and publish the crop model, and report its accuracy on held-out samples."""
@@ -145,12 +159,16 @@ def score(spark: SparkSession, args: Namespace) -> None:
     argument("name", "the job", choices=QUERIES, metavar="name"),
     argument("data_dir", "the folder of input tables"),
     argument("--today", "for jobs that depend on the date", type=date.fromisoformat),
+    SERVICE,
+    *MODEL,
     *RESULT,
     epilog=_list_jobs(),
 )
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the jobs listed below on a folder of input tables."""
     query = QUERIES[args.name]
-    if args.today and "today" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} does not depend on the date")
-    deliver(query(spark, args.data_dir, **({"today": args.today} if args.today else {})), args)
+    options = {"today": args.today, "weather": args.weather_url and _weather(args), "model": args.model and _model(args)}
+    given = {name: value for name, value in options.items() if value}
+    if unused := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unused))}")
+    deliver(query(spark, args.data_dir, **given), args)

@@ -11,21 +11,28 @@ from pyspark.sql import functions as F
 
 from tilth.functions import ColumnOrName, as_column
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = "end_of_document"
 
 
-def parse_document(text: ColumnOrName, *fields: str) -> Column:
-    """Parse the named top-level fields as variants and skip the others. Pass the result to ``top_object``."""
-    # The parser reaches the closing marker only if the text is exactly one well-formed value.
-    wrapped = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"closed":true}'))
-    members = ", ".join(f"`{name}`: variant" for name in fields)
-    return F.from_json(wrapped, f"values array<struct<{members}>>, closed boolean, fault string", STRICT)
+def is_object(text: ColumnOrName) -> Column:
+    """Whether the text is exactly one well-formed JSON object.
 
-
-def top_object(document: Column) -> Column:
-    """The struct of parsed fields, or null unless the text was a valid JSON object."""
-    valid = document["fault"].isNull() & document["closed"] & (F.size(document["values"]) == 1)
-    return F.when(valid, F.get(document["values"], 0))
+    It is parsed as the first entry of a list, whose second entry holds the text's hash. The parser gets that far
+    only through sound syntax, and no text can bring that entry along itself.
+    """
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), as_column(text), F.lit(f',{{"{_MARK}":"'), mark, F.lit('"}]'))
+    entries = F.from_json(wrapped, f"array<struct<{_MARK}: string>>", STRICT)
+    verdicts = F.transform(entries, lambda entry, place: entry.isNotNull() & ((place == 0) | (entry[_MARK] == mark)))
+    return verdicts.eqNullSafe(F.lit([True, True]))
+
+
+def value_at(text: ColumnOrName, path: str) -> Column:
+    """The value at a path such as ``$.a[0].b`` of a valid document, as a variant. Other fields cannot spoil it."""
+    # Under a wildcard the value comes back as JSON, so a string keeps its quotes and cannot pass for a number.
+    listed = F.concat(F.lit("["), as_column(text), F.lit("]"))
+    return F.try_parse_json(F.get_json_object(listed, "$[*]" + path.removeprefix("$")))
 
 
 def as_number(variant: ColumnOrName) -> Column:

@@ -1,23 +1,29 @@
 """Giving advice: on request for one farm's plots, or for all plots at once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.columns import CELL, PLOT
-from tilth.functions.geo import map_cell
+from tilth.columns import PLOT
 from tilth.operators.cleaning import clean
 from tilth.operators.joins import broadcast_if_small, lookup
 from tilth.operators.ordered import as_of
-from tilth.operators.ranking import READING_ORDER, latest
+from tilth.operators.ranking import READING_ORDER
 from tilth.plans.advice.history import recent_history
-from tilth.plans.advice.texts import rule_of_thumb, with_texts
+from tilth.plans.advice.texts import history_context, prompt_for, rule_of_thumb, status_context
+from tilth.plans.layers.gold import STATUS_TABLE, current_status
+from tilth.plans.layers.silver import to_silver
 from tilth.plans.weather.live import with_live_weather
-from tilth.plans.weather.replies import REPLY_ORDER, SPELLED_WEATHER, in_cells, replies_to, temperature_replies
+from tilth.plans.weather.replies import SPELLED_WEATHER, with_logged_weather, with_replies
 from tilth.sources.inputs import load
-from tilth.sources.scratch import pin
-from tilth.sources.services import TextModel, WeatherSource, call_per_row
+from tilth.sources.scratch import pin, scratch_path
+from tilth.sources.services import ANSWER, TextModel, WeatherSource, ask, call_per_row, model_name
+from tilth.sources.table import Table, read_table
 
 ADVICE_COLUMNS = ("avg_temp", "avg_ph", "live_temp", "conditions", "prompt", "advice")
+PROVENANCE = ("model", "advice_status")
+LIVE_NAMES = {"temp": "live_temp", "humidity": "live_humidity", "description": "conditions"}
 
 
 def requested_cases(requests: DataFrame, history: DataFrame, replies: DataFrame) -> DataFrame:
@@ -27,26 +33,23 @@ def requested_cases(requests: DataFrame, history: DataFrame, replies: DataFrame)
     """
     asked = lookup(requests.select("request_id", "farm_id", "reply_id").distinct(), history, ["farm_id"])
     asked = asked.withColumn("reply_id", F.when(F.col("label").isNotNull(), F.col("reply_id")))
-    return lookup(asked, replies_to(requests, replies, *SPELLED_WEATHER), ["reply_id"])
-
-
-def all_cases(history: DataFrame, replies: DataFrame) -> DataFrame:
-    """Every plot's history, with the last good weather reply for its map cell."""
-    reports = temperature_replies(in_cells(replies)).select(*CELL, *REPLY_ORDER, *SPELLED_WEATHER)
-    return lookup(history.withColumns(map_cell()), broadcast_if_small(latest(reports, CELL, REPLY_ORDER)), CELL)
+    return with_replies(asked, requests, replies, *SPELLED_WEATHER)
 
 
-def advise(cases: DataFrame, model: TextModel, *, tasks: int | None = None, threads: int = 1) -> DataFrame:
-    """Add each case's ``prompt`` and the model's ``advice``.
+def advise(cases: DataFrame, context: Column, model: TextModel, *, tasks: int | None = None, threads: int = 1) -> DataFrame:
+    """Add each case's ``prompt``, the ``advice``, the name of the ``model``, and the ``advice_status`` of the call.
 
     ``tasks`` times ``threads`` prompts are with the model at a time. Answers cost money and vary from call
-    to call, so each distinct prompt is sent once and the answers are pinned.
+    to call, so each distinct prompt is sent once and the answers are pinned. Prompts are long, so they are
+    rendered wherever they are needed, and neither stored nor shuffled.
     """
-    named = with_texts(cases).withColumnsRenamed({"temp": "live_temp", "description": "conditions"})
-    prompted = pin(named.drop("context").withColumn("digest", F.sha2("prompt", 256)))
-    prompts = prompted.select("digest", "prompt").distinct()
-    answers = call_per_row(prompts, model, ["prompt"], "advice", "string", tasks=tasks, threads=threads)
-    return lookup(prompted, broadcast_if_small(answers.drop("prompt")), ["digest"]).drop("digest")
+    prompt = prompt_for(context)
+    cases = pin(cases.withColumn("digest", F.unhex(F.sha2(context, 256))))
+    distinct = cases.dropDuplicates(["digest"])
+    answers = call_per_row(distinct, partial(ask, model), [prompt], "answer", ANSWER, tasks=tasks, threads=threads)
+    answered = lookup(cases, broadcast_if_small(answers.select("digest", "answer.*")), ["digest"])
+    source = F.when(F.col("digest").isNotNull(), model_name(model))
+    return answered.withColumns({"prompt": prompt, "model": source}).drop("digest").withColumnsRenamed(LIVE_NAMES)
 
 
 def answer_requests(
@@ -54,13 +57,29 @@ def answer_requests(
 ) -> DataFrame:
     """The model's advice for every request. Neither a failed weather call nor an unknown farm stops the job."""
     cases = requested_cases(requests, recent_history(readings), replies)
-    return advise(cases, model, threads=threads).select("request_id", *PLOT, *ADVICE_COLUMNS)
+    advised = advise(cases, history_context(), model, threads=threads)
+    return advised.select("request_id", *PLOT, *ADVICE_COLUMNS, *PROVENANCE)
 
 
 def advise_farm(readings: DataFrame, farm_id: str, weather: WeatherSource, model: TextModel) -> DataFrame:
     """The model's advice for one farm's plots, given the weather that the service reports there right now."""
     history = pin(recent_history(readings.where(F.col("farm_id") == farm_id)))
-    return advise(with_live_weather(history, weather), model).select(*PLOT, "status", *ADVICE_COLUMNS)
+    advised = advise(with_live_weather(history, weather), history_context(), model)
+    return advised.select(*PLOT, "status", *ADVICE_COLUMNS, *PROVENANCE)
+
+
+def advise_from_status(
+    spark: SparkSession, status_path: str, farm_id: str, weather: WeatherSource | DataFrame, model: TextModel
+) -> DataFrame:
+    """The model's advice for one farm's rows of the stored status table. An unknown farm has none.
+
+    ``weather`` is a service to ask, or a log of replies to look up.
+    """
+    status = read_table(spark, status_path, only={"farm_id": [farm_id]})
+    plots = status.select(*PLOT, "region", "temperature", "ph", "lat", "lon")
+    add_weather = with_logged_weather if isinstance(weather, DataFrame) else with_live_weather
+    advised = advise(add_weather(plots, weather), status_context(), model)
+    return advised.select(*PLOT, "region", "temperature", "ph", *LIVE_NAMES.values(), "prompt", "advice", *PROVENANCE)
 
 
 def known_status(requests: DataFrame, readings: DataFrame) -> DataFrame:
@@ -84,19 +103,30 @@ def advice_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that describes each plot of a requesting farm to the model."""
     history = recent_history(load(spark, data_dir, "farm_readings"))
     cases = requested_cases(load(spark, data_dir, "advice_requests"), history, load(spark, data_dir, "weather_replies"))
-    return with_texts(cases.where(F.col("label").isNotNull())).select("request_id", "label", "context")
+    return cases.where(F.col("label").isNotNull()).select("request_id", "label", history_context().alias("context"))
 
 
 def farm_advice(spark: SparkSession, data_dir: str, model: TextModel = rule_of_thumb) -> DataFrame:
     """Answer every logged request for advice."""
     tables = (load(spark, data_dir, name) for name in ("advice_requests", "farm_readings", "weather_replies"))
-    return answer_requests(*tables, model)
+    return answer_requests(*tables, model).drop(*PROVENANCE)
+
+
+def single_farm_advice(
+    spark: SparkSession, data_dir: str, farm: str = "FARM_42", model: TextModel = rule_of_thumb
+) -> DataFrame:
+    """Publish the status table, and advise one farm from it and from the logged weather at its position."""
+    status = Table(spark, scratch_path(spark, STATUS_TABLE))
+    status.overwrite(current_status(to_silver(load(spark, data_dir, "farm_readings"))))
+    replies = load(spark, data_dir, "weather_replies")
+    return advise_from_status(spark, status.path, farm, replies, model).drop(*PROVENANCE)
 
 
 def hosted_model_advice(spark: SparkSession, data_dir: str, model: TextModel = rule_of_thumb) -> DataFrame:
-    """Three bullet points of advice for every plot, from a ``HostedModel`` if one is passed."""
-    cases = all_cases(recent_history(load(spark, data_dir, "farm_readings")), load(spark, data_dir, "weather_replies"))
-    return advise(cases, model).select(*PLOT, "region", *ADVICE_COLUMNS)
+    """Three bullet points of advice for every plot, with the model that wrote them and how each call went."""
+    history = recent_history(load(spark, data_dir, "farm_readings"))
+    cases = with_logged_weather(history, load(spark, data_dir, "weather_replies"))
+    return advise(cases, history_context(), model).select(*PLOT, "region", *ADVICE_COLUMNS, *PROVENANCE)
 
 
 def status_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tilth.functions.numbers import one_decimal_text
@@ -27,21 +27,32 @@ LIVE DATA:
 - Conditions: {description}
 - Humidity: {humidity_text}%"""
 
+# The same for a plot that is known only by its latest reading.
+STATUS_CONTEXT = CONTEXT.replace("HISTORICAL AVERAGES (Last 20 Days)", "LATEST READING")
+
 PROMPT = """\
 Advise this farmer as an agronomist would. Answer with three short, actionable bullet points on what to do \
 about the soil pH and about the current temperature versus its history.
 
-{context}"""
+"""
 
 SAFE_PH = (5.5, 7.5)
 NOTABLE_DEGREES = 3.0
 
 
-def with_texts(cases: DataFrame) -> DataFrame:
-    """Add ``context`` and ``prompt`` to rows of a plot's history and weather. Rows without a plot get null."""
+def history_context() -> Column:
+    """The context of a row with a plot's history and weather; null for a row without a plot."""
     context = render(CONTEXT, avg_temp=one_decimal_text("avg_temp"), avg_ph=one_decimal_text("avg_ph"))
-    has_plot = F.col("label").isNotNull()
-    return cases.withColumn("context", F.when(has_plot, context)).withColumn("prompt", F.when(has_plot, render(PROMPT)))
+    return F.when(F.col("label").isNotNull(), context)
+
+
+def status_context() -> Column:
+    """The context of a row of the status table with its weather."""
+    return render(STATUS_CONTEXT, avg_temp=F.col("temperature"), avg_ph=F.col("ph"))
+
+
+def prompt_for(context: Column) -> Column:
+    return F.concat(F.lit(PROMPT), context)
 
 
 def rule_of_thumb(prompt: str) -> str:

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from tilth.columns import PLOT_DAY
 from tilth.functions.clock import day_of
 from tilth.functions.numbers import one_decimal
-from tilth.operators.cleaning import clean
 from tilth.operators.joins import broadcast_if_small, lookup
+from tilth.operators.reshape import stack
 from tilth.plans.dashboard.charts import CHART_COLUMNS, SELECTION, forecast_figures, slice_figures
 from tilth.plans.dashboard.maps import points
 from tilth.plans.dashboard.selection import crop_choices, daily_slice, timeline, view_mode
-from tilth.plans.layers.gold import DAILY_TABLE, daily_stats
+from tilth.plans.layers.gold import DAILY_TABLE, daily_totals
+from tilth.plans.layers.silver import to_silver
 from tilth.plans.learning.climate import forecast
+from tilth.plans.upkeep.incremental import daily_table
 from tilth.plans.weather.live import with_live_weather
-from tilth.plans.weather.replies import WEATHER, replies_to, weather_or_defaults
+from tilth.plans.weather.replies import WEATHER, weather_or_defaults, with_replies
+from tilth.season import TODAY
 from tilth.sources.inputs import load
 from tilth.sources.scratch import pin, scratch_path
-from tilth.sources.services import WeatherSource
+from tilth.sources.services import WeatherService, WeatherSource
 from tilth.sources.table import Table, TableMissing, read_table
 
 log = logging.getLogger(__name__)
@@ -34,14 +37,14 @@ DAILY_TYPES = {
 }
 
 
-def load_daily(spark: SparkSession, path: str) -> DataFrame:
-    """The daily table in the types the dashboard needs.
+def load_daily(spark: SparkSession, path: str, day: date | None = None) -> DataFrame:
+    """The daily table, or one day of it, in the types the dashboard needs.
 
     Before the first gold run there is none; that is reported and counts as an empty table. A table that
     exists but cannot be read is an error, since showing "no data" would hide the damage.
     """
     try:
-        daily = read_table(spark, path)
+        daily = read_table(spark, path, only={"date": [day]} if day else None)
     except TableMissing:
         log.warning("there is no daily table at %s, so the dashboard has no data", path)
         daily = spark.range(0).withColumns(dict.fromkeys(DAILY_TYPES, F.lit(None)))
@@ -76,7 +79,7 @@ def _headline(loads: DataFrame, *extra: Column) -> DataFrame:
 def answer_page_loads(requests: DataFrame, daily: DataFrame, replies: DataFrame) -> DataFrame:
     """The headline of every logged page load. Each slice is computed once, however often it is asked for."""
     live = requests.where(F.col("selected_date") == day_of("requested_at"))
-    return _headline(lookup(_with_view(requests, daily), replies_to(live, replies, *WEATHER), ["reply_id"]))
+    return _headline(with_replies(_with_view(requests, daily), live, replies, *WEATHER))
 
 
 @dataclass(frozen=True)
@@ -87,26 +90,57 @@ class Page:
     """
 
     headline: DataFrame
-    chart_rows: DataFrame
-    map_points: DataFrame
+    daily_rows: DataFrame
+
+    @property
+    def chart_rows(self) -> DataFrame:
+        return self.daily_rows.select(*CHART_COLUMNS)
+
+    @property
+    def map_points(self) -> DataFrame:
+        return points(self.daily_rows)
+
+    def as_table(self) -> DataFrame:
+        """Each chart row with its position, beside the headline's figures; these alone if there is no such row."""
+        centre = (F.col(axis).alias(f"centre_{axis}") for axis in ("lat", "lon"))
+        figures = pin(self.headline.select("mode", *centre, "temp", "humidity"))
+        headline = figures.select(F.struct("*")).scalar().alias("headline")
+        shown = self.daily_rows.select("*", headline).select(*CHART_COLUMNS, "lat", "lon", "headline.*")
+        return stack([shown, figures.where(F.col("mode").isin("forecast", "no_data"))])
 
 
 class Dashboard:
-    """Serves pages for an interactive front end. Inside a ``with`` block the daily table stays cached.
+    """Serves pages for an interactive front end.
 
-    ``weather`` is asked about the centre of the map when today is selected; see ``WeatherService``.
+    A page loads only its own day, which is one folder if the table is partitioned by date. Inside a ``with`` block,
+    whatever has been loaded stays cached. ``weather`` is asked about the centre of the map when today is selected.
     """
 
     def __init__(self, spark: SparkSession, daily_path: str, weather: WeatherSource):
-        self.daily = load_daily(spark, daily_path)
+        self.spark = spark
+        self.daily_path = daily_path
         self.weather = weather
+        self._cached: dict[date | None, DataFrame] | None = None
 
     def __enter__(self) -> "Dashboard":
-        self.daily.persist()
+        self._cached = {}
         return self
 
     def __exit__(self, *error) -> None:
-        self.daily.unpersist()
+        for rows in self._cached.values():
+            rows.unpersist()
+        self._cached = None
+
+    @property
+    def daily(self) -> DataFrame:
+        return self._load(None)
+
+    def _load(self, day: date | None) -> DataFrame:
+        if self._cached is None:
+            return load_daily(self.spark, self.daily_path, day)
+        if day not in self._cached:
+            self._cached[day] = load_daily(self.spark, self.daily_path, day).persist()
+        return self._cached[day]
 
     def crop_choices(self) -> DataFrame:
         return crop_choices(self.daily).orderBy("position")
@@ -122,7 +156,7 @@ class Dashboard:
         return forecast_figures(forecast(days.dropna(), today))
 
     def page(self, day: date, crop: str, today: date) -> Page:
-        rows = daily_slice(self.daily, day, crop).where(F.lit(day <= today))
+        rows = daily_slice(self._load(day), day, crop).where(F.lit(day <= today))
         selection = {"requested_at": F.lit(today), "selected_date": F.lit(day), "selected_crop": F.lit(crop)}
         view = _with_view(rows.sparkSession.range(1, numPartitions=1).toDF("request_id").withColumns(selection), rows)
         if day == today:
@@ -130,12 +164,26 @@ class Dashboard:
         else:
             view = view.withColumns(dict.fromkeys(("status", *WEATHER), F.lit(None)))
         status = F.when(F.col("mode") == "live", F.col("status")).cast("string").alias("weather_status")
-        return Page(_headline(view, status).drop("request_id"), rows.select(*CHART_COLUMNS), points(rows))
+        return Page(_headline(view, status).drop("request_id"), rows)
 
 
 def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily table, and answer every logged page load with its view, weather and map centre."""
     path = scratch_path(spark, DAILY_TABLE)
-    Table(spark, path).overwrite(daily_stats(clean(load(spark, data_dir, "farm_readings"))))
+    Table(spark, path).overwrite(daily_totals(to_silver(load(spark, data_dir, "farm_readings"))))
     requests, replies = load(spark, data_dir, "view_requests"), load(spark, data_dir, "weather_replies")
     return answer_page_loads(requests, load_daily(spark, path), replies)
+
+
+def dashboard_page(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = TODAY,
+    day: date = TODAY - timedelta(days=3),
+    crop: str = "rice",
+    weather: WeatherSource = WeatherService(),
+) -> DataFrame:
+    """Publish the daily table by date, and serve the page of one date and crop from it."""
+    daily = daily_table(spark, scratch_path(spark, DAILY_TABLE))
+    daily.overwrite(daily_totals(to_silver(load(spark, data_dir, "farm_readings"))))
+    return Dashboard(spark, daily.path, weather).page(day, crop, today).as_table()

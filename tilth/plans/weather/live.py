@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tilth.functions.geo import has_position
 from tilth.operators.joins import lookup
 from tilth.operators.proximity import linked_groups
-from tilth.plans.weather.replies import SPELLED_WEATHER, parse_replies
+from tilth.plans.weather.replies import SPELLED_WEATHER, WEATHER, parse_replies
 from tilth.sources.inputs import load
 from tilth.sources.scratch import pin
-from tilth.sources.services import WeatherSource, call_per_row
+from tilth.sources.services import WeatherService, WeatherSource, call_per_row
 
 NO_POSITION = "No Position"
 ADJOINING_KM = 0.3
@@ -25,7 +25,8 @@ def with_live_weather(
     are pinned, so neither reusing the result nor losing an executor repeats a finished task's calls.
     """
     positions = places.where(has_position()).select("lat", "lon").distinct()
-    calls = call_per_row(positions, service, ["lat", "lon"], "call", CALL_RESULT, tasks=tasks, threads=threads)
+    place = [F.col("lat"), F.col("lon")]
+    calls = call_per_row(positions, service, place, "call", CALL_RESULT, tasks=tasks, threads=threads)
     replies = pin(parse_replies(calls.select("lat", "lon", "call.*")).select("lat", "lon", "status", *SPELLED_WEATHER))
     return lookup(places, replies, ["lat", "lon"]).fillna({"status": NO_POSITION})
 
@@ -37,6 +38,11 @@ def adjoining_farms(farms: DataFrame, radius_km: float = ADJOINING_KM) -> DataFr
     return lookup(grouped, clusters, ["group"]).drop("group")
 
 
+def live_weather_fetch(spark: SparkSession, data_dir: str, weather: WeatherSource = WeatherService()) -> DataFrame:
+    """The current weather, or the kind of failure, at every registered farm. Without a service the key is missing."""
+    return with_live_weather(load(spark, data_dir, "farms"), weather).select("farm_id", "lat", "lon", "status", *WEATHER)
+
+
 def farm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of farms that lie within 300 m of one another, directly or through neighbours."""
     return adjoining_farms(load(spark, data_dir, "farms"))

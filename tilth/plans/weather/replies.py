@@ -7,13 +7,13 @@ from tilth.columns import CELL
 from tilth.functions.clock import day_of
 from tilth.functions.geo import map_cell, on_globe
 from tilth.functions.numbers import finite
-from tilth.functions.strict_json import as_number, as_string, parse_document, spelling_at, top_object
+from tilth.functions.strict_json import as_number, as_string, is_object, spelling_at, value_at
 from tilth.functions.text import NOT_AVAILABLE
-from tilth.operators.joins import referred_to
+from tilth.operators.joins import broadcast_if_small, lookup, pick
 from tilth.operators.ranking import latest
 from tilth.operators.reshape import computed_once
 from tilth.sources.inputs import load
-from tilth.sources.scratch import scratch_path
+from tilth.sources.scratch import pin, scratch_path
 from tilth.sources.table import Table
 
 # The outcomes of a call.
@@ -22,12 +22,8 @@ KEY_MISSING = "Key Missing"
 API_ERROR = "API Error"
 CONNECTION_ERROR = "Connection Error"
 
-# Where a reply holds each value: the top-level field, and the path inside it.
-FIELDS = {
-    "temp": ("main", "$.temp"),
-    "humidity": ("main", "$.humidity"),
-    "description": ("weather", "$[0].description"),
-}
+# Where a reply holds each value.
+FIELDS = {"temp": "$.main.temp", "humidity": "$.main.humidity", "description": "$.weather[0].description"}
 NUMBERS = ("temp", "humidity")
 WEATHER = tuple(FIELDS)
 SPELLED_WEATHER = (*WEATHER, "temp_text", "humidity_text")
@@ -41,22 +37,21 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     ``temp_text`` and ``humidity_text`` are the numbers as the service wrote them.
     """
     answered = F.col("http_status") == 200
-    parsed = computed_once(replies, "document", parse_document(F.when(answered, F.col("body")), "main", "weather"))
-    reply = top_object(F.col("document"))
+    parsed = computed_once(replies, "is_sound", is_object(F.when(answered, F.col("body"))))
     status = (
-        F.when(reply.isNotNull(), OK)
+        F.when(F.col("is_sound"), OK)
         .when(~answered, API_ERROR)
         .when(F.col("http_status").isNull() & ~F.col("has_key"), KEY_MISSING)
         .otherwise(CONNECTION_ERROR)
     )
-    variants = {name: F.try_variant_get(reply[field], path, "variant") for name, (field, path) in FIELDS.items()}
+    variants = {name: F.when(F.col("is_sound"), value_at("body", path)) for name, path in FIELDS.items()}
     # Each step uses the one before several times, so they are separate projections and computed once.
     return (
         parsed.withColumns({"status": status, **variants})
         .withColumns({"description": as_string("description")} | {name: as_number(name) for name in NUMBERS})
         .withColumns({name: finite(name) for name in NUMBERS})
-        .withColumns({f"{name}_text": spelling_at("body", f"$.main.{name}", name) for name in NUMBERS})
-        .drop("document", "body")
+        .withColumns({f"{name}_text": spelling_at("body", FIELDS[name], name) for name in NUMBERS})
+        .drop("is_sound", "body")
     )
 
 
@@ -65,10 +60,13 @@ def reply_values(replies: DataFrame, *columns: str) -> DataFrame:
     return parse_replies(replies).select("reply_id", *columns).distinct()
 
 
-def replies_to(requests: DataFrame, replies: DataFrame, *columns: str) -> DataFrame:
-    """``reply_values`` of the answered calls that some request refers to. The rest of the log is not parsed."""
-    answered = replies.where(F.col("http_status") == 200)
-    return parse_replies(referred_to(answered, requests, "reply_id")).select("reply_id", *columns)
+def with_replies(rows: DataFrame, requests: DataFrame, replies: DataFrame, *columns: str) -> DataFrame:
+    """Add the parsed columns of each row's ``reply_id``. Only answered calls that ``requests`` refer to are parsed."""
+    answered = pick(replies.where(F.col("http_status") == 200), requests, ["reply_id"])
+    values = reply_values(answered, *columns).withColumn("_spread", F.lit(0).cast("bigint"))
+    # Rows without a reply match nothing, so they need not all go to one task.
+    spread = rows.withColumn("_spread", F.when(F.col("reply_id").isNull(), F.col("request_id")).otherwise(0))
+    return lookup(spread, values, ["reply_id", "_spread"]).drop("_spread")
 
 
 def temperature_replies(replies: DataFrame) -> DataFrame:
@@ -82,6 +80,13 @@ def in_cells(rows: DataFrame) -> DataFrame:
     return rows.where(on_globe()).withColumns(map_cell())
 
 
+def with_logged_weather(places: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add the last reply with a temperature from the cell of each row. Other cells' replies are not parsed."""
+    placed = pin(places.withColumns({name: F.when(on_globe(), cell) for name, cell in map_cell().items()}))
+    reports = temperature_replies(pick(in_cells(replies), placed, CELL)).select(*CELL, *REPLY_ORDER, *SPELLED_WEATHER)
+    return lookup(placed, broadcast_if_small(latest(reports, CELL, REPLY_ORDER)), CELL).drop(*CELL, *REPLY_ORDER)
+
+
 def weather_or_defaults() -> dict[str, Column]:
     """The weather columns as they are shown, with stand-ins for what is unknown."""
     defaults = {"temp": 0.0, "humidity": 0.0, "description": NOT_AVAILABLE}

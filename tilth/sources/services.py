@@ -13,7 +13,7 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
@@ -21,12 +21,20 @@ from pyspark.sql.types import DataType, StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RETRIED_STATUSES = (None, 429, 500, 502, 503, 504)
+# A wrong key, address or model name, which every other prompt would meet as well.
+FATAL_STATUSES = (401, 403, 404)
+ANSWERED = "ok"
+ANSWER = "advice string, advice_status string"
 
 Reply = tuple[int | None, str | None]
 TextModel = Callable[[str], str | None]
 WeatherSource = Callable[[float, float], dict]
 
 
+class NoAnswer(Exception):
+    """Raised by a model that has no answer to one prompt. The message becomes that row's status."""
+
+
 def send_request(request: Request, timeout: float) -> Reply:
     """The HTTP status and body of the answer; both are None if none came."""
     try:
@@ -61,7 +69,7 @@ class HttpClient:
 class WeatherService:
     """A current-weather endpoint that takes the position and the access key as query parameters."""
 
-    url: str
+    url: str | None = None
     key: str | None = field(default=None, repr=False)
     key_parameter: str = "appid"
     client: HttpClient = HttpClient()
@@ -79,8 +87,8 @@ class WeatherService:
 class HostedModel:
     """A language model behind a chat-completions endpoint.
 
-    A prompt that the service cannot answer for now gets None, so that one outage does not waste all
-    other calls. A refusal, such as for a wrong key, would hit every prompt and raises.
+    A prompt that the service does not answer raises ``NoAnswer``, which fails only its own row.
+    A refusal that would hit every prompt, such as for a wrong key, fails the job.
     """
 
     url: str
@@ -88,20 +96,39 @@ class HostedModel:
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     client: HttpClient = HttpClient(timeout=120.0)
 
-    def __call__(self, prompt: str) -> str | None:
+    def __call__(self, prompt: str) -> str:
         payload = json.dumps({"model": self.name, "messages": [{"role": "user", "content": prompt}]}).encode()
         status, body = self.client(Request(self.url, payload, {"Content-Type": "application/json", **self.headers}))
-        if status in RETRIED_STATUSES:
-            return None
-        if status != 200:
+        if status in FATAL_STATUSES:
             raise RuntimeError(f"the model service answered with status {status}")
-        return json.loads(body)["choices"][0]["message"]["content"]
+        if status != 200:
+            raise NoAnswer("Service Unavailable" if status in RETRIED_STATUSES else "Prompt Refused")
+        try:
+            text = json.loads(body)["choices"][0]["message"]["content"]
+        except (ValueError, LookupError, TypeError):
+            text = None
+        if not isinstance(text, str):
+            raise NoAnswer("Unreadable Answer")
+        return text
+
+
+def model_name(model: TextModel) -> str:
+    return getattr(model, "name", None) or getattr(model, "__name__", type(model).__name__)
+
+
+def ask(model: TextModel, prompt: str) -> dict:
+    """The model's answer in the columns of ``ANSWER``."""
+    try:
+        advice = model(prompt)
+    except NoAnswer as reason:
+        return {"advice": None, "advice_status": str(reason)}
+    return {"advice": advice, "advice_status": ANSWERED if advice else "Empty Answer"}
 
 
 def call_per_row(
     rows: DataFrame,
     service: Callable,
-    arguments: Sequence[str],
+    arguments: Sequence[Column],
     result: str,
     result_type: str,
     *,
@@ -116,6 +143,7 @@ def call_per_row(
     """
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
+    inputs = [f"_argument_{place}" for place in range(len(arguments))]
 
     def call(*values):
         return None if None in values else service(*values)
@@ -124,8 +152,9 @@ def call_per_row(
         with ThreadPoolExecutor(threads) as pool:
             apply = pool.map if threads > 1 else map
             for batch in batches:
-                answers = apply(call, *(batch.column(name).to_pylist() for name in arguments))
-                yield batch.append_column(result, pa.array(list(answers), arrow_type))
+                answers = apply(call, *(batch.column(name).to_pylist() for name in inputs))
+                yield batch.drop_columns(inputs).append_column(result, pa.array(list(answers), arrow_type))
 
     spread = rows.repartition(tasks or rows.sparkSession.sparkContext.defaultParallelism)
+    spread = spread.withColumns(dict(zip(inputs, arguments, strict=True)))
     return spread.mapInArrow(answer, StructType(list(rows.schema)).add(result, data_type))
