@@ -24,7 +24,7 @@ THRESHOLD = 0.3
 FOLDS = 3
 DICTIONARY_BYTES = 64 << 10
 # Texts are compressed block by block, or a long one would soon serve as its own dictionary.
-BLOCK_BYTES = 1024
+BLOCK_BYTES = 512
 LEVEL = 3
 
 
