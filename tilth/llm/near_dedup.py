@@ -108,7 +108,7 @@ def _with_components(nodes: DataFrame, texts: DataFrame, similarity: Similarity,
     stars = pin(followers.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
     involved = nodes.join(stars.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
     texts = pin(lookup(texts, involved.select("node", *DOC_KEY), DOC_KEY, "inner").select("node", "text").distinct())
-    nodes = nodes.drop("halves").join(connected_components(_confirm(stars, texts, similarity)), "node", "left")
+    nodes = nodes.join(connected_components(_confirm(stars, texts, similarity)), "node", "left")
     nodes = pin(nodes.withColumn("component", F.coalesce("component", "node")))
 
     pairs = _pairs_across_components(followers.where("size > 2"), nodes, similarity.percent, block)
@@ -144,22 +144,26 @@ def _pairs_across_components(members: DataFrame, nodes: DataFrame, percent: int,
         F.ceil(F.sum("count") / block).alias("blocks_b"),
     ).where("blocks_a > 0")
     members = lookup(members, mixed, ["bucket"], "inner")
-    members = pin(lookup(members, nodes.select("node", "n_shingles", "parity"), ["node"], "inner"))
+    members = pin(lookup(members, nodes.select("node", "n_shingles", "parity", "halves"), ["node"], "inner"))
+    members = members.withColumn("is_outsider", F.col("component") != F.col("largest"))
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(
             "bucket",
             F.pmod(F.xxhash64("node"), F.col(f"blocks_{own}")).alias(f"block_{own}"),
             F.explode(F.sequence(F.lit(0), F.col(f"blocks_{other}") - 1)).alias(f"block_{other}"),
-            F.struct("node", "component", "n_shingles", "parity").alias(own),
+            F.struct("node", "component", "is_outsider", "n_shingles", "parity", "halves").alias(own),
         )
 
-    outsiders, everyone = in_blocks(members.where("component != largest"), "a", "b"), in_blocks(members, "b", "a")
-    possible = (F.col("a.component") != F.col("b.component")) & _may_be_linked(F.col("a"), F.col("b"), percent)
-    pairs = lookup(outsiders, everyone, ["bucket", "block_a", "block_b"], "inner", provided=possible)
-    ends = [F.struct(f"{end}.node", f"{end}.component") for end in ("a", "b")]
-    pairs = pairs.select(F.greatest(*ends).alias("a"), F.least(*ends).alias("b"))
-    return pairs.select("a.*", "b.*").toDF("a", "component_a", "b", "component_b").distinct()
+    a, b = F.col("a"), F.col("b")
+    one_way = (a["component"] != b["component"]) & (~b["is_outsider"] | (a["node"] > b["node"]))
+    # Similar texts meet in many tables. Only the first of those puts the pair forward.
+    common = F.sort_array(F.array_intersect(a["halves"], b["halves"]))
+    is_first_meeting = F.xxhash64(F.get(common, 0), F.get(common, 1)) == F.col("bucket")
+    wanted = F.when(one_way & _may_be_linked(a, b, percent), is_first_meeting)
+    outsiders, everyone = in_blocks(members.where("is_outsider"), "a", "b"), in_blocks(members, "b", "a")
+    pairs = lookup(outsiders, everyone, ["bucket", "block_a", "block_b"], "inner", provided=wanted)
+    return pairs.select("a.node", "a.component", "b.node", "b.component").toDF("a", "component_a", "b", "component_b")
 
 
 def _may_be_linked(a: Column, b: Column, percent: int) -> Column:
