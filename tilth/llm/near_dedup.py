@@ -72,16 +72,21 @@ def _judge(docs: DataFrame, similarity: Similarity, block: int) -> DataFrame:
     sketches = pin(map_rows(texts, partial(_sketch, similarity=similarity), _SKETCH))
     # Texts with the same words are one node, so a flood of copies costs what one text does.
     nodes = sketches.where("n_shingles > 0").groupBy("wording")
-    nodes = nodes.agg(F.min(F.struct(*DOC_KEY, "n_shingles", "halves", "parity")).alias("first"))
+    nodes = nodes.agg(_of_smallest_id("n_shingles", "halves", "parity").alias("first"))
     nodes = pin(nodes.select(F.monotonically_increasing_id().alias("node"), "wording", "first.*"))
 
     linked = pin(_with_components(nodes, texts, similarity, block).select("wording", *DOC_KEY, "component"))
-    keepers = linked.groupBy("component").agg(F.min(packed(DOC_KEY)).alias("keeper"))
+    keepers = linked.groupBy("component").agg(_of_smallest_id().alias("keeper"))
     verdicts = lookup(linked, keepers, ["component"]).select("wording", "keeper")
     judged = lookup(sketches, verdicts, ["wording"])
     return judged.select(*DOC_KEY, "n_shingles", F.coalesce("keeper", packed(DOC_KEY)).alias("keeper"))
 
 
+def _of_smallest_id(*columns: str) -> Column:
+    """Aggregate: the key and further columns of the row with the smallest id, null counting as the largest."""
+    return F.min_by(F.struct(*DOC_KEY, *columns), F.struct(F.col("doc_id").isNull(), *DOC_KEY))
+
+
 def _sketch(rows: Iterator[tuple], similarity: Similarity) -> Iterator[tuple]:
     """Per text, one hash for each collection of minhashes (half a table key), and the parity of its shingle bins."""
     shape = (similarity.collections, similarity.hashes_per_collection)
