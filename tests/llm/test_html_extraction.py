@@ -26,8 +26,13 @@ LAYOUTS = {
         f'<div class="q4"><p>{A}</p><p>Short.</p><p>{B}</p></div></div><div class="q5"><p>{BLURB}</p></div>',
         ["Title", A, "Short.", B],
     ),
+    "replies in the main region": (
+        f'<div class="site-header">{C}</div><div id="main"><div><h1>Title</h1><p>{A}</p></div>'
+        f"<div><p>{B}</p><p>{C}</p></div></div>",
+        ["Title", A],
+    ),
     "bare boxes": (f"<div><p>{BLURB}</p></div><div><p>{A}</p><p>{B}</p></div><div><p>{BLURB}</p></div>", [A, B]),
-    "boxes as paragraphs": (f"<div>{BLURB}</div><div><div>{A}</div><div>Yes.</div><div>{B}</div></div>", [A, "Yes.", B]),
+    "div paragraphs": (f"<div>{BLURB}</div><div><div>{A}</div><div>Yes.</div><div>{B}</div></div>", [A, "Yes.", B]),
     "table layout": (f"<table><tr><td><ul>{LINKS}</ul><td><p>{A}<p>{B}<tr><td>{BLURB}</table>", [A, B]),
     "short article": (f'<div class="z">{A}</div><article><h1>Hi</h1><p><b>Yes<br></article>', ["Hi", "Yes"]),
     "page in a form": (f'<form><div class="has-sidebar"><article><p>{A}</p></article></div></form>', [A]),
@@ -39,6 +44,10 @@ LAYOUTS = {
     "only furniture": (f"<nav>{LINKS}</nav><footer>{A}</footer>", []),
     "no markup": (A, [A]),
     "deeply nested": ("<div>" * 20_000 + A, [A]),
+    "stray end tags": (f"{A}<svg>" + "<g>" * 30_000 + "</x>" * 30_000, [A]),
+    "endless references": ("&#" + "0" * 9000 + "65;&#" + "9" * 9000 + ";", ["A\ufffd"]),
+    "unclosed markup": (f'<![x]><p title="a>b">1 < 2<svg/> {A}' + "<!--" * 100_000, [f"1 < 2 {A}"]),
+    "cut off in a tag": (A + "<a b='" * 100_001, [A]),
     "very long": ("<article>" + f"<p>{A}</p>" * 5000, [A] * 5000),
     "empty": ("", []),
     "null": (None, []),

@@ -1,9 +1,13 @@
-"""A web page as its blocks of text, each at the end of a path of tags from the root."""
+"""A web page as its blocks of text, each at the end of a path of tags from the root.
+
+Tags are found with patterns of our own: Python's HTML parser raises on some broken markup, and takes quadratic time
+on unclosed comments and tags.
+"""
 
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements by the part that they play. All others are inline, and do not show in a path.
@@ -12,8 +16,8 @@ TEXT_TAGS = HEADINGS | set(
     "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary table tbody td tfoot th"
     " thead tr ul".split()
 )
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-BOX_TAGS = FURNITURE_TAGS | set("article center div fieldset main section".split())
+FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+BOX_TAGS = FURNITURE_TAGS | set("article center div fieldset header main section".split())
 UNSHOWN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
@@ -22,19 +26,30 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS["tr"] = {"td", "th", "tr"}
 
-# Words in a class, id or role that mark what surrounds an article, and those that mark the article itself.
+# Words in a class, id or role that mark what surrounds an article, the article itself, or the page's main region.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies copyright dialog discussion foot footer gdpr masthead menu modal nav navbar"
     " navigation newsletter notice pagination popup promo related replies reply share sharing side sidebar signup"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+MAIN_WORDS = frozenset("content main".split())
 # A name that begins like this describes an element's contents or neighbours, and not the element.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
+      | <(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)>?""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Inside these, nothing but their own end tag is markup.
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert numbers of thousands of digits. Eight digits are out of range just the same.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, repr=False)
@@ -42,14 +57,15 @@ class Path:
     """Elements share a path if they and all their ancestors agree in tag and class.
 
     ``box`` is the nearest path at or above this one that lays out the page rather than structuring its text.
+    ``furniture`` has the tags of the elements on the path that are marked as not being the article.
     """
 
     parent: "Path | None" = None
     tag: str = ""
     box: "Path | None" = None
     is_named: bool = False
-    is_furniture: bool = False
-    in_furniture: bool = False
+    furniture: frozenset[str] = frozenset()
+    in_main: bool = False
     in_article: bool = False
     children: dict[tuple, "Path"] = field(default_factory=dict)
 
@@ -62,79 +78,105 @@ class Block(NamedTuple):
 
 def blocks_of(html: str) -> list[Block]:
     """The visible, non-empty blocks in page order, with references decoded and white space collapsed."""
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    html, reader, at = _LONG_REFERENCE.sub(r"&#\1", html), _BlockReader(), 0
+    while markup := _MARKUP.search(html, at):
+        reader.text(unescape(html[at : markup.start()]))
+        at, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["slash"]:
+            reader.end_tag(tag)
+        elif tag:
+            pairs = _ATTRIBUTE.findall(markup["attributes"])
+            reader.start_tag(tag, {name.lower(): "".join(value) for name, *value in pairs})
+            if markup["attributes"].endswith("/") and tag != "a":
+                reader.end_tag(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+    reader.text(unescape(html[at:]))
     reader.end_block()
     return reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _OpenElements:
+    """A stack that knows in constant time whether a tag is open, however deep a broken page nests."""
+
+    def __init__(self):
+        self.paths: list[Path] = []
+        self._counts: Counter[str] = Counter()
+
+    def __contains__(self, tag: str) -> bool:
+        return self._counts[tag] > 0
+
+    def push(self, path: Path) -> None:
+        self.paths.append(path)
+        self._counts[path.tag] += 1
+
+    def pop(self) -> Path:
+        path = self.paths.pop()
+        self._counts[path.tag] -= 1
+        if path.tag == "div" and path.parent and not path.is_named and not path.children:
+            # It has turned out to be a paragraph.
+            path.box = path.parent.box
+        return path
+
+    def close(self, tag: str) -> None:
+        while self.pop().tag != tag:
+            pass
+
+    def close_implied_by(self, tag: str) -> None:
+        while self.paths and self.paths[-1].tag in ("p", *ENDS.get(tag, ())):
+            self.pop()
+
+
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         root = Path()
         root.box = root
         self.blocks: list[Block] = []
-        self._open, self._open_tags = [root], Counter()
+        self._shown, self._hidden = _OpenElements(), _OpenElements()
+        self._shown.push(root)
         self._pieces, self._link_chars, self._in_link = [], 0, False
-        self._hidden: list[str] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._hidden:
-            if self._hidden[-1] in ("p", *ENDS.get(tag, ())) and (tag in TEXT_TAGS or tag in BOX_TAGS):
-                self._hidden.pop()
-            if self._hidden:
-                self._hidden += [] if tag in VOID_TAGS else [tag]
-                return
-        attributes = {name: value or "" for name, value in attrs}
-        is_block = tag in TEXT_TAGS or tag in BOX_TAGS
-        if is_block or tag == "hr":
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
+        is_block = tag in TEXT_TAGS or tag in BOX_TAGS or tag == "hr"
+        if is_block:
+            self._hidden.close_implied_by(tag)
+        if is_block and not self._hidden.paths:
             self.end_block()
-            while self._open[-1].tag in ("p", *ENDS.get(tag, ())):
-                self._close()
+            self._shown.close_implied_by(tag)
+        hides = tag in UNSHOWN_TAGS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         if tag in VOID_TAGS:
-            self._pieces.append(" " if tag == "br" else "")
-        elif tag in UNSHOWN_TAGS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
-            self._hidden.append(tag)
+            self.text(" " if tag == "br" else "")
+        elif hides or self._hidden.paths:
+            self._hidden.push(Path(tag=tag))
         elif is_block:
-            self._open.append(self._path_to(tag, attributes))
-            self._open_tags[tag] += 1
+            self._shown.push(self._path_to(tag, attributes))
         elif tag == "a":
             self._in_link = "href" in attributes
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in reversed(self._hidden):
-            while self._hidden.pop() != tag:
-                pass
+    def end_tag(self, tag: str) -> None:
+        if tag in self._hidden:
+            self._hidden.close(tag)
         elif tag == "a":
             self._in_link = False
-        elif self._open_tags[tag]:
-            self._hidden.clear()
+        elif tag in self._shown:
             self.end_block()
-            while self._close() != tag:
-                pass
+            self._shown.close(tag)
+            self._in_link = False
+            while self._hidden.paths:
+                self._hidden.pop()
 
-    def handle_data(self, data: str) -> None:
-        if not self._hidden:
+    def text(self, data: str) -> None:
+        if not self._hidden.paths:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._open[-1], text, min(self._link_chars, len(text))))
+            self.blocks.append(Block(self._shown.paths[-1], text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
-    def _close(self) -> str:
-        path = self._open.pop()
-        self._open_tags[path.tag] -= 1
-        self._in_link = False
-        if path.tag == "div" and not path.is_named and not path.children:
-            # It has turned out to be a paragraph.
-            path.box = path.parent.box
-        return path.tag
-
     def _path_to(self, tag: str, attributes: dict[str, str]) -> Path:
-        parent = self._open[-1]
+        parent = self._shown.paths[-1]
         # The id of a heading or paragraph is usually made from its text, and says nothing about its part.
         sources = ("class", "role") if tag in HEADINGS or tag == "p" else ("class", "role", "id", "itemprop")
         names = (name for source in sources for name in attributes.get(source, "").split())
@@ -147,22 +189,19 @@ class _BlockReader(HTMLParser):
         name = attributes.get("class", "")
         step = (tag, name, words, len(parent.children) if is_region and not name else None)
         if step not in parent.children:
-            is_main = tag == "main" or attributes.get("role") == "main"
-            is_own_header = tag == "header" and parent.in_article
-            is_furniture = bool(words & FURNITURE_WORDS) or tag in FURNITURE_TAGS and not is_own_header
+            is_main, hints = tag == "main" or attributes.get("role") == "main", words | {tag}
+            in_article = parent.in_article or bool(hints & ARTICLE_WORDS)
+            is_page_header = "header" in hints and not (in_article or parent.in_main)
+            is_furniture = is_page_header or tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
             # Some sites wrap the whole page in a form.
-            is_wrapped = tag == "article" and self._is_only_in_a_form()
-            inherits = parent.in_furniture and not is_wrapped
+            inherited = parent.furniture - {"form"} if tag == "article" else parent.furniture
             path = parent.children[step] = Path(
                 parent,
                 tag,
                 is_named=bool(name or words),
-                is_furniture=is_furniture,
-                in_furniture=not is_main and (inherits or is_furniture),
-                in_article=parent.in_article or is_main or tag == "article" or bool(words & ARTICLE_WORDS),
+                furniture=frozenset() if is_main else inherited | ({tag} if is_furniture else set()),
+                in_main=parent.in_main or bool(hints & MAIN_WORDS),
+                in_article=in_article,
             )
             path.box = path if is_box else parent.box
         return parent.children[step]
-
-    def _is_only_in_a_form(self) -> bool:
-        return self._open_tags["form"] > 0 and all(path.tag == "form" for path in self._open if path.is_furniture)

@@ -27,7 +27,8 @@ THRESHOLD = 0.4
 # Marks that end or divide sentences, in Latin, Arabic, Devanagari and East Asian writing.
 PUNCTUATION = ".,;:!?،؟।、。，！？"
 MOST_LINK_SHARE = 0.5
-ARTICLE_WEIGHT = 100.0
+ARTICLE_WEIGHT = 400.0
+MAIN_WEIGHT = 10.0
 HEADLINE_WEIGHT = 4.0
 SPILL = 0.25
 
@@ -75,14 +76,11 @@ def _score_paths(blocks: list[Block]) -> dict[Path, float]:
 
     boxes: dict[Path, dict[Path, _Sums]] = defaultdict(dict)
     for path, own in sums.items():
-        if not path.in_furniture and (own.link_chars <= MOST_LINK_SHARE * own.chars or path.tag == "h1"):
+        if not path.furniture and (own.link_chars <= MOST_LINK_SHARE * own.chars or path.tag == "h1"):
             boxes[path.box][path] = own
 
-    fused = {box: _fuse(list(paths.values())) for box, paths in boxes.items()}
     lead = _box_after_headline([block.path for block in blocks if block.path in boxes.get(block.path.box, ())])
-    for box in fused:
-        fused[box] *= ARTICLE_WEIGHT if box.in_article else HEADLINE_WEIGHT if box is lead else 1
-    spread = _spill(fused)
+    spread = _spill({box: _fuse(list(paths.values())) * _weight(box, lead) for box, paths in boxes.items()})
     return {path: spread[box] for box, paths in boxes.items() for path in paths}
 
 
@@ -94,6 +92,12 @@ def _fuse(paths: list[_Sums]) -> float:
     return math.prod((chars, chars_per_block, 1 + marks, 1 + marks_per_block)) ** 0.25
 
 
+def _weight(box: Path, lead: Path | None) -> float:
+    if box.in_article:
+        return ARTICLE_WEIGHT
+    return (MAIN_WEIGHT if box.in_main else 1) * (HEADLINE_WEIGHT if box is lead else 1)
+
+
 def _box_after_headline(paths: list[Path]) -> Path | None:
     after = dropwhile(lambda path: path.tag != "h1", paths)
     return next((path.box for path in after if path.tag not in HEADINGS), None)
@@ -116,8 +120,9 @@ def _with_headings(blocks: list[Block], kept: list[bool]) -> list[bool]:
     """Headings are too short to score, so one in a box of its own goes with the text that it introduces."""
     kept, content_follows = kept.copy(), False
     for number, (path, _, _) in reversed(list(enumerate(blocks))):
-        if path.tag in HEADINGS and not path.in_furniture and not kept[number]:
+        if path.tag in HEADINGS and not path.furniture and not kept[number]:
             introduces = kept[number + 1 : number + 2] == [True] and blocks[number + 1].path.tag != "h1"
-            kept[number] = introduces or path.tag == "h1" and path.in_article and content_follows
+            is_headline = path.tag == "h1" and (path.in_article or path.in_main)
+            kept[number] = introduces or is_headline and content_follows
         content_follows |= kept[number]
     return kept
