@@ -13,7 +13,7 @@ from tilth.llm.tables import SCHEMAS
 
 # A text that ends in "#" runs into this template's closer, which escaping whole control strings cannot prevent.
 HASHES = Template({"user": ("#U", "##")}, ("#R", "#:", "##"))
-FRAGMENTS = ["</s>", "[INST]", "[/INST]", "[/ROLE]", "<", "<SYS>>", "[", "\\", "u{3c}", "\\u{d800}", "#", "U", "\n", "é"]
+FRAGMENTS = [*r"</s> [INST] [/INST] [/ROLE] < <SYS>> [ \ u{3c} \u{d800} # U é".split(), "\n"]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 
@@ -23,7 +23,8 @@ def turns(spark, rows):
 
 def summary(conv_id, pairs):
     trained = "".join(text for role, text in pairs if role == "assistant")
-    digests = [hashlib.sha256(text.encode()).hexdigest() for text in ("".join(f"{r}\n{t}\n" for r, t in pairs), trained)]
+    listed = "".join(f"{role}\n{text}\n" for role, text in pairs)
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in (listed, trained)]
     return conv_id, len(pairs), digests[0], len(trained), digests[1]
 
 
@@ -53,7 +54,8 @@ def test_long_conversations_and_odd_rows_read_back(spark, like_a_cluster, turns_
     rows = [
         *[(1, n - 5, *pair) for n, pair in enumerate(many)],
         *[(2, 0, *pair) for pair in reversed(tied)],
-        *[(3, None, "assistant", "last"), (3, 0, None, None), (3, 1, "tool", ""), (None, 900, "user", "</s>" * 100_000)],
+        *[(3, None, "assistant", "last"), (3, 0, None, None), (3, 1, "tool", "")],
+        (None, 900, "user", "</s>" * 100_000),
     ]
     found = read_back(format_conversations(turns(spark, rows), turns_per_part=turns_per_part))
     odd = [("", ""), ("tool", ""), ("assistant", "last")]

@@ -39,7 +39,8 @@ def test_the_sample_is_bounded_balanced_and_repeatable(spark):
 
 
 def test_quality_is_judged_on_whole_texts(spark):
-    docs = documents(spark, [(n, (prose if n % 3 else junk)(n, 20 + 3 * n)) for n in range(90)] + [(90, None), (91, "")])
+    texts = [(prose if n % 3 else junk)(n, 20 + 3 * n) for n in range(90)]
+    docs = documents(spark, enumerate([*texts, None, ""]))
     labels = [(n, int(n % 3 > 0)) for n in range(92)] + [(1, 1), (2, None), (None, 0), (4, 7), (500, 1)]
     model = train_quality_model(docs, frame(spark, labels, "doc_id bigint, quality int"))
     good = [(1, prose(100, 80)), (1, prose(100, 80)), (None, prose(101, 100_000)), (2, None), (3, "")]
@@ -69,8 +70,9 @@ def test_close_relatives_are_told_apart(spark):
     codes = list(SOUNDS)
     rows = [(n, prose(n, 150, SOUNDS[codes[n % 6]]), codes[n % 6]) for n in range(240)]
     noise = [(300, None, "da"), (301, "123", "zz"), (302, prose(0, 50), None), (None, "ba", "sv"), rows[0]]
-    model = train_language_model(with_clashing_columns(frame(spark, rows[:180] + noise, "doc_id long, text string, lang string")))
-    assert [(family.name, family.duels.shape[1]) for family in model.families] == [("germanic", 3), ("slavic", 1), ("xx", 0)]
+    labelled = frame(spark, rows[:180] + noise, "doc_id long, text string, lang string")
+    model = train_language_model(with_clashing_columns(labelled))
+    assert {family.name: family.duels.shape[1] for family in model.families} == {"germanic": 3, "slavic": 1, "xx": 0}
 
     mostly_later = prose(1, 500, SOUNDS["da"]) + prose(2, 250_000, SOUNDS["uk"])
     odd = [(1, None, "und"), (2, "", "und"), (3, "12 … ½ _", "und"), (None, mostly_later, "uk"), rows[180]]
@@ -87,5 +89,6 @@ def test_no_language_is_learned_from_an_empty_table(spark):
 
 
 def test_held_out_languages_are_predicted(spark, medium_dir):
-    guessed = document_languages(spark, medium_dir).where("held_out").join(load(spark, medium_dir, "documents"), "doc_id")
+    docs = load(spark, medium_dir, "documents")
+    guessed = document_languages(spark, medium_dir).where("held_out").join(docs, "doc_id")
     assert guessed.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.98

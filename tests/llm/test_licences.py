@@ -39,11 +39,11 @@ def test_whole_texts_and_odd_rows(spark, model):
     two = f"{prose(0, 100_000)}.\nReleased under the MIT License.\n\n{prose(1, 50)}\n\nLicensed under Apache-2.0"
     rows = [(1, two), (2, None), (3, ""), (4, "All rights reserved."), (4, "All rights reserved."), (None, "\n\n")]
     found = scan_licences(documents(spark, rows), model).collect()
-    assert unordered(row[:3] for row in found) == unordered(
-        [(1, "mit", ["apache", "mit"]), *((n, "unknown", []) for n in (2, 3, None)), *[(4, "proprietary", ["proprietary"])] * 2]
-    )
+    expected = [(1, "mit", ["apache", "mit"]), *[(4, "proprietary", ["proprietary"])] * 2]
+    assert unordered(row[:3] for row in found) == unordered(expected + [(n, "unknown", []) for n in (2, 3, None)])
     findings = next(row.findings for row in found if row.doc_id == 1)
-    assert [(each.paragraph, each.template, each.coverage) for each in findings] == [(1, "MIT License", 1), (3, "Apache-2.0", 1)]
+    matches = [(each.paragraph, each.template, each.coverage) for each in findings]
+    assert matches == [(1, "MIT License", 1), (3, "Apache-2.0", 1)]
     assert scan_licences(documents(spark, []), model).collect() == []
 
 
@@ -57,10 +57,11 @@ def test_a_prediction_needs_its_template(spark):
 
 
 def test_the_given_documents_are_scanned_in_the_jvm_without_a_shuffle(spark, medium_dir, model):
-    names = {"apache": "Apache License", "cc-by-nc": "CC BY-NC", "gpl": "GNU General Public License", "mit": "MIT License"}
-    names["proprietary"] = "All rights reserved"
+    names = {"apache": "Apache License", "cc-by-nc": "CC BY-NC", "gpl": "GNU General Public License"}
+    names |= {"mit": "MIT License", "proprietary": "All rights reserved"}
     docs = load(spark, medium_dir, "documents")
-    expected = [(doc.doc_id, [key for key in names if names[key].lower() in doc.text.lower()]) for doc in docs.collect()]
+    texts = docs.select("doc_id", "text").collect()
+    expected = [(doc_id, [key for key in names if names[key].lower() in text.lower()]) for doc_id, text in texts]
     scanned = scan_licences(docs, model).select("doc_id", "licences")
     assert unordered(scanned) == unordered(expected)
     plan = scanned._jdf.queryExecution().executedPlan().toString()

@@ -61,7 +61,8 @@ def test_a_unigram_model_gets_a_best_path(text, size):
 
 def test_long_and_odd_rows_round_trip(spark, like_a_cluster):
     long = prose(0, 30_000)
-    rows = [(1, long), (1, long), (1, prose(1, 500)), (None, "ab" * 3000), (2, None), (3, ""), (4, " </s>\0 "), (5, "a▁b")]
+    rows = [(1, long), (1, long), (1, prose(1, 500)), (None, "ab" * 3000)]
+    rows += [(2, None), (3, ""), (4, " </s>\0 "), (5, "a▁b")]
     expected = [(doc_id, variant("as it is")[1].encode(text or "")) for doc_id, text in rows]
     found = encode_and_verify(documents(spark, rows), load_vocabulary(), chunk_chars=500)
     assert unordered(found) == unordered((doc_id, ids, len(ids), doc_id != 5) for doc_id, ids in expected)

@@ -112,8 +112,9 @@ def train_language_model(
 
     pooled = {name: [vector for own in examples[name].values() for vector in own] for name in sorted(examples)}
     others = {name: [vector for other in pooled if other != name for vector in pooled[other]] for name in pooled}
+    duels = {name: _machines(list(combinations(examples[name].values(), 2))) for name in pooled}
     return LanguageModel(
-        [Family(name, list(examples[name]), _machines(list(combinations(examples[name].values(), 2)))) for name in pooled],
+        [Family(name, list(examples[name]), duels[name]) for name in pooled],
         _machines([(pooled[name], others[name]) for name in pooled]),
     )
 

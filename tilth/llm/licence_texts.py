@@ -15,7 +15,13 @@ NAMES = {
     "cc-by-nd": ["CC BY-ND", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs"],
     "cc-by-sa": ["CC BY-SA", "Creative Commons Attribution-ShareAlike"],
     "gpl": ["GNU General Public License", "GNU GPL", "GPL-3.0", "GPL-2.0", "GPL license", "GPLv2", "GPLv3"],
-    "lgpl": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"],
+    "lgpl": [
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "GNU LGPL",
+        "LGPL-2.1",
+        "LGPL-3.0",
+    ],
     "mit": ["MIT License", "Expat License"],
     "mpl": ["Mozilla Public License", "MPL-2.0"],
     "public-domain": ["CC0 1.0", "Creative Commons Zero", "Unlicense"],

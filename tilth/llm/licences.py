@@ -46,8 +46,8 @@ class LicenceModel:
         It has the ``paragraph``'s number from 0, the ``family`` and its ``probability``, the closest ``template``,
         the ``coverage`` of that, and whether it is ``confirmed``. Ties go to the name that sorts last.
         """
-        paragraphs = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_BREAK)
-        found = F.transform(paragraphs, lambda each, n: F.struct(n.alias("paragraph"), self._known(each).alias("grams")))
+        known = F.transform(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_BREAK), lambda each: self._known(each))
+        found = F.transform(known, lambda grams, number: F.struct(number.alias("paragraph"), grams.alias("grams")))
         found = F.transform(found, lambda each: each.withField("logits", self._logits(each["grams"])))
         found = F.filter(found, lambda each: F.array_max(each["logits"]) > each["logits"][self.families.index(UNKNOWN)])
         found = F.transform(found, lambda each: each.withField("best", self._likeliest(each["logits"])))

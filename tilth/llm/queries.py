@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.llm.chat import format_conversations
 from tilth.llm.decontamination import find_leaks
 from tilth.llm.exact_dedup import find_copies
 from tilth.llm.html_extraction import extract_articles
@@ -44,6 +45,11 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licences(load(spark, data_dir, "documents"), train_licence_model(spark))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with a loss mask over what the assistant wrote."""
+    return format_conversations(load(spark, data_dir, "conversations"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component among texts that share 80% of their word pairs, and the one that stays."""
     return find_near_copies(load(spark, data_dir, "documents"), Similarity(shingle_words=2))

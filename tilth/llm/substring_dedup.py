@@ -126,7 +126,8 @@ def _survey(rows: Iterator[tuple], width: int) -> Iterator[tuple]:
 def _shared_seeds(surveyed: DataFrame, merge_windows: int) -> DataFrame:
     """Per document, pairs of a seed that turns up more than once and the number of merges that it needs."""
     listed = surveyed.select(*DOC_KEY, F.inline(F.arrays_zip("seeds", "weights")).alias("seed", "weight"))
-    totals = listed.groupBy("seed").agg(F.count("*").alias("n"), F.ceil(F.sum("weight") / merge_windows).alias("merges"))
+    merges = F.ceil(F.sum("weight") / merge_windows)
+    totals = listed.groupBy("seed").agg(F.count("*").alias("n"), merges.alias("merges"))
     shared = lookup(listed, totals.where("n > 1"), ["seed"], "inner")
     return shared.groupBy(*DOC_KEY).agg(F.flatten(F.collect_set(F.array("seed", "merges"))).alias("shared"))
 

@@ -31,7 +31,7 @@ _CHUNK = f"{_PLACE}, before string, body string, after string"
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a model file where the job is submitted; by default the one in the folder that TOKENIZER_DIR names."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"give the path of a SentencePiece model, or set TOKENIZER_DIR to a folder with {DEFAULT_MODEL}")
+        raise ValueError(f"give a SentencePiece model's path, or set TOKENIZER_DIR to a folder with {DEFAULT_MODEL}")
     return Vocabulary(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
 
@@ -54,7 +54,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHA
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of an array of ids; null for null. An id outside the vocabulary is an error."""
-    return map_values(token_ids, lambda rows: (None if ids is None else vocabulary.decode(ids) for ids in rows), "string")
+
+    def texts(rows: Iterator[np.ndarray | None]) -> Iterator[str | None]:
+        return (None if ids is None else vocabulary.decode(ids) for ids in rows)
+
+    return map_values(token_ids, texts, "string")
 
 
 def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:

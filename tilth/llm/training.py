@@ -25,7 +25,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     """Whole, distinct, non-empty texts by label, at most ``max_rows`` and ``max_bytes`` of them in all.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored. Every label gets about the same
-    share as far as its rows go. Rows are drawn by hash, so the partitioning has no say.
+    share as far as its rows go. Rows are drawn by hash, so the partitioning has no say. A text that would take
+    more than one in ``LONGEST_ONE_IN`` of the bytes is passed over.
     """
     labels = labels.select("doc_id", "label").dropna()
     counts = dict(labels.groupBy("label").count().orderBy("label").limit(MAX_LABELS + 1).collect())
@@ -39,7 +40,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
 
     texts = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     texts = texts.where(F.length("text").between(1, max_bytes // LONGEST_ONE_IN))
-    texts = pin(texts.groupBy("label", "text").agg(F.min("draw").alias("draw"), F.xxhash64("label", "text").alias("tie")))
+    texts = texts.groupBy("label", "text").agg(F.min("draw").alias("draw"))
+    texts = pin(texts.withColumn("tie", F.xxhash64("label", "text")))
     queue = texts.select("draw", "tie", F.length("text").alias("size")).orderBy("draw", "tie").limit(max_rows).collect()
     fitting = list(takewhile(lambda total: total <= max_bytes, accumulate(row.size for row in queue)))
     by_label = defaultdict(list)
