@@ -246,9 +246,11 @@ def test_rare_soils_get_zones_of_their_own_and_unsettled_zones_are_an_error(spar
 
 def test_a_rare_but_distinct_crop_is_predicted(spark, tmp_path):
     is_rare = F.col("id") < 90
-    measures = ((F.xxhash64("id", F.lit(name)) % 3 + F.when(is_rare, 90).otherwise(10)).alias(name) for name in MEASURES)
+    level = F.when(is_rare, 90).otherwise(10)
+    measures = ((F.xxhash64("id", F.lit(name)) % 3 + level).alias(name) for name in MEASURES)
     label = F.when(is_rare, "saffron").otherwise("wheat").alias("label")
-    samples, model = spark.range(22_500).select(F.col("id").alias("sample_id"), *measures, label), Table(spark, str(tmp_path))
+    samples = spark.range(22_500).select(F.col("id").alias("sample_id"), *measures, label)
+    model = Table(spark, str(tmp_path))
     train_classifier(samples, model)
     assert evaluate_classifier(samples, model)[1] == 1
     with pytest.raises(ValueError, match="more than 1 labels"):

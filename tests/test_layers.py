@@ -53,7 +53,8 @@ def test_bad_lines_are_set_aside_and_counted(spark, tmp_path):
 
 def test_bronze_follows_a_header_that_has_the_usual_names_in_another_order(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/a.csv").write_text('Label,K,P,N,humidity,"temperature", ph,rainfall' + "\nrice,3,2,1,80,20,6,9" * 40)
+    swapped = 'Label,K,P,N,humidity,"temperature", ph,rainfall'
+    (tmp_path / "in/a.csv").write_text(swapped + "\nrice,3,2,1,80,20,6,9" * 40)
     (tmp_path / "in/b.csv").write_text("some,other,words\n1,2,3,20,80,6,9,rice")
     lake = Lake(str(tmp_path / "lake"))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
@@ -72,7 +73,8 @@ def test_cells_are_matched_by_header_name(spark, tmp_path):
         (tmp_path / name).write_text("\n".join(lines))
     refused = [(status, *[None] * 8) for status in ("bad_header", "bad_header", "bad_number", "bad_shape")]
     expected = [*refused, ("ok", *[None] * 5, 6.5, None, "okra")]
-    assert tuples(parse_files(read_sample_files(spark, str(tmp_path)), by_name=True), "status", *SAMPLE_SCHEMA) == expected
+    parsed = parse_files(read_sample_files(spark, str(tmp_path)), by_name=True)
+    assert tuples(parsed, "status", *SAMPLE_SCHEMA) == expected
     archived = [(0, name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
     without_one_header = frame(spark, "sample_lines", [row for row in archived if row[-1] != "a,b"])
     assert tuples(parse_by_header(without_one_header), "status", *SAMPLE_SCHEMA) == expected
@@ -80,7 +82,8 @@ def test_cells_are_matched_by_header_name(spark, tmp_path):
 
 def test_every_row_that_repair_drops_has_a_reason(spark, tmp_path):
     rows = [reading(1), reading(1), reading(2, ts=reading(1)["ts"]), reading(3, p=999), *[reading(4, ph=None)] * 2]
-    assert tuples(silver_repaired(spark, write_inputs(tmp_path, farm_readings=rows), str(tmp_path)), "reading_id") == [(1,)]
+    repaired = silver_repaired(spark, write_inputs(tmp_path, farm_readings=rows), str(tmp_path))
+    assert tuples(repaired, "reading_id") == [(1,)]
     dropped = tuples(read_table(spark, f"{tmp_path}/quarantine"), "reading_id", "reason", "rows")
     assert dropped == [(1, "resent", 1), (2, "resent", 1), (3, "implausible_p", 1), (4, "missing_ph", 2)]
 

@@ -172,7 +172,8 @@ def test_a_bad_answer_fails_only_its_own_row(spark, tmp_path):
     def send(request, timeout):
         return next(answer for crop, answer in answers.items() if f"Crop: {crop}".encode() in request.data)
 
-    data_dir = write_inputs(tmp_path, farm_readings=[reading(number, label=crop) for number, crop in enumerate(answers)])
+    readings = [reading(number, label=crop) for number, crop in enumerate(answers)]
+    data_dir = write_inputs(tmp_path, farm_readings=readings)
     advised = hosted_model_advice(spark, data_dir, HostedModel(URL, "some-model", client=HttpClient(send=send)))
     assert tuples(advised, "label", "model", "advice_status", "advice") == [
         ("barley", "some-model", "Unreadable Answer", None),

@@ -113,8 +113,9 @@ def test_nights_equal_a_rebuild_although_the_job_stops_after_every_commit(spark,
 
     remaining = [*[reading(1, p=2), late | {"ph": 5.0}] * 2, reading(4, farm_id=None, ph=7.0)]
     rebuilt = to_silver(frame(spark, "farm_readings", remaining), area)
-    for path, rows in {lake.silver: rebuilt, lake.daily: daily_totals(rebuilt), lake.status: current_status(rebuilt)}.items():
-        assert_same_rows(read_table(spark, path), rows)
+    assert_same_rows(read_table(spark, lake.silver), rebuilt)
+    assert_same_rows(read_table(spark, lake.daily), daily_totals(rebuilt))
+    assert_same_rows(read_table(spark, lake.status), current_status(rebuilt))
 
 
 def test_forms_are_entered_once_and_the_unacceptable_are_quarantined(spark, tmp_path):

@@ -167,7 +167,11 @@ def score(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the jobs listed below on a folder of input tables."""
     query = QUERIES[args.name]
-    options = {"today": args.today, "weather": args.weather_url and _weather(args), "model": args.model and _model(args)}
+    options = {
+        "today": args.today,
+        "weather": args.weather_url and _weather(args),
+        "model": (args.model or args.model_url) and _model(args),
+    }
     given = {name: value for name, value in options.items() if value}
     if unused := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unused))}")

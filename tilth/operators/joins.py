@@ -19,7 +19,7 @@ from tilth.sources.scratch import pin_and_measure
 
 _KEY = "_join_key"
 # A sieve has at most this many rows of two numbers, however many keys it stands for.
-SIEVE_WORDS = 1 << 21
+SIEVE_WORDS = 1 << 20
 
 
 def packed(keys: Sequence[str]) -> Column:

@@ -42,7 +42,8 @@ def fit_centres(
 
 def nearest_centre(centres: np.ndarray) -> Column:
     """The number of the centre nearest to a row's ``vector``."""
-    offers = (f"struct({_squared_distance(centre)} AS cost, {number} AS number)" for number, centre in enumerate(centres))
+    costs = map(_squared_distance, centres)
+    offers = (f"struct({cost} AS cost, {number} AS number)" for number, cost in enumerate(costs))
     return F.expr(f"array_min(array({', '.join(offers)})).number")
 
 

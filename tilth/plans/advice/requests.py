@@ -36,7 +36,9 @@ def requested_cases(requests: DataFrame, history: DataFrame, replies: DataFrame)
     return with_replies(asked, requests, replies, *SPELLED_WEATHER)
 
 
-def advise(cases: DataFrame, context: Column, model: TextModel, *, tasks: int | None = None, threads: int = 1) -> DataFrame:
+def advise(
+    cases: DataFrame, context: Column, model: TextModel, *, tasks: int | None = None, threads: int = 1
+) -> DataFrame:
     """Add each case's ``prompt``, the ``advice``, the name of the ``model``, and the ``advice_status`` of the call.
 
     ``tasks`` times ``threads`` prompts are with the model at a time. Answers cost money and vary from call

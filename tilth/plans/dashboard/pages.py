@@ -186,4 +186,5 @@ def dashboard_page(
     """Publish the daily table by date, and serve the page of one date and crop from it."""
     daily = daily_table(spark, scratch_path(spark, DAILY_TABLE))
     daily.overwrite(daily_totals(to_silver(load(spark, data_dir, "farm_readings"))))
-    return Dashboard(spark, daily.path, weather).page(day, crop, today).as_table()
+    with Dashboard(spark, daily.path, weather) as dashboard:
+        return pin(dashboard.page(day, crop, today).as_table())

@@ -53,7 +53,8 @@ def left_out(bronze: DataFrame) -> DataFrame:
     """
     counted = count_copies(bronze, "rows")
     firsts = first_deliveries(counted, bronze.columns).select("reading_id", F.lit(1).alias("kept"))
-    fault = F.coalesce(rejection_reason(), *(F.when(plausible(name).isNull(), f"implausible_{name}") for name in NUTRIENTS))
+    implausible = (F.when(plausible(name).isNull(), f"implausible_{name}") for name in NUTRIENTS)
+    fault = F.coalesce(rejection_reason(), *implausible)
     kept = F.coalesce(F.when(fault.isNull(), F.col("kept")), F.lit(0))
     judged = counted.join(firsts, "reading_id", "left")
     judged = judged.withColumns({"rows": F.col("rows") - kept, "reason": F.coalesce(fault, F.lit("resent"))})

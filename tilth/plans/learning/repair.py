@@ -54,12 +54,10 @@ def _fit_crops(complete: DataFrame) -> DataFrame:
     true mean lies a small ``shift`` from it. A measure's unit is its largest value, so that no product overflows.
     """
     units = {name: f"greatest(max(abs(double({name}))), 1D)" for name in MEASURES}
-    first_means = complete.groupBy("label").agg(
-        F.struct(*(F.expr(f"{unit} AS {name}") for name, unit in units.items())).alias("unit"),
-        # The values are shrunk while they are added up, or two huge ones would overflow.
-        F.struct(*(F.expr(f"avg({name} / 1e20) / ({unit} / 1e20) AS {name}") for name, unit in units.items())).alias("mean"),
-    )
-    first_means = broadcast_if_small(first_means)
+    # The values are shrunk while they are added up, or two huge ones would overflow.
+    means = {name: f"avg({name} / 1e20) / ({unit} / 1e20)" for name, unit in units.items()}
+    unit, mean = (F.struct(*(F.expr(each[name]).alias(name) for name in MEASURES)) for each in (units, means))
+    first_means = broadcast_if_small(complete.groupBy("label").agg(unit.alias("unit"), mean.alias("mean")))
     once = complete.select("reading_id", "label", *MEASURES).distinct()
     covariance = [F.expr(f"try_divide(sum({a} * {b}) - sum({a}) * avg({b}), count(*) - 1)") for a, b in TRIANGLE]
     moments = (

@@ -24,7 +24,8 @@ def hourly_health(outcomes: DataFrame) -> DataFrame:
 
 def add_up_hours(partial: DataFrame) -> DataFrame:
     """``hourly_health`` of all calls, from rows that each cover a part of them."""
-    return _with_outage(partial.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in ("calls", *STATUS_COUNTS))))
+    sums = (F.sum(name).alias(name) for name in ("calls", *STATUS_COUNTS))
+    return _with_outage(partial.groupBy("hour_start").agg(*sums))
 
 
 def _with_outage(hours: DataFrame) -> DataFrame:

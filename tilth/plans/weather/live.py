@@ -40,7 +40,8 @@ def adjoining_farms(farms: DataFrame, radius_km: float = ADJOINING_KM) -> DataFr
 
 def live_weather_fetch(spark: SparkSession, data_dir: str, weather: WeatherSource = WeatherService()) -> DataFrame:
     """The current weather, or the kind of failure, at every registered farm. Without a service the key is missing."""
-    return with_live_weather(load(spark, data_dir, "farms"), weather).select("farm_id", "lat", "lon", "status", *WEATHER)
+    fetched = with_live_weather(load(spark, data_dir, "farms"), weather)
+    return fetched.select("farm_id", "lat", "lon", "status", *WEATHER)
 
 
 def farm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,7 +150,8 @@ class Table:
         if only is None:
             return self.rows_of(version)
         names = self._partitions_named(version.partitioning, only)
-        return self.rows_of(_restricted(version, names.__contains__)).where(_is_among(version.partitioning.column, only))
+        rows = self.rows_of(_restricted(version, lambda name: name in names))
+        return rows.where(_is_among(version.partitioning.column, only))
 
     def rows_of(self, version: Version) -> DataFrame:
         """The rows of a version or of a draft."""
@@ -242,7 +243,8 @@ class Table:
             return self.overwrite(changes, once=once)
         partition = base.partitioning.name_of(F.col(base.partitioning.column)) if base.partitioning else F.lit("")
         changes, touched = pin_and_measure(_conform(changes, base), partitions=F.collect_set(partition))
-        stored = self.rows_of(_restricted(base, set(touched["partitions"]).__contains__))
+        names = set(touched["partitions"])
+        stored = self.rows_of(_restricted(base, lambda name: name in names))
         return self.upsert(reduce(pick(stored, changes, keys).unionByName(changes)), keys, once=once)
 
     def rewrite(
@@ -266,9 +268,9 @@ class Table:
             return draft
         earlier, later = replace(draft, segments=base.segments[:first]), replace(base, segments=base.segments[first:])
         if not earlier.segments:
-            return self._add(earlier, self.rows_of(later).hint("rebalance"))
+            return self._add(earlier, self.rows_of(later))
         has_upserts = any(segment.has_upserts for segment in later.segments)
-        return self._add(earlier, self._in_force(later).hint("rebalance"), has_upserts)
+        return self._add(earlier, self._in_force(later), has_upserts)
 
     def _add(self, draft: Version, rows: DataFrame, has_upserts: bool = False) -> Version:
         """Write the rows as one more segment of the draft, counting them on the way."""

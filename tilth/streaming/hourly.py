@@ -74,7 +74,8 @@ def start_probe_weather(readings: DataFrame, replies: DataFrame, home: StreamHom
         )
 
     def add_up(partial: DataFrame) -> DataFrame:
-        return partial.groupBy(*keys).agg(*(F.sum(name + end).alias(name + end) for end in ("", "_sum") for name in sides))
+        figures = [*sides, *(f"{name}_sum" for name in sides)]
+        return partial.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
 
     return _count_once(events, ["is_probe", "id"], home, keys, summarise, add_up)
 
