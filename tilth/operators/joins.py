@@ -47,14 +47,17 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def pick(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pick(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], key_bytes: int | None = None) -> DataFrame:
     """``with_keys_of`` for a small share of a large table, whose other rows should not be shuffled.
 
-    If the keys are too many to broadcast, a Bloom filter of them sieves the rows before the join.
+    If the keys are too many to broadcast, a Bloom filter of them sieves the rows before the join. They are pinned
+    and measured first, unless the caller has done that for distinct keys and passes their ``key_bytes``.
     """
-    typed = [F.col(name).cast(rows.schema[name].dataType) for name in keys]
-    wanted, is_small = _pin_and_weigh(wanted.select(*typed).distinct())
-    if is_small:
+    wanted = wanted.select(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    if key_bytes is None:
+        wanted, size = pin_and_measure(wanted.distinct(), bytes=bytes_of(keys))
+        key_bytes = size["bytes"]
+    if key_bytes <= broadcast_threshold(rows.sparkSession):
         return lookup(rows, F.broadcast(wanted), keys, "left_semi")
     code, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
     word = F.pmod(code, SIEVE_WORDS)
@@ -70,12 +73,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     A larger table comes back unmarked, and is joined by a shuffle in which hot keys are split.
     """
-    pinned, is_small = _pin_and_weigh(table)
-    return F.broadcast(pinned) if is_small else pinned
+    pinned, size = pin_and_measure(table, bytes=bytes_of(table.columns))
+    return F.broadcast(pinned) if size["bytes"] <= broadcast_threshold(table.sparkSession) else pinned
 
 
-def _pin_and_weigh(table: DataFrame) -> tuple[DataFrame, bool]:
+def bytes_of(columns: Sequence[str]) -> Column:
+    """Aggregate: about how much memory the columns would take in a broadcast."""
     # With its field names, a row's JSON is about as long as the row is in memory, whatever its types.
-    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}))
-    pinned, size = pin_and_measure(table, bytes=F.sum(row_bytes))
-    return pinned, (size["bytes"] or 0) <= broadcast_threshold(table.sparkSession)
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))), F.lit(0))

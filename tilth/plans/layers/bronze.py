@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import moment
@@ -61,8 +61,9 @@ def run_bronze(
 
     Lines that do not parse are published at ``quarantine``. A bronze table with other columns is not overwritten.
     """
-    parsed = parse_files(read_sample_files(spark, source))
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(good_lines(parsed).count() * farms / ROWS_PER_TASK))
+    lines = Observation()
+    parsed = parse_files(read_sample_files(spark, source).observe(lines, F.count("*").alias("count")))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(lines.get["count"] * farms / ROWS_PER_TASK))
     table = Table(spark, target, Partitioning("label", rebalance=False))
     return BronzeRun(
         bronze=table.overwrite(copy_to_farms(good_lines(parsed), farms, run_time, tasks)),

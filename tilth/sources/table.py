@@ -23,7 +23,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.operators.joins import lookup, pick
+from tilth.operators.joins import bytes_of, lookup, pick
 from tilth.sources.files import Folder
 from tilth.sources.scratch import pin_and_measure
 
@@ -242,10 +242,11 @@ class Table:
         if not base or base.holds(once):
             return self.overwrite(changes, once=once)
         partition = base.partitioning.name_of(F.col(base.partitioning.column)) if base.partitioning else F.lit("")
-        changes, touched = pin_and_measure(_conform(changes, base), partitions=F.collect_set(partition))
+        changes = _conform(changes, base)
+        changes, touched = pin_and_measure(changes, partitions=F.collect_set(partition), key_bytes=bytes_of(keys))
         names = set(touched["partitions"])
-        stored = self.rows_of(_restricted(base, lambda name: name in names))
-        return self.upsert(reduce(pick(stored, changes, keys).unionByName(changes)), keys, once=once)
+        stored = pick(self.rows_of(_restricted(base, lambda name: name in names)), changes, keys, touched["key_bytes"])
+        return self.upsert(reduce(stored.unionByName(changes)), keys, once=once)
 
     def rewrite(
         self, selects: Callable[[str], bool], changes: DataFrame, combine: Combine, *, once: Receipt | None = None
