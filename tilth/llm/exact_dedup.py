@@ -40,10 +40,11 @@ def find_copies(
     """For every input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``digest`` of its content.
 
     Of texts that are equal once normalised, the one with the largest id stays. A null text is empty. A null id
-    loses to any other. Repeated rows all count and all come back, with the same verdict. Other columns are ignored.
+    loses to any other. Repeated rows all count and all come back, with the same verdict. Texts of any length are
+    compared whole. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     rows = _with_content(docs, normalise, digest)
-    members, frequent, digests = _survey(rows)
+    members, frequent, digests = _count_digests(rows)
     groups = _combine(rows, frequent, salts)
     verdicts, found = pin_and_measure(groups.drop("content"), groups=F.count("*"))
     if found["groups"] == digests:
@@ -60,8 +61,9 @@ def drop_copies(
 ) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns. Of rows that tie for the largest id, one stays."""
     rows = _with_content(docs, normalise, digest)
-    _, frequent, _ = _survey(rows)
-    return _combine(rows, frequent, salts, F.max_by("row", F.struct("keep_id")).alias("row")).select("row.*")
+    _, frequent, _ = _count_digests(rows)
+    winning_row = F.max_by("row", F.struct("row.doc_id")).alias("row")
+    return _combine(rows, frequent, salts, winning_row).select("row.*")
 
 
 def _with_content(docs: DataFrame, normalise: TextFunction, digest: TextFunction) -> DataFrame:
@@ -70,7 +72,7 @@ def _with_content(docs: DataFrame, normalise: TextFunction, digest: TextFunction
     return rows.withColumn("digest", digest(F.col("content")))
 
 
-def _survey(rows: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+def _count_digests(rows: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """Every row's id and digest, the frequent digests, and the number of distinct ones."""
     members, total = pin_and_measure(rows.select("doc_id", "digest"), rows=F.count("*"))
     counts, distinct = pin_and_measure(members.groupBy("digest").count(), digests=F.count("*"))
