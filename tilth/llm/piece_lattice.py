@@ -13,17 +13,15 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, lru_cache
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-CACHED = 1 << 17
+CACHED_STEPS = 1 << 16
 # What SentencePiece takes off the lowest score of a unigram model for an unknown character.
 UNKNOWN_PENALTY = 10.0
 
-_WORD = re.compile("▁*[^▁]+|▁+")
 _WORD_START = re.compile("(?<=[^▁])▁")
 
 State = tuple[str, int]
@@ -68,8 +66,7 @@ class Vocabulary:
 
     def encode_closed(self, normalised: str) -> np.ndarray:
         """The ids of a text that no piece reaches into or out of, so that it has one state at either end."""
-        words = _WORD.findall(normalised) if self._words_are_closed else [normalised]
-        return np.frombuffer(b"".join(map(self._cached_ids if len(words) > 1 else self._ids, words)), np.int32)
+        return np.array(self._bare_processor.encode(normalised), np.int32)
 
     def chunks(self, normalised: str, size: int) -> Iterator[Chunk]:
         for start in range(0, max(1, len(normalised)), size):
@@ -98,7 +95,7 @@ class Vocabulary:
                 backwards.append(self._piece_ids(piece))
             at, piece = at - len(piece), previous
             if at == len(head) and middle:
-                backwards.append(self.encode_closed(middle).tobytes())
+                backwards.append(self._ids(middle))
         return np.frombuffer(b"".join(reversed(backwards)), np.int32)
 
     def _open_ends(self, body: str) -> tuple[str, str, str]:
@@ -109,25 +106,26 @@ class Vocabulary:
         last = len(body[: body.rindex("▁")].rstrip("▁"))
         return body[: first.start()], body[first.start() : last], body[last:]
 
-    def _pieces_at(self, text: str, start: int) -> list[str]:
-        longer = (text[start:end] for end in range(start + 2, min(start + self._reach, len(text)) + 1))
-        return [text[start], *(piece for piece in longer if piece in self._scores)]
+    def _pieces_starting(self, text: str) -> list[str]:
+        return [text[0], *(text[:end] for end in range(2, len(text) + 1) if text[:end] in self._scores)]
 
     def _states(self, before: str, after: str) -> list[State]:
         before = before[-self._reach :]
         text = before + after[: self._reach]
-        pieces = ((piece, start) for start in range(len(before)) for piece in self._pieces_at(text, start))
-        return [(piece, over) for piece, start in pieces if (over := start + len(piece) - len(before)) >= 0] or [("", 0)]
+        pieces = ((piece, start) for start in range(len(before)) for piece in self._pieces_starting(text[start:]))
+        overhangs = ((piece, start + len(piece) - len(before)) for piece, start in pieces)
+        return [(piece, overhang) for piece, overhang in overhangs if overhang >= 0] or [("", 0)]
 
     def _walk(self, entry: State, body: str, after: str) -> dict[int, dict[str, tuple[float, str | None]]]:
         """By end position and last piece: the best score of a path from the entry, and the piece before."""
         text, reached = body + after, defaultdict(dict)
         reached[entry[1]][entry[0]] = (0.0, None)
         for at in range(entry[1], len(body)):
-            for piece in self._pieces_at(text, at) if at in reached else ():
-                steps = ((score + self._step(last, piece), last) for last, (score, _) in reached[at].items())
-                if (best := max(steps, key=itemgetter(0)))[0] > -math.inf:
-                    reached[at + len(piece)][piece] = best
+            for last, (score, _) in reached[at].items() if at in reached else ():
+                for piece, step in self._steps(last, text[at : at + self._reach]):
+                    ends = reached[at + len(piece)]
+                    if piece not in ends or score + step > ends[piece][0]:
+                        ends[piece] = (score + step, last)
         return reached
 
     def _continues_unknown(self, last: str, piece: str) -> bool:
@@ -135,25 +133,29 @@ class Vocabulary:
         return not self._has_bytes and bool(last) and last not in self._scores and piece not in self._scores
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._bare_processor.encode(text), np.int32).tobytes()
+        return self.encode_closed(text).tobytes()
 
     def _piece_ids(self, piece: str) -> bytes:
-        return np.int32(self._bare_processor.piece_to_id(piece)).tobytes() if piece in self._scores else self._ids(piece)
+        if piece in self._scores:
+            return np.int32(self._bare_processor.piece_to_id(piece)).tobytes()
+        return self._ids(piece)
 
     @cached_property
-    def _step(self) -> Callable[[str, str], float]:
-        def bpe_step(last: str, piece: str) -> float:
-            stay_apart = self._ids(last + piece) == self._piece_ids(last) + self._piece_ids(piece)
-            return 0.0 if stay_apart or self._continues_unknown(last, piece) else -math.inf
+    def _steps(self) -> Callable[[str, str], list[tuple[str, float]]]:
+        """From the last piece and the text ahead to the pieces that may follow, each with its score."""
 
-        def unigram_step(_: str, piece: str) -> float:
-            return self._scores.get(piece, self._unknown_score)
+        @lru_cache(CACHED_STEPS)
+        def stay_apart(last: str, piece: str) -> bool:
+            is_own_encoding = self._ids(last + piece) == self._piece_ids(last) + self._piece_ids(piece)
+            return is_own_encoding or self._continues_unknown(last, piece)
 
-        return lru_cache(CACHED)(bpe_step) if self._is_bpe else unigram_step
+        @lru_cache(CACHED_STEPS)
+        def steps(last: str, ahead: str) -> list[tuple[str, float]]:
+            if self._is_bpe:
+                return [(piece, 0.0) for piece in self._pieces_starting(ahead) if stay_apart(last, piece)]
+            return [(piece, self._scores.get(piece, self._unknown_score)) for piece in self._pieces_starting(ahead)]
 
-    @cached_property
-    def _cached_ids(self) -> Callable[[str], bytes]:
-        return lru_cache(CACHED)(self._ids)
+        return steps
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:

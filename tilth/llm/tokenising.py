@@ -7,7 +7,7 @@ are those of encoding the text in one piece. A document of one chunk has no cuts
 
 import os
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -39,8 +39,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHA
     """For every input row: ``doc_id``, ``text_hash`` and ``token_ids``, without marks for beginning and end.
 
     A null or empty text has no tokens, and the names of control tokens in a text are ordinary text. Ids may be null
-    or shared, repeated rows all come back, and other columns are ignored. ``chunk_chars`` changes no result,
-    except in how a unigram model breaks ties between segmentations of equal score.
+    or shared, repeated rows all come back, other columns are ignored, and an empty table gives no rows.
+    ``chunk_chars`` changes no result, except in how a unigram model breaks ties between segmentations of equal score.
     """
     texts, is_long = keyed_texts(docs), F.length("text") > chunk_chars
 
@@ -102,8 +102,10 @@ def _split(rows: Iterator[tuple], vocabulary: Vocabulary, size: int) -> Iterator
 
 
 def _add_matrices(rows: Iterator[tuple], vocabulary: Vocabulary) -> Iterator[tuple]:
+    # A long run of one character has the most states, but then its chunks are all alike.
+    transfer_matrix = lru_cache(32)(vocabulary.transfer_matrix)
     for *place, before, body, after, copies in rows:
-        yield *place, before, body, after, copies, vocabulary.transfer_matrix(Chunk(before, body, after))
+        yield *place, before, body, after, copies, transfer_matrix(Chunk(before, body, after))
 
 
 def _scan(rows: Iterator[tuple]) -> Iterator[tuple]:
