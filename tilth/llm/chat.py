@@ -34,7 +34,8 @@ def format_conversations(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A null role or text is
     empty, null turn numbers come last, and rows with a null id form one conversation. Rows with the same turn
-    number all stay, repeated ones too, in order of role and text.
+    number all stay, repeated ones too, in order of role and text. No text is shortened, and an empty table gives
+    no rows.
 
     Each ``section`` of ``turns_per_part`` turn numbers is formatted by a task of its own, in as many ``part``s of
     that many rows as it takes. A conversation is its texts in order of section (null last) and part. Usually that is

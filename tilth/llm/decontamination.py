@@ -55,7 +55,9 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. A leak gives the item, the fewest ``edits`` of any of its passages,
     and about where in the document's characters the matches ``start`` and ``end``. Null and empty texts match
-    nothing, on either side. Ids may be null or shared, repeated rows all come back, and other columns are ignored.
+    nothing, on either side, and long ones are searched whole. Ids may be null or shared, repeated rows all come back,
+    and other columns are ignored. Without documents there are no rows, and without a benchmark no leaks.
+
     The benchmark is broadcast ``passages_per_pass`` passages at a time, with one pass over the documents for each.
     """
     leaks = _leaks(docs, benchmark, matching, passages_per_pass)

@@ -44,14 +44,18 @@ class _Sums:
 def main_text(html: Column | str, threshold: float = THRESHOLD) -> Column:
     """The content blocks of a whole page, one per line and in page order.
 
-    It is empty for a page that is null, empty or all furniture. Broken markup is read leniently. Paths that tie
-    are kept alike, and so are repeated blocks.
+    It is empty for a page that is null, empty or all furniture. Broken markup is read leniently, and pages of any
+    length in linear time. Paths that tie are kept alike, and so are repeated blocks.
     """
     return map_values(utf8(html), lambda pages: (_extract(page, threshold) for page in pages), "string")
 
 
 def extract_articles(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Every row with ``html`` replaced by its main ``text`` and ``n_chars``. Columns of these names are overwritten."""
+    """Every row with ``html`` replaced by its main ``text`` and ``n_chars``, as ``main_text`` finds it.
+
+    Columns of these two names are overwritten. All others pass through, null or not, and so do repeated rows.
+    An empty table gives no rows.
+    """
     extracted = pages.withColumn("text", main_text("html", threshold)).drop("html")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 

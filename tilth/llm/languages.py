@@ -75,7 +75,8 @@ class LanguageModel:
         """A struct of the whole text's ``lang``, its ``family``, and a ``score`` that grows with both margins.
 
         The language is ``und``, with no family and a score of 0, if the text is null or has no letter, or if the
-        model saw no examples. Ties go to the name that sorts first.
+        model saw no examples. Ties go to the name that sorts first. Long texts are counted in pieces, to the end.
+        No other column plays a part, so repeated rows get the same answer, and an empty table gets none.
         """
         return map_values(utf8(text), self._predictions, "struct<lang: string, family: string, score: double>")
 

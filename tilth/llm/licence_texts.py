@@ -77,7 +77,7 @@ VERSIONS = ["", "", ", Version 2.0", ", version 3", " 3.0", " 4.0", " v2"]
 
 # Made-up sentences that sound like a licence, but state none of the families above.
 LOOKALIKES = [
-    "The driver's license expired in May.",
+    "The pilot's license expired in May.",
     "The shop is licensed to sell wine.",
     "They studied at MIT and later taught there.",
     "Er kam mit dem Zug und ging mit der Familie essen.",
@@ -93,7 +93,7 @@ LOOKALIKES = [
     "Send the file by mail, with a cc to the office.",
     "Read the license before you use this software.",
 ]
-OTHER_NAMES = ["Acme Commercial License", "Example Public License", "terms of your contract", "same license", "law"]
+OTHER_NAMES = ["Acme Commercial License", "Example Public License", "terms of your lease", "same license", "law"]
 
 
 class Example(NamedTuple):

@@ -97,7 +97,8 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """For every input row: ``doc_id``, its confirmed ``licences`` in order of name, and all ``findings``.
 
     ``licence`` is the first confirmed family in the text, or ``unknown``, as it is for a null or empty text. Rows
-    are judged one by one, so ids may be null or repeat. Other columns are ignored.
+    are judged one by one and to their end, so ids may be null or repeat and texts may be of any length. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])["family"]
     return docs.select("doc_id", model.findings("text").alias("findings")).select(

@@ -37,7 +37,7 @@ class QualityModel:
     prior: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is good.
+        """The probability that the whole text, however long, is good.
 
         The prior stands in where there is no evidence: for a null or empty text, and for every text if the model
         had fewer than ``FOLDS`` examples of either kind.
@@ -79,7 +79,10 @@ def train_quality_model(
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows whose text scores at least ``threshold``, with all their columns."""
+    """The rows whose text scores at least ``threshold``, with all their columns, whatever their names.
+
+    Rows are judged one by one, so ids may be null, repeated rows stay or go together, and an empty table stays empty.
+    """
     return docs.where(model.score("text") >= threshold)
 
 

@@ -37,7 +37,7 @@ MERGE_WINDOWS = 1 << 17
 WINDOWS_AT_ONCE = 65_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-_SURVEY = f"{DOC_KEY_SCHEMA}, digest binary, n_bytes bigint, seeds array<bigint>, weights array<int>"
+_SEEDS = f"{DOC_KEY_SCHEMA}, digest binary, n_bytes bigint, seeds array<bigint>, weights array<int>"
 _RUN = f"route bigint, {DOC_KEY_SCHEMA}, first bigint, windows int, offsets binary, keys binary, digested boolean"
 _SPAN = f"{DOC_KEY_SCHEMA}, start bigint, end bigint"
 
@@ -72,16 +72,17 @@ def remove_repeats(
     A byte is removed if it lies in a string of ``min_bytes`` bytes that also starts anywhere else in the input, be
     it in the same document and overlapping. No occurrence is spared. Spans are maximal, half-open and in order;
     they may end inside a character. A null text is empty, and a repeated row is one more occurrence of its text.
-    Ids may be null or shared. Other columns are ignored. The two sizes bound a task's memory and change no result.
+    Ids may be null or shared. A long text is spread over as many shards as it takes. Other columns are ignored,
+    whatever their names, and an empty table gives no rows. The two sizes bound a task's memory and change no result.
     """
     if min_bytes < 24:
         raise ValueError("min_bytes has to be at least 24")
     texts = keyed_texts(docs)
-    surveyed = pin(map_rows(texts, partial(_survey, width=min_bytes), _SURVEY))
-    copies = surveyed.groupBy("digest").agg(F.min(F.struct(*DOC_KEY)).alias("original"), F.count("*").alias("copies"))
-    surveyed = lookup(surveyed, pin(copies.where("copies > 1")), ["digest"])
-    copied = surveyed.where("copies > 1").select(*DOC_KEY, F.lit(0).alias("start"), F.col("n_bytes").alias("end"))
-    distinct = surveyed.where(F.col("copies").isNull() | (F.struct(*DOC_KEY) == F.col("original")))
+    seeded = pin(map_rows(texts, partial(_list_seeds, width=min_bytes), _SEEDS))
+    copies = seeded.groupBy("digest").agg(F.min(F.struct(*DOC_KEY)).alias("original"), F.count("*").alias("copies"))
+    seeded = lookup(seeded, pin(copies.where("copies > 1")), ["digest"])
+    copied = seeded.where("copies > 1").select(*DOC_KEY, F.lit(0).alias("start"), F.col("n_bytes").alias("end"))
+    distinct = seeded.where(F.col("copies").isNull() | (F.struct(*DOC_KEY) == F.col("original")))
 
     suspects = lookup(texts, _shared_seeds(distinct, merge_windows), DOC_KEY, "inner")
     runs = map_rows(suspects, partial(_sort_shards, width=min_bytes, shard_bytes=shard_bytes), _RUN)
@@ -112,7 +113,7 @@ def _stretches(text: bytes, width: int) -> Iterator[tuple[int, int, int, int]]:
             yield base + bounds[0][0], bounds[-1][1] - bounds[0][0], seed, len(bounds)
 
 
-def _survey(rows: Iterator[tuple], width: int) -> Iterator[tuple]:
+def _list_seeds(rows: Iterator[tuple], width: int) -> Iterator[tuple]:
     """Each text's seeds, weighted by their windows. One that a stretch took at several places is listed twice."""
     for *doc, text in rows:
         seeds, weights = [], []
@@ -123,9 +124,9 @@ def _survey(rows: Iterator[tuple], width: int) -> Iterator[tuple]:
             yield *doc, xxh3_128_digest(text), len(text), seeds, weights
 
 
-def _shared_seeds(surveyed: DataFrame, merge_windows: int) -> DataFrame:
+def _shared_seeds(seeded: DataFrame, merge_windows: int) -> DataFrame:
     """Per document, pairs of a seed that turns up more than once and the number of merges that it needs."""
-    listed = surveyed.select(*DOC_KEY, F.inline(F.arrays_zip("seeds", "weights")).alias("seed", "weight"))
+    listed = seeded.select(*DOC_KEY, F.inline(F.arrays_zip("seeds", "weights")).alias("seed", "weight"))
     merges = F.ceil(F.sum("weight") / merge_windows)
     totals = listed.groupBy("seed").agg(F.count("*").alias("n"), merges.alias("merges"))
     shared = lookup(listed, totals.where("n > 1"), ["seed"], "inner")
