@@ -1,6 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate twice, decontaminate, and encode.
 
-Each stage takes what the one before it kept. All but the last return rows of their input, with every column.
+Each stage takes what the one before it kept. All but the last return rows of their input, with every column
+whatever its name. Every stage reads whole texts, allows null in any column, and gives no rows for an empty table.
+Of a repeated row, the two deduplicating stages keep one copy and the others all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
