@@ -52,7 +52,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), blo
 
     A component is named after the smallest id in it, which is the one kept. A text that is null or has no words is
     linked with nothing. A null id names a component only if it has no other. Repeated rows all come back, with the
-    same verdict. Other columns are ignored. ``block`` bounds the work of a task and changes no result.
+    same verdict. Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
+    ``block`` bounds the work of a task and changes no result.
     """
     judged = _judge(docs, similarity, block).withColumn("component_id", F.col("keeper.doc_id"))
     return judged.select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
@@ -109,14 +110,15 @@ def _sketch(rows: Iterator[tuple], similarity: Similarity) -> Iterator[tuple]:
 def _with_components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block: int) -> DataFrame:
     members = _bucket_members(nodes)
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    followers = pin(lookup(members, buckets.where("size > 1"), ["bucket"], "inner").where("node != leader"))
+    followers = lookup(members, buckets.where("size > 1"), ["bucket"], "inner").where("node != leader")
+    followers = pin(followers.select("node", "leader", "half", (F.col("size") > 2).alias("has_fellows")).distinct())
     stars = pin(followers.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
     involved = nodes.join(stars.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
     texts = pin(lookup(texts, involved.select("node", *DOC_KEY), DOC_KEY, "inner").select("node", "text").distinct())
     nodes = nodes.join(connected_components(_confirm(stars, texts, similarity)), "node", "left")
     nodes = pin(nodes.withColumn("component", F.coalesce("component", "node")))
 
-    pairs = _pairs_across_components(followers.where("size > 2"), nodes, similarity.percent, block)
+    pairs = _pairs_across_components(followers.where("has_fellows"), nodes, similarity.percent, block)
     bridges, found = pin_and_measure(_confirm(pairs, texts, similarity), links=F.count("*"))
     if not found["links"]:
         return nodes
@@ -124,7 +126,7 @@ def _with_components(nodes: DataFrame, texts: DataFrame, similarity: Similarity,
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Each node's table keys. A half that no other node has cannot be part of a shared key, so it forms none."""
+    """Each node's table keys, with the lower ``half`` of each. A half that no other node has forms no key."""
     halves = nodes.select("node", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
     usable = lookup(halves, shared, ["half"], "left_semi").groupBy("node")
@@ -132,29 +134,30 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     firsts = usable.select("node", "halves", F.posexplode("halves").alias("place", "first"))
     later = F.slice("halves", F.col("place") + 2, F.size("halves"))
     pairs = firsts.select("node", "first", F.explode(later).alias("second"))
-    return pairs.select("node", F.xxhash64("first", "second").alias("bucket"))
+    return pairs.select("node", F.col("first").alias("half"), F.xxhash64("first", "second").alias("bucket"))
 
 
 def _pairs_across_components(members: DataFrame, nodes: DataFrame, percent: int, block: int) -> DataFrame:
     """Members ``a`` and ``b`` of one bucket and of different components, unless their sketches rule a link out.
 
-    Every such pair has an *outsider*, a member outside the bucket's largest component. So a large group of near
-    copies with a few strays costs a pass over the group, and not its square.
+    Similar texts meet in many tables, so the buckets whose keys begin with the same half are searched as one group.
+    Every pair has an *outsider*, a member outside its group's largest component. So a flood of near copies with a
+    few strays costs a pass over the flood, and not its square.
     """
-    members = lookup(members.select("bucket", "node"), nodes.select("node", "component"), ["node"], "inner")
-    counts = members.groupBy("bucket", "component").count().groupBy("bucket")
+    members = lookup(members.select("half", "node").distinct(), nodes.select("node", "component"), ["node"], "inner")
+    counts = members.groupBy("half", "component").count().groupBy("half")
     mixed = counts.agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         F.ceil((F.sum("count") - F.max("count")) / block).alias("blocks_a"),
         F.ceil(F.sum("count") / block).alias("blocks_b"),
     ).where("blocks_a > 0")
-    members = lookup(members, mixed, ["bucket"], "inner")
+    members = lookup(members, mixed, ["half"], "inner")
     members = pin(lookup(members, nodes.select("node", "n_shingles", "parity", "halves"), ["node"], "inner"))
     members = members.withColumn("is_outsider", F.col("component") != F.col("largest"))
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(
-            "bucket",
+            "half",
             F.pmod(F.xxhash64("node"), F.col(f"blocks_{own}")).alias(f"block_{own}"),
             F.explode(F.sequence(F.lit(0), F.col(f"blocks_{other}") - 1)).alias(f"block_{other}"),
             F.struct("node", "component", "is_outsider", "n_shingles", "parity", "halves").alias(own),
@@ -162,12 +165,12 @@ def _pairs_across_components(members: DataFrame, nodes: DataFrame, percent: int,
 
     a, b = F.col("a"), F.col("b")
     one_way = (a["component"] != b["component"]) & (~b["is_outsider"] | (a["node"] > b["node"]))
-    # Similar texts meet in many tables. Only the first of those puts the pair forward.
-    common = F.sort_array(F.array_intersect(a["halves"], b["halves"]))
-    is_first_meeting = F.xxhash64(F.get(common, 0), F.get(common, 1)) == F.col("bucket")
+    # Two common halves are a common bucket. Only the group of the lowest one puts the pair forward.
+    common = F.array_intersect(a["halves"], b["halves"])
+    is_first_meeting = (F.size(common) > 1) & (F.array_min(common) == F.col("half"))
     wanted = F.when(one_way & _may_be_linked(a, b, percent), is_first_meeting)
     outsiders, everyone = in_blocks(members.where("is_outsider"), "a", "b"), in_blocks(members, "b", "a")
-    pairs = lookup(outsiders, everyone, ["bucket", "block_a", "block_b"], "inner", provided=wanted)
+    pairs = lookup(outsiders, everyone, ["half", "block_a", "block_b"], "inner", provided=wanted)
     return pairs.select("a.node", "a.component", "b.node", "b.component").toDF("a", "component_a", "b", "component_b")
 
 
