@@ -6,11 +6,13 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 # Ids may be null or repeat, so a verdict finds its way back to a row by the id and a hash of the text.
 DOC_KEY = ["doc_id", "text_hash"]
 DOC_KEY_SCHEMA = "doc_id bigint, text_hash bigint"
 SPACE = ord(" ")
+SPARK_HASH_SEED = 42
 
 
 def utf8(text: Column | str) -> Column:
@@ -22,6 +24,11 @@ def doc_key() -> list[Column]:
     return [F.col("doc_id").cast("bigint"), F.xxhash64(utf8("text")).alias("text_hash")]
 
 
+def has_hash(text: bytes, text_hash: int) -> bool:
+    """Whether ``doc_key`` gives the text this hash."""
+    return xxh64_intdigest(text, SPARK_HASH_SEED) == text_hash % (1 << 64)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``DOC_KEY`` and the ``text`` as bytes, without the other columns."""
     return docs.select(*doc_key(), utf8("text").alias("text"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tilth.llm.piece_lattice import Chunk, Vocabulary, best_states
 from tilth.llm.tasks import map_rows, map_values
-from tilth.llm.texts import DOC_KEY, DOC_KEY_SCHEMA, keyed_texts, utf8
+from tilth.llm.texts import DOC_KEY, DOC_KEY_SCHEMA, has_hash, keyed_texts
 from tilth.operators.joins import lookup
 from tilth.sources.scratch import pin
 
@@ -26,6 +26,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _PLACE = f"{DOC_KEY_SCHEMA}, number int"
 _CHUNK = f"{_PLACE}, before string, body string, after string"
+_VERIFIED = "doc_id bigint, token_ids array<int>, n_tokens bigint, round_trip boolean"
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -42,14 +43,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHA
     or shared, repeated rows all come back, other columns are ignored, and an empty table gives no rows.
     ``chunk_chars`` changes no result, except in how a unigram model breaks ties between segmentations of equal score.
     """
-    texts, is_long = keyed_texts(docs), F.length("text") > chunk_chars
-
-    def encode_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *doc, text in rows:
-            yield *doc, vocabulary.encode_closed(vocabulary.normalise(text))
-
-    short = map_rows(texts.where(~is_long), encode_whole, f"{DOC_KEY_SCHEMA}, token_ids array<int>")
-    return short.unionByName(_encode_in_chunks(texts.where(is_long), vocabulary, chunk_chars))
+    short, long = _by_length(docs, chunk_chars)
+    whole = map_rows(short, partial(_encode_whole, vocabulary=vocabulary), f"{DOC_KEY_SCHEMA}, token_ids array<int>")
+    return whole.unionByName(_encode_in_chunks(long, vocabulary, chunk_chars))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -66,13 +62,26 @@ def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int
 
     It does not where the model normalises the text, or where the text holds ``▁``, which comes back as a space.
     """
-    decoded = decode(F.col("token_ids"), vocabulary)
-    return encode(docs, vocabulary, chunk_chars).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.xxhash64(utf8(decoded)) == F.col("text_hash")).alias("round_trip"),
-    )
+    short, long = _by_length(docs, chunk_chars)
+    verify = partial(_verify, vocabulary=vocabulary)
+    # Encoding and decoding share one pass, since each further one would cost every task another Python process.
+    whole = map_rows(short, lambda rows: verify(_encode_whole(rows, vocabulary)), _VERIFIED)
+    return whole.unionByName(map_rows(_encode_in_chunks(long, vocabulary, chunk_chars), verify, _VERIFIED))
+
+
+def _by_length(docs: DataFrame, chunk_chars: int) -> tuple[DataFrame, DataFrame]:
+    texts, is_long = keyed_texts(docs), F.length("text") > chunk_chars
+    return texts.where(~is_long), texts.where(is_long)
+
+
+def _encode_whole(rows: Iterator[tuple], vocabulary: Vocabulary) -> Iterator[tuple]:
+    for *doc, text in rows:
+        yield *doc, vocabulary.encode_closed(vocabulary.normalise(text))
+
+
+def _verify(rows: Iterator[tuple], vocabulary: Vocabulary) -> Iterator[tuple]:
+    for doc_id, text_hash, ids in rows:
+        yield doc_id, ids, len(ids), has_hash(vocabulary.decode(ids).encode(), text_hash)
 
 
 def _encode_in_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFrame:
