@@ -82,6 +82,16 @@ def test_close_relatives_are_told_apart(spark):
     assert all(guess.score == 0 if guess.lang == "und" else 0.4 < guess.score <= 1 for _, guess in guessed)
 
 
+def test_varieties_of_a_language_meet_in_its_family(spark):
+    sounds = dict(zip(["pt-BR", "PT", "es", "xx_Cyrl", "xx"], SOUNDS.values()))
+    rows = [(n, prose(n, 150, sounds[code]), code) for n, code in enumerate([*sounds] * 35)]
+    model = train_language_model(frame(spark, rows[:150], "doc_id long, text string, lang string"))
+    members = {family.name: set(family.languages) for family in model.families}
+    assert members == {"romance": {"pt-BR", "PT", "es"}, "xx": {"xx_Cyrl", "xx"}}
+    guessed = documents(spark, (row[:2] for row in rows[150:])).select("doc_id", model.predict("text")["lang"])
+    assert unordered(guessed) == unordered(row[::2] for row in rows[150:])
+
+
 def test_no_language_is_learned_from_an_empty_table(spark):
     model = train_language_model(frame(spark, [], "doc_id long, text string, lang string"))
     assert documents(spark, [(1, "text")]).select(model.predict("text")).first()[0].lang == "und"

@@ -36,6 +36,16 @@ LAYOUTS = {
     "table layout": (f"<table><tr><td><ul>{LINKS}</ul><td><p>{A}<p>{B}<tr><td>{BLURB}</table>", [A, B]),
     "short article": (f'<div class="z">{A}</div><article><h1>Hi</h1><p><b>Yes<br></article>', ["Hi", "Yes"]),
     "page in a form": (f'<form><div class="has-sidebar"><article><p>{A}</p></article></div></form>', [A]),
+    "wrappers named like furniture": (
+        f'<header><h1>Site</h1></header><div class="content-sidebar-wrap"><article class="comments-open"><h1>Title</h1>'
+        f'<p>{A}<div class="share">{B}</div></article><div class="sidebar">{C}</div></div><div>{BLURB}</div>',
+        ["Title", A],
+    ),
+    "teaser with the only headline": (
+        f'<div class="sidebar"><article><h1>Next</h1><p>{BLURB}</article></div><div><p>{A}<p>{B}</div>',
+        [A, B],
+    ),
+    "article in an aside": (f"<aside><article><h1>Next</h1><p>{A}<p>{B}</article></aside><div><p>{C}</div>", [C]),
     "inline markup": (
         "<p>un<b>bro</b>ken &amp;amp; &lt;p&gt;\n\t caf&eacute;&nbsp;&#x1F331;<!-- no --><br>next<span hidden>no</span>"
         '<p style="display: none">no<p>end<style>p{}</style>',

@@ -19,15 +19,20 @@ from tilth.llm.tokenising import DEFAULT_MODEL, decode, encode_and_verify, load_
 
 FRAGMENTS = [" ", " " * 17, "a", "aaaa", "=", "=" * 9, "the", "ing", "tion", "\n", "\r", "é", "山", "🧪", "▁", "<s>", "1"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
+# Made-up user-defined pieces, which overlap and begin one another and the model's own pieces.
+SYMBOLS = ["<turn>", "<turn><turn>", "n><", "\n", "\n\n", "▁<x", "ngti", "aaaaa", "e==========="]
 
 
 @cache
 def variant(kind: str) -> tuple[Vocabulary, SentencePieceProcessor]:
-    """The public model as it is, without its byte pieces, or with its pieces read as a unigram model."""
+    """The public model as it is, without its byte pieces, with symbols, or with its pieces read as unigrams."""
     proto = ModelProto.FromString(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes())
     if kind == "no bytes":
         proto.trainer_spec.byte_fallback = False
         del proto.pieces[3:259]
+    if kind == "symbols":
+        for symbol in SYMBOLS:
+            proto.pieces.add(piece=symbol, type=proto.SentencePiece.USER_DEFINED)
     if kind == "unigram":
         proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
         for number, piece in enumerate(proto.pieces):
@@ -50,6 +55,13 @@ def test_cuts_anywhere_give_the_ids_of_the_whole_text(kind, text, size):
     assert scanned(vocabulary, text, size) == whole.encode(text)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*FRAGMENTS, *SYMBOLS, "<tur", "<x"]), max_size=14).map("".join), st.integers(1, 30))
+def test_user_defined_pieces_are_found_across_cuts(text, size):
+    vocabulary, whole = variant("symbols")
+    assert scanned(vocabulary, text, size) == whole.encode(text)
+
+
 @settings(deadline=None)
 @given(TEXTS, st.integers(3, 30))
 def test_a_unigram_model_gets_a_best_path(text, size):

@@ -57,14 +57,14 @@ class Path:
     """Elements share a path if they and all their ancestors agree in tag and class.
 
     ``box`` is the nearest path at or above this one that lays out the page rather than structuring its text.
-    ``furniture`` has the tags of the elements on the path that are marked as not being the article.
+    ``furniture`` is the nearest path at or above this one that is marked as not being the article.
     """
 
     parent: "Path | None" = None
     tag: str = ""
     box: "Path | None" = None
     is_named: bool = False
-    furniture: frozenset[str] = frozenset()
+    furniture: "Path | None" = None
     in_main: bool = False
     in_article: bool = False
     children: dict[tuple, "Path"] = field(default_factory=dict)
@@ -93,9 +93,26 @@ def blocks_of(html: str) -> list[Block]:
                 at = _RAW_TEXT_ENDS[tag].search(html, at).start()
     reader.text(unescape(html[at:]))
     reader.end_block()
+    wrappers = _wrappers(reader.blocks)
+    for block in reader.blocks:
+        if block.path.furniture in wrappers:
+            block.path.furniture = None
     return reader.blocks
 
 
+def _wrappers(blocks: list[Block]) -> set[Path]:
+    """The elements around the page's one article headline. A name like ``content-sidebar-wrap`` misleads there."""
+    headlines = [path for path, _, _ in blocks if path.tag == "h1" and (path.in_article or not path.furniture)]
+    around, path = set(), headlines[0] if len(headlines) == 1 else None
+    while path:
+        if path.tag in FURNITURE_TAGS and path.tag != "form":
+            return set()
+        around.add(path)
+        path = path.parent
+    inside = sum(len(text) for path, text, _ in blocks if path.furniture in around)
+    return around if inside > sum(len(text) for path, text, _ in blocks if not path.furniture) else set()
+
+
 class _OpenElements:
     """A stack that knows in constant time whether a tag is open, however deep a broken page nests."""
 
@@ -193,15 +210,18 @@ class _BlockReader:
             in_article = parent.in_article or bool(hints & ARTICLE_WORDS)
             is_page_header = "header" in hints and not (in_article or parent.in_main)
             is_furniture = is_page_header or tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
-            # Some sites wrap the whole page in a form.
-            inherited = parent.furniture - {"form"} if tag == "article" else parent.furniture
+            inherited = parent.furniture
+            if tag == "article" and inherited and inherited.tag == "form":
+                # Some sites wrap the whole page in a form.
+                inherited = inherited.parent.furniture
             path = parent.children[step] = Path(
                 parent,
                 tag,
                 is_named=bool(name or words),
-                furniture=frozenset() if is_main else inherited | ({tag} if is_furniture else set()),
                 in_main=parent.in_main or bool(hints & MAIN_WORDS),
                 in_article=in_article,
             )
             path.box = path if is_box else parent.box
+            if not is_main:
+                path.furniture = path if is_furniture else inherited
         return parent.children[step]

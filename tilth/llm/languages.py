@@ -6,6 +6,7 @@ what tells them apart. The language that wins most of its duels is the answer.
 """
 
 import math
+import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -102,6 +103,7 @@ def train_language_model(
     """Fit on at most ``sample_rows`` whole texts of ``sample_bytes`` in all, shared evenly among the languages.
 
     Rows without a ``doc_id``, a ``lang`` or a letter are ignored. A repeated text counts once per language.
+    Varieties such as ``pt-BR`` or ``sr_Latn`` are languages of their own, in the family of the code they begin with.
     """
     sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), sample_rows, sample_bytes)
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
@@ -109,7 +111,8 @@ def train_language_model(
     examples: dict[str, dict[str, list[Vector]]] = defaultdict(dict)
     for language, texts in sample.texts.items():
         if vectors := [_vector(fold(text)) for text in texts if _has_letter(text)]:
-            examples[family_of.get(language, language)][language] = vectors
+            code = re.split("[-_]", language)[0].lower()
+            examples[family_of.get(language) or family_of.get(code, code)][language] = vectors
 
     pooled = {name: [vector for own in examples[name].values() for vector in own] for name in sorted(examples)}
     others = {name: [vector for other in pooled if other != name for vector in pooled[other]] for name in pooled}

@@ -6,6 +6,8 @@ The *state* at a cut is the piece that covers the character before it, with its
 For a unigram model a step scores its piece's log probability. A BPE model has no such scores, but a sequence of
 pieces is a text's BPE encoding exactly if every two neighbours are the encoding of their own text (Berglund and van
 der Merwe, 2023). So a step scores 0 if that holds and minus infinity if not, and just one path is finite.
+Its user-defined pieces, or *symbols*, are taken from left to right before any merge, so no other piece covers a
+place where one begins.
 """
 
 import math
@@ -43,12 +45,14 @@ class Vocabulary:
         trainer, kinds = proto.trainer_spec, proto.SentencePiece
         if trainer.model_type not in (trainer.BPE, trainer.UNIGRAM):
             raise ValueError("only BPE and unigram models are supported")
-        if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in proto.pieces):
-            raise ValueError("models with user-defined or unused pieces are not supported")
         self._is_bpe, self._has_bytes = trainer.model_type == trainer.BPE, trainer.byte_fallback
+        self._symbols = tuple(piece.piece for piece in proto.pieces if piece.type == kinds.USER_DEFINED)
+        if any(piece.type == kinds.UNUSED for piece in proto.pieces) or self._symbols and not self._is_bpe:
+            raise ValueError("unused pieces are not supported, and user-defined ones only in BPE models")
         self._scores = {piece.piece: piece.score for piece in proto.pieces if piece.type == kinds.NORMAL}
+        self._scores |= dict.fromkeys(self._symbols, 0.0)
         self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
-        self._reach = max(map(len, self._scores))
+        self._reach = max(map(len, self._scores)) + max(map(len, self._symbols), default=0)
         self._words_are_closed = "▁" in self._scores and not any(map(_WORD_START.search, self._scores))
         self._model = model
         proto.normalizer_spec.precompiled_charsmap = b""
@@ -128,6 +132,16 @@ class Vocabulary:
                         ends[piece] = (score + step, last)
         return reached
 
+    def _possible_pieces(self, ahead: str) -> list[str]:
+        """The longest symbol that begins the text, or else the pieces that end before the next symbol."""
+        pieces = self._pieces_starting(ahead)
+        if not self._symbols:
+            return pieces
+        free = next((at for at in range(len(pieces[-1])) if ahead.startswith(self._symbols, at)), len(ahead))
+        if free:
+            return [piece for piece in pieces if len(piece) <= free]
+        return [piece for piece in pieces if piece in self._symbols][-1:]
+
     def _continues_unknown(self, last: str, piece: str) -> bool:
         """Without byte fallback, a run of unknown characters gets a single id."""
         return not self._has_bytes and bool(last) and last not in self._scores and piece not in self._scores
@@ -146,13 +160,15 @@ class Vocabulary:
 
         @lru_cache(CACHED_STEPS)
         def stay_apart(last: str, piece: str) -> bool:
+            if last in self._symbols or piece in self._symbols:
+                last = ""
             is_own_encoding = self._ids(last + piece) == self._piece_ids(last) + self._piece_ids(piece)
             return is_own_encoding or self._continues_unknown(last, piece)
 
         @lru_cache(CACHED_STEPS)
         def steps(last: str, ahead: str) -> list[tuple[str, float]]:
             if self._is_bpe:
-                return [(piece, 0.0) for piece in self._pieces_starting(ahead) if stay_apart(last, piece)]
+                return [(piece, 0.0) for piece in self._possible_pieces(ahead) if stay_apart(last, piece)]
             return [(piece, self._scores.get(piece, self._unknown_score)) for piece in self._pieces_starting(ahead)]
 
         return steps

@@ -1,7 +1,7 @@
 """A quality classifier that asks which examples help more in compressing a text: the good ones or the bad ones.
 
 Zstandard dictionaries are trained on each kind. A text's *advantage* is how many bytes fewer it takes with the good
-dictionaries than with the bad ones, per byte of text. Logistic calibration turns that into a probability.
+dictionaries than with the bad ones, as a share of the larger size. Logistic calibration turns that into a probability.
 """
 
 import math
@@ -26,6 +26,8 @@ DICTIONARY_BYTES = 64 << 10
 # Texts are compressed block by block, or a long one would soon serve as its own dictionary.
 BLOCK_BYTES = 512
 LEVEL = 3
+# The evidence of a text of this length counts half.
+HALF_TRUST_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -45,10 +47,11 @@ class QualityModel:
         return map_values(utf8(text), self._scores, "double")
 
     def _scores(self, texts: Iterator[bytes]) -> Iterator[float]:
-        pairs = _compressors(self.dictionaries)
+        pairs, plain = _compressors(self.dictionaries), _plain_compressor()
         for text in texts:
             if text and pairs:
-                logit = sum(weight * value for weight, value in zip(self.weights, _evidence(text, pairs), strict=True))
+                evidence = _evidence(text, pairs, plain)
+                logit = sum(weight * value for weight, value in zip(self.weights, evidence, strict=True))
                 yield (1 + math.tanh(logit / 2)) / 2
             else:
                 yield self.prior
@@ -70,9 +73,9 @@ def train_quality_model(
         return QualityModel((), (), prior)
 
     dictionaries = [tuple(_dictionary(texts[fold::FOLDS]) for texts in kinds) for fold in range(FOLDS)]
-    pairs = _compressors(dictionaries)
+    pairs, plain = _compressors(dictionaries), _plain_compressor()
     unseen = [pairs[:fold] + pairs[fold + 1 :] for fold in range(FOLDS)]
-    evidence = np.array([_evidence(text, unseen[n % FOLDS]) for texts in kinds for n, text in enumerate(texts)])
+    evidence = np.array([_evidence(text, unseen[n % FOLDS], plain) for texts in kinds for n, text in enumerate(texts)])
     # The sample is balanced, so its rows are weighted back to the shares that the labels have.
     row_weights = np.diag([(1 - prior) / len(kinds[0]), prior / len(kinds[1])]) * len(evidence)
     return QualityModel(dictionaries, _calibrate(evidence, row_weights.repeat(list(map(len, kinds)), axis=0)), prior)
@@ -106,17 +109,27 @@ def _compressors(dictionaries: Sequence[tuple[bytes, bytes]]) -> list[list[zstan
     ]
 
 
-def _evidence(text: bytes, pairs: list[list[zstandard.ZstdCompressor]]) -> tuple[float, ...]:
-    """A constant, the advantage, and two measures of how much advantage a good text could have had at all.
+def _plain_compressor() -> zstandard.ZstdCompressor:
+    """It has no dictionary and does not code letters by their frequency, so it gains from repeats alone."""
+    settings = zstandard.ZstdCompressionParameters.from_level(-1, source_size=BLOCK_BYTES, min_match=4)
+    return zstandard.ZstdCompressor(compression_params=settings)
 
-    No dictionary helps much with a text that repeats itself, or with a very short one.
+
+def _evidence(
+    text: bytes, pairs: list[list[zstandard.ZstdCompressor]], plain: zstandard.ZstdCompressor
+) -> tuple[float, ...]:
+    """A constant, the advantage, and how well the text compresses with the better dictionaries and with none.
+
+    The last two tell how much advantage it could have had: no dictionary helps much with a text that repeats itself.
+    In a short text a single byte sways all three, so they are scaled by a trust that grows with its length.
     """
     blocks = _blocks(text)
-    bad, good = (
-        sum(len(compressor.compress(block)) for compressor in kind for block in blocks) / (len(pairs) * len(text))
-        for kind in zip(*pairs)
+    bad, good, alone = (
+        sum(len(compressor.compress(block)) for compressor in kind for block in blocks) / (len(kind) * len(text))
+        for kind in (*zip(*pairs), [plain])
     )
-    return 1.0, bad - good, math.log(min(bad, good, 1)), 1 / math.sqrt(len(text))
+    advantage, trust = (bad - good) / max(bad, good), len(text) / (len(text) + HALF_TRUST_BYTES)
+    return 1.0, trust, trust * advantage, trust * math.log(min(bad, good, 1)), trust * math.log(min(alone, 1))
 
 
 def _calibrate(evidence: np.ndarray, targets: np.ndarray) -> list[float]:
