@@ -1,14 +1,16 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, unordered
-from tilth.llm.substring_dedup import remove_repeats
+from tilth.llm.substring_dedup import _merge, _Run, _sort_shards, _stretches, remove_repeats
 from tilth.llm.suffix_arrays import common_prefixes, suffix_array
 from tilth.llm.tables import load
 
@@ -61,6 +63,37 @@ def test_shards_and_split_merges_change_nothing(spark, like_a_cluster, sizes):
     assert_matches_brute_force(spark, rows, 40, **sizes)
 
 
+def test_a_passage_in_a_third_of_the_documents(spark, like_a_cluster):
+    passage = prose(0, 12)
+    rows = [(n, prose(n, 3) + (prose(1000 + n, 12) if n % 3 else passage) + prose(2000 + n, 3)) for n in range(1, 600)]
+    assert_matches_brute_force(spark, [*rows, (600, passage[7:50])], 40, shard_bytes=600, merge_windows=200)
+
+
+def test_a_common_window_leaves_a_task_once_however_many_shards_hold_it():
+    texts = [f"{n}:{prose(0, 20)}".encode() for n in range(100)]
+    split_seeds = np.array([(seed, 8) for text in texts for _, _, seed, _ in _stretches(text, 40)])
+    rows = ((n, n, text, split_seeds) for n, text in enumerate(texts))
+    sent = b"".join(run.keys for run in _sort_shards(rows, 40, shard_bytes=1000) if run.digested)
+    # Up to three windows of each text reach into its number.
+    assert len(sent) // 16 < len(texts[0]) + 3 * len(texts)
+
+
+def test_the_memory_of_a_merge_does_not_grow_with_the_occurrences_of_a_window():
+    def peak_bytes(occurrences):
+        runs = (_Run(7, n, n, 0, 1, b"\0", b"0123456789abcdef", True) for n in range(occurrences))
+        found = bytearray(occurrences)
+        tracemalloc.start()
+        try:
+            for doc_id, *_ in _merge(runs, 40, runs_at_once=100):
+                found[doc_id] = True
+            assert all(found)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 3 * peak_bytes(2000) > peak_bytes(20_000)
+
+
 def test_the_given_documents(spark, small_dir):
     rows = list(map(tuple, load(spark, small_dir, "documents").select("doc_id", "text").collect()))
     assert_matches_brute_force(spark, rows, 400, shard_bytes=4000)

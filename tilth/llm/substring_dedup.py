@@ -9,13 +9,15 @@ content alone, so equal windows have equal seeds. A *stretch* is a series of nei
 3. These sorted runs meet by seed, and are merged by binary search, which finds the repeats between shards.
 
 A seed with too many windows for one merge is spread over several by the windows' 128-bit digests, which then
-stand in for their bytes. Copies of a whole text are counted first, and only one of them goes through the steps.
+stand in for their bytes. A very common window leaves each task once, not once per shard, and a merge takes its
+runs in batches, so its memory depends on its distinct windows alone. Copies of a whole text are counted first, and
+only one of them goes through the steps.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import compress, groupby, islice
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +37,8 @@ SHARD_BYTES = 1 << 18
 MERGE_WINDOWS = 1 << 17
 # Seeds are picked for so many windows of a document at a time, so that their places fit into 16 bits.
 WINDOWS_AT_ONCE = 65_000
+# How many repeated windows a task remembers having sent. One that it has forgotten is merely sent again.
+REMEMBERED_WINDOWS = 1 << 18
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _SEEDS = f"{DOC_KEY_SCHEMA}, digest binary, n_bytes bigint, seeds array<bigint>, weights array<int>"
@@ -86,7 +90,8 @@ def remove_repeats(
 
     suspects = lookup(texts, _shared_seeds(distinct, merge_windows), DOC_KEY, "inner")
     runs = map_rows(suspects, partial(_sort_shards, width=min_bytes, shard_bytes=shard_bytes), _RUN)
-    repeats = map_rows(runs.repartition("route").sortWithinPartitions("route"), partial(_merge, width=min_bytes), _SPAN)
+    merge = partial(_merge, width=min_bytes, runs_at_once=1 + merge_windows // 32)
+    repeats = map_rows(runs.repartition("route").sortWithinPartitions("route", "digested"), merge, _SPAN)
 
     spans = repeats.union(copied).groupBy(*DOC_KEY).agg(F.flatten(F.collect_set(F.array("start", "end"))).alias("ends"))
     result = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
@@ -135,7 +140,7 @@ def _shared_seeds(seeded: DataFrame, merge_windows: int) -> DataFrame:
 
 def _sort_shards(rows: Iterator[tuple], width: int, shard_bytes: int) -> Iterator[_Run]:
     """Pack the stretches with shared seeds into shards, in which neighbours overlap as they do in their document."""
-    shard, stretches = bytearray(), []
+    shard, stretches, sent = bytearray(), [], set()
     for *doc, text, shared in rows:
         merges, copied_to = dict(shared.reshape(-1, 2).tolist()), 0
         for first, windows, seed, _ in _stretches(text, width):
@@ -146,13 +151,13 @@ def _sort_shards(rows: Iterator[tuple], width: int, shard_bytes: int) -> Iterato
             stretches.append(_Stretch(doc, first, windows, seed, merges[seed], place=len(shard) - (end - first)))
             copied_to = end
             if len(shard) >= shard_bytes:
-                yield from _sort_shard(bytes(shard), stretches, width)
+                yield from _sort_shard(bytes(shard), stretches, width, sent)
                 shard, stretches, copied_to = bytearray(), [], 0
     if stretches:
-        yield from _sort_shard(bytes(shard), stretches, width)
+        yield from _sort_shard(bytes(shard), stretches, width, sent)
 
 
-def _sort_shard(shard: bytes, stretches: list[_Stretch], width: int) -> Iterator[_Run]:
+def _sort_shard(shard: bytes, stretches: list[_Stretch], width: int, sent: set[bytes]) -> Iterator[_Run]:
     places, sizes = np.array([(stretch.place, stretch.windows) for stretch in stretches]).T
     owner = np.full(len(shard), -1, np.int32)
     owner[ranges(places, sizes)] = np.repeat(np.arange(len(stretches)), sizes)
@@ -162,54 +167,74 @@ def _sort_shard(shard: bytes, stretches: list[_Stretch], width: int) -> Iterator
     is_window = owner[order] >= 0
     order, is_new = order[is_window], run_starts(content[is_window])
 
-    repeated = np.sort(order[in_longer_run(is_new)])
+    is_repeated = in_longer_run(is_new)
+    repeated = np.sort(order[is_repeated])
     for begin, end in _neighbours(repeated, owner[repeated]):
         stretch = stretches[owner[repeated[begin]]]
-        first = stretch.first + int(repeated[begin]) - stretch.place
-        yield _Run(stretch.doc[1] ^ first, *stretch.doc, first, end - begin)
+        yield _known_to_repeat(stretch, int(repeated[begin]) - stretch.place, end - begin)
 
     # The first of equal windows speaks for them all, which keeps those of one repeated passage in one stretch.
     distinct = np.minimum.reduceat(order, np.flatnonzero(is_new))
     by_owner = np.sort(owner[distinct].astype(np.int64) << 32 | np.arange(len(distinct)))
-    owners = by_owner >> 32
-    offsets = distinct[by_owner & 0xFFFFFFFF] - places[owners]
+    owners, ranks = by_owner >> 32, by_owner & 0xFFFFFFFF
+    offsets, repeats = distinct[ranks] - places[owners], is_repeated[is_new][ranks]
     for begin, end in run_bounds(run_starts(owners)):
         stretch = stretches[owners[begin]]
         text = shard[stretch.place : stretch.place + stretch.windows + width - 1]
-        yield from _runs_of(stretch, text, offsets[begin:end].astype(_offset_type(stretch.windows)), width)
+        own = offsets[begin:end].astype(_offset_type(stretch.windows))
+        if stretch.merges == 1:
+            yield _Run(stretch.seed, *stretch.doc, stretch.first, stretch.windows, own.tobytes(), text)
+        else:
+            digests = [xxh3_128_digest(text[at : at + width]) for at in own.tolist()]
+            yield from _spread_runs(stretch, own, digests, sent)
+            sent.update(compress(digests, repeats[begin:end]))
+    if len(sent) > REMEMBERED_WINDOWS:
+        sent.clear()
 
 
-def _runs_of(stretch: _Stretch, text: bytes, offsets: np.ndarray, width: int) -> Iterator[_Run]:
+def _known_to_repeat(stretch: _Stretch, offset: int, windows: int) -> _Run:
+    first = stretch.first + offset
+    return _Run(stretch.doc[1] ^ first, *stretch.doc, first, windows)
+
+
+def _spread_runs(stretch: _Stretch, offsets: np.ndarray, digests: list[bytes], sent: set[bytes]) -> Iterator[_Run]:
+    """A stretch's windows, dealt out over its seed's merges. Those that an earlier shard has ``sent`` need none."""
+    was_sent = np.array([digest in sent for digest in digests])
+    known = np.sort(offsets[was_sent])
+    for begin, end in run_bounds(run_starts(known - np.arange(len(known)))):
+        yield _known_to_repeat(stretch, int(known[begin]), end - begin)
+
     origin = (*stretch.doc, stretch.first, stretch.windows)
-    if stretch.merges == 1:
-        yield _Run(stretch.seed, *origin, offsets.tobytes(), text)
-        return
-    digests = np.array([xxh3_128_digest(text[at : at + width]) for at in offsets.tolist()], "S16")
-    merge = digests.view("<u8")[::2] % stretch.merges
-    order = np.lexsort((digests, merge))
+    offsets, keys = offsets[~was_sent], np.array(digests, "S16")[~was_sent]
+    merge = keys.view("<u8")[::2] % stretch.merges
+    order = np.lexsort((keys, merge))
     for begin, end in run_bounds(run_starts(merge[order])):
         some = order[begin:end]
-        yield _Run(stretch.seed + int(merge[some[0]]), *origin, offsets[some].tobytes(), digests[some].tobytes(), True)
+        yield _Run(stretch.seed + int(merge[some[0]]), *origin, offsets[some].tobytes(), keys[some].tobytes(), True)
 
 
-def _merge(rows: Iterator[tuple], width: int) -> Iterator[tuple]:
+def _merge(rows: Iterator[tuple], width: int, runs_at_once: int) -> Iterator[tuple]:
     """The spans of all windows that are known to repeat, or that meet their like in another run of their route."""
-    for _, group in groupby(rows, itemgetter(0)):
-        runs = [_Run(*row) for row in dict.fromkeys(group)]
-        for run in runs:
-            if run.offsets is None:
-                yield run.doc_id, run.text_hash, run.first, run.first + run.windows + width - 1
-        for digested in (False, True):
-            alike = [run for run in runs if run.offsets is not None and run.digested == digested]
-            if len(alike) > 1:
-                yield from _repeats_between(alike, width)
-
-
-def _repeats_between(runs: list[_Run], width: int) -> Iterator[tuple]:
-    matched = []
-
-    def merged(low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct windows of some runs in order, each with the run and offset of one occurrence."""
+    for _, group in groupby(map(_Run._make, rows), attrgetter("route", "digested")):
+        held = []
+        # A batch is as long as what is held over, so that merging that again takes linear time in all.
+        while batch := dict.fromkeys(islice(group, max(runs_at_once, len(held)))):
+            for run in batch:
+                if run.offsets is None:
+                    yield run.doc_id, run.text_hash, run.first, run.first + run.windows + width - 1
+                else:
+                    held.append(run)
+            if len(held) > 1:
+                spans, held = _repeats_between(held, width)
+                yield from spans
+
+
+def _repeats_between(runs: list[_Run], width: int) -> tuple[list[tuple], list[_Run]]:
+    """The spans of the windows that several runs have, and the runs that are the first to have some window."""
+    matched, spans = [], []
+
+    def merged(low: int, high: int) -> tuple[np.ndarray | None, np.ndarray]:
+        """The distinct windows of some runs in order, each with the run and offset of its first occurrence."""
         if high - low == 1:
             run = runs[low]
             offsets = np.frombuffer(run.offsets, _offset_type(run.windows)).astype(np.int64)
@@ -220,16 +245,19 @@ def _repeats_between(runs: list[_Run], width: int) -> Iterator[tuple]:
         slots = keys.searchsorted(new_keys)
         known = keys.take(slots, mode="clip") == new_keys
         matched.extend((origins[slots[known]], new_origins[known]))
-        if high - low == len(runs) or known.all():
+        if known.all():
             return keys, origins
+        if high - low == len(runs):
+            return None, np.concatenate([origins, new_origins[~known]])
         return np.insert(keys, slots[~known], new_keys[~known]), np.insert(origins, slots[~known], new_origins[~known])
 
-    merged(0, len(runs))
+    _, firsts = merged(0, len(runs))
     found = np.unique(np.concatenate(matched))
     for begin, end in _neighbours(found, found >> 32):
         number, offset = divmod(int(found[begin]), 1 << 32)
         start = runs[number].first + offset
-        yield runs[number].doc_id, runs[number].text_hash, start, start + end - begin + width - 1
+        spans.append((runs[number].doc_id, runs[number].text_hash, start, start + end - begin + width - 1))
+    return spans, list(compress(runs, np.bincount(firsts >> 32)))
 
 
 def _neighbours(places: np.ndarray, owners: np.ndarray) -> list[tuple[int, int]]:
