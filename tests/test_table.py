@@ -1,5 +1,6 @@
 import json
 import random
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -45,6 +46,29 @@ def test_reading_one_partition_opens_only_its_files(table, rows, label):
     assert len(chosen.inputFiles()) == 1
 
 
+@pytest.mark.parametrize(
+    ("wanted", "ids", "files"), [("day = date '2025-07-02'", [2, 12], 2), ("day > '2025-07-07'", [8, 9], 2)]
+)
+def test_any_filter_on_a_date_skips_the_other_days_of_all_writes(spark, tmp_path, wanted, ids, files):
+    table = Table(spark, str(tmp_path / "kind=daily"), Partitioning("day"))
+    first = [(None, 0), *((date(2025, 7, number), number) for number in range(1, 10))]
+    second = [(date(2025, 7, 2), 12), (date(1500, 3, 1), 13)]
+    for stored in (first, second):
+        table.append(frame(spark, "day date, id int", stored))
+    assert_same_rows(table.read(), frame(spark, "day date, id int", first + second))
+    chosen = table.read().where(wanted)
+    assert sorted(row.id for row in chosen.collect()) == ids
+    scan = chosen._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == files
+
+
+def test_dates_that_no_folder_name_spells_out_survive(spark, tmp_path):
+    days = spark.sql("select make_date(year, 1, 1) as day from values (2025), (12345), (-1), (null) as years(year)")
+    table = Table(spark, str(tmp_path / "daily"), Partitioning("day"))
+    table.overwrite(days)
+    assert {row[0] for row in table.read().select(F.year("day")).collect()} == {2025, 12345, -1, None}
+
+
 def test_readers_keep_their_version(table, rows):
     table.overwrite(rows((0, "a", 0.0)))
     opened = table.read()

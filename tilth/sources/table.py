@@ -15,6 +15,7 @@ A table has one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -31,6 +32,8 @@ DATA, VERSIONS = "data", "_versions"
 # Columns that the files of later segments have: the version that wrote a row and, for an upsert, whether it deletes.
 WRITTEN_IN, DELETES = "_written_in", "_deletes"
 SEGMENTS_PER_MERGE = 6
+# The folder of a date that its name spells out, or that of null, whose hash is 2A.
+_DAY_FOLDER = re.compile(r"=(\d{4}-\d\d-\d\d|2A)$")
 
 # Gives the new contents of some partitions, from their stored rows and the changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -156,7 +159,7 @@ class Table:
     def rows_of(self, version: Version) -> DataFrame:
         """The rows of a version or of a draft."""
         if not any(segment.has_upserts for segment in version.segments):
-            return self._scan(version.schema, version.segments)
+            return self._scan(version.schema, version)
         return self._in_force(version).where(~F.col(DELETES).eqNullSafe(True)).drop(WRITTEN_IN, DELETES)
 
     def unused_folders(self, keep: int) -> list[str]:
@@ -296,17 +299,24 @@ class Table:
     def _in_force(self, version: Version) -> DataFrame:
         """The rows and deletions that no later upsert has replaced, with ``WRITTEN_IN`` and ``DELETES``."""
         schema = f"{version.schema}, {WRITTEN_IN} int, {DELETES} boolean"
-        rows, upserts = self._scan(schema, version.segments), [each for each in version.segments if each.has_upserts]
+        rows, upserts = self._scan(schema, version), [each for each in version.segments if each.has_upserts]
         if not upserts:
             return rows
-        changes = self._scan(schema, upserts).where(F.col(DELETES).isNotNull())
+        changes = self._scan(schema, replace(version, segments=upserts)).where(F.col(DELETES).isNotNull())
         last_changes = changes.groupBy(*version.keys).agg(F.max(WRITTEN_IN).alias("_changed_in"))
         is_older = F.coalesce(WRITTEN_IN, F.lit(-1)) < F.col("_changed_in")
         return lookup(rows, last_changes, version.keys, "left_anti", provided=is_older)
 
-    def _scan(self, schema: str, segments: Sequence[Segment]) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{folder}" for segment in segments for folder in segment.folders))
+    def _scan(self, schema: str, version: Version) -> DataFrame:
+        """The rows in a version's folders. Dates are taken from folder names, so that any filter on them prunes."""
+        paths = [f"{self.path}/{folder}" for folder in version.folders]
+        column = version.partitioning and version.partitioning.column
+        if not (paths and version.columns.get(column) == "date" and all(map(_DAY_FOLDER.search, paths))):
+            return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        # Each write has a folder of its own between the base and the partitions, which Spark has to be told to allow.
+        reader = self.spark.read.options(basePath=f"{self.path}/{DATA}", ignoreInvalidPartitionPaths=True)
+        rows = reader.schema(f"{schema}, `{column}_part` string").parquet(*paths)
+        return rows.withColumn(column, F.col(f"{column}_part").try_cast("date")).drop(f"{column}_part")
 
     def _partitions_named(self, partitioning: Partitioning | None, values: Sequence) -> set[str]:
         if not partitioning:
