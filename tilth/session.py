@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # At the default of 4 MB all small input files weigh the same, and one task is given all the fullest ones.
     "spark.sql.files.openCostInBytes": "64k",
+    # At the default of 1 MB a small batch ends up in one task, which writes its dozens of partitions one by one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing a season of daily folders one by one is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
 }
