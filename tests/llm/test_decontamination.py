@@ -44,6 +44,32 @@ def test_the_filter_loses_no_match_within_the_budget(spark, percent, passages_pe
     assert sorted((row.doc_id, leak.item_id, leak.edits) for row in found for leak in row.leaks) == expected
 
 
+@pytest.mark.parametrize("percent", [0, 10, 25])
+def test_edited_excerpts_at_every_offset_agree_with_brute_force(spark, percent):
+    # Random letters, made up and corrupted for the test.
+    chance, length = random.Random(percent), 30
+    item, budget = "".join(chance.choices("abcd", k=75)), length * percent // 100
+    passages = [item[at : at + length] for at in range(len(item) - length + 1)]
+    texts = [edited(passage, chance.randrange(2 * budget + 2), chance) for passage in passages * 2]
+    rows = [(n, "dcb" * (n % 3) + text + "a" * (n % 4)) for n, text in enumerate(texts)]
+    distances = ((n, min(fewest_edits(passage, text) for passage in passages)) for n, text in rows)
+    expected = [(n, edits) for n, edits in distances if edits <= budget]
+    benchmark = frame(spark, [(1, item)], SCHEMAS["benchmark"])
+    found = find_leaks(documents(spark, rows), benchmark, Matching(length, length, percent)).collect()
+    assert 20 < len(expected) < len(rows)
+    assert sorted((row.doc_id, leak.edits) for row in found for leak in row.leaks) == expected
+
+
+def test_every_passage_and_every_quote_of_a_long_item_is_found(spark):
+    item = prose(4, 220).replace(",", "").replace(".", "")
+    words = item.split()
+    leaking = [item[at : at + 100] for at in range(len(item) - 99)]
+    leaking += [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+    clean = [" ".join(words[at : at + 9]) for at in range(len(words) - 8)]
+    docs, benchmark = documents(spark, enumerate(leaking + clean)), frame(spark, [(1, item)], SCHEMAS["benchmark"])
+    assert sorted(row.text for row in drop_contaminated(docs, benchmark).collect()) == sorted(clean)
+
+
 def test_disguised_partial_and_odd_rows(spark):
     item, short_item, long = prose(0, 70), prose(1, 12), prose(2, 150_000)
     benchmark = frame(spark, [(1, item), (1, item), (2, None), (3, "Yes"), (None, short_item)], SCHEMAS["benchmark"])

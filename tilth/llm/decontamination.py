@@ -2,19 +2,21 @@
 
 If a passage of m characters matches part of a document with at most k edits, the two share at least
 m + 1 - q(k + 1) q-grams, and these lie on k + 1 neighbouring diagonals of the alignment. So shared q-grams are
-counted in every such band of diagonals, and only bands that reach the bound are aligned. The filter loses no match.
+counted in every such band of diagonals, for the passage at every offset of an item, and only passages that reach the
+bound are aligned. The filter loses no match.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.llm.arrays import ranges
+from tilth.llm.arrays import ranges, run_starts
 from tilth.llm.tasks import map_rows
 from tilth.llm.texts import DOC_KEY, DOC_KEY_SCHEMA, SPACE, Folding, doc_key, keyed_texts, utf8
 from tilth.operators.joins import broadcast_if_small, lookup
@@ -23,8 +25,10 @@ from tilth.sources.scratch import pin
 
 LONGEST_GRAM = 8
 PASSAGES_PER_PASS = 40_000
+OFFSETS_PER_STRETCH = 512
 CHARS_AT_ONCE = 1 << 16
 HITS_AT_ONCE = 1 << 21
+BANDS_AT_ONCE = 1024
 ALIGNMENTS_AT_ONCE = 4096
 
 _LEAK = "struct<item_id: bigint, edits: int, start: bigint, end: bigint>"
@@ -34,18 +38,22 @@ _LEAK = "struct<item_id: bigint, edits: int, start: bigint, end: bigint>"
 class Matching:
     """What counts as a leak. Case is ignored, and any run of characters but letters and digits is one space.
 
-    Items are cut into passages of ``passage_chars`` that overlap by half, so that part of an item is found too.
+    Any ``passage_chars`` characters in a row of an item are a passage, so that part of an item is found too.
     A shorter item is one passage, unless it is under ``min_chars``: that could be in any text by chance.
-    A passage may differ from the document by ``edits_percent`` of its length.
+    A passage may differ from the document by ``edits_percent`` of its length. Any ``quote_words`` words in a row
+    of an item are a passage as well, however short, which has to occur without edits.
     """
 
     passage_chars: int = 100
     min_chars: int = 30
     edits_percent: int = 10
+    quote_words: int = 13
 
     def __post_init__(self):
         if not (2 <= self.min_chars <= self.passage_chars and 0 <= self.edits_percent <= 30):
             raise ValueError("matching needs 2 <= min_chars <= passage_chars, and edits_percent from 0 to 30")
+        if self.quote_words < 1:
+            raise ValueError("a quote has at least one word")
 
 
 def find_leaks(
@@ -58,7 +66,8 @@ def find_leaks(
     nothing, on either side, and long ones are searched whole. Ids may be null or shared, repeated rows all come back,
     and other columns are ignored. Without documents there are no rows, and without a benchmark no leaks.
 
-    The benchmark is broadcast ``passages_per_pass`` passages at a time, with one pass over the documents for each.
+    The benchmark is broadcast in blocks as long as ``passages_per_pass`` passages laid end to end, with one pass over
+    the documents for each.
     """
     leaks = _leaks(docs, benchmark, matching, passages_per_pass)
     leaks = leaks.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
@@ -78,60 +87,93 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, passages_per_pass: int) -> DataFrame:
     """``DOC_KEY`` and ``leak``, once per document and item."""
     passes = []
-    for passages in _passage_blocks(benchmark, matching, passages_per_pass):
-        texts, scan = keyed_texts(docs if passages else docs.limit(0)), partial(_scan, index=_Index(passages, matching))
+    for block in _blocks(benchmark, matching, passages_per_pass * matching.passage_chars):
+        texts, scan = keyed_texts(docs if block else docs.limit(0)), partial(_scan, index=_Index(block, matching))
         passes.append(pin(map_rows(texts, scan, f"{DOC_KEY_SCHEMA}, leak {_LEAK}")))
     extremes = [F.min("leak.edits").alias("edits"), F.min("leak.start").alias("start"), F.max("leak.end").alias("end")]
     merged = stack(passes).groupBy(*DOC_KEY, "leak.item_id").agg(*extremes)
     return merged.select(*DOC_KEY, F.struct("item_id", "edits", "start", "end").alias("leak"))
 
 
-def _passage_blocks(benchmark: DataFrame, matching: Matching, size: int) -> Iterator[list[tuple[int, np.ndarray]]]:
-    """Lists of up to ``size`` passages with their item's id; at least one list."""
-    fold, block = Folding(str.isalnum), []
+class _Stretch(NamedTuple):
+    """Part of an item. ``lengths`` has, for each offset, those of the passage and the quote that start there, or 0."""
+
+    item_id: int | None
+    codes: np.ndarray
+    lengths: np.ndarray
+
+
+def _blocks(benchmark: DataFrame, matching: Matching, most_chars: int) -> Iterator[list[_Stretch]]:
+    """Lists of stretches with about ``most_chars`` characters; at least one list."""
+    fold, block, chars = Folding(str.isalnum), [], 0
     for item_id, text in benchmark.select("item_id", utf8("text")).toLocalIterator():
         codes = fold(bytes(text))
         codes = codes[:-1] if len(codes) and codes[-1] == SPACE else codes
         if len(codes) < matching.min_chars:
             continue
-        last = max(0, len(codes) - matching.passage_chars)
-        for start in [*range(0, last, matching.passage_chars // 2), last]:
-            if len(block) == size:
+        for stretch in _stretches(item_id, codes, matching):
+            if chars >= most_chars:
                 yield block
-                block = []
-            block.append((item_id, codes[start : start + matching.passage_chars]))
+                block, chars = [], 0
+            block.append(stretch)
+            chars += len(stretch.codes)
     yield block
 
 
+def _stretches(item_id: int | None, codes: np.ndarray, matching: Matching) -> Iterator[_Stretch]:
+    """An item in parts of bounded length, which overlap so that each passage lies wholly in one."""
+    length = min(len(codes), matching.passage_chars)
+    lengths = np.zeros((len(codes), 2), np.min_scalar_type(length))
+    lengths[: len(codes) - length + 1, 0] = length
+    words = np.r_[0, np.flatnonzero(codes == SPACE) + 1, len(codes) + 1]
+    firsts = words[: -matching.quote_words]
+    quotes = words[matching.quote_words :] - 1 - firsts
+    # A longer quote is found by the passages inside it.
+    lengths[firsts, 1] = np.where(quotes < length, quotes, 0)
+    for start in range(0, len(codes), OFFSETS_PER_STRETCH):
+        part = slice(start, start + OFFSETS_PER_STRETCH + length - 1)
+        own = lengths[part].copy()
+        own[OFFSETS_PER_STRETCH:] = 0
+        if own.any():
+            yield _Stretch(item_id, codes[part], own)
+
+
 class _Index:
-    """Passages, and a hash table from each of their q-grams to its passage and offset."""
-
-    def __init__(self, passages: list[tuple[int, np.ndarray]], matching: Matching):
-        self.item_ids = [item_id for item_id, _ in passages]
-        self.lengths = np.array([len(codes) for _, codes in passages], np.int64)
-        self.codes = np.zeros((len(passages), matching.passage_chars), np.uint32)
-        for row, (_, codes) in zip(self.codes, passages):
-            row[: len(codes)] = codes
-        self.budgets = self.lengths * matching.edits_percent // 100
-        self.most_edits = matching.passage_chars * matching.edits_percent // 100
-        self.longest_match = matching.passage_chars + self.most_edits
+    """Stretches, and a hash table from each of their q-grams to its stretch and offset."""
+
+    def __init__(self, stretches: list[_Stretch], matching: Matching):
+        self.item_ids = [stretch.item_id for stretch in stretches]
+        sizes = np.array([len(stretch.codes) for stretch in stretches], np.int64)
+        self.starts = sizes.cumsum() - sizes
+        self.codes = np.concatenate([np.zeros(0, np.uint32), *(stretch.codes for stretch in stretches)])
+        self.lengths = np.concatenate([np.zeros((0, 2), np.uint8), *(stretch.lengths for stretch in stretches)])
+        self.percents = np.array([matching.edits_percent, 0])
+        kinds = [np.unique(own[own > 0]).astype(np.int64) for own in self.lengths.T]
+        lengths = np.concatenate(kinds)
+        budgets = np.concatenate([own * percent // 100 for own, percent in zip(kinds, self.percents)])
+        self.most_edits = int(budgets.max(initial=0))
+        self.longest_match = int(lengths.max(initial=1)) + self.most_edits
         # Longer q-grams give fewer chance hits, as long as the bound stays high enough to sift them.
-        usable = (q for q in range(LONGEST_GRAM, 1, -1) if (10 * self._bounds(q) >= self.lengths).all())
+        usable = (q for q in range(LONGEST_GRAM, 1, -1) if (10 * _bounds(lengths, budgets, q) >= lengths).all())
         self.q = next(usable, 1)
-        self.bounds = self._bounds(self.q)
-
-        grams = self.lengths - self.q + 1
+        self.least_bound = int(_bounds(lengths, budgets, self.q).min(initial=self.longest_match))
+        bounds = np.full(len(self.codes), self.longest_match)
+        for own, percent in zip(self.lengths.T, self.percents):
+            own = own.astype(np.int64)
+            np.minimum(bounds, _bounds(own, own * percent // 100, self.q), out=bounds, where=own > 0)
+        self.bounds = np.minimum.reduceat(bounds, self.starts)
+
+        grams = sizes - self.q + 1
         self.slot_bits = min(24, int(grams.sum()).bit_length() + 3)
-        owners, offsets = np.repeat(np.arange(len(passages)), grams), ranges(np.zeros_like(grams), grams)
-        slots = self._slots(self.codes.ravel())[owners * matching.passage_chars + offsets]
-        # Adding a place in the text to an entry gives the passage and the diagonal of that hit in one number.
-        self.entries = ((owners << 32) + self.longest_match - offsets)[np.argsort(slots)]
+        owners, offsets = np.repeat(np.arange(len(stretches)), grams), ranges(np.zeros_like(grams), grams)
+        slots = self._slots(self.codes)[self.starts[owners] + offsets]
+        # Adding a place in the text to an entry gives the stretch, diagonal and offset of that hit in one number.
+        self.width = int(sizes.max(initial=1)) + self.most_edits
+        self.span = CHARS_AT_ONCE + 4 * self.width
+        self.entries = ((owners * self.span + self.width - offsets) * self.width + offsets)[np.argsort(slots)]
         self.firsts = np.r_[0, np.bincount(slots, minlength=1 << self.slot_bits).cumsum()].astype(np.int32)
         self.filled = np.diff(self.firsts) > 0
 
-    def _bounds(self, q: int) -> np.ndarray:
-        return self.lengths + 1 - q * (self.budgets + 1)
-
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(0, len(codes) - self.q + 1), np.uint32)
         for offset in range(self.q):
@@ -139,47 +181,87 @@ class _Index:
             hashes *= np.uint32(0x9E3779B1)
         return (hashes >> 32 - self.slot_bits).astype(np.int64)
 
-    def bands(self, codes: np.ndarray, start: int, end: int) -> Iterator[np.ndarray]:
-        """Rows of a passage and the lowest diagonal of a band with enough hits, for matches that begin in a range."""
+    def candidates(self, codes: np.ndarray, start: int, end: int) -> Iterator[np.ndarray]:
+        """Rows of the arguments of ``align``, for matches that begin in a range."""
         slots = self._slots(codes[start : end + self.longest_match])
         places = np.flatnonzero(self.filled.take(slots))
         slots = slots[places]
         firsts = self.firsts.take(slots)
         counts = self.firsts.take(slots + 1) - firsts
         if counts.sum() > HITS_AT_ONCE and end - start > self.longest_match:
-            yield from self.bands(codes, start, (start + end) // 2)
-            yield from self.bands(codes, (start + end) // 2, end)
+            yield from self.candidates(codes, start, (start + end) // 2)
+            yield from self.candidates(codes, (start + end) // 2, end)
             return
-        hits = self.entries.take(ranges(firsts, counts)) + np.repeat(places, counts)
+        hits = self.entries.take(ranges(firsts, counts)) + np.repeat(places * self.width, counts)
         hits.sort()
+        lines = hits // self.width
         # A band starts at every hit. The lowest bound of all passages rules out most of them cheaply.
-        ahead = hits[self.bounds.min() - 1 :]
-        lowest = np.flatnonzero(ahead - hits[: len(ahead)] <= self.most_edits)
-        passages = hits[lowest] >> 32
-        in_band = hits.searchsorted(hits[lowest] + self.budgets[passages], side="right") - lowest
-        full = hits[lowest[in_band >= self.bounds[passages]]]
+        ahead = lines[self.least_bound - 1 :]
+        lowest = np.flatnonzero(ahead - lines[: len(ahead)] <= self.most_edits)
+        in_band = lines.searchsorted(lines[lowest] + self.most_edits, side="right") - lowest
+        full = lines[lowest[in_band >= self.bounds[lines[lowest] // self.span]]]
         # Nearby bands are aligned as one.
-        full = np.unique(full - (full & 0xFFFFFFFF) % (self.most_edits + 1))
-        yield np.stack([full >> 32, (full & 0xFFFFFFFF) - self.longest_match + start], axis=1)
-
-    def align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> Iterable[tuple[int, int, int]]:
-        """The passage, edits and end of the best alignment around each band, where it is within the budget."""
-        band = np.arange(3 * self.most_edits + 1, dtype=np.int32)[:, None]
-        origins = diagonals - self.most_edits
-        texts = codes.take(np.arange(self.codes.shape[1] + len(band))[:, None] + origins, mode="clip")
-        lengths, costs = self.lengths[passages], np.zeros((len(band), len(passages)), np.int32)
-        for row, wanted in enumerate(self.codes[passages].T):
-            below = costs + (texts[row : row + len(band)] != wanted)
-            below[:-1] = np.minimum(below[:-1], costs[1:] + 1)
-            costs = np.where(row < lengths, np.minimum.accumulate(below - band) + band, costs)
-        edits, ends = costs.min(axis=0), origins + costs.argmin(axis=0) + lengths
-        return np.stack([passages, edits, ends], axis=1)[edits <= self.budgets[passages]].tolist()
-
-    def matches(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        starts = range(0, len(codes), CHARS_AT_ONCE)
-        bands = np.concatenate([found for at in starts for found in self.bands(codes, at, at + CHARS_AT_ONCE)])
-        for at in range(0, len(bands), ALIGNMENTS_AT_ONCE):
-            yield from self.align(codes, *bands[at : at + ALIGNMENTS_AT_ONCE].T)
+        full = np.unique(full - full % self.span % (self.most_edits + 1))
+        for at in range(0, len(full), BANDS_AT_ONCE):
+            yield self._passages_in(full[at : at + BANDS_AT_ONCE], hits, start)
+
+    def _passages_in(self, bands: np.ndarray, hits: np.ndarray, start: int) -> np.ndarray:
+        """Slide along each band, and keep the passages that hold enough of its hits."""
+        firsts, ends = (hits.searchsorted((bands + by) * self.width) for by in (0, 2 * self.most_edits + 1))
+        counts, bases = ends - firsts, np.arange(len(bands)) * self.width
+        marks = np.sort(np.repeat(bases, counts) + hits[ranges(firsts, counts)] % self.width)
+        stretches, diagonals = np.divmod(bands, self.span)
+        ends, bounds = counts.cumsum(), self.bounds[stretches]
+        earliest = np.maximum(bases, marks[ends - counts + bounds - 1] + self.q - self.longest_match)
+        tried = ranges(earliest, np.maximum(0, marks[ends - bounds] + 1 - earliest))
+        band, offsets = np.divmod(tried, self.width)
+        passages, places = self.starts[stretches[band]] + offsets, diagonals[band] - self.width + start + offsets
+        rows, kinds = np.nonzero(self.lengths[passages])
+        lengths = self.lengths[passages[rows], kinds].astype(np.int64)
+        budgets = lengths * self.percents[kinds] // 100
+        held = marks.searchsorted(tried[rows] + lengths - self.q, side="right") - marks.searchsorted(tried[rows])
+        enough = held >= _bounds(lengths, budgets, self.q)
+        return np.stack([passages[rows], lengths, budgets, places[rows]], axis=1)[enough]
+
+    def align(
+        self, codes: np.ndarray, passages: np.ndarray, lengths: np.ndarray, budgets: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """Rows of the stretch, edits, start and end of the best alignment around each place, if within the budget.
+
+        A passage is given by where it starts in the index, and its place is where that falls on the band's lowest
+        diagonal.
+        """
+        band, origins = 3 * self.most_edits + 1, places - self.most_edits
+        texts = codes.take(np.arange(lengths.max() + band)[:, None] + origins, mode="clip")
+        costs = np.zeros((band, len(passages)), np.min_scalar_type(self.longest_match + 1))
+        final, last_rows = costs.copy(), set(np.unique(lengths - 1).tolist())
+        for row in range(lengths.max()):
+            above, costs = costs, costs + (texts[row : row + band] != self.codes.take(passages + row, mode="clip"))
+            np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+            # Steps that double add up to any run of insertions that a budget allows.
+            for step in (1 << bit for bit in range(self.most_edits.bit_length())):
+                np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
+            if row in last_rows:
+                done = np.flatnonzero(lengths == row + 1)
+                final[:, done] = costs[:, done]
+        edits, ends = final.min(axis=0), origins + final.argmin(axis=0) + lengths
+        stretches = self.starts.searchsorted(passages, side="right") - 1
+        return np.stack([stretches, edits, ends - lengths, ends], axis=1)[edits <= budgets]
+
+    def matches(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        waiting = np.zeros((0, 4), np.int64)
+        for start in range(0, len(codes), CHARS_AT_ONCE):
+            for found in self.candidates(codes, start, start + CHARS_AT_ONCE):
+                waiting = np.concatenate([waiting, found])
+                while len(waiting) >= ALIGNMENTS_AT_ONCE:
+                    yield self.align(codes, *waiting[:ALIGNMENTS_AT_ONCE].T)
+                    waiting = waiting[ALIGNMENTS_AT_ONCE:]
+        if len(waiting):
+            yield self.align(codes, *waiting.T)
+
+
+def _bounds(lengths: np.ndarray, budgets: np.ndarray, q: int) -> np.ndarray:
+    return lengths + 1 - q * (budgets + 1)
 
 
 def _scan(rows: Iterator[tuple], index: _Index) -> Iterator[tuple]:
@@ -196,17 +278,26 @@ def _scan(rows: Iterator[tuple], index: _Index) -> Iterator[tuple]:
 
 def _scan_batch(rows: list[tuple], index: _Index, fold: Folding) -> Iterator[tuple]:
     """Search several texts as one, with gaps between them that no match can afford to cross."""
-    gap = np.zeros(index.most_edits + 1, np.uint32)
+    gap = np.zeros(3 * index.most_edits + 1, np.uint32)
     folded = [fold(text) for *_, text in rows]
     starts = np.cumsum([len(gap), *(len(codes) + len(gap) for codes in folded)])
-    found = defaultdict(list)
-    for passage, edits, end in index.matches(np.concatenate([gap, *(part for own in folded for part in (own, gap))])):
-        length = int(index.lengths[passage])
-        number = starts.searchsorted(end - (length + 1) // 2, side="right") - 1
-        found[number].append((index.item_ids[passage], edits, end - starts[number] - length, end - starts[number] - 1))
+    codes, found = np.concatenate([gap, *(part for own in folded for part in (own, gap))]), defaultdict(list)
+    for matches in index.matches(codes):
+        for number, stretch, edits, start, end in _extremes(matches, starts):
+            found[number].append((index.item_ids[stretch], edits, start - starts[number], end - starts[number] - 1))
     for number, matches in found.items():
         *doc, text = rows[number]
         positions = fold.positions(text)
         for item_id, edits, *ends in matches:
             first, last = positions.take(ends, mode="clip").tolist()
             yield *doc, (item_id, edits, first, last + 1)
+
+
+def _extremes(matches: np.ndarray, text_starts: np.ndarray) -> list[list[int]]:
+    """For each text and stretch with matches: both their numbers, the fewest edits, first start and last end."""
+    numbers = text_starts.searchsorted((matches[:, 2] + matches[:, 3]) // 2, side="right") - 1
+    order = np.lexsort((matches[:, 0], numbers))
+    numbers, (stretches, edits, starts, ends) = numbers[order], matches[order].T
+    runs = np.flatnonzero(run_starts(numbers) | run_starts(stretches))
+    extremes = np.minimum.reduceat(edits, runs), np.minimum.reduceat(starts, runs), np.maximum.reduceat(ends, runs)
+    return np.stack([numbers[runs], stretches[runs], *extremes], axis=1).tolist()
