@@ -35,6 +35,17 @@ LAYOUTS = {
     "div paragraphs": (f"<div>{BLURB}</div><div><div>{A}</div><div>Yes.</div><div>{B}</div></div>", [A, "Yes.", B]),
     "table layout": (f"<table><tr><td><ul>{LINKS}</ul><td><p>{A}<p>{B}<tr><td>{BLURB}</table>", [A, B]),
     "short article": (f'<div class="z">{A}</div><article><h1>Hi</h1><p><b>Yes<br></article>', ["Hi", "Yes"]),
+    "sections of unequal length": (
+        f'<article><h1>Title</h1><section id="history">{f"<p>{A}</p>" * 20}</section><div class="share">{C}</div>'
+        f'<section id="conclusion"><h2>End</h2><p>{B}</p><div class="note"><p>Short.</p></div></section>'
+        f'<div class="more"><h2>See also</h2><ul>{LINKS}</ul></div></article><article><p>{BLURB}</p></article>',
+        ["Title", *[A] * 20, "End", B, "Short."],
+    ),
+    "sections of a box named like an article": (
+        f'<div class="post"><div class="intro"><p>Short.</p></div><div class="post-body">{f"<p>{A}</p>" * 20}</div>'
+        f"</div><div><p>{B}</p></div>",
+        ["Short.", *[A] * 20],
+    ),
     "page in a form": (f'<form><div class="has-sidebar"><article><p>{A}</p></article></div></form>', [A]),
     "wrappers named like furniture": (
         f'<header><h1>Site</h1></header><div class="content-sidebar-wrap"><article class="comments-open"><h1>Title</h1>'

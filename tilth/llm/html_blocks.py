@@ -58,6 +58,8 @@ class Path:
 
     ``box`` is the nearest path at or above this one that lays out the page rather than structuring its text.
     ``furniture`` is the nearest path at or above this one that is marked as not being the article.
+    ``article`` is the nearest such element at or above this one, or else the outermost path that is named like one.
+    ``header`` is the nearest such element at or above this one within that article.
     """
 
     parent: "Path | None" = None
@@ -66,9 +68,14 @@ class Path:
     is_named: bool = False
     furniture: "Path | None" = None
     in_main: bool = False
-    in_article: bool = False
+    article: "Path | None" = None
+    header: "Path | None" = None
     children: dict[tuple, "Path"] = field(default_factory=dict)
 
+    @property
+    def in_article(self) -> bool:
+        return self.article is not None
+
 
 class Block(NamedTuple):
     path: Path
@@ -219,8 +226,11 @@ class _BlockReader:
                 tag,
                 is_named=bool(name or words),
                 in_main=parent.in_main or bool(hints & MAIN_WORDS),
-                in_article=in_article,
             )
+            if tag == "article" or in_article and not parent.in_article:
+                path.article = path
+            else:
+                path.article, path.header = parent.article, path if tag == "header" else parent.header
             path.box = path if is_box else parent.box
             if not is_main:
                 path.furniture = path if is_furniture else inherited

@@ -6,6 +6,7 @@ Articles have long, punctuated text on few tag paths; menus and notices have sho
 2. *Smooth*: the paths of one box pool their sums, so that headings and lists stand or fall with the paragraphs
    around them.
 3. *Fuse*: the totals and the ratios per block make one score, which spills over into adjoining boxes.
+   The sections of an article share its best score.
 4. *Threshold*: paths that come near the page's best score are content.
 
 Tags and classes that name a part of the page weigh in: furniture scores nothing, and an article counts for more.
@@ -85,6 +86,7 @@ def _score_paths(blocks: list[Block]) -> dict[Path, float]:
 
     lead = _box_after_headline([block.path for block in blocks if block.path in boxes.get(block.path.box, ())])
     spread = _spill({box: _fuse(list(paths.values())) * _weight(box, lead) for box, paths in boxes.items()})
+    spread |= _section_scores(boxes, spread)
     return {path: spread[box] for box, paths in boxes.items() for path in paths}
 
 
@@ -120,6 +122,22 @@ def _spill(fused: dict[Path, float]) -> dict[Path, float]:
     return spread
 
 
+def _section_scores(boxes: dict[Path, dict[Path, _Sums]], scores: dict[Path, float]) -> dict[Path, float]:
+    """The best score of its article for each box of text, so that short sections stand or fall with the long ones.
+
+    The header around the headline is no section: it holds the byline. Nor is a box with only headings.
+    """
+    best: dict[Path | None, float] = defaultdict(float)
+    for box, score in scores.items():
+        best[box.article] = max(best[box.article], score)
+    tops = {path.header for paths in boxes.values() for path in paths if path.tag == "h1" and path.header}
+    return {
+        box: best[box.article]
+        for box, paths in boxes.items()
+        if box.in_article and box.header not in tops and any(path.tag not in HEADINGS for path in paths)
+    }
+
+
 def _with_headings(blocks: list[Block], kept: list[bool]) -> list[bool]:
     """Headings are too short to score, so one in a box of its own goes with the text that it introduces."""
     kept, content_follows = kept.copy(), False
