@@ -75,9 +75,9 @@ def test_disguised_partial_and_odd_rows(spark):
     benchmark = frame(spark, [(1, item), (1, item), (2, None), (3, "Yes"), (None, short_item)], SCHEMAS["benchmark"])
     leaking = [
         *[(1, f"{long} ¡{item}"), (2, item.upper().replace(" ", " ***\n")), (3, item[100:270]), (None, short_item)],
-        *[(4, item), (4, item)],
+        *[(4, item), (4, item), (7, "Yes")],
     ]
-    clean = [(4, prose(3, 99)), (5, None), (6, ""), (7, "Yes"), (8, item[:60]), (9, item[60:120]), (10, long)]
+    clean = [(4, prose(3, 99)), (5, None), (6, ""), (11, "Eyes"), (8, item[:60]), (9, item[60:120]), (10, long)]
     docs = documents(spark, leaking + clean)
     found = find_leaks(docs, benchmark).collect()
     expected = [(doc_id, rows is leaking) for rows in (leaking, clean) for doc_id, _ in rows]
@@ -87,6 +87,24 @@ def test_disguised_partial_and_odd_rows(spark):
     assert unordered(drop_contaminated(docs, benchmark)) == unordered((*row, *CLASHING) for row in clean)
 
 
+def test_short_items_are_found_exactly_and_as_whole_words(spark):
+    # Questions and texts made up for the test.
+    items = [(1, "Who sowed the rye?"), (2, "今天谁去浇水"), (3, "ox"), (4, prose(0, 30)), (5, "?!"), (6, None)]
+    expected = {
+        "Quiz: WHO sowed\nthe rye - nobody knows": [1],
+        "Who sowed the ryegrass?": [],
+        "Who mowed the rye?": [],
+        "请问今天谁去浇水呢": [2],
+        "请问明天谁去浇水呢": [],
+        "box oxen": [],
+        "box ox oxen": [3],
+        f"ox {prose(0, 30)} who sowed the rye": [1, 3, 4],
+    }
+    with pytest.warns(UserWarning, match="not searched for: 2"):
+        found = find_leaks(documents(spark, enumerate(expected)), frame(spark, items, SCHEMAS["benchmark"])).collect()
+    assert [[leak.item_id for leak in row.leaks] for row in sorted(found)] == list(expected.values())
+
+
 def test_text_that_hits_everywhere(spark):
     benchmark = frame(spark, [(1, "a" * 300)], SCHEMAS["benchmark"])
     assert find_leaks(documents(spark, [(1, "a" * 70_000)]), benchmark).first().leaks[0].edits == 0

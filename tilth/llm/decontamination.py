@@ -6,6 +6,7 @@ counted in every such band of diagonals, for the passage at every offset of an i
 bound are aligned. The filter loses no match.
 """
 
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +31,11 @@ CHARS_AT_ONCE = 1 << 16
 HITS_AT_ONCE = 1 << 21
 BANDS_AT_ONCE = 1024
 ALIGNMENTS_AT_ONCE = 4096
+# Half-open ranges of scripts without spaces between words: Thai to Myanmar, Khmer, kana and Han.
+UNSPACED = [
+    *[(0x0E00, 0x10A0), (0x1780, 0x1800), (0x3005, 0x3130), (0x31F0, 0x3200), (0x3400, 0xA000), (0xF900, 0xFB00)],
+    *[(0xFF66, 0xFFA0), (0x20000, 0x40000)],
+]
 
 _LEAK = "struct<item_id: bigint, edits: int, start: bigint, end: bigint>"
 
@@ -39,9 +45,11 @@ class Matching:
     """What counts as a leak. Case is ignored, and any run of characters but letters and digits is one space.
 
     Any ``passage_chars`` characters in a row of an item are a passage, so that part of an item is found too.
-    A shorter item is one passage, unless it is under ``min_chars``: that could be in any text by chance.
-    A passage may differ from the document by ``edits_percent`` of its length. Any ``quote_words`` words in a row
-    of an item are a passage as well, however short, which has to occur without edits.
+    A shorter item is one passage. A passage may differ from the document by ``edits_percent`` of its length.
+    Any ``quote_words`` words in a row of an item are a passage as well, which has to occur without edits.
+
+    With edits, an item under ``min_chars`` could be in any text by chance. It has to occur exactly and as whole words;
+    in scripts without spaces, a word may end at any character. An item of one common word matches every text with it.
     """
 
     passage_chars: int = 100
@@ -65,6 +73,7 @@ def find_leaks(
     and about where in the document's characters the matches ``start`` and ``end``. Null and empty texts match
     nothing, on either side, and long ones are searched whole. Ids may be null or shared, repeated rows all come back,
     and other columns are ignored. Without documents there are no rows, and without a benchmark no leaks.
+    Items without a letter or digit cannot be searched for, and a warning gives their number.
 
     The benchmark is broadcast in blocks as long as ``passages_per_pass`` passages laid end to end, with one pass over
     the documents for each.
@@ -88,7 +97,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, passages_p
     """``DOC_KEY`` and ``leak``, once per document and item."""
     passes = []
     for block in _blocks(benchmark, matching, passages_per_pass * matching.passage_chars):
-        texts, scan = keyed_texts(docs if block else docs.limit(0)), partial(_scan, index=_Index(block, matching))
+        texts, scan = keyed_texts(docs if block else docs.limit(0)), partial(_scan, indexes=_indexes(block, matching))
         passes.append(pin(map_rows(texts, scan, f"{DOC_KEY_SCHEMA}, leak {_LEAK}")))
     extremes = [F.min("leak.edits").alias("edits"), F.min("leak.start").alias("start"), F.max("leak.end").alias("end")]
     merged = stack(passes).groupBy(*DOC_KEY, "leak.item_id").agg(*extremes)
@@ -101,15 +110,17 @@ class _Stretch(NamedTuple):
     item_id: int | None
     codes: np.ndarray
     lengths: np.ndarray
+    whole_words: bool = False
 
 
 def _blocks(benchmark: DataFrame, matching: Matching, most_chars: int) -> Iterator[list[_Stretch]]:
     """Lists of stretches with about ``most_chars`` characters; at least one list."""
-    fold, block, chars = Folding(str.isalnum), [], 0
+    fold, block, chars, blank = Folding(str.isalnum), [], 0, 0
     for item_id, text in benchmark.select("item_id", utf8("text")).toLocalIterator():
         codes = fold(bytes(text))
         codes = codes[:-1] if len(codes) and codes[-1] == SPACE else codes
-        if len(codes) < matching.min_chars:
+        if not len(codes):
+            blank += 1
             continue
         for stretch in _stretches(item_id, codes, matching):
             if chars >= most_chars:
@@ -117,6 +128,8 @@ def _blocks(benchmark: DataFrame, matching: Matching, most_chars: int) -> Iterat
                 block, chars = [], 0
             block.append(stretch)
             chars += len(stretch.codes)
+    if blank:
+        warnings.warn(f"benchmark items without a letter or digit are not searched for: {blank}", stacklevel=4)
     yield block
 
 
@@ -124,6 +137,10 @@ def _stretches(item_id: int | None, codes: np.ndarray, matching: Matching) -> It
     """An item in parts of bounded length, which overlap so that each passage lies wholly in one."""
     length = min(len(codes), matching.passage_chars)
     lengths = np.zeros((len(codes), 2), np.min_scalar_type(length))
+    if length < matching.min_chars:
+        lengths[0, 1] = length
+        yield _Stretch(item_id, codes, lengths, whole_words=True)
+        return
     lengths[: len(codes) - length + 1, 0] = length
     words = np.r_[0, np.flatnonzero(codes == SPACE) + 1, len(codes) + 1]
     firsts = words[: -matching.quote_words]
@@ -143,20 +160,21 @@ class _Index:
 
     def __init__(self, stretches: list[_Stretch], matching: Matching):
         self.item_ids = [stretch.item_id for stretch in stretches]
+        self.whole_words = all(stretch.whole_words for stretch in stretches)
         sizes = np.array([len(stretch.codes) for stretch in stretches], np.int64)
         self.starts = sizes.cumsum() - sizes
-        self.codes = np.concatenate([np.zeros(0, np.uint32), *(stretch.codes for stretch in stretches)])
-        self.lengths = np.concatenate([np.zeros((0, 2), np.uint8), *(stretch.lengths for stretch in stretches)])
+        self.codes = np.concatenate([stretch.codes for stretch in stretches])
+        self.lengths = np.concatenate([stretch.lengths for stretch in stretches])
         self.percents = np.array([matching.edits_percent, 0])
         kinds = [np.unique(own[own > 0]).astype(np.int64) for own in self.lengths.T]
         lengths = np.concatenate(kinds)
         budgets = np.concatenate([own * percent // 100 for own, percent in zip(kinds, self.percents)])
-        self.most_edits = int(budgets.max(initial=0))
-        self.longest_match = int(lengths.max(initial=1)) + self.most_edits
+        self.most_edits = int(budgets.max())
+        self.longest_match = int(lengths.max()) + self.most_edits
         # Longer q-grams give fewer chance hits, as long as the bound stays high enough to sift them.
         usable = (q for q in range(LONGEST_GRAM, 1, -1) if (10 * _bounds(lengths, budgets, q) >= lengths).all())
         self.q = next(usable, 1)
-        self.least_bound = int(_bounds(lengths, budgets, self.q).min(initial=self.longest_match))
+        self.least_bound = int(_bounds(lengths, budgets, self.q).min())
         bounds = np.full(len(self.codes), self.longest_match)
         for own, percent in zip(self.lengths.T, self.percents):
             own = own.astype(np.int64)
@@ -168,7 +186,7 @@ class _Index:
         owners, offsets = np.repeat(np.arange(len(stretches)), grams), ranges(np.zeros_like(grams), grams)
         slots = self._slots(self.codes)[self.starts[owners] + offsets]
         # Adding a place in the text to an entry gives the stretch, diagonal and offset of that hit in one number.
-        self.width = int(sizes.max(initial=1)) + self.most_edits
+        self.width = int(sizes.max()) + self.most_edits
         self.span = CHARS_AT_ONCE + 4 * self.width
         self.entries = ((owners * self.span + self.width - offsets) * self.width + offsets)[np.argsort(slots)]
         self.firsts = np.r_[0, np.bincount(slots, minlength=1 << self.slot_bits).cumsum()].astype(np.int32)
@@ -264,27 +282,38 @@ def _bounds(lengths: np.ndarray, budgets: np.ndarray, q: int) -> np.ndarray:
     return lengths + 1 - q * (budgets + 1)
 
 
-def _scan(rows: Iterator[tuple], index: _Index) -> Iterator[tuple]:
+def _indexes(stretches: list[_Stretch], matching: Matching) -> list[_Index]:
+    """Short items are indexed apart, by the q-grams that they can afford, so as not to shorten those of the rest."""
+    groups = defaultdict(list)
+    for stretch in stretches:
+        groups[min(len(stretch.codes), LONGEST_GRAM) if stretch.whole_words else None].append(stretch)
+    return [_Index(group, matching) for group in groups.values()]
+
+
+def _scan(rows: Iterator[tuple], indexes: list[_Index]) -> Iterator[tuple]:
     fold, batch, size = Folding(str.isalnum), [], 0
     for row in rows:
         batch.append(row)
-        size += len(row[-1]) + index.longest_match
+        size += len(row[-1]) + max(index.longest_match for index in indexes)
         if size >= 16 * CHARS_AT_ONCE:
-            yield from _scan_batch(batch, index, fold)
+            yield from _scan_batch(batch, indexes, fold)
             batch, size = [], 0
     if batch:
-        yield from _scan_batch(batch, index, fold)
+        yield from _scan_batch(batch, indexes, fold)
 
 
-def _scan_batch(rows: list[tuple], index: _Index, fold: Folding) -> Iterator[tuple]:
+def _scan_batch(rows: list[tuple], indexes: list[_Index], fold: Folding) -> Iterator[tuple]:
     """Search several texts as one, with gaps between them that no match can afford to cross."""
-    gap = np.zeros(3 * index.most_edits + 1, np.uint32)
+    gap = np.zeros(3 * max(index.most_edits for index in indexes) + 1, np.uint32)
     folded = [fold(text) for *_, text in rows]
     starts = np.cumsum([len(gap), *(len(codes) + len(gap) for codes in folded)])
     codes, found = np.concatenate([gap, *(part for own in folded for part in (own, gap))]), defaultdict(list)
-    for matches in index.matches(codes):
-        for number, stretch, edits, start, end in _extremes(matches, starts):
-            found[number].append((index.item_ids[stretch], edits, start - starts[number], end - starts[number] - 1))
+    for index in indexes:
+        for matches in index.matches(codes):
+            if index.whole_words:
+                matches = matches[_is_word_break(codes, matches[:, 2]) & _is_word_break(codes, matches[:, 3])]
+            for number, stretch, edits, start, end in _extremes(matches, starts):
+                found[number].append((index.item_ids[stretch], edits, start - starts[number], end - starts[number] - 1))
     for number, matches in found.items():
         *doc, text = rows[number]
         positions = fold.positions(text)
@@ -293,6 +322,12 @@ def _scan_batch(rows: list[tuple], index: _Index, fold: Folding) -> Iterator[tup
             yield *doc, (item_id, edits, first, last + 1)
 
 
+def _is_word_break(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    sides = codes[np.stack([places - 1, places])]
+    is_unspaced = np.ravel(UNSPACED).searchsorted(sides, side="right") % 2 == 1
+    return ((sides <= SPACE) | is_unspaced).any(axis=0)
+
+
 def _extremes(matches: np.ndarray, text_starts: np.ndarray) -> list[list[int]]:
     """For each text and stretch with matches: both their numbers, the fewest edits, first start and last end."""
     numbers = text_starts.searchsorted((matches[:, 2] + matches[:, 3]) // 2, side="right") - 1
