@@ -105,6 +105,24 @@ def test_short_items_are_found_exactly_and_as_whole_words(spark):
     assert [[leak.item_id for leak in row.leaks] for row in sorted(found)] == list(expected.values())
 
 
+def test_a_large_benchmark_stays_in_tasks_and_takes_no_more_jobs_for_more_blocks(spark, monkeypatch):
+    items = [(n, prose(n, 40)) for n in range(30)] + [(30, "ox")]
+    benchmark = frame(spark, items, SCHEMAS["benchmark"])
+    docs = documents(spark, [(n, text[-150:]) for n, text in items] + [(31, prose(31, 40)), (32, None)])
+    expected, context, jobs = unordered(find_leaks(docs, benchmark)), spark.sparkContext, []
+    assert sum(contaminated for _, contaminated, _ in expected) == len(items)
+    for passages_per_pass in (50, 10):
+        with monkeypatch.context() as patch:
+            for name in ("collect", "toLocalIterator"):
+                patch.setattr(type(benchmark), name, lambda *_: pytest.fail("rows left the tasks"))
+            context.setLocalProperty("spark.jobGroup.id", group := f"blocks of {passages_per_pass}")
+            found = find_leaks(docs, benchmark, passages_per_pass=passages_per_pass)
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert unordered(found) == expected
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert jobs[0] == jobs[1]
+
+
 def test_text_that_hits_everywhere(spark):
     benchmark = frame(spark, [(1, "a" * 300)], SCHEMAS["benchmark"])
     assert find_leaks(documents(spark, [(1, "a" * 70_000)]), benchmark).first().leaks[0].edits == 0

@@ -6,11 +6,16 @@ counted in every such band of diagonals, for the passage at every offset of an i
 bound are aligned. The filter loses no match.
 """
 
+import math
+import pickle
 import warnings
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +26,13 @@ from tilth.llm.arrays import ranges, run_starts
 from tilth.llm.tasks import map_rows
 from tilth.llm.texts import DOC_KEY, DOC_KEY_SCHEMA, SPACE, Folding, doc_key, keyed_texts, utf8
 from tilth.operators.joins import broadcast_if_small, lookup
-from tilth.operators.reshape import stack
-from tilth.sources.scratch import pin
+from tilth.sources.scratch import pin, pin_and_measure
 
 LONGEST_GRAM = 8
 PASSAGES_PER_PASS = 40_000
 OFFSETS_PER_STRETCH = 512
 CHARS_AT_ONCE = 1 << 16
+BYTES_PER_ROW = 128
 HITS_AT_ONCE = 1 << 21
 BANDS_AT_ONCE = 1024
 ALIGNMENTS_AT_ONCE = 4096
@@ -38,6 +43,7 @@ UNSPACED = [
 ]
 
 _LEAK = "struct<item_id: bigint, edits: int, start: bigint, end: bigint>"
+_STRETCH = "item_id bigint, text string, lengths binary, whole_words boolean"
 
 
 @dataclass(frozen=True)
@@ -75,8 +81,8 @@ def find_leaks(
     and other columns are ignored. Without documents there are no rows, and without a benchmark no leaks.
     Items without a letter or digit cannot be searched for, and a warning gives their number.
 
-    The benchmark is broadcast in blocks as long as ``passages_per_pass`` passages laid end to end, with one pass over
-    the documents for each.
+    The benchmark is folded and measured in tasks. Up to the length of ``passages_per_pass`` passages laid end to end,
+    it is broadcast. A longer one is dealt into blocks of about that size, which tasks index and search side by side.
     """
     leaks = _leaks(docs, benchmark, matching, passages_per_pass)
     leaks = leaks.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
@@ -95,12 +101,25 @@ def drop_contaminated(
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, passages_per_pass: int) -> DataFrame:
     """``DOC_KEY`` and ``leak``, once per document and item."""
-    passes = []
-    for block in _blocks(benchmark, matching, passages_per_pass * matching.passage_chars):
-        texts, scan = keyed_texts(docs if block else docs.limit(0)), partial(_scan, indexes=_indexes(block, matching))
-        passes.append(pin(map_rows(texts, scan, f"{DOC_KEY_SCHEMA}, leak {_LEAK}")))
+    stretches, size = pin_and_measure(
+        map_rows(benchmark.select("item_id", utf8("text")), partial(_cut, matching=matching), _STRETCH),
+        chars=F.coalesce(F.sum(F.length("text")), F.lit(0)),
+        blank=F.count_if(F.isnull("text")),
+    )
+    if blank := size["blank"]:
+        warnings.warn(f"benchmark items without a letter or digit are not searched for: {blank}", stacklevel=3)
+    stretches, schema = stretches.where(F.isnotnull("text")), f"{DOC_KEY_SCHEMA}, leak {_LEAK}"
+    block_count = math.ceil(size["chars"] / (passages_per_pass * matching.passage_chars))
+    if block_count <= 1:
+        indexes = _indexes([_Stretch.from_row(*row) for row in stretches.collect()], matching)
+        found = map_rows(keyed_texts(docs if indexes else docs.limit(0)), partial(_scan, indexes=indexes), schema)
+    else:
+        blocks = pin(map_rows(stretches.repartition(block_count), _pack_block, "block binary"))
+        batches = map_rows(keyed_texts(docs), _pack_batches, "batch binary")
+        pairs = batches.crossJoin(blocks.hint("shuffle_replicate_nl"))
+        found = map_rows(pairs, partial(_scan_pairs, matching=matching), schema)
     extremes = [F.min("leak.edits").alias("edits"), F.min("leak.start").alias("start"), F.max("leak.end").alias("end")]
-    merged = stack(passes).groupBy(*DOC_KEY, "leak.item_id").agg(*extremes)
+    merged = pin(found).groupBy(*DOC_KEY, "leak.item_id").agg(*extremes)
     return merged.select(*DOC_KEY, F.struct("item_id", "edits", "start", "end").alias("leak"))
 
 
@@ -112,25 +131,26 @@ class _Stretch(NamedTuple):
     lengths: np.ndarray
     whole_words: bool = False
 
+    def to_row(self) -> tuple:
+        text = self.codes.astype("<u4").tobytes().decode("utf-32-le")
+        return self.item_id, text, self.lengths.tobytes(), self.whole_words
+
+    @classmethod
+    def from_row(cls, item_id: int | None, text: str, lengths: bytes, whole_words: bool) -> "_Stretch":
+        codes, item_size = np.frombuffer(text.encode("utf-32-le"), "<u4"), len(lengths) // (2 * len(text))
+        return cls(item_id, codes, np.frombuffer(lengths, f"u{item_size}").reshape(-1, 2), whole_words)
 
-def _blocks(benchmark: DataFrame, matching: Matching, most_chars: int) -> Iterator[list[_Stretch]]:
-    """Lists of stretches with about ``most_chars`` characters; at least one list."""
-    fold, block, chars, blank = Folding(str.isalnum), [], 0, 0
-    for item_id, text in benchmark.select("item_id", utf8("text")).toLocalIterator():
-        codes = fold(bytes(text))
+
+def _cut(items: Iterator[tuple], matching: Matching) -> Iterator[tuple]:
+    """The stretches of the folded items as rows. An item of which nothing is left has one row, without text."""
+    fold = Folding(str.isalnum)
+    for item_id, text in items:
+        codes = fold(text)
         codes = codes[:-1] if len(codes) and codes[-1] == SPACE else codes
-        if not len(codes):
-            blank += 1
-            continue
-        for stretch in _stretches(item_id, codes, matching):
-            if chars >= most_chars:
-                yield block
-                block, chars = [], 0
-            block.append(stretch)
-            chars += len(stretch.codes)
-    if blank:
-        warnings.warn(f"benchmark items without a letter or digit are not searched for: {blank}", stacklevel=4)
-    yield block
+        if len(codes):
+            yield from (stretch.to_row() for stretch in _stretches(item_id, codes, matching))
+        else:
+            yield item_id, None, None, None
 
 
 def _stretches(item_id: int | None, codes: np.ndarray, matching: Matching) -> Iterator[_Stretch]:
@@ -290,15 +310,39 @@ def _indexes(stretches: list[_Stretch], matching: Matching) -> list[_Index]:
     return [_Index(group, matching) for group in groups.values()]
 
 
-def _scan(rows: Iterator[tuple], indexes: list[_Index]) -> Iterator[tuple]:
-    fold, batch, size = Folding(str.isalnum), [], 0
+def _batches(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    batch, size = [], 0
     for row in rows:
         batch.append(row)
-        size += len(row[-1]) + max(index.longest_match for index in indexes)
+        size += len(row[-1]) + BYTES_PER_ROW
         if size >= 16 * CHARS_AT_ONCE:
-            yield from _scan_batch(batch, indexes, fold)
+            yield batch
             batch, size = [], 0
     if batch:
+        yield batch
+
+
+def _pack_batches(rows: Iterator[tuple]) -> Iterator[tuple]:
+    return ((pickle.dumps(batch),) for batch in _batches(rows))
+
+
+def _pack_block(stretches: Iterator[tuple]) -> Iterator[tuple]:
+    if block := list(stretches):
+        yield (zlib.compress(pickle.dumps(block)),)
+
+
+def _scan_pairs(pairs: Iterator[tuple], matching: Matching) -> Iterator[tuple]:
+    """Search batches of documents for blocks of the benchmark. A task's pairs share one block, indexed once."""
+    fold = Folding(str.isalnum)
+    for block, own in groupby(pairs, itemgetter(1)):
+        indexes = _indexes([_Stretch.from_row(*row) for row in pickle.loads(zlib.decompress(block))], matching)
+        for batch, _ in own:
+            yield from _scan_batch(pickle.loads(batch), indexes, fold)
+
+
+def _scan(rows: Iterator[tuple], indexes: list[_Index]) -> Iterator[tuple]:
+    fold = Folding(str.isalnum)
+    for batch in _batches(rows):
         yield from _scan_batch(batch, indexes, fold)
 
 
