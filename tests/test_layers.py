@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tests.awkward import LINES
 from tests.compare import assert_same_rows
 from tests.conftest import configured
-from tests.rows import HEADER, frame, reading, tuples, write_inputs
+from tests.rows import HEADER, NOON, frame, reading, tuples, write_inputs
+from tests.work import measured_work
 from tilth.plans.layers.bronze import reload_crops
-from tilth.plans.layers.gold import DAILY_TABLE, STATUS_TABLE, publish_gold, run_gold
+from tilth.plans.layers.gold import DAILY_TABLE, STATUS_TABLE, current_status, publish_gold, run_gold
 from tilth.plans.layers.refresh import Lake, refresh
 from tilth.plans.layers.repaired import silver_repaired
 from tilth.plans.layers.silver import run_silver, silver_enrich, silver_table, to_silver
@@ -185,3 +186,28 @@ def test_gold_reads_one_silver_version_and_resumes_after_a_stop(spark, tmp_path)
     assert read_table(spark, lake.status).first().ph == 6.5
     run_gold(spark, lake.silver, lake.gold)
     assert read_table(spark, lake.status).first().ph == read_table(spark, lake.daily).first().avg_ph == 1.0
+
+
+@pytest.mark.parametrize("layer", ["silver", "gold"])
+def test_silver_and_gold_do_not_sort_all_their_rows(spark, tmp_path, layer):
+    lines = [f"{n},42,43,20.5,80.0,6.5,200.0,rice" for n in range(2000)]
+    lake, _ = build(spark, tmp_path, [lines], ["bronze", "silver"], farms=20)
+    one_plain_task = {"spark.sql.maxConcurrentOutputFileWriters": "0", "spark.sql.files.minPartitionNum": "1"}
+    with configured(spark, one_plain_task), measured_work(spark, sort_rows=1000) as work:
+        written = refresh(spark, lake, [layer])
+    assert set(written.values()) == {40_000 if layer == "silver" else 20}
+    assert work["spilled_bytes"] == 0
+
+
+@pytest.mark.parametrize("without", [[], ["reading_id"]])
+def test_the_published_status_settles_ties_and_nulls_like_a_full_sort(spark, like_a_cluster, tmp_path, without):
+    rows = [
+        *[reading(1, ts=NOON, n=9), reading(2, ts=NOON, n=9, p=1), reading(3, ts=NOON, n=None), reading(4, ts=None)],
+        *[reading(5, label=None, ts=None, n=None), reading(6, label=None, ts=None, n=None, k=1)] * 2,
+        *[reading(7, farm_id=None, n=99), reading(8, farm_id=None, n=-1)],
+    ]
+    lake, silver = Lake(str(tmp_path)), frame(spark, "farm_readings", rows).drop(*without)
+    silver = silver.withColumn("date", F.to_date("ts"))
+    silver_table(spark, lake.silver).overwrite(silver)
+    run_gold(spark, lake.silver, lake.gold)
+    assert_same_rows(read_table(spark, lake.status), current_status(silver))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.columns import DAILY_KEY, MEAN_OF, MEASURES, PLOT
 from tilth.operators.cleaning import OLD_NAMES, clean
+from tilth.operators.joins import pick
 from tilth.operators.means import means, totals
 from tilth.operators.ranking import latest, reading_order
 from tilth.plans.layers.silver import to_silver
@@ -40,7 +41,24 @@ def current_status(silver: DataFrame) -> DataFrame:
     return latest(silver, PLOT, reading_order(silver))
 
 
-GOLD_TABLES = {DAILY_TABLE: daily_totals, STATUS_TABLE: current_status}
+def contenders(silver: DataFrame) -> DataFrame:
+    """The readings that lead their plot in time or, having no id, in time and then in their first measure.
+
+    Spark finds the greatest whole row by sorting all rows, but the greatest number in a hash table. Rows made from
+    sample files share their farm's one time, so the time alone would leave them all in the running.
+    """
+    leading = reading_order(silver)[: 1 if "reading_id" in silver.columns else 2]
+    *earlier, last = leading
+    best = silver.groupBy(*PLOT, *earlier).agg(F.max(last).alias(last))
+    return pick(silver, latest(best, PLOT, earlier) if earlier else best, [*PLOT, *leading])
+
+
+def status_from_history(silver: DataFrame) -> DataFrame:
+    """``current_status`` for plots with many readings. It reads them twice, and sorts only the ``contenders``."""
+    return current_status(contenders(silver))
+
+
+GOLD_TABLES = {DAILY_TABLE: daily_totals, STATUS_TABLE: status_from_history}
 
 
 def publish_gold(spark: SparkSession, source: str, folder: str, force: bool = False) -> Iterator[tuple[str, Version]]:
@@ -52,8 +70,11 @@ def publish_gold(spark: SparkSession, source: str, folder: str, force: bool = Fa
     stored, receipt = read_with_receipt(spark, source)
     silver = stored.withColumnsRenamed(OLD_NAMES)
     for name, summarise in GOLD_TABLES.items():
-        table = Table(spark, f"{folder}/{name}")
-        yield name, table.overwrite(summarise(silver), replace_schema=True, once=None if force else receipt)
+        table, once = Table(spark, f"{folder}/{name}"), None if force else receipt
+        version = table.current()
+        if not (version and version.holds(once)):
+            version = table.overwrite(summarise(silver), replace_schema=True, once=once)
+        yield name, version
 
 
 def run_gold(spark: SparkSession, source: str, folder: str, force: bool = False) -> dict[str, Version]:

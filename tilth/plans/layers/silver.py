@@ -70,7 +70,8 @@ def silver_table(spark: SparkSession, path: str) -> Table:
 
 def run_silver(spark: SparkSession, source: str, target: str, area: Area | None = INDIA) -> Version:
     """Publish the silver table from the stored bronze table. One with other columns is not overwritten."""
-    return silver_table(spark, target).overwrite(to_silver(read_table(spark, source), area))
+    rows = to_silver(read_table(spark, source), area)
+    return silver_table(spark, target).overwrite(rows, all_in=area.region if area else None)
 
 
 def run_rejects(spark: SparkSession, source: str, quarantine: str) -> Version:
