@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import NOON, frame, reading, tuples
+from tests.work import measured_work
 from tilth.operators.cleaning import clean
 from tilth.plans.layers.gold import current_status, daily_stats, daily_totals, run_gold
 from tilth.plans.layers.refresh import Lake
@@ -118,6 +119,45 @@ def test_nights_equal_a_rebuild_although_the_job_stops_after_every_commit(spark,
     assert_same_rows(read_table(spark, lake.status), current_status(rebuilt))
 
 
+def published_lake(spark, root, readings):
+    lake = Lake(str(root))
+    Table(spark, lake.bronze).overwrite(frame(spark, "farm_readings", readings))
+    run_silver(spark, lake.bronze, lake.silver, None)
+    run_gold(spark, lake.silver, lake.gold)
+    return lake
+
+
+def assert_equals_a_rebuild(spark, tables, readings):
+    rebuilt = to_silver(frame(spark, "farm_readings", readings))
+    for table, expected in zip(tables, (rebuilt, daily_totals(rebuilt), current_status(rebuilt)), strict=True):
+        assert_same_rows(table, expected)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_neither_a_night_nor_reading_its_tables_shuffles_the_untouched_rows(spark, tmp_path):
+    early = [reading(number, farm_id=f"FARM_{number // 2}") for number in range(4000)]
+    lake = published_lake(spark, tmp_path, early)
+    unplaced = reading(5000, farm_id=None, ts=None)
+    new = [unplaced, unplaced, reading(5001, ph=None), reading(5002, farm_id="FARM_9"), early[8]]
+    fixes = [*(fix(number, number, "delete") for number in (0, 1, 3)), fix(4, 5, "update", ph=5.0)]
+    with measured_work(spark) as work:
+        carry_through(lake, frame(spark, "farm_readings", new), frame(spark, "reading_fixes", fixes), Receipt("night"))
+        tables = [read_table(spark, path).toArrow() for path in (lake.silver, lake.daily, lake.status)]
+    assert_equals_a_rebuild(spark, tables, [early[2], early[4], early[5] | {"ph": 5.0}, *early[6:], *new])
+    assert work["shuffled_rows"] < len(early) / 4
+
+
+def test_a_night_offered_again_after_a_rebuild_adds_no_reading_twice(spark, tmp_path):
+    lake, new = published_lake(spark, tmp_path, [reading(1)]), [reading(2), reading(2)]
+    night = frame(spark, "farm_readings", new), frame(spark, "reading_fixes", []), Receipt("night")
+    carry_through(lake, *night)
+    run_silver(spark, lake.bronze, lake.silver, None)
+    run_gold(spark, lake.silver, lake.gold)
+    carry_through(lake, *night)
+    tables = [read_table(spark, path) for path in (lake.silver, lake.daily, lake.status)]
+    assert_equals_a_rebuild(spark, tables, [reading(1), *new])
+
+
 def test_forms_are_entered_once_and_the_unacceptable_are_quarantined(spark, tmp_path):
     forms = [
         (1, "A", None, "2025-06-02", "1", "2", None),

@@ -1,29 +1,37 @@
 """Carrying a batch of new readings and lab fixes through all published tables, without a rebuild."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.columns import DAILY_KEY, PLOT
-from tilth.operators.joins import lookup, pick, with_keys_of, without_keys_of
+from tilth.operators.joins import bytes_of, lookup, omit, pick
 from tilth.operators.reshape import stack
 from tilth.plans.layers.gold import DAILY_TABLE, STATUS_TABLE, current_status, daily_totals
 from tilth.plans.layers.refresh import Lake
-from tilth.plans.layers.silver import Area, silver_table
+from tilth.plans.layers.silver import Area, silver_table, to_silver
 from tilth.plans.upkeep.corrections import corrected_readings
-from tilth.sources.scratch import pin
+from tilth.session import broadcast_threshold
+from tilth.sources.scratch import pin, pin_and_measure
 from tilth.sources.table import Receipt, Table, Version
 
 READING = ["reading_id"]
 
+# Leaves out the readings that a batch derives anew.
+Others = Callable[[DataFrame], DataFrame]
+
 
 def carry_through(
     lake: Lake, readings: DataFrame, fixes: DataFrame, batch: Receipt, area: Area | None = None
 ) -> dict[str, Version]:
     """Bring silver and gold to what a rebuild from all readings and fixes so far would give.
 
-    The batch is first added to bronze and to the log of fixes. Every reading that it names is then derived anew
-    from those two, so a fix applies whether it comes before or after its reading. Only the readings, days and plots
-    concerned are shuffled and written. ``area`` is the one that silver was built with.
+    The batch is first added to bronze and to the log of fixes. A reading that it names and that has a fix, or is
+    in silver already, is then derived anew from those two, so a fix applies whether it comes before or after its
+    reading. Its other readings are added to silver as they are. Only the days and plots concerned are shuffled and
+    written. ``area`` is the one that silver was built with.
 
     Each table records the batch with its changes. Offering it again completes a run that stopped, and otherwise
     does nothing. A stopped batch has to be completed before the next one is offered.
@@ -34,24 +42,44 @@ def carry_through(
     if not all([table.version().holds(batch) for table in (bronze, silver, daily, status)]):
         bronze.append(readings, once=batch)
         fix_log.append(fixes, once=batch)
-        named = readings.select(*READING).union(fixes.select(*READING))
-        changes = pin(corrected_readings(*(pick(log.read(), named, READING) for log in (bronze, fix_log)), area))
+        stored, all_fixes = silver.read(), fix_log.read()
+        known = stored.select(*READING).union(all_fixes.select(*READING))
+        revisited = pick(known, readings, READING).union(fixes.select(*READING))
+        revisited, size = pin_and_measure(revisited.distinct(), bytes=bytes_of(READING))
+        logs = (pick(log, revisited, READING, size["bytes"]) for log in (bronze.read(), all_fixes))
+        derived = pin(corrected_readings(*logs, area))
+        others = partial(_other_readings, ids=pin(derived.select(*READING).distinct()), id_bytes=size["bytes"])
+        # For a new reading ``gone`` is null, so readers of silver need not look for rows that it replaces.
+        changes = stack([derived, to_silver(others(readings), area)])
         silver.upsert(changes, READING, deleted="gone", once=batch)
-        daily.upsert(_changed_days(silver.read(), changes), DAILY_KEY, deleted="gone", once=batch)
-        status.upsert(_changed_plots(status.read(), silver.read(), changes), PLOT, deleted="gone", once=batch)
+        daily.upsert(_changed_days(stored, changes, others), DAILY_KEY, deleted="gone", once=batch)
+        status.upsert(_changed_plots(status.read(), stored, changes, others), PLOT, deleted="gone", once=batch)
     return {"silver": silver.version(), DAILY_TABLE: daily.version(), STATUS_TABLE: status.version()}
 
 
-def _changed_days(silver: DataFrame, changes: DataFrame) -> DataFrame:
-    days = pin(changes.select(*DAILY_KEY).distinct())
-    recomputed = lookup(days, daily_totals(pick(silver, days, DAILY_KEY)), DAILY_KEY)
-    return recomputed.withColumn("gone", F.col("readings").isNull())
+def _other_readings(rows: DataFrame, ids: DataFrame, id_bytes: int) -> DataFrame:
+    if id_bytes <= broadcast_threshold(rows.sparkSession):
+        return lookup(rows, F.broadcast(ids), READING, "left_anti")
+    return omit(rows, ids, READING)
+
+
+def _changed_days(silver: DataFrame, changes: DataFrame, others: Others) -> DataFrame:
+    remaining = others(pick(silver, changes, DAILY_KEY))
+    return _with_deletions(daily_totals(stack([remaining, _usable(changes)])), changes.where("gone").select(*DAILY_KEY))
 
 
-def _changed_plots(status: DataFrame, silver: DataFrame, changes: DataFrame) -> DataFrame:
+def _changed_plots(status: DataFrame, silver: DataFrame, changes: DataFrame, others: Others) -> DataFrame:
     """The changed readings compete with the stored status. Only a plot that loses that needs its history."""
-    plots = pin(changes.select(*PLOT).distinct())
-    stored = pin(pick(status, plots, PLOT))
-    histories = pick(silver, with_keys_of(stored, changes.where("gone"), READING), PLOT)
-    candidates = [without_keys_of(stored, changes, READING), changes.where(~F.col("gone")).drop("gone"), histories]
-    return lookup(plots, current_status(stack(candidates)), PLOT).withColumn("gone", F.col("reading_id").isNull())
+    stored = pin(pick(status, changes, PLOT))
+    lost = pin(pick(stored, changes.where("gone"), READING).select(*PLOT))
+    remaining = others(stack([stored, pick(silver, lost, PLOT)]))
+    return _with_deletions(current_status(stack([remaining, _usable(changes)])), lost)
+
+
+def _usable(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col("gone").eqNullSafe(True)).drop("gone")
+
+
+def _with_deletions(recomputed: DataFrame, losers: DataFrame) -> DataFrame:
+    """Changes for an upsert, in which the keys that lost a reading are deleted unless they were recomputed."""
+    return stack([recomputed.withColumn("gone", F.lit(False)), losers.distinct().withColumn("gone", F.lit(True))])
