@@ -3,6 +3,7 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, unordered
+from tilth.llm.queries import repeated_passages
 from tilth.llm.substring_dedup import _merge, _Run, _sort_shards, _stretches, remove_repeats
 from tilth.llm.suffix_arrays import common_prefixes, suffix_array
 from tilth.llm.tables import load
@@ -99,5 +101,22 @@ def test_the_given_documents(spark, small_dir):
     assert_matches_brute_force(spark, rows, 400, shard_bytes=4000)
 
 
+def test_the_job_tells_which_documents_had_repeats_and_what_is_left_of_them(spark, tmp_path):
+    # Made-up texts. The first byte of é is also that of è, so their repeat ends inside a character.
+    passage, clean = prose(0, 200).encode("ascii", "ignore").decode()[:400], prose(1, 300)
+    rows = [(1, f"<{passage}é>"), (2, f"[{passage}è]"), (3, passage), (4, clean), (5, passage[:399]), (6, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = repeated_passages(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats", "text"]
+    assert unordered(found) == [
+        (1, 404, 401, 1, sha256(b"<\xa9>").hexdigest(), True, "<\ufffd>"),
+        (2, 404, 401, 1, sha256(b"[\xa8]").hexdigest(), True, "[\ufffd]"),
+        (3, 400, 400, 1, sha256(b"").hexdigest(), True, ""),
+        (4, len(clean.encode()), 0, 0, sha256(clean.encode()).hexdigest(), False, clean),
+        (5, 399, 0, 0, sha256(passage[:399].encode()).hexdigest(), False, passage[:399]),
+        (6, 0, 0, 0, sha256(b"").hexdigest(), False, ""),
+    ]
+
+
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
