@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.rows import NOON, frame, reading, tuples
+from tests.conftest import configured
+from tests.rows import NAN, NOON, frame, reading, tuples
 from tests.work import measured_work
 from tilth.operators.cleaning import clean
 from tilth.plans.layers.gold import current_status, daily_stats, daily_totals, run_gold
@@ -158,6 +159,58 @@ def test_a_night_offered_again_after_a_rebuild_adds_no_reading_twice(spark, tmp_
     assert_equals_a_rebuild(spark, tables, [reading(1), *new])
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_night_evaluates_its_readings_once_however_odd_they_are(spark, tmp_path):
+    unnamed = {"farm_id": None, "label": None, "region": None}
+    early = [reading(1, **unnamed), reading(2, **unnamed), reading(3, label="")]
+    new = [early[2], *[reading(4, ts=None, region="")] * 2, reading(5, ph=NAN), reading(6, temperature=NAN)]
+    lake, evaluated = published_lake(spark, tmp_path, early), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluated.add(batch.num_rows)
+            yield batch
+
+    readings = frame(spark, "farm_readings", new)
+    fixes = frame(spark, "reading_fixes", [fix(1, 2, "delete"), fix(2, 1, "update", n=1)])
+    carry_through(lake, readings.mapInArrow(counted, readings.schema), fixes, Receipt("night"))
+    tables = [read_table(spark, path) for path in (lake.silver, lake.daily, lake.status)]
+    assert_equals_a_rebuild(spark, tables, [early[0] | {"n": 1}, early[2], *new])
+    assert evaluated.value == len(new)
+
+
+def test_a_lost_status_costs_one_scan_of_silver_although_other_plots_have_many_fixes(spark, tmp_path):
+    early = [reading(number, farm_id=f"FARM_{number // 100}") for number in range(4000)]
+    lake = published_lake(spark, tmp_path, early)
+    fixes = [*(fix(number, number, "update", n=1) for number in range(100)), fix(100, 3999, "delete")]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}), measured_work(spark) as work:
+        carry_through(lake, frame(spark, "farm_readings", []), frame(spark, "reading_fixes", fixes), Receipt("night"))
+    tables = [read_table(spark, path) for path in (lake.silver, lake.daily, lake.status)]
+    assert_equals_a_rebuild(spark, tables, [*(row | {"n": 1} for row in early[:100]), *early[100:-1]])
+    # Bronze for the fixed readings, and silver twice for the fixed days and once for the lost plot.
+    assert work["read_rows"] < 4.5 * len(early)
+
+
+def test_new_ids_are_not_looked_for_in_files_of_other_ids(spark, tmp_path):
+    early = [reading(number) for number in range(4000)]
+    lake, new = published_lake(spark, tmp_path, early), frame(spark, "farm_readings", [reading(4000)])
+    with measured_work(spark) as work:
+        carry_through(lake, new, frame(spark, "reading_fixes", []), Receipt("night"))
+    # Silver is read only for the rest of the new reading's day.
+    assert work["read_rows"] < 1.5 * len(early)
+
+
+def test_a_night_offered_again_does_not_take_a_later_write_for_its_own(spark, tmp_path):
+    lake, no_fixes = published_lake(spark, tmp_path, [reading(1)]), frame(spark, "reading_fixes", [])
+    nights = [(frame(spark, "farm_readings", [reading(day)]), no_fixes, Receipt("nights", day)) for day in (2, 3)]
+    for night in nights:
+        carry_through(lake, *night)
+    run_gold(spark, lake.silver, lake.gold)
+    carry_through(lake, *nights[0])
+    tables = [read_table(spark, path) for path in (lake.silver, lake.daily, lake.status)]
+    assert_equals_a_rebuild(spark, tables, [reading(1), reading(2), reading(3)])
+
+
 def test_forms_are_entered_once_and_the_unacceptable_are_quarantined(spark, tmp_path):
     forms = [
         (1, "A", None, "2025-06-02", "1", "2", None),

@@ -12,7 +12,7 @@ SORT_ROWS = "spark.shuffle.spill.numElementsForceSpillThreshold"
 
 @contextmanager
 def measured_work(spark: SparkSession, sort_rows: int | None = None) -> Iterator[Counter]:
-    """After the block, its ``shuffled_rows`` and ``spilled_bytes``. A sort of more than ``sort_rows`` rows spills."""
+    """After the block, what it read, shuffled and spilled. A sort of more than ``sort_rows`` rows spills."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     core = context._jsc.sc()
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -30,3 +30,4 @@ def measured_work(spark: SparkSession, sort_rows: int | None = None) -> Iterator
     assert ran
     for stage in ran:
         work.update(shuffled_rows=stage.shuffleWriteRecords(), spilled_bytes=stage.diskBytesSpilled())
+        work.update(read_rows=stage.inputRecords())

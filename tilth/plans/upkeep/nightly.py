nightly_upkeep: stop reading a night's batch over and over

Symptom: Building the layers and carrying two nights through them read 65.2 million rows for 2.0 million readings.
Evidence: The night's changes were a lazy plan that five steps each ran again, so the readings were scanned 20 times. All of silver was also searched for the new ids, and scanned twice for the few plots that lost their status.
Fix: Later steps take the batch from the files just added to bronze and silver, and the touched plots from the touched days. Silver is searched only within the batch's range of ids, and lost plots are checked against their own replaced ids only. A batch that is offered again is still derived anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2004 -> 1650 s, shuffle 2.28 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 15.40 -> 7.99 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 422 -> 503 MB; at 6 GB of input CPU 7866 -> 6111 s, shuffle 15.56 -> 14.63 GB, spill 0.00 -> 0.00 GB, read 109.87 -> 46.81 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1829 -> 1615 s, shuffle 2.27 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 15.31 -> 7.94 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 436 -> 477 MB.

@@ -1,6 +1,7 @@
 """Carrying a batch of new readings and lab fixes through all published tables, without a rebuild."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,17 @@ READING = ["reading_id"]
 Others = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Night:
+    """What a batch did to silver: the rows it ``added``, those ``derived`` anew or gone, and the ``days`` of both."""
+
+    added: DataFrame
+    derived: DataFrame
+    others: Others
+    days: DataFrame
+    day_bytes: int
+
+
 def carry_through(
     lake: Lake, readings: DataFrame, fixes: DataFrame, batch: Receipt, area: Area | None = None
 ) -> dict[str, Version]:
@@ -35,45 +47,69 @@ def carry_through(
 
     Each table records the batch with its changes. Offering it again completes a run that stopped, and otherwise
     does nothing. A stopped batch has to be completed before the next one is offered.
+
+    A new batch is read once and cleaned once: later steps take it from the files just added to bronze and silver.
+    One that is offered again cannot do that, as the last write to those tables may be another by then.
     """
     spark = readings.sparkSession
     bronze, fix_log = Table(spark, lake.bronze), Table(spark, lake.fixes)
     silver, daily, status = silver_table(spark, lake.silver), Table(spark, lake.daily), Table(spark, lake.status)
-    if not all([table.version().holds(batch) for table in (bronze, silver, daily, status)]):
-        bronze.append(readings, once=batch)
+    held = [table.version().holds(batch) for table in (bronze, silver, daily, status)]
+    if not all(held):
+        is_new = not any(held)
+        appended = bronze.append(readings, once=batch)
+        if is_new:
+            readings = bronze.written_by(appended)
         fix_log.append(fixes, once=batch)
         stored, all_fixes = silver.read(), fix_log.read()
         known = stored.select(*READING).union(all_fixes.select(*READING))
-        revisited = pick(known, readings, READING).union(fixes.select(*READING))
+        revisited = _named_by(readings, known).union(fixes.select(*READING))
         revisited, size = pin_and_measure(revisited.distinct(), bytes=bytes_of(READING))
         logs = (pick(log, revisited, READING, size["bytes"]) for log in (bronze.read(), all_fixes))
         derived = pin(corrected_readings(*logs, area))
         others = partial(_other_readings, ids=pin(derived.select(*READING).distinct()), id_bytes=size["bytes"])
         # For a new reading ``gone`` is null, so readers of silver need not look for rows that it replaces.
         changes = stack([derived, to_silver(others(readings), area)])
-        silver.upsert(changes, READING, deleted="gone", once=batch)
-        daily.upsert(_changed_days(stored, changes, others), DAILY_KEY, deleted="gone", once=batch)
-        status.upsert(_changed_plots(status.read(), stored, changes, others), PLOT, deleted="gone", once=batch)
+        upserted = silver.upsert(changes, READING, deleted="gone", once=batch)
+        if is_new:
+            changes = silver.written_by(upserted, deleted="gone")
+        days, size = pin_and_measure(changes.select(*DAILY_KEY).distinct(), bytes=bytes_of(DAILY_KEY))
+        night = Night(_usable(changes), derived, others, days, size["bytes"])
+        daily.upsert(_changed_days(stored, night), DAILY_KEY, deleted="gone", once=batch)
+        status.upsert(_changed_plots(status.read(), stored, night), PLOT, deleted="gone", once=batch)
     return {"silver": silver.version(), DAILY_TABLE: daily.version(), STATUS_TABLE: status.version()}
 
 
+def _named_by(readings: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``known`` ids that the readings have. Ids are given on arrival, so their range rules out most older files."""
+    ids, reading_id = readings.select(*READING).distinct(), F.col("reading_id")
+    ids, found = pin_and_measure(ids, bytes=bytes_of(READING), least=F.min(reading_id), greatest=F.max(reading_id))
+    in_range = reading_id.between(found["least"], found["greatest"]) | reading_id.isNull()
+    return pick(known.where(in_range), ids, READING, found["bytes"])
+
+
 def _other_readings(rows: DataFrame, ids: DataFrame, id_bytes: int) -> DataFrame:
     if id_bytes <= broadcast_threshold(rows.sparkSession):
         return lookup(rows, F.broadcast(ids), READING, "left_anti")
     return omit(rows, ids, READING)
 
 
-def _changed_days(silver: DataFrame, changes: DataFrame, others: Others) -> DataFrame:
-    remaining = others(pick(silver, changes, DAILY_KEY))
-    return _with_deletions(daily_totals(stack([remaining, _usable(changes)])), changes.where("gone").select(*DAILY_KEY))
+def _changed_days(silver: DataFrame, night: Night) -> DataFrame:
+    remaining = night.others(pick(silver, night.days, DAILY_KEY, night.day_bytes))
+    losers = night.derived.where("gone").select(*DAILY_KEY)
+    return _with_deletions(daily_totals(stack([remaining, night.added])), losers)
 
 
-def _changed_plots(status: DataFrame, silver: DataFrame, changes: DataFrame, others: Others) -> DataFrame:
+def _changed_plots(status: DataFrame, silver: DataFrame, night: Night) -> DataFrame:
     """The changed readings compete with the stored status. Only a plot that loses that needs its history."""
-    stored = pin(pick(status, changes, PLOT))
-    lost = pin(pick(stored, changes.where("gone"), READING).select(*PLOT))
-    remaining = others(stack([stored, pick(silver, lost, PLOT)]))
-    return _with_deletions(current_status(stack([remaining, _usable(changes)])), lost)
+    stored = pin(pick(status, night.days, PLOT))
+    lost = pick(stored, night.derived.where("gone"), READING).select(*PLOT)
+    lost, size = pin_and_measure(lost, bytes=bytes_of(PLOT))
+    history, replaced = (pick(rows, lost, PLOT, size["bytes"]) for rows in (silver, night.derived))
+    # The ids of these plots alone can mostly be broadcast, which saves a second scan of silver.
+    ids, size = pin_and_measure(replaced.select(*READING).distinct(), bytes=bytes_of(READING))
+    remaining = [night.others(stored), _other_readings(history, ids, size["bytes"])]
+    return _with_deletions(current_status(stack([*remaining, night.added])), lost)
 
 
 def _usable(changes: DataFrame) -> DataFrame:

@@ -165,6 +165,12 @@ class Table:
             return self._scan(version.schema, version)
         return self._in_force(version).where(~F.col(DELETES).eqNullSafe(True)).drop(WRITTEN_IN, DELETES)
 
+    def written_by(self, version: Version, deleted: str | None = None) -> DataFrame:
+        """Only the rows of the write that made a version. ``deleted`` names a column for the marks of an upsert."""
+        own = replace(version, segments=version.segments[-1:] if version.rows_written else [])
+        rows = self._scan(f"{version.schema}, {DELETES} boolean", own)
+        return rows.withColumnRenamed(DELETES, deleted) if deleted else rows.drop(DELETES)
+
     def unused_folders(self, keep: int) -> list[str]:
         """The data folders that only versions before the last ``keep`` refer to.
 
