@@ -2,6 +2,7 @@
 
 import io
 import json
+import math
 from datetime import timedelta
 from urllib.error import HTTPError, URLError
 from urllib.request import Request
@@ -11,6 +12,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.rows import NAN, NOON, frame, reading, reply, tuples, write_inputs
+from tests.work import measured_work
 from tilth.plans.advice.requests import (
     advice_context,
     advise_farm,
@@ -139,6 +141,31 @@ def test_a_prompt_is_sent_once_however_many_requests_lead_to_it(spark):
     assert calls.value == 1
 
 
+def test_advice_goes_by_the_latest_reading_even_without_a_region_and_keeps_odd_requests(spark):
+    last = reading(3, ts=NOON, region=None, temperature=NAN)
+    readings = [reading(1, ts=NOON - timedelta(days=1)), reading(2, ts=NOON), last, last, reading(4, label="")]
+    readings += [reading(5, farm_id=None), reading(6, label=None), reading(7, ts=None)]
+    requests = [(1, "FARM_1", NOON, None), (1, "FARM_1", NOON, None), (2, None, NOON, 1), (3, "", NOON, 1)]
+    tables = {"advice_requests": requests, "farm_readings": readings, "weather_replies": [reply(1), reply(1)]}
+    answers = answer_requests(*(frame(spark, *table) for table in tables.items()), lambda prompt: prompt)
+    unnamed, rice, *unknown = tuples(answers, "request_id", "label", "avg_temp", "prompt", "advice")
+    assert unnamed[:3] == (1, "", 25.0) and "Region: North" in unnamed[3] and unnamed[3] == unnamed[4]
+    assert rice[:3] == (1, "rice", 25.0) and "Region: N/A" in rice[3] and rice[3] == rice[4]
+    assert unknown == [(2, None, None, None, None), (3, None, None, None, None)]
+
+
+def test_advice_does_not_shuffle_the_positions_that_no_prompt_states(spark):
+    def shuffled_bytes(wobble):
+        places = [{"lat": 20 + wobble * math.sin(day), "lon": 78 + wobble * math.cos(day)} for day in range(2000)]
+        readings = [reading(day, ts=NOON - timedelta(days=day), **place) for day, place in enumerate(places)]
+        tables = {"advice_requests": [(1, "FARM_1", NOON, 1)], "farm_readings": readings, "weather_replies": [reply(1)]}
+        with measured_work(spark) as work:
+            answer_requests(*(frame(spark, *table) for table in tables.items()), rule_of_thumb).collect()
+        return work["shuffled_bytes"]
+
+    assert shuffled_bytes(wobble=0.01) < 1.05 * shuffled_bytes(wobble=0)
+
+
 def test_every_prompt_holds_its_context_and_gets_three_bullet_points(spark, awkward_dir):
     answers = farm_advice(spark, awkward_dir).dropna(subset="label")
     contexts = advice_context(spark, awkward_dir)

@@ -30,4 +30,4 @@ def measured_work(spark: SparkSession, sort_rows: int | None = None) -> Iterator
     assert ran
     for stage in ran:
         work.update(shuffled_rows=stage.shuffleWriteRecords(), spilled_bytes=stage.diskBytesSpilled())
-        work.update(read_rows=stage.inputRecords())
+        work.update(read_rows=stage.inputRecords(), shuffled_bytes=stage.shuffleWriteBytes())

farm_advice: shuffle only what the prompts need

Symptom: Answering the logged requests shuffled 139 MB for 73 MB of input.
Evidence: 68 MB were the plots' days, which took the latest reading's time, id and position through two shuffles inside a struct that Spark cannot prune. Another 38 MB were whole cases with their digests on the way to the model, which reads only their text.
Fix: The history carries only the place columns that its caller names, and drops time and id after the first shuffle. Prompts are made distinct and dealt out as bare contexts. Each is still sent once, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 750 -> 482 s, shuffle 1.46 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.39 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 1918 -> 1784 s, shuffle 8.83 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.35 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 666 -> 671 s, shuffle 1.35 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.39 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -3,6 +3,8 @@
 Readings are reduced to one row per plot and day before any window, so a window holds days and not readings.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tilth.sources.inputs import load
 
 ADVISED_MEASURES = ("temperature", "ph")
 ROLLING_MEASURES = ("temperature", "humidity", "ph")
+PLACE = ("region", "lat", "lon")
 MIN_HISTORY_VALUES = 10
 
 
@@ -36,14 +39,18 @@ def rolling_means(readings: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     )
 
 
-def recent_history(readings: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
-    """Per plot, its mean temperature and pH over the days up to its latest reading, and that reading's place."""
-    newest = F.max(F.struct(*reading_order(readings), "region", "lat", "lon")).alias("newest")
-    daily = clean(readings, *PLOT, "ts").groupBy(*PLOT_DAY).agg(*totals(ADVISED_MEASURES), newest)
+def recent_history(readings: DataFrame, days: int = HISTORY_DAYS, place: Sequence[str] = PLACE) -> DataFrame:
+    """Per plot, its mean temperature and pH over the days up to its latest reading, and that reading's ``place``.
+
+    The place is shuffled with each of the plot's days, so name only the columns that are needed.
+    """
+    newest = F.max(F.struct(*reading_order(readings), *place))
+    day_place = [newest[name].alias(name) for name in place]
+    daily = clean(readings, *PLOT, "ts").groupBy(*PLOT_DAY).agg(*totals(ADVISED_MEASURES), *day_place)
     age = F.datediff(F.max("date").over(Window.partitionBy(*PLOT)), "date")
     recent = daily.withColumn("age", age).where(F.col("age") < days)
-    place = [F.max("newest")[name].alias(name) for name in ("region", "lat", "lon")]
-    return recent.groupBy(*PLOT).agg(*place, *merged_means(ADVISED_MEASURES))
+    last_place = [F.max_by(name, "date").alias(name) for name in place]
+    return recent.groupBy(*PLOT).agg(*last_place, *merged_means(ADVISED_MEASURES))
 
 
 def deviations(readings: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:

@@ -42,23 +42,28 @@ def advise(
     """Add each case's ``prompt``, the ``advice``, the name of the ``model``, and the ``advice_status`` of the call.
 
     ``tasks`` times ``threads`` prompts are with the model at a time. Answers cost money and vary from call
-    to call, so each distinct prompt is sent once and the answers are pinned. Prompts are long, so they are
-    rendered wherever they are needed, and neither stored nor shuffled.
+    to call, so each distinct prompt is sent once and the answers are pinned. Only the contexts are shuffled on the
+    way to the model: they share most of their text, and compress far better than whole cases or digests.
     """
-    prompt = prompt_for(context)
-    cases = pin(cases.withColumn("digest", F.unhex(F.sha2(context, 256))))
-    distinct = cases.dropDuplicates(["digest"])
-    answers = call_per_row(distinct, partial(ask, model), [prompt], "answer", ANSWER, tasks=tasks, threads=threads)
-    answered = lookup(cases, broadcast_if_small(answers.select("digest", "answer.*")), ["digest"])
-    source = F.when(F.col("digest").isNotNull(), model_name(model))
-    return answered.withColumns({"prompt": prompt, "model": source}).drop("digest").withColumnsRenamed(LIVE_NAMES)
+    cases = pin(cases.withColumn("digest", _digest(context)))
+    distinct, text = cases.select(context.alias("context")).distinct(), F.col("context")
+    answers = call_per_row(
+        distinct, partial(ask, model), [prompt_for(text)], "answer", ANSWER, tasks=tasks, threads=threads
+    )
+    answered = lookup(cases, broadcast_if_small(answers.select(_digest(text).alias("digest"), "answer.*")), ["digest"])
+    added = {"prompt": prompt_for(context), "model": F.when(F.col("digest").isNotNull(), model_name(model))}
+    return answered.withColumns(added).drop("digest").withColumnsRenamed(LIVE_NAMES)
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
 
 
 def answer_requests(
     requests: DataFrame, readings: DataFrame, replies: DataFrame, model: TextModel, threads: int = 1
 ) -> DataFrame:
     """The model's advice for every request. Neither a failed weather call nor an unknown farm stops the job."""
-    cases = requested_cases(requests, recent_history(readings), replies)
+    cases = requested_cases(requests, recent_history(readings, place=["region"]), replies).drop("reply_id", "humidity")
     advised = advise(cases, history_context(), model, threads=threads)
     return advised.select("request_id", *PLOT, *ADVICE_COLUMNS, *PROVENANCE)
 
