@@ -1,11 +1,15 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.rows import frame, reading, tuples
+from tests.rows import NAN, NOON, frame, reading, tuples
+from tests.work import measured_work
+from tilth.columns import CLIMATE
 from tilth.operators.cleaning import clean, rejects
 from tilth.plans.layers.gold import current_status, daily_stats
 from tilth.plans.quality.layers import LayersDisagree, bronze_inspect, check_layers, reconcile
+from tilth.plans.quality.readings import drop_resent
 from tilth.sources.inputs import load
 from tilth.sources.table import Table
 
@@ -50,3 +54,33 @@ def test_the_preview_shows_ten_real_rows(spark, awkward_dir):
     rows = tuples(shown.fillna(0))
     assert [row[0] for row in rows] == [stored.total()] * 10
     assert Counter(row[1:] for row in rows) <= stored
+
+
+def test_resent_readings_are_told_by_their_values_however_odd(spark):
+    blank = {"reading_id": 1, "received_at": NOON}
+    odd = reading(3, ph=NAN, lat=-0.0)
+    rows = [blank, blank, blank | {"reading_id": 2}, odd, odd | {"reading_id": 4, "lat": 0.0, "received_at": NOON}]
+    # Hashes skip nulls, so these two different readings have the same one.
+    rows += [reading(5, ts=NOON, n=None, p=1), reading(6, ts=NOON, n=1, p=None)]
+    rows += [reading(7, ts=NOON, label="", lat=-0.0), reading(8, ts=NOON, label=None, lat=-0.0)]
+    kept = drop_resent(frame(spark, "farm_readings", rows))
+    found = tuples(kept, "reading_id", "copies", "ids", "lat")
+    assert [row[:3] for row in found] == [(1, 3, 2), (4, 2, 2), *((number, 1, 1) for number in range(5, 9))]
+    assert str(found[1][3]) == str(found[-1][3]) == "0.0"
+    empty = frame(spark, "farm_readings", [])
+    assert kept.dtypes == [*empty.dtypes, ("copies", "bigint"), ("ids", "bigint")]
+    assert drop_resent(empty).isEmpty()
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_neither_readings_that_came_once_nor_the_copies_of_a_hot_one_are_shuffled_whole(spark):
+    ids = spark.range(20_000, numPartitions=4).select(F.greatest("id", F.lit(3999)).alias("reading_id"))
+    values = {name: F.lit(value) for name, value in reading(0).items() if name != "reading_id"}
+    values |= {name: F.sin(F.xxhash64("reading_id", F.lit(name))) for name in (*CLIMATE, "ph", "lat", "lon")}
+    readings = ids.withColumns(values)
+    with measured_work(spark) as one_shuffle:
+        readings.repartition(8).toArrow()
+    with measured_work(spark) as work:
+        kept = drop_resent(readings).collect()
+    assert Counter((row.copies, row.ids) for row in kept) == {(4000, 1): 1, (1, 1): 16_000}
+    assert work["shuffled_bytes"] < one_shuffle["shuffled_bytes"] / 2

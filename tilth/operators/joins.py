readings_dedupe: shuffle only the readings that may be repeats

Symptom: Removing resent readings shuffled 364 MB for 64 MB of input.
Evidence: Two aggregates, of copies and then of ids, each shuffled every reading with all its columns (187 and 177 MB), although nearly all readings come once.
Fix: Hashes of the readings are counted first. A Bloom filter of the repeated ones, whose size is bounded, sends the possible repeats through the same two exact aggregates and all other readings straight to the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 424 s, shuffle 3.75 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 2.13 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 2506 -> 1704 s, shuffle 22.78 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 12.92 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 461 -> 439 s, shuffle 3.75 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 2.12 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -72,6 +72,15 @@ def omit(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], *, provided:
     return cleared.union(lookup(suspects, unwanted, keys, "left_anti", provided=provided))
 
 
+def sift(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys certainly are not ``listed``, and those whose keys may be. No row is shuffled.
+
+    Rows with the same keys come out on the same side. The Bloom filter that is broadcast has a bounded size.
+    """
+    keyed = _keys_like(listed, rows, keys)
+    return _sieved(rows, keyed, keys, "left_anti"), _sieved(rows, keyed, keys, "left_semi")
+
+
 def _keys_like(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table's keys in the types that they have in ``rows``, on which their hashes depend."""
     return table.select(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))

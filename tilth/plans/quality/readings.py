@@ -8,9 +8,10 @@ from pyspark.sql import types as T
 
 from tilth.functions.clock import day_of, seconds_between
 from tilth.functions.numbers import finite
+from tilth.operators.joins import sift
 from tilth.operators.percentiles import nearest_rank, ranked_values
 from tilth.sources.inputs import load
-from tilth.sources.scratch import scratch_path
+from tilth.sources.scratch import pin, scratch_path
 from tilth.sources.table import Table
 
 DELIVERY = ("reading_id", "received_at")
@@ -55,9 +56,19 @@ def first_deliveries(rows: DataFrame, columns: Sequence[str], **aggregates: Colu
 
 
 def drop_resent(readings: DataFrame) -> DataFrame:
-    """The first delivery of each reading, with how many ``copies`` of it came under how many ``ids``."""
-    deliveries = readings.groupBy(*readings.columns).agg(F.count("*").alias("copies"))
-    return first_deliveries(deliveries, readings.columns, copies=F.sum("copies"), ids=F.count("*"))
+    """The first delivery of each reading, with how many ``copies`` of it came under how many ``ids``.
+
+    A reading whose hash occurs once came once, so it is not shuffled. The others are compared in all their columns,
+    and a collision of hashes changes nothing. The readings are scanned three times, so pass a stored table.
+    """
+    hashed = readings.withColumn("_hash", F.xxhash64(*(name for name in readings.columns if name not in DELIVERY)))
+    repeated = pin(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
+    single, suspects = sift(hashed, repeated, ["_hash"])
+    deliveries = suspects.groupBy(*readings.columns).agg(F.count("*").alias("copies"))
+    firsts = first_deliveries(deliveries, readings.columns, copies=F.sum("copies"), ids=F.count("*"))
+    # Grouping turns -0.0 into 0.0, and so does adding zero.
+    numbers = {name: F.col(name) + 0.0 for name, data_type in readings.dtypes if data_type == "double"}
+    return firsts.unionByName(single.drop("_hash").withColumns({**numbers, "copies": F.lit(1), "ids": F.lit(1)}))
 
 
 def arrival_delays(readings: DataFrame) -> DataFrame:
